@@ -1,0 +1,78 @@
+"""Timing the running chain: how long after its publication a message is visible in each layer."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillwatch.functions.times import MICROSECOND, MILLISECOND, timestamp
+from tillwatch.operators.latency import MEAN_TARGET_MS, P95_TARGET_MS, sla_status
+from tillwatch.primitives.percentiles import exact_percentiles
+from tillwatch.sources.inputs import SCHEMAS
+from tillwatch.sources.layers import Layers
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import AppendTable
+from tillwatch.streaming.chain import Schedule, start_layers
+
+AT_ONCE = Schedule("0 seconds", "0 seconds", "0 seconds")
+
+
+def time_messages(messages: DataFrame, layers: Layers, waves: int, schedule: Schedule = AT_ONCE) -> DataFrame:
+    """Replay recorded messages, in time order, through a running chain on empty ``layers``.
+
+    Returns ``layer`` and ``latency_ms`` for every message and every layer that it reached. A wave is
+    published in one step, when the one before it has reached Gold, and is timed to the end of the
+    micro-batch that stores it.
+    """
+    ingested = F.col("ingestion_timestamp")
+    first, last = messages.agg(F.min(ingested), F.max(ingested)).first()
+    starts = [first + (last + MICROSECOND - first) * wave / waves for wave in range(1, waves)] if first else []
+    wave = sum(((ingested >= timestamp(start)).cast("int") for start in starts), F.lit(0))
+
+    topic = AppendTable(layers.spark, f"{layers.base}/topic", SCHEMAS["topic_messages"])
+    jobs: dict[str, list[StreamingQuery]] = {}
+    delays: dict[str, list[float | None]] = {}
+    try:
+        jobs.update(start_layers(topic.stream(), layers, schedule))
+        for number in range(len(starts) + 1):
+            topic.append(messages.where(wave == number), f"wave-{number}")
+            published = datetime.now(UTC)
+            for layer, queries in jobs.items():
+                delays.setdefault(layer, []).append(_delay_ms(queries, published))
+    finally:
+        for query in (query for queries in jobs.values() for query in queries):
+            query.stop()
+
+    def timed(rows: DataFrame, layer: str) -> DataFrame:
+        return rows.select(F.lit(layer).alias("layer"), F.lit(delays[layer]).cast("array<double>")[wave].alias("latency_ms"))
+
+    silver = layers.silver.read().withColumnRenamed("bronze_ingestion_time", "ingestion_timestamp")
+    return timed(layers.bronze.read(), "bronze").union(timed(silver, "silver")).union(timed(silver, "gold"))
+
+
+def against_targets(latencies: DataFrame) -> DataFrame:
+    """Per layer, the messages timed, their mean and 95th percentile, and whether each meets its target."""
+    counts = materialize(latencies.groupBy("layer", "latency_ms").count())
+    means = counts.groupBy("layer").agg(
+        F.sum("count").alias("messages"), (F.sum(F.col("latency_ms") * F.col("count")) / F.sum("count")).alias("avg_ms")
+    )
+    report = means.join(exact_percentiles(counts, "latency_ms", {"p95_ms": 95}, keys=["layer"], weight="count"), "layer")
+    return report.withColumns(
+        {"avg_status": sla_status(F.col("avg_ms"), MEAN_TARGET_MS), "p95_status": sla_status(F.col("p95_ms"), P95_TARGET_MS)}
+    )
+
+
+def _delay_ms(queries: list[StreamingQuery], published: datetime) -> float | None:
+    """Wait for the jobs to catch up; the time from ``published`` to the end of their last batch with rows."""
+    ends = []
+    for query in queries:
+        # The first wait can end on a trigger that looked for files just before they appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        ends += [
+            datetime.fromisoformat(progress["timestamp"]) + timedelta(milliseconds=progress["batchDuration"])
+            for progress in query.recentProgress
+            if progress["numInputRows"]
+        ]
+    return (max(ends) - published) / MILLISECOND if ends and max(ends) > published else None
