@@ -1,9 +1,12 @@
 """The transaction message format: its members, how they are read, and their quality flags."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.strict_json import json_type
+from tillwatch.functions.columns import map_of
+from tillwatch.functions.strict_json import as_boolean, json_type, with_parsed
 from tillwatch.functions.times import micros_between
 
 # The members of a message and the JSON type that each is meant to have.
@@ -29,54 +32,59 @@ NON_POSITIVE = "INVALID_VALUE_NON_POSITIVE"
 FUTURE_DATE = "FUTURE_DATE"
 INVALID_FORMAT = "INVALID_FORMAT"
 
+LABEL = "is_fraud_simulated"
+MONEY = "decimal(15,2)"
+
 _ZONELESS_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d(:\d\d(:\d\d(\.\d{1,6})?)?)?)?\z"
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
 
-def payload_type(members: tuple[str, ...]) -> str:
-    """The struct that holds ``members``: text as it is, the others as variants that keep their JSON type."""
+def with_payload(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
+    """Add ``payload``, on which the other functions here work. It is null unless the text is a JSON object."""
+    readers = {"timestamp": _zoneless_time, "amount": _type_and_text, LABEL: as_boolean}
+
+    def read(parsed: Column) -> Column:
+        return F.struct(*(readers.get(name, lambda value: value)(parsed[name]).alias(name) for name in members))
+
+    # A variant keeps the JSON type, which tells 12 from "12" and null from absent.
     fields = (f"`{name}`: {'string' if MEMBER_TYPES[name] == 'string' else 'variant'}" for name in members)
-    return f"struct<{', '.join(fields)}>"
+    return with_parsed(rows, "payload", text, f"struct<{', '.join(fields)}>", read)
 
 
 def member(name: str) -> Column:
-    """One member of a decoded message."""
+    """One member of a decoded message. Text members hold a string's value, or any other value's JSON."""
     return F.col("payload")[name]
 
 
-def event_time() -> Column:
-    """The ``timestamp`` member if it is a real time without a zone, else null.
+def is_missing(name: str) -> Column:
+    """Whether a text member or the amount is absent or null."""
+    return (member(name)["text"] if name == "amount" else member(name)).isNull()
 
-    The pattern comes first because Spark's cast also takes zones, bare years and unpadded dates.
-    """
-    text = member("timestamp")
-    return F.when(text.rlike(_ZONELESS_TIME), text.try_cast("timestamp_ntz"))
+
+def event_time() -> Column:
+    """The ``timestamp`` member if it is a real time without a zone, else null."""
+    return member("timestamp")
 
 
 def amount(number_type: str) -> Column:
     """The ``amount`` member if it is a number or a plain decimal string that fits ``number_type``."""
     value = member("amount")
-    text = value.cast("string")
-    return F.when(text.rlike(_PLAIN_DECIMAL) | (json_type(value) == "number"), text.try_cast(number_type))
-
-
-def fraud_label() -> Column:
-    """The ``is_fraud_simulated`` member if it is a JSON boolean, else null."""
-    value = member("is_fraud_simulated")
-    return F.when(json_type(value) == "boolean", value.try_cast("boolean"))
+    is_readable = (value["type"] == "number") | value["text"].rlike(_PLAIN_DECIMAL)
+    return F.when(is_readable, value["text"].try_cast(number_type))
 
 
 def ingest_latency_micros() -> Column:
     """The time from the transaction to its ingestion; null unless it is known and positive."""
-    latency = micros_between(event_time(), F.col("ingestion_timestamp"))
-    return F.when(latency > 0, latency)
+    ingested = F.col("ingestion_timestamp")
+    return F.when(event_time() < ingested, micros_between(event_time(), ingested))
 
 
 def amount_flag() -> Column:
     """An absent amount counts as zero, and so does ``false``. Strings are left for Silver to judge."""
-    value = member("amount")
-    is_non_positive = (value.try_cast("double") <= 0) & json_type(value).isin("number", "boolean")
-    return F.when(value.isNull() | is_non_positive, NON_POSITIVE).when(F.is_variant_null(value), MISSING)
+    kind, text = member("amount")["type"], member("amount")["text"]
+    is_false = (kind == "boolean") & (text == "false")
+    is_non_positive = (kind == "number") & (text.try_cast("double") <= 0)
+    return F.when(kind.isNull() | is_false | is_non_positive, NON_POSITIVE).when(kind == "null", MISSING)
 
 
 def timestamp_flag() -> Column:
@@ -87,17 +95,25 @@ def timestamp_flag() -> Column:
 
 def flag_map(flags: dict[str, Column]) -> Column:
     """A map from member to defect that leaves out the members without one."""
-    entries = F.create_map(*(part for name, flag in flags.items() for part in (F.lit(name), flag)))
-    return F.map_filter(entries, lambda _, flag: flag.isNotNull())
+    return F.map_filter(map_of(flags), lambda _, flag: flag.isNotNull())
 
 
 def quality_flags() -> Column:
     """The defects of a message's required members; an empty map if it is clean."""
     return flag_map(
         {
-            "transaction_id": F.when(member("transaction_id").isNull(), MISSING),
-            "user_id": F.when(member("user_id").isNull(), MISSING),
+            "transaction_id": F.when(is_missing("transaction_id"), MISSING),
+            "user_id": F.when(is_missing("user_id"), MISSING),
             "amount": amount_flag(),
             "timestamp": timestamp_flag(),
         }
     )
+
+
+def _zoneless_time(text: Column) -> Column:
+    """The pattern comes first because Spark's cast also takes zones, bare years and unpadded dates."""
+    return F.when(text.rlike(_ZONELESS_TIME), text.try_cast("timestamp_ntz"))
+
+
+def _type_and_text(value: Column) -> Column:
+    return F.struct(json_type(value).alias("type"), value.cast("string").alias("text"))

@@ -1,59 +1,49 @@
 """JSON parsing that accepts RFC 8259 and nothing else."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import map_of, with_computed_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
-# Spark's parser stops after the first value and ignores what follows it. The text is therefore parsed
+# Spark's parsers stop after the first value and ignore what follows it. The text is therefore parsed
 # as the only element of an array between two keys that no input can guess: anything but exactly one
 # value either breaks the syntax or changes that shape.
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
 
-def _parse_fenced(text: Column, value_type: str) -> Column:
-    fenced = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
-    return F.from_json(fenced, f"fence map<string, array<{value_type}>>, corrupt string", _STRICT)
-
-
-def _is_intact(parsed: Column) -> Column:
-    fence = parsed["fence"]
-    return (
-        parsed["corrupt"].isNull()
-        & (F.size(fence) == 2)
-        & (F.size(fence[_OPENING]) == 1)
-        & fence[_CLOSING].isNotNull()
-    )
-
-
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
     return F.coalesce(F.exists(F.array(_parse_fenced(text, "string")), _is_intact), F.lit(False))
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
-    """Add column ``name``: the text as ``value_type``, or null unless it is one JSON value of that type.
+def with_parsed(
+    rows: DataFrame, name: str, text: Column, value_type: str, read: Callable[[Column], Column] = lambda value: value
+) -> DataFrame:
+    """Add column ``name``: what ``read`` makes of the text, or null unless it is one JSON value of ``value_type``.
 
     Of repeated member names the last counts; this switches the session's variant reader to the same rule.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The one-element explode keeps Catalyst from copying the parse into every filter that uses it.
-    parsed = rows.withColumn(name, F.explode(F.array(_parse_fenced(text, value_type))))
-    return parsed.withColumn(name, F.when(_is_intact(F.col(name)), F.get(F.col(name)["fence"][_OPENING], 0)))
+    column = F.col(name)
+    fenced = rows.withColumn(name, _parse_fenced(text, value_type))
+    parsed = fenced.withColumn(name, F.when(_is_intact(column), F.get(column["fence"][_OPENING], 0)))
+    return with_computed_once(parsed, name, F.when(column.isNotNull(), read(column)))
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, object or array. Null if it is absent."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-    lookup = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
-    return F.when(value.isNotNull(), F.coalesce(lookup[spark_type], F.lit("number")))
+    return F.when(value.isNotNull(), F.coalesce(map_of(_JSON_TYPES)[spark_type], F.lit("number")))
 
 
 def as_string(value: Column) -> Column:
@@ -61,6 +51,26 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_boolean(value: Column) -> Column:
+    """A variant's content if it is a JSON boolean, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean"))
+
+
 def as_integer(value: Column, integer_type: str) -> Column:
     """A variant's content if it is a JSON integer that fits ``integer_type``, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(integer_type))
+
+
+def _parse_fenced(text: Column, value_type: str) -> Column:
+    fenced = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    return F.from_json(fenced, f"fence map<string, array<{value_type}>>, corrupt string", _STRICT)
+
+
+def _is_intact(parsed: Column) -> Column:
+    fence = parsed["fence"]
+    return (
+        parsed["corrupt"].isNull()
+        & (F.size(fence) == 2)
+        & (F.size(fence[_OPENING]) == 1)
+        & fence[_CLOSING].isNotNull()
+    )

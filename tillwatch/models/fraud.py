@@ -3,7 +3,7 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import summable_integer
+from tillwatch.functions.payload import LABEL
 from tillwatch.operators.outliers import log_amount
 from tillwatch.primitives.joins import side_by_side, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_observed, output_folder
 
-LABEL = "is_fraud_simulated"
 TEST_PERIOD = timedelta(days=7)
 
 # Every feature comes from the transaction alone, so a score can depend on no other row and no label.
@@ -39,24 +39,29 @@ _ODDS_PENALTY = 0.005
 def train(silver: DataFrame) -> PipelineModel:
     """Fit a logistic model, with its feature preparation, to the labelled rows.
 
-    Hashing fixes the model's size whatever the number of merchants, and gives unseen values no weight.
+    Hashing fixes the model's size whatever the number of merchants, and gives unseen values no weight. Rows that
+    agree in all features become one weighted example, so the transactions are scanned once, not per iteration.
     """
-    examples = silver.where(F.col(LABEL).isNotNull()).select(
-        "amount", "event_time", "location", "merchant", "category", F.col(LABEL).cast("double").alias("label")
-    )
-    # One featureless example of each label keeps the odds finite when the data has only one label, or none.
-    smoothed = stack(examples, silver.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label")))
     features = ", ".join(f"cast({expression} AS string) AS {name}" for name, expression in _FEATURES.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(regParam=_PRIOR_STRENGTH / smoothed.count(), standardization=False, maxIter=40, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(smoothed)
+    banding = SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__")
+    hashing = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS)
+    labelled = banding.transform(silver.where(F.col(LABEL).isNotNull()))
+    # One featureless example of each label keeps the odds finite when the data has only one label, or none.
+    smoothed = stack(labelled, silver.sparkSession.range(2, numPartitions=1).select((F.col("id") > 0).alias(LABEL)))
+    examples, observed = materialize_observed(
+        smoothed.groupBy(*_FEATURES, F.col(LABEL).cast("double").alias("label")).count(), size=F.sum("count")
+    )
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_STRENGTH / observed["size"], standardization=False, maxIter=40, tol=1e-4
+    )
+    return PipelineModel([banding, hashing, regression.fit(hashing.transform(examples))])
 
 
 def stored_model(silver: DataFrame, folder: str) -> PipelineModel:
-    """Load the model saved in ``folder``, after training and saving it on ``silver`` if there is none."""
+    """Load the model saved in ``folder``, after training and saving it on ``silver`` if there is none.
+
+    Always score with a loaded model. A freshly fitted one refers to its session, which cannot be sent to executors.
+    """
     home = Folder(silver.sparkSession, folder)
     saved = home / "model"
     if not saved.exists():
@@ -86,7 +91,8 @@ def score_week(silver: DataFrame, week_start: date) -> DataFrame:
     """The labelled rows ingested in one week, scored by the fixed rule and by a model of everything earlier."""
     is_training, is_test = _split(F.lit(week_start))
     labelled = silver.where(F.col(LABEL).isNotNull())
-    scored = predict(train(labelled.where(is_training)), labelled.where(is_test))
+    model = stored_model(labelled.where(is_training), output_folder(silver.sparkSession))
+    scored = predict(model, labelled.where(is_test))
     return scored.select(F.lit(week_start).alias("week_start"), "row_id", LABEL, "risk_score", "fraud_probability")
 
 

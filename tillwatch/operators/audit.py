@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import all_present
 from tillwatch.functions.masks import PRIVILEGED_ROLES
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.times import micros_between, midnight_before, timestamp
-from tillwatch.primitives.joins import all_present, stack
+from tillwatch.primitives.joins import stack
 from tillwatch.primitives.ordered import running
 
 # The names whose mention makes a statement relevant to each audit.

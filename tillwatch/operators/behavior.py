@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import all_present
 from tillwatch.functions.numbers import summable_money
 from tillwatch.functions.times import interval, micros_between
-from tillwatch.primitives.joins import all_present
 from tillwatch.primitives.ordered import running
 
 PACE_WINDOW = timedelta(hours=1)

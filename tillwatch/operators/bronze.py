@@ -10,9 +10,9 @@ POSITION = ("source_partition", "source_offset")
 ENVELOPE = (*POSITION, "ingestion_timestamp")
 
 
-def decode(messages: DataFrame, *members: str, text: str = "message") -> DataFrame:
+def decode(messages: DataFrame, *members: str) -> DataFrame:
     """Add ``payload``: the message's ``members`` (all by default), or null unless it is a JSON object."""
-    return with_parsed(messages, "payload", F.col(text), payload.payload_type(members or tuple(payload.MEMBER_TYPES)))
+    return payload.with_payload(messages, F.col("message"), members or tuple(payload.MEMBER_TYPES))
 
 
 def readable(messages: DataFrame, *members: str) -> DataFrame:
@@ -41,9 +41,15 @@ def flag_columns() -> list[Column]:
     return [F.col("data_quality_flags")[name].alias(f"{name}_flag") for name in payload.REQUIRED_MEMBERS]
 
 
+def with_flag_columns(bronze: DataFrame) -> DataFrame:
+    """Bronze as it is presented: each message's place, its payload, and its flags side by side."""
+    return bronze.select(*ENVELOPE, "raw_payload", *flag_columns(), "processing_stage")
+
+
 def not_yet_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each message whose partition and offset ``stored`` lacks."""
-    return messages.dropDuplicates(list(POSITION)).join(stored.select(*POSITION).distinct(), list(POSITION), "left_anti")
+    position = list(POSITION)
+    return messages.dropDuplicates(position).join(stored.select(position).distinct(), position, "left_anti")
 
 
 def unpack_buffers(buffers: DataFrame) -> DataFrame:
@@ -56,8 +62,8 @@ def unpack_buffers(buffers: DataFrame) -> DataFrame:
     is_unreadable = F.col("elements").isNull()
     elements = (
         arrays.where(is_unreadable | (F.size("elements") > 0))
-        .select("batch_id", "flushed_at", "elements", F.when(is_unreadable, F.col("batch_json")).alias("batch_json"))
-        .select("batch_id", "flushed_at", "batch_json", F.posexplode_outer("elements").alias("element_index", "element"))
+        .withColumn("batch_json", F.when(is_unreadable, F.col("batch_json")))
+        .select(*buffers.columns, F.posexplode_outer("elements").alias("element_index", "element"))
     )
 
     def part(name: str) -> Column:
@@ -73,7 +79,7 @@ def unpack_buffers(buffers: DataFrame) -> DataFrame:
         }
     )
     flags_type = f"struct<{', '.join(f'`{name}`: string' for name in payload.REQUIRED_MEMBERS)}>"
-    decoded = with_parsed(decode(messages, "transaction_id"), "sent", as_string(part("q")), flags_type)
+    decoded = with_parsed(decode(messages, *payload.REQUIRED_MEMBERS), "sent", as_string(part("q")), flags_type)
 
     is_loadable = F.col("payload").isNotNull()
     text = F.when(is_loadable, F.col("message")).otherwise(F.coalesce(F.to_json("element"), "batch_json"))
@@ -85,10 +91,13 @@ def unpack_buffers(buffers: DataFrame) -> DataFrame:
 
 
 def _bronze_columns(flags: Column) -> list[Column | str]:
+    """The id, time and amount are kept beside the payload, so that readers can choose rows without parsing it."""
     return [
         *ENVELOPE,
         F.col("message").alias("raw_payload"),
         payload.member("transaction_id").alias("transaction_id"),
+        payload.event_time().alias("event_time"),
+        payload.amount(payload.MONEY).alias("amount"),
         flags.alias("data_quality_flags"),
         F.lit("BRONZE").alias("processing_stage"),
     ]

@@ -1,11 +1,12 @@
 """Exploratory views of Silver for the compliance dashboard."""
 
-from itertools import combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.gold import COUNTS, fraud_rate, location_risk, measured, sums
+from tillwatch.primitives.joins import side_by_side
 from tillwatch.primitives.ordered import running
 from tillwatch.primitives.percentiles import describe_amounts
 from tillwatch.sources.scratch import materialize
@@ -52,13 +53,34 @@ def feature_correlation(silver: DataFrame) -> DataFrame:
 
 
 def dashboard_cube(silver: DataFrame) -> DataFrame:
-    """Fraud figures for every combination of ``CUBE_DIMENSIONS``, with all subtotals."""
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
-    cells = measured(silver).cube(*CUBE_DIMENSIONS).agg(
-        grouped_by.alias("grouped_by"),
-        *sums([*COUNTS, "total_amount", "fraud_amount"]),
-        F.count_distinct("user_id").alias("unique_users"),
+    """Fraud figures for every combination of ``CUBE_DIMENSIONS``, with all subtotals.
+
+    Rows are multiplied by the eight subsets only where that costs no shuffle of them: the measures after they
+    are summed per finest cell, and the users after each one's distinct cells have met in a task.
+    """
+    measures, cell = [*COUNTS, "total_amount", "fraud_amount"], ["grouped_by", *CUBE_DIMENSIONS]
+    finest = measured(silver).groupBy(*CUBE_DIMENSIONS).agg(*sums(measures))
+    visits = silver.where(F.col("user_id").isNotNull()).select("user_id", *CUBE_DIMENSIONS).distinct()
+    users = visits.repartition("user_id").select("user_id", _in_every_subset()).distinct()
+    cells = side_by_side(
+        finest.select(*measures, _in_every_subset()).groupBy(cell).agg(*sums(measures)),
+        users.groupBy(cell).agg(F.count("*").alias("unique_users")),
+        keys=cell,
+    )
+    return cells.fillna(0, ["unique_users"]).select(
+        *cell, *COUNTS, fraud_rate(), "total_amount", "fraud_amount", "unique_users"
     )
-    return cells.replace("", "total", ["grouped_by"]).select(
-        "grouped_by", *CUBE_DIMENSIONS, *COUNTS, fraud_rate(), "total_amount", "fraud_amount", "unique_users"
+
+
+def _in_every_subset() -> Column:
+    """One row per subset of the dimensions: its name as ``grouped_by``, and null for the dimensions outside it."""
+    sizes = range(len(CUBE_DIMENSIONS) + 1)
+    cells = (
+        F.struct(
+            F.lit(",".join(subset) or "total").alias("grouped_by"),
+            *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS),
+        )
+        for size in sizes
+        for subset in combinations(CUBE_DIMENSIONS, size)
     )
+    return F.inline(F.array(*cells))

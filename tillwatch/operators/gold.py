@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import percentage, rounded_ratio, summable_money
+from tillwatch.functions.numbers import percentage, rounded_ratio, sum_or_zero, summable_money
 from tillwatch.functions.rules import fraud_rate_level
 from tillwatch.functions.times import HOUR, hour_start, interval
 from tillwatch.primitives.joins import stack
@@ -23,15 +23,15 @@ MEASURES = (*COUNTS, "total_amount", "fraud_amount", "risk_points")
 
 def measured(silver: DataFrame) -> DataFrame:
     """Add what each row contributes to each of ``MEASURES``."""
-    sign = F.col("sign").cast("bigint") if "sign" in silver.columns else F.lit(1).cast("bigint")
-    fraud_sign = F.when(F.col("is_fraud"), sign).otherwise(0)
+    sign = F.col("sign") if "sign" in silver.columns else F.lit(1)
+    amount = summable_money(F.when(sign > 0, F.col("amount")).when(sign < 0, -F.col("amount")).otherwise(0))
     return silver.withColumns(
         {
             "total_transactions": sign,
-            "fraud_transactions": fraud_sign,
-            "total_amount": summable_money(F.col("amount") * sign),
-            "fraud_amount": summable_money(F.col("amount") * fraud_sign),
-            "risk_points": F.col("risk_score").cast("bigint") * sign,
+            "fraud_transactions": F.when(F.col("is_fraud"), sign).otherwise(0),
+            "total_amount": amount,
+            "fraud_amount": F.when(F.col("is_fraud"), amount).otherwise(0),
+            "risk_points": F.col("risk_score").cast("int") * sign,
         }
     )
 
@@ -56,40 +56,35 @@ def dated(silver: DataFrame) -> DataFrame:
     return measured(silver.where(F.col("event_time").isNotNull()))
 
 
-def daily_partials(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
-    """What the daily summary needs to know of some rows: per date, the measures and three tallies.
+def daily_tallies(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
+    """Rows that add up to a ``tally`` per date and hour, and to one per date and location.
 
-    A tally row counts the rows of one hour, one location or one user. With ``fraud_only`` it counts fraud
-    rows alone, so that the top location, the top hour and the users describe fraud and not all traffic.
+    The hours' rows also carry the measures.
     """
-    rows = dated(silver).withColumnRenamed("event_date", "summary_date")
     tally = F.sum("fraud_transactions" if fraud_only else "total_transactions").alias("tally")
-    cells = rows.groupBy("summary_date", "hour_of_day", "location").agg(tally, *sums())
+    cells = dated(silver).groupBy(F.col("event_date").alias("summary_date"), "hour_of_day", "location")
     is_hour = F.col("is_hour")
-    hours_and_locations = cells.withColumn("is_hour", F.explode(F.lit([True, False]))).select(
-        "summary_date",
-        "tally",
-        F.when(~is_hour, F.col("location")).alias("location"),
-        *(F.when(is_hour, F.col(name)).alias(name) for name in ("hour_of_day", *MEASURES)),
+    return (
+        cells.agg(tally, *sums())
+        .withColumn("is_hour", F.explode(F.lit([True, False])))
+        .withColumn("location", F.when(~is_hour, F.col("location")))
+        .withColumns({name: F.when(is_hour, F.col(name)) for name in ("hour_of_day", *MEASURES)})
+        .drop("is_hour")
     )
-    return stack(hours_and_locations, rows.groupBy("summary_date", "user_id").agg(tally))
 
 
 def daily_from_partials(partials: DataFrame) -> DataFrame:
-    """The daily summary of all the rows that went into ``partials``."""
-    merged = partials.groupBy("summary_date", "hour_of_day", "location", "user_id").agg(*sums(["tally", *MEASURES]))
-
-    def occurs(name: str) -> Column:
-        return F.col(name).isNotNull() & (F.col("tally") > 0)
+    """The daily summary from added-up :func:`daily_tallies` and rows that hold ``unique_users_affected``."""
 
     def most_frequent(name: str) -> Column:
-        return F.min(F.when(occurs(name), F.struct(-F.col("tally"), name)))[name]
+        occurs = F.col(name).isNotNull() & (F.col("tally") > 0)
+        return F.min(F.when(occurs, F.struct(-F.col("tally"), name)))[name]
 
-    days = merged.groupBy("summary_date").agg(
+    days = partials.groupBy("summary_date").agg(
         *sums(),
         most_frequent("location").alias("top_fraud_location"),
         most_frequent("hour_of_day").alias("top_fraud_hour"),
-        F.count_if(occurs("user_id")).alias("unique_users_affected"),
+        sum_or_zero("unique_users_affected").alias("unique_users_affected"),
     )
     return days.select(
         "summary_date",
@@ -105,8 +100,16 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def daily_summary(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
-    """Per event date: counts, fraud rate, amounts, mean risk, busiest location and hour, distinct users."""
-    return daily_from_partials(daily_partials(silver, fraud_only))
+    """Per event date: counts, fraud rate, amounts, mean risk, busiest location and hour, distinct users.
+
+    With ``fraud_only`` the top location, the top hour and the users describe fraud and not all traffic.
+    """
+    tallies = daily_tallies(silver, fraud_only).groupBy("summary_date", "hour_of_day", "location")
+    counted = dated(silver.where("is_fraud") if fraud_only else silver)
+    users = counted.groupBy(F.col("event_date").alias("summary_date")).agg(
+        F.count_distinct("user_id").alias("unique_users_affected")
+    )
+    return daily_from_partials(stack(tallies.agg(*sums(["tally", *MEASURES])), users))
 
 
 def hourly_trends(silver: DataFrame) -> DataFrame:
@@ -117,15 +120,14 @@ def hourly_trends(silver: DataFrame) -> DataFrame:
     )
 
 
-def location_risk_from_measures(measures: DataFrame) -> DataFrame:
-    """:func:`location_risk` of rows that are already measured or summed."""
-    totals = measures.groupBy("location").agg(*sums([*COUNTS, "total_amount"]))
+def rated_locations(totals: DataFrame) -> DataFrame:
+    """Summed measures per location with the fraud rate and the risk level that follow from them."""
     return totals.select("location", *COUNTS, fraud_rate(), "total_amount", risk_level())
 
 
 def location_risk(silver: DataFrame) -> DataFrame:
     """Counts, fraud rate, amount and risk level per location; rows without one form a location too."""
-    return location_risk_from_measures(measured(silver))
+    return rated_locations(measured(silver).groupBy("location").agg(*sums([*COUNTS, "total_amount"])))
 
 
 def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -> DataFrame:

@@ -93,10 +93,10 @@ def ingest_statistics(messages: DataFrame) -> DataFrame:
 
 def write_latencies(messages: DataFrame, writes: DataFrame) -> PairDifferences:
     """The milliseconds from each Bronze row to each Silver write of the same transaction."""
-    ingested = ingestions(messages)
+    key = F.col("transaction_id").alias("key")
     return PairDifferences(
-        starts=ingested.select(F.col("transaction_id").alias("key"), whole_millis("ingestion_timestamp").alias("value")),
-        ends=writes.select(F.col("transaction_id").alias("key"), whole_millis("silver_processed_time").alias("value")),
+        starts=materialize(ingestions(messages).select(key, whole_millis("ingestion_timestamp").alias("value"))),
+        ends=writes.select(key, whole_millis("silver_processed_time").alias("value")),
     )
 
 

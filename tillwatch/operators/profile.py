@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import payload
+from tillwatch.functions.columns import map_of
 from tillwatch.functions.numbers import percentage
 from tillwatch.functions.payload import MEMBER_TYPES, REQUIRED_MEMBERS, member
 from tillwatch.functions.strict_json import json_type, with_parsed
@@ -46,7 +47,8 @@ def basic_stats(messages: DataFrame) -> DataFrame:
 def null_shares(messages: DataFrame) -> DataFrame:
     """How often each of the main members is absent or null."""
     counts = readable(messages, *NULL_CHECKED_MEMBERS).agg(
-        F.count("*").alias("rows"), *(F.count_if(_is_missing(name)).alias(name) for name in NULL_CHECKED_MEMBERS)
+        F.count("*").alias("rows"),
+        *(F.count_if(payload.is_missing(name)).alias(name) for name in NULL_CHECKED_MEMBERS),
     )
     return counts.unpivot("rows", list(NULL_CHECKED_MEMBERS), "field", "null_rows").select(
         "field", "null_rows", F.try_divide(F.col("null_rows") * 100.0, "rows").alias("null_pct")
@@ -98,7 +100,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         F.min("ingestion_timestamp").alias("first_seen"),
         F.max("ingestion_timestamp").alias("last_seen"),
     )
-    expected = F.create_map(*(F.lit(word) for pair in MEMBER_TYPES.items() for word in pair))
+    expected = map_of(MEMBER_TYPES)
     return seen.withColumn("is_expected", expected[F.col("member_name")].eqNullSafe(F.col("json_type")))
 
 
@@ -108,7 +110,7 @@ def profile(messages: DataFrame, as_of: datetime) -> DataFrame:
         readable(messages, *PROFILED_MEMBERS, "location").select(
             member("location").alias("location"),
             payload.amount("double").alias("amount"),
-            *(_is_missing(name).alias(f"lacks_{name}") for name in PROFILED_MEMBERS),
+            *(payload.is_missing(name).alias(f"lacks_{name}") for name in PROFILED_MEMBERS),
         )
     )
     totals = rows.agg(
@@ -156,15 +158,11 @@ def profile_figures(profiles: DataFrame) -> DataFrame:
         F.array(*(figure(section, F.lit("all"), F.col(section)) for section in ("total_records", "quality_score"))),
         entries("null_percentage"),
         entries("amount_stats"),
-        F.transform("top_locations", lambda top, index: figure("top_locations", top["location"], top["count"], index + 1)),
+        F.transform("top_locations", lambda top, at: figure("top_locations", top["location"], top["count"], at + 1)),
     )
     return profiles.select("profile_date", F.inline(figures))
 
 
-def _is_missing(name: str) -> Column:
-    return member(name).cast("string").isNull()
-
-
 def _busiest(rows: DataFrame) -> DataFrame:
     totals = rows.groupBy("location").agg(
         F.count("*").alias("transaction_count"),

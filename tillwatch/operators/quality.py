@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import all_present
 from tillwatch.functions.times import interval
-from tillwatch.primitives.joins import all_present
 
 RULES = ("is_complete", "is_accurate", "is_consistent", "is_timely", "is_valid")
 INGESTION_DEADLINE = timedelta(seconds=2)

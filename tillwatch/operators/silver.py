@@ -6,56 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import payload, rules
+from tillwatch.functions.columns import all_present, with_computed_once
+from tillwatch.functions.payload import LABEL
 from tillwatch.functions.times import day_of_week, timestamp
 from tillwatch.operators.bronze import ENVELOPE, readable
 
-TEXT_COLUMNS = (
-    "transaction_id",
-    "user_id",
-    "name",
-    "credit_card",
-    "location",
-    "device_id",
-    "ip_address",
-    "merchant",
-    "category",
-)
-VALIDATED_MEMBERS = ("transaction_id", "timestamp", "amount")
+# The columns that a Silver row takes from its message, and those that the rules add.
+FACTS = tuple("event_time" if name == "timestamp" else name for name in payload.MEMBER_TYPES if name != LABEL)
+TEXT_COLUMNS = tuple(name for name in FACTS if name not in ("amount", "event_time"))
+VERDICTS = ("is_fraud", "fraud_reason", "risk_score", "location_risk_level", "hour_of_day", "day_of_week")
 
 # The quality score of a row, and what it loses for carrying a record of quality flags.
 FULL_QUALITY_SCORE = 100
 FLAG_PENALTY = 10
 
 
-def rejection_reason() -> Column:
-    """Why a message, decoded with at least ``VALIDATED_MEMBERS``, cannot enter Silver; null if it can."""
-    return (
-        F.when(payload.member("transaction_id").isNull(), "MISSING_ID")
+def qualifies() -> Column:
+    """Whether a Bronze row can enter Silver."""
+    return all_present(["transaction_id", "event_time", "amount"]) & rules.is_accepted(F.col("amount"))
+
+
+def quarantined(messages: DataFrame) -> DataFrame:
+    """The messages that enter Bronze but not Silver, each with its reason and its payload for repair."""
+    reason = (
+        F.when(payload.is_missing("transaction_id"), "MISSING_ID")
         .when(payload.event_time().isNull(), "BAD_TIMESTAMP")
-        .when(rules.is_accepted(payload.amount("decimal(15,2)")), None)
+        .when(rules.is_accepted(payload.amount(payload.MONEY)), None)
         .when(payload.amount("double") < 1, "NON_POSITIVE_AMOUNT")
         .otherwise("BAD_AMOUNT")
     )
+    judged = with_computed_once(readable(messages, "transaction_id", "timestamp", "amount"), "reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select(
+        *ENVELOPE, "payload.transaction_id", "reason", F.col("message").alias("raw_payload")
+    )
 
 
 def typed(decoded: DataFrame) -> DataFrame:
     """Replace a fully decoded ``payload`` by typed columns. A value that cannot be read becomes null."""
-    columns = {name: payload.member(name) for name in TEXT_COLUMNS} | {
-        "amount": payload.amount("decimal(15,2)"),
-        "event_time": payload.event_time(),
-        "is_fraud_simulated": payload.fraud_label(),
-    }
+    columns = {name: payload.member(name) for name in (*TEXT_COLUMNS, LABEL)}
+    columns |= {"amount": payload.amount(payload.MONEY), "event_time": payload.event_time()}
     return decoded.withColumns(columns).drop("payload")
 
 
-def quarantined(messages: DataFrame) -> DataFrame:
-    """The messages that enter Bronze but not Silver, each with its reason and its payload for repair."""
-    rows = readable(messages, *VALIDATED_MEMBERS).select(
-        *ENVELOPE, "payload.transaction_id", rejection_reason().alias("reason"), F.col("message").alias("raw_payload")
-    )
-    return rows.where(F.col("reason").isNotNull())
-
-
 def quality_score(flags: Column, spare_clean_rows: bool = False) -> Column:
     """A row's quality score.
 
@@ -68,7 +60,7 @@ def quality_score(flags: Column, spare_clean_rows: bool = False) -> Column:
 
 def score(transactions: DataFrame) -> DataFrame:
     """Add the fraud flag and its reason, the risk score, the location level and the calendar fields."""
-    reason = rules.fraud_reason(F.col("amount"), F.col("is_fraud_simulated"))
+    reason = rules.fraud_reason(F.col("amount"), F.col(LABEL))
     return transactions.withColumns(
         {
             "is_fraud": reason.isNotNull(),

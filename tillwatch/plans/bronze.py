@@ -12,21 +12,24 @@ from tillwatch.operators import bronze
 from tillwatch.operators.bronze import ENVELOPE
 from tillwatch.plans.common import open_layers, read_messages
 from tillwatch.sources.inputs import read_input
-from tillwatch.sources.scratch import materialize, output_folder
+from tillwatch.sources.scratch import cached, output_folder
 from tillwatch.sources.tables import AppendTable, replace_table
+from tillwatch.streaming.bronze import store_messages
 
 logger = logging.getLogger(__name__)
 
 POSITION_LOST_AT = datetime(2024, 1, 20)
 
+_BUFFER_PLACE = "batch_id bigint, element_index int"
+_UNREADABLE_SCHEMA = f"{_BUFFER_PLACE}, problem string, raw_payload string"
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None, load: str = "initial") -> DataFrame:
     """Load a topic dump into Bronze and its dead letters in one batch. A ``load`` name is stored only once."""
-    layers = open_layers(spark, folder)
-    decoded = materialize(bronze.decode(read_messages(spark, data_dir), *REQUIRED_MEMBERS))
-    layers.dead_letters.append(bronze.dead_letters(decoded), f"dump-{load}")
-    layers.bronze.append(bronze.bronze_rows(decoded), f"dump-{load}")
-    return layers.bronze.read().select(*ENVELOPE, "raw_payload", *bronze.flag_columns(), "processing_stage")
+    tables = open_layers(spark, folder)
+    counts = store_messages(read_messages(spark, data_dir), tables.bronze, tables.dead_letters, f"dump-{load}")
+    logger.info("Dump %s: %d consumed and %d errors", load, counts["consumed"], counts["errors"])
+    return bronze.with_flag_columns(tables.bronze.read())
 
 
 def bronze_dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +44,17 @@ def bronze_dead_letter(spark: SparkSession, data_dir: str, *, folder: str | None
     return replace_table(rejected, output_folder(spark, folder))
 
 
-def bronze_batch_flatten(spark: SparkSession, data_dir: str, *, folder: str | None = None, load: str = "initial") -> DataFrame:
+def bronze_batch_flatten(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, load: str = "initial"
+) -> DataFrame:
     """Append the messages in flushed buffers to Bronze, and set unreadable buffers and elements aside."""
-    layers = open_layers(spark, folder)
-    table = layers.bronze.with_columns("batch_id bigint, element_index int")
-    elements = materialize(bronze.unpack_buffers(read_input(spark, data_dir, "flush_batches")))
-    unreadable = elements.where(F.col("problem").isNotNull()).select("batch_id", "element_index", "problem", "raw_payload")
-    set_aside = AppendTable(spark, f"{layers.base}/unreadable_buffers", unreadable.schema).append(unreadable, f"buffers-{load}")
-    loaded = table.append(elements.where(F.col("problem").isNull()), f"buffers-{load}")
+    tables, part = open_layers(spark, folder), f"buffers-{load}"
+    table = tables.bronze.with_columns(_BUFFER_PLACE)
+    unreadable = AppendTable(spark, tables.path("unreadable_buffers"), _UNREADABLE_SCHEMA)
+    elements = bronze.unpack_buffers(read_input(spark, data_dir, "flush_batches"))
+    with cached(elements):
+        set_aside = unreadable.append(elements.where(F.col("problem").isNotNull()), part)
+        loaded = table.append(elements.where(F.col("problem").isNull()), part)
     logger.info("Buffers: %d messages loaded, %d buffers and elements set aside", loaded, set_aside)
     return (
         table.read()

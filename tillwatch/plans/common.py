@@ -26,5 +26,5 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_transactions(spark, data_dir))
 
 
-def open_layers(spark: SparkSession, folder: str | None) -> Layers:
+def open_layers(spark: SparkSession, folder: str | None = None) -> Layers:
     return Layers(spark, output_folder(spark, folder))

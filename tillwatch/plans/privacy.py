@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.masks import ANALYST_ROLE, AUDITOR_ROLE, POLICIES, PRIVILEGED_ROLES, strict_card_mask
 from tillwatch.operators import privacy
+from tillwatch.operators.silver import FACTS
 from tillwatch.plans.common import read_silver, read_transactions
 from tillwatch.primitives.joins import stack
 from tillwatch.sources.inputs import read_input
@@ -15,32 +16,18 @@ from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import replace_table
 
 SAMPLE_ROWS = 10
-_SERVED_COLUMNS = (
-    "row_id",
-    "transaction_id",
-    "user_id",
-    "name",
-    "credit_card",
-    "amount",
-    "location",
-    "event_time",
-    "device_id",
-    "ip_address",
-    "merchant",
-    "category",
-)
 
 
 def silver_masked_analyst(
     spark: SparkSession, data_dir: str, *, role: str = ANALYST_ROLE, privileged_roles: Sequence[str] = PRIVILEGED_ROLES
 ) -> DataFrame:
     """Serve Silver as ``role``, by default an analyst, sees it. SQL users get it as the view ``silver_masked``."""
-    return privacy.offer_masked_view(read_silver(spark, data_dir).select(*_SERVED_COLUMNS), role, privileged_roles)
+    return privacy.offer_masked_view(read_silver(spark, data_dir).select("row_id", *FACTS), role, privileged_roles)
 
 
 def silver_masked_auditor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve Silver as an auditor sees it, with personal data in clear. No SQL view is registered."""
-    return privacy.as_seen_by(read_silver(spark, data_dir).select(*_SERVED_COLUMNS), AUDITOR_ROLE)
+    return privacy.as_seen_by(read_silver(spark, data_dir).select("row_id", *FACTS), AUDITOR_ROLE)
 
 
 def silver_mask_card_strict(spark: SparkSession, data_dir: str) -> DataFrame:

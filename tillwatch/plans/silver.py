@@ -19,8 +19,7 @@ _FACTS = ("user_id", "amount", "location", "event_time")
 def silver_enriched(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Rebuild Silver from the typed history, partitioned by event date, and return the rules' verdicts."""
     stored = replace_table(read_silver(spark, data_dir), output_folder(spark, folder), partition_by=["event_date"])
-    verdicts = ("is_fraud", "fraud_reason", "risk_score", "location_risk_level", "hour_of_day", "day_of_week")
-    return stored.select("row_id", "transaction_id", *_FACTS, *verdicts)
+    return stored.select("row_id", "transaction_id", *_FACTS, *silver.VERDICTS)
 
 
 def silver_rules_raw_amount(spark: SparkSession, data_dir: str) -> DataFrame:

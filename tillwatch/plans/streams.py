@@ -1,21 +1,25 @@
-"""The streaming jobs on file inputs.
+"""The streaming jobs.
 
-By default a job processes the files that are there and returns its table. Run it again with the same
-``folder`` and it continues where it stopped. With an ``interval`` it keeps running.
+By default a job processes the input that is there and returns its table. Run it again with the same folder
+and it continues where it stopped.
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.fraud import stored_model
-from tillwatch.operators.bronze import ENVELOPE, flag_columns
+from tillwatch.operators.bronze import with_flag_columns
+from tillwatch.operators.silver import FACTS, VERDICTS
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_messages, read_silver
 from tillwatch.sources.inputs import SCHEMAS, stream_input
+from tillwatch.sources.kafka import KafkaTopic
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.tables import AppendTable, SnapshotTable
-from tillwatch.streaming import bronze, chain, dedup, gold, monitors, outliers, probe, scoring, silver
+from tillwatch.streaming import chain, dedup, gold, monitors, outliers, probe, scoring
 from tillwatch.streaming.runner import wait_for
 
 logger = logging.getLogger(__name__)
@@ -23,231 +27,160 @@ logger = logging.getLogger(__name__)
 PROBE_WAVES = 3
 
 
-def stream_bronze_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Consume the topic into Bronze, flagging defects and setting corrupt messages aside."""
-    layers = open_layers(spark, folder)
-    _ingest(stream_input(spark, data_dir, "topic_messages", files_per_batch), layers, interval)
-    return layers.bronze.read().select(*ENVELOPE, "raw_payload", *flag_columns(), "processing_stage")
+@dataclass(frozen=True)
+class StreamRun:
+    """How a streaming job runs.
 
+    ``folder`` holds its tables and checkpoints. ``kafka`` is read in place of the ``topic_messages`` files.
+    ``batch_size`` limits a micro-batch to that many input files, or Kafka messages. A ``continuous`` job keeps
+    running at its usual interval; an ``interval`` such as ``"10 seconds"`` makes it do so at that one.
+    """
 
-def stream_bronze_to_silver(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Bring Bronze up to date, then load its new rows into Silver: typed, scored and unique by transaction id."""
-    layers = open_layers(spark, folder)
-    _ingest(stream_input(spark, data_dir, "topic_messages", files_per_batch), layers, interval=None)
-    new_rows = layers.bronze.stream(files_per_batch)
-    wait_for(silver.start_silver_load(new_rows, layers.silver, layers.quarantine, layers.checkpoint("silver"), interval))
-    return layers.silver.read().select(
-        "transaction_id",
-        "user_id",
-        "name",
-        "credit_card",
-        "amount",
-        "location",
-        "event_time",
-        "device_id",
-        "ip_address",
-        "merchant",
-        "category",
-        "is_fraud",
-        "fraud_reason",
-        "risk_score",
-        "location_risk_level",
-        "hour_of_day",
-        "day_of_week",
-        "bronze_ingestion_time",
-        "data_quality_score",
-    )
+    folder: str | None = None
+    kafka: KafkaTopic | None = None
+    batch_size: int | None = None
+    continuous: bool = False
+    interval: str | None = None
+
+    def source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """An input table as a stream."""
+        if self.kafka and table == "topic_messages":
+            return self.kafka.stream(spark, self.batch_size)
+        return stream_input(spark, data_dir, table, self.batch_size)
+
+    def pace(self, layer: str) -> str | None:
+        """The interval of a job that keeps step with ``layer``, or None if it is to catch up and end."""
+        return self.interval or (chain.INTERVALS[layer] if self.continuous else None)
+
+
+CATCH_UP = StreamRun()
 
 
 def topic_to_gold(
     spark: SparkSession,
     data_dir: str,
+    run: StreamRun = CATCH_UP,
     *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
     as_of: datetime = REPORT_TIME,
-    continuous: bool = False,
+    layers: Sequence[str] = chain.LAYERS,
 ) -> DataFrame:
     """Carry the topic through Bronze and Silver to all Gold tables, offer the SQL views, and return the days.
 
-    Location risk is rated as of ``as_of``. A ``continuous`` run does not end, and follows Silver's own clock.
+    ``layers`` narrows the run to some of them. Location risk is rated as of ``as_of``, except that a run which
+    does not end follows Silver's own clock.
     """
-    layers = open_layers(spark, folder)
-    messages = stream_input(spark, data_dir, "topic_messages", files_per_batch)
-    if continuous:
-        chain.run_chain(messages, layers, chain.Schedule())
-    else:
-        chain.run_chain(messages, layers, chain.CATCH_UP, as_of)
-    chain.offer_views(layers)
-    logger.info("Rows per table: %s", layers.row_counts())
-    return layers.gold_daily.read().drop("avg_risk_score", "top_fraud_location", "top_fraud_hour")
+    tables = _run_chain(spark, data_dir, run, layers, as_of)
+    chain.offer_views(tables)
+    logger.info("Rows per table: %s", tables.row_counts())
+    return tables.gold_daily.read().drop("avg_risk_score", "top_fraud_location", "top_fraud_hour")
 
 
-def latency_topic_to_gold(spark: SparkSession, data_dir: str, *, waves: int = PROBE_WAVES) -> DataFrame:
-    """Replay the topic through a running chain in scratch space, and hold the delay to each layer against the targets."""
-    return probe.against_targets(probe.time_messages(read_messages(spark, data_dir), open_layers(spark, None), waves))
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
+    """Consume the topic into Bronze, flagging defects and setting corrupt messages aside."""
+    return with_flag_columns(_run_chain(spark, data_dir, run, ["bronze"]).bronze.read())
 
 
-def stream_silver_dedup(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
+def stream_bronze_to_silver(
+    spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP, *, ingest: bool = True
 ) -> DataFrame:
+    """Load new Bronze rows into Silver: typed, scored and unique by transaction id.
+
+    The job also feeds Bronze from the topic. Turn ``ingest`` off where another application does that.
+    """
+    tables = _run_chain(spark, data_dir, run, ["bronze", "silver"] if ingest else ["silver"])
+    return tables.silver.read().select(*FACTS, *VERDICTS, "bronze_ingestion_time", "data_quality_score")
+
+
+def latency_topic_to_gold(spark: SparkSession, data_dir: str, *, waves: int = PROBE_WAVES) -> DataFrame:
+    """Replay the topic through a running chain in scratch space, and hold each layer's delay against the targets."""
+    return probe.against_targets(probe.time_messages(read_messages(spark, data_dir), open_layers(spark), waves))
+
+
+def stream_silver_dedup(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Suppress transactions that are redelivered within 24 hours. Files must arrive in ingestion order."""
-    layers = open_layers(spark, folder)
-    passed = AppendTable(spark, f"{layers.base}/deduplicated", SCHEMAS["card_transactions"])
-    without_id = AppendTable(spark, f"{layers.base}/without_id", SCHEMAS["card_transactions"])
-    feed = stream_input(spark, data_dir, "card_transactions", files_per_batch)
-    wait_for(dedup.start_redelivery_filter(feed, passed, without_id, layers.checkpoint("deduplicated"), interval))
+    tables, feed = open_layers(spark, run.folder), run.source(spark, data_dir, "card_transactions")
+    passed = AppendTable(spark, tables.path("deduplicated"), SCHEMAS["card_transactions"])
+    without_id = AppendTable(spark, tables.path("without_id"), SCHEMAS["card_transactions"])
+    checkpoint = tables.checkpoint("deduplicated")
+    wait_for(dedup.start_redelivery_filter(feed, passed, without_id, checkpoint, run.pace("silver")))
     return passed.read().select("row_id", "transaction_id", "user_id", "amount", "event_time", "bronze_ingestion_time")
 
 
-def stream_gold_daily_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_gold_daily_upsert(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the daily summary current from the change feed, correcting past days for late rows."""
-    layers, changes = open_layers(spark, folder), _changes(spark, data_dir, files_per_batch)
-    wait_for(gold.start_daily_summary(changes, layers.gold_daily, layers.checkpoint("gold_daily"), interval))
-    return layers.gold_daily.read()
+    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
+    wait_for(gold.start_daily_summary(changes, tables.gold_daily, tables.checkpoint("gold_daily"), run.pace("gold")))
+    return tables.gold_daily.read()
 
 
-def stream_gold_hourly_trends(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_gold_hourly_trends(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the hourly trends current from the change feed, with whole hours and late rows counted."""
-    layers, changes = open_layers(spark, folder), _changes(spark, data_dir, files_per_batch)
-    wait_for(gold.start_hourly_trends(changes, layers.gold_hourly, layers.checkpoint("gold_hourly"), interval))
-    return layers.gold_hourly.read()
+    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
+    wait_for(gold.start_hourly_trends(changes, tables.gold_hourly, tables.checkpoint("gold_hourly"), run.pace("gold")))
+    return tables.gold_hourly.read()
 
 
-def stream_gold_location_risk(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_gold_location_risk(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep a sliding seven-day risk level per location, letting old rows and silent locations expire."""
-    layers, changes = open_layers(spark, folder), _changes(spark, data_dir, files_per_batch)
-    wait_for(gold.start_location_risk(changes, layers.gold_locations, layers.checkpoint("gold_locations"), interval))
-    return layers.gold_locations.read()
+    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
+    checkpoint = tables.checkpoint("gold_locations")
+    wait_for(gold.start_location_risk(changes, tables.gold_locations, checkpoint, run.pace("gold")))
+    return tables.gold_locations.read()
 
 
-def stream_outlier_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Log amounts that are unusual against their user's previous 30 days. Files must arrive in ingestion order."""
-    layers = open_layers(spark, folder)
-    alerts = AppendTable(spark, f"{layers.base}/outlier_alerts", outliers.ALERT_SCHEMA)
-    feed = stream_input(spark, data_dir, "card_transactions", files_per_batch)
-    wait_for(outliers.start_outlier_alerts(feed, alerts, layers.checkpoint("outlier_alerts"), interval))
+    tables, feed = open_layers(spark, run.folder), run.source(spark, data_dir, "card_transactions")
+    alerts = AppendTable(spark, tables.path("outlier_alerts"), outliers.ALERT_SCHEMA)
+    wait_for(outliers.start_outlier_alerts(feed, alerts, tables.checkpoint("outlier_alerts"), run.pace("silver")))
     return alerts.read()
 
 
-def stream_ingest_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_ingest_monitor(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the messages consumed, errors, offset and mean latency per topic partition and hour."""
-    layers = open_layers(spark, folder)
-    table = SnapshotTable(spark, f"{layers.base}/ingest_statistics", monitors.INGEST_STATISTICS_SCHEMA)
-    messages = stream_input(spark, data_dir, "topic_messages", files_per_batch)
-    wait_for(monitors.start_ingest_monitor(messages, table, layers.checkpoint("ingest_statistics"), interval))
+    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    table = SnapshotTable(spark, tables.path("ingest_statistics"), monitors.INGEST_STATISTICS_SCHEMA)
+    wait_for(monitors.start_ingest_monitor(messages, table, tables.checkpoint("ingest_statistics"), run.pace("silver")))
     return table.read()
 
 
-def stream_silver_lag_watch(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_silver_lag_watch(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the list of transactions that did not reach Silver within two seconds."""
-    layers = open_layers(spark, folder)
-    log = AppendTable(spark, f"{layers.base}/lag_breaches", monitors.BREACH_LOG_SCHEMA)
-    messages = stream_input(spark, data_dir, "topic_messages", files_per_batch)
-    writes = stream_input(spark, data_dir, "silver_writes", files_per_batch)
-    wait_for(monitors.start_lag_watch(messages, writes, log, layers.checkpoint("lag_breaches"), interval))
+    tables = open_layers(spark, run.folder)
+    log = AppendTable(spark, tables.path("lag_breaches"), monitors.BREACH_LOG_SCHEMA)
+    messages, writes = run.source(spark, data_dir, "topic_messages"), run.source(spark, data_dir, "silver_writes")
+    wait_for(monitors.start_lag_watch(messages, writes, log, tables.checkpoint("lag_breaches"), run.pace("silver")))
     return monitors.current_breaches(log.read())
 
 
-def stream_pii_access_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_pii_access_monitor(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Monitor access to personal data per role over sliding three-hour windows."""
-    layers = open_layers(spark, folder)
-    table = SnapshotTable(spark, f"{layers.base}/access_windows", monitors.ACCESS_WINDOWS_SCHEMA)
-    statements = stream_input(spark, data_dir, "query_history", files_per_batch)
-    wait_for(monitors.start_access_monitor(statements, table, layers.checkpoint("access_windows"), interval))
+    tables, statements = open_layers(spark, run.folder), run.source(spark, data_dir, "query_history")
+    table = SnapshotTable(spark, tables.path("access_windows"), monitors.ACCESS_WINDOWS_SCHEMA)
+    wait_for(monitors.start_access_monitor(statements, table, tables.checkpoint("access_windows"), run.pace("gold")))
     return table.read()
 
 
-def stream_fraud_model_scores(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
+def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Score arriving messages with a model that the first run trains on the history and later runs reuse."""
-    layers = open_layers(spark, folder)
-    model = stored_model(read_silver(spark, data_dir), f"{layers.base}/fraud_model")
-    table = AppendTable(spark, f"{layers.base}/fraud_scores", scoring.SCORE_SCHEMA)
-    messages = stream_input(spark, data_dir, "topic_messages", files_per_batch)
-    wait_for(scoring.start_fraud_scoring(messages, model, table, layers.checkpoint("fraud_scores"), interval))
+    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    model = stored_model(read_silver(spark, data_dir), tables.path("fraud_model"))
+    table = AppendTable(spark, tables.path("fraud_scores"), scoring.SCORE_SCHEMA)
+    wait_for(scoring.start_fraud_scoring(messages, model, table, tables.checkpoint("fraud_scores"), run.pace("bronze")))
     return table.read()
 
 
-def _ingest(messages: DataFrame, layers: Layers, interval: str | None) -> None:
-    query, counts = bronze.start_bronze_ingest(messages, layers.bronze, layers.dead_letters, layers.checkpoint("bronze"), interval)
-    wait_for(query)
-    logger.info("Ingest finished: %d consumed, %d errors", counts.consumed, counts.errors)
+def _run_chain(
+    spark: SparkSession, data_dir: str, run: StreamRun, layers: Sequence[str], as_of: datetime | None = None
+) -> Layers:
+    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    intervals = {layer: run.pace(layer) for layer in chain.in_flow_order(*layers)}
+    if any(intervals.values()):
+        chain.Chain(messages, tables).keep_running(intervals)
+    else:
+        chain.Chain(messages, tables, as_of).catch_up(*layers)
+    return tables
 
 
-def _changes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return gold.change_feed(stream_input(spark, data_dir, "card_transactions", files_per_batch))
+def _changes(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
+    return gold.change_feed(run.source(spark, data_dir, "card_transactions"))

@@ -2,64 +2,58 @@
 
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import sum_or_zero, summable_integer
+from tillwatch.functions.numbers import summable_integer
 from tillwatch.primitives.distributions import with_all_bins
-from tillwatch.primitives.joins import stack
+from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.primitives.percentiles import exact_percentiles
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_counted, materialize_observed
 
-CROWDED_ABOVE = 32
-_SEARCH_FANOUT = 8
+MAX_JOINED_PAIRS = 1024
 
 
 class PairDifferences:
     """The differences between ``starts`` and ``ends``, two DataFrames of ``key`` and integer ``value``.
 
-    Equal rows become one with a weight. Where one side of a key has at most ``CROWDED_ABOVE`` distinct
-    values, its differences are listed by a join. The pairs of any other, crowded, key are never formed:
-    they are counted against limits along the key's sorted values.
+    A key with at most ``MAX_JOINED_PAIRS`` pairs has its differences listed by a join. The pairs of any other,
+    crowded, key are never formed: they are counted against limits along the key's sorted values.
+    Both inputs are scanned several times: materialize one that is costly to compute.
     """
 
     def __init__(self, starts: DataFrame, ends: DataFrame):
-        sides = stack(starts.withColumn("is_start", F.lit(True)), ends.withColumn("is_start", F.lit(False)))
-        keyed = sides.where(F.col("key").isNotNull())
-        self._points = materialize(keyed.groupBy("key", "is_start", "value").agg(F.count("*").alias("weight")))
-
-        is_start = F.col("is_start")
-        self._keys = self._points.groupBy("key").agg(_side(is_start).alias("start"), _side(~is_start).alias("end"))
-        start, end = F.col("start"), F.col("end")
-        totals = self._keys.agg(
-            sum_or_zero(start["rows"] * end["rows"]).alias("pairs"),
-            F.sum(end["sum"] * start["rows"] - start["sum"] * end["rows"]).alias("sum"),
-            F.min(end["least"] - start["greatest"]).alias("least"),
-            F.max(end["greatest"] - start["least"]).alias("greatest"),
-            F.count_if(_is_crowded()).alias("crowded"),
-        ).first()
-        self.count: int = totals["pairs"]
-        self.mean: float | None = int(totals["sum"]) / self.count if self.count else None
-        self.least: int | None = totals["least"]
-        self.greatest: int | None = totals["greatest"]
-        self._has_crowded_keys = totals["crowded"] > 0
+        points = stack(starts.withColumn("is_start", F.lit(True)), ends.withColumn("is_start", F.lit(False)))
+        plain, self._crowded = _split_off_crowded(points.where(F.col("key").isNotNull()))
+        self._listed, totals = materialize_observed(
+            _pairs_per_difference(plain),
+            pairs=F.sum("pairs"),
+            total=F.sum(summable_integer(F.col("difference")) * F.col("pairs")),
+            least=F.min("difference"),
+            greatest=F.max("difference"),
+        )
+        parts = [totals] if self._crowded is None else [totals, _totals_without_pairs(self._crowded)]
+        parts = [part for part in parts if part["pairs"]]
+        self.count = sum(int(part["pairs"]) for part in parts)
+        self.mean = sum(int(part["total"]) for part in parts) / self.count if parts else None
+        self.least = min((part["least"] for part in parts), default=None)
+        self.greatest = max((part["greatest"] for part in parts), default=None)
 
     def percentiles(self, points: Mapping[str, int]) -> DataFrame:
         """One row with a linearly interpolated percentile per entry of ``points`` (name to whole percent)."""
-        if not self._has_crowded_keys:
+        if self._crowded is None or not self.count:
             return exact_percentiles(self._listed, "difference", points, weight="pairs")
         places = {name: divmod((self.count - 1) * percent, 100) for name, percent in points.items()}
         neighbours = {name: (rank, rank + bool(hundredths)) for name, (rank, hundredths) in places.items()}
         values = self._at_ranks({rank for pair in neighbours.values() for rank in pair})
-        results = {
-            name: values[below] + (values[above] - values[below]) * places[name][1] / 100
+        results = (
+            F.lit(values[below] + (values[above] - values[below]) * places[name][1] / 100).alias(name)
             for name, (below, above) in neighbours.items()
-        }
-        return self._points.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in results.items()))
+        )
+        return self._listed.sparkSession.range(1, numPartitions=1).select(*results)
 
     def histogram(self, bins: int, count: str) -> DataFrame:
         """Equal bins from the least to the greatest difference, with their edges and numbers of pairs."""
@@ -72,71 +66,97 @@ class PairDifferences:
         counts = bands.select((F.col("band") + 1).alias("bin_number"), F.col("pairs").alias(count))
         return with_all_bins(counts, self.least, self.greatest, bins, count)
 
-    @cached_property
-    def _crowded_keys(self) -> DataFrame:
-        return materialize(self._keys.where(_is_crowded()).select("key"))
-
-    @cached_property
-    def _crowded_points(self) -> DataFrame:
-        crowded = self._points.join(self._crowded_keys, "key", "left_semi")
-        return materialize(crowded.repartition(self._points.rdd.getNumPartitions()))
-
-    @cached_property
-    def _listed(self) -> DataFrame:
-        """The number of ``pairs`` per ``difference`` among the keys that are not crowded."""
-        points = self._points.join(self._crowded_keys, "key", "left_anti") if self._has_crowded_keys else self._points
-        pairs = points.where("is_start").alias("start").join(points.where(~F.col("is_start")).alias("end"), "key")
-        differences = pairs.groupBy((F.col("end.value") - F.col("start.value")).alias("difference"))
-        return materialize(differences.agg(F.sum(F.col("start.weight") * F.col("end.weight")).alias("pairs")))
-
     def _pairs_per_band(self, limits: Sequence[int]) -> DataFrame:
         """The ``pairs`` per ``band``, the index of the first of the ascending limits that a difference is within."""
-        bounds = F.lit(list(limits)).cast("array<bigint>")
-        band = F.size(F.filter(bounds, lambda limit: limit < F.col("difference")))
+        band = F.coalesce(*(F.when(F.col("difference") <= limit, band) for band, limit in enumerate(limits)))
         bands = self._listed.select(band.alias("band"), "pairs")
-        if self._has_crowded_keys:
-            within = self._crowded_pairs_within(bounds)
+        if self._crowded is not None:
             # What lies within one limit counts for its band and must not count again for the next.
-            shares = within.select("band", F.posexplode(F.array("pairs", -F.col("pairs"))).alias("step", "pairs"))
-            bands = stack(bands, shares.select((F.col("band") + F.col("step")).alias("band"), "pairs"))
+            shares = F.posexplode(F.array("pairs", -F.col("pairs"))).alias("step", "pairs")
+            within = _pairs_within(self._crowded, limits).select("band", shares)
+            bands = stack(bands, within.select((F.col("band") + F.col("step")).alias("band"), "pairs"))
         return bands.where(F.col("band") < len(limits)).groupBy("band").agg(F.sum("pairs").alias("pairs"))
 
-    def _crowded_pairs_within(self, bounds: Column) -> DataFrame:
-        """Per limit, the crowded keys' pairs within it: each start, moved by the limit, counts the ends up to it."""
-        ends = self._crowded_points.where(~F.col("is_start"))
-        probes = self._crowded_points.where("is_start").select("*", F.posexplode(bounds).alias("band", "limit"))
-        probes = probes.withColumn("value", F.col("value") + F.col("limit")).drop("limit")
-        ends_passed = {"ends": F.when(~F.col("is_start"), F.col("weight"))}
-        swept = running(stack(ends, probes), keys=["key"], order=["value", "is_start"], totals=ends_passed)
-        return swept.where("is_start").groupBy("band").agg(F.sum(F.col("weight") * F.col("ends")).alias("pairs"))
-
     def _at_ranks(self, ranks: Collection[int]) -> dict[int, int]:
-        """The differences at places, counted from 0, in their sorted order. Each pass narrows every range."""
-        ranges = dict.fromkeys(ranks, (self.least, self.greatest))
-        while unsettled := {rank: (low, high) for rank, (low, high) in ranges.items() if low < high}:
-            cuts = range(1, _SEARCH_FANOUT)
-            limits = sorted({low + (high - low) * cut // _SEARCH_FANOUT for low, high in unsettled.values() for cut in cuts})
+        """The differences at places, counted from 0, in their sorted order.
+
+        Each pass counts the pairs within a few more limits, until every rank lies between two adjacent ones.
+        """
+        within = {self.least - 1: 0, self.greatest: self.count}
+        while True:
+            known = sorted(within)
+            above = {rank: bisect_right(known, rank, key=within.get) for rank in ranks}
+            gaps = {(known[index - 1], known[index]): rank for rank, index in above.items()}
+            limits = sorted(
+                limit
+                for (low, high), rank in gaps.items()
+                for limit in _next_limits(low, high, (rank - within[low]) / (within[high] - within[low]))
+            )
+            if not limits:
+                return {rank: known[index] for rank, index in above.items()}
             pairs = dict(self._pairs_per_band(limits).collect())
-            within = list(accumulate(pairs.get(band, 0) for band in range(len(limits))))
-            for rank, (low, high) in unsettled.items():
-                band = bisect_right(within, rank)
-                ranges[rank] = (
-                    max(low, limits[band - 1] + 1) if band else low,
-                    min(high, limits[band]) if band < len(limits) else high,
-                )
-        return {rank: low for rank, (low, _) in ranges.items()}
-
-
-def _side(is_on_side: Column) -> Column:
-    value, weight = F.when(is_on_side, F.col("value")), F.when(is_on_side, F.col("weight"))
-    return F.struct(
-        F.count(value).alias("values"),
-        F.sum(weight).alias("rows"),
-        F.sum(summable_integer(value) * weight).alias("sum"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
+            within.update(zip(limits, accumulate(pairs.get(band, 0) for band in range(len(limits))), strict=True))
+
+
+def _next_limits(low: int, high: int, share: float) -> set[int]:
+    """Limits on both sides of where a smooth distribution has its ``share``, and the middle in case it is not."""
+    guess, margin = low + int((high - low) * share), int((high - low) ** 0.7) // 4
+    return {limit for limit in (guess - margin, guess + margin + 1, (low + high) // 2) if low < limit < high}
+
+
+def _split_off_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The points of the plain keys, and those of the crowded keys, if any, with copies merged into a ``weight``."""
+    # An empty side counts as one row: a flood of points without partners would skew the join just as much.
+    starts, ends = (F.greatest(F.count_if(F.col("is_start") == side), F.lit(1.0)) for side in (True, False))
+    sizes = points.groupBy("key").agg((starts * ends).alias("pairs"))
+    keys, size = materialize_counted(sizes.where(F.col("pairs") > MAX_JOINED_PAIRS).select("key"))
+    if not size:
+        return points, None
+    keys = broadcast_if_small(keys, size)
+    crowded = points.join(keys, "key", "left_semi").groupBy(*points.columns).agg(F.count("*").alias("weight"))
+    # Each point fans out into many probes, so the work is spread more widely than its bytes suggest.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.join(keys, "key", "left_anti"), materialize(crowded.repartition(tasks, "key", "value"))
+
+
+def _pairs_per_difference(points: DataFrame) -> DataFrame:
+    pairs = points.where("is_start").alias("start").join(points.where(~F.col("is_start")).alias("end"), "key")
+    difference = F.col("end.value") - F.col("start.value")
+    return pairs.groupBy(difference.alias("difference")).agg(F.count("*").alias("pairs"))
+
+
+def _totals_without_pairs(points: DataFrame) -> dict:
+    """The number, sum and range of the differences, from the number, sum and range of each key's two sides."""
+
+    def side(is_on_side: Column) -> Column:
+        value, weight = F.when(is_on_side, F.col("value")), summable_integer(F.when(is_on_side, F.col("weight")))
+        return F.struct(
+            F.sum(weight).alias("rows"),
+            F.sum(value * weight).alias("total"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+        )
+
+    keys = points.groupBy("key").agg(side(F.col("is_start")).alias("start"), side(~F.col("is_start")).alias("end"))
+    start, end = F.col("start"), F.col("end")
+    totals = keys.agg(
+        F.sum(start["rows"] * end["rows"]).alias("pairs"),
+        F.sum(end["total"] * start["rows"] - start["total"] * end["rows"]).alias("total"),
+        F.min(end["least"] - start["greatest"]).alias("least"),
+        F.max(end["greatest"] - start["least"]).alias("greatest"),
     )
-
-
-def _is_crowded() -> Column:
-    return F.least("start.values", "end.values") > CROWDED_ABOVE
+    return totals.first().asDict()
+
+
+def _pairs_within(points: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per limit, the pairs within it: each start, moved by the limit, counts the ends up to it."""
+    bounds = F.lit(list(limits)).cast("array<bigint>")
+    probes = points.where("is_start").select("*", F.posexplode(bounds).alias("band", "limit"))
+    probes = probes.withColumn("value", F.col("value") + F.col("limit")).drop("limit")
+    swept = running(
+        stack(points.where(~F.col("is_start")), probes),
+        keys=["key"],
+        order=["value", "is_start"],
+        totals={"ends": F.when(~F.col("is_start"), F.col("weight"))},
+    )
+    return swept.where("is_start").groupBy("band").agg(F.sum(F.col("weight") * F.col("ends")).alias("pairs"))

@@ -6,12 +6,12 @@ they are never paired up, so a hub may hold any share of the graph.
 
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.primitives import joins
 from tillwatch.primitives.joins import attach, stack
-from tillwatch.sources.scratch import materialize, materialize_counted
+from tillwatch.sources.scratch import materialize, materialize_counted, materialize_observed
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -24,10 +24,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges = materialize(spokes.select(F.col("node").alias("high"), F.col("least_node").alias("low")))
     idle_steps = 0
     for step in cycle((_large_star, _small_star)):
-        observation = Observation()
         merged = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = materialize(merged.observe(observation, F.count_if("moved").alias("moved")).drop("moved"))
-        idle_steps = 0 if observation.get["moved"] else idle_steps + 1
+        edges, observed = materialize_observed(merged, moved=F.count_if("moved"))
+        idle_steps = 0 if observed["moved"] else idle_steps + 1
         if idle_steps == 2:
             break
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -40,16 +39,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     # A large hub is cut into shards so that no task receives all of its nodes.
     shards = F.ceil(F.col("nodes") / joins.HEAVY_KEY_ROWS)
-    links = materialize(
-        _shared(memberships).select("node", "hub", shards.alias("shards"), F.pmod(F.xxhash64("node"), shards).alias("shard"))
-    )
+    shard = F.pmod(F.xxhash64("node"), shards)
+    links = materialize(_shared(memberships).select("node", "hub", shards.alias("shards"), shard.alias("shard")))
     levels = [materialize(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops")))]
     for hops in count(1):
         hubs = links.join(levels[-1], "node").groupBy("hub", "shards").agg(F.min("source").alias("source"))
         hubs = hubs.select("hub", "source", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
         reached = links.join(hubs, ["hub", "shard"]).select("node", "source", F.lit(hops).alias("hops"))
         # Links have no direction, so a neighbour that was reached before lies in one of the last two levels.
-        nodes = stack(reached, *levels[-2:]).groupBy("node").agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
+        per_node = stack(reached, *levels[-2:]).groupBy("node")
+        nodes = per_node.agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
         level, size = materialize_counted(nodes.where(F.col("hops") == hops))
         if not size:
             break

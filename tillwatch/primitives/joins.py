@@ -1,19 +1,21 @@
 """Ways to combine tables that no hot key can stall."""
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEAVY_KEY_ROWS = 50_000
+from tillwatch.functions.columns import all_present
+
+MAX_BROADCAST_ROWS = 200_000
+HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 20_000
 
 
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Ask for a broadcast of narrow ``rows`` if their counted ``size`` allows it; else the join shuffles."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwatch.functions.columns import with_computed_once
+
 SLICE = "_slice"
-SLICES_PER_TASK = 32
-MAX_SLICES = 65_536
+SLICES_PER_TASK = 12
+MAX_SLICES = 16_384
 
+_SAMPLES_PER_SLICE = 8
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -19,28 +22,6 @@ def top_ranked(rows: DataFrame, order: Sequence[Column], limit: int, rank: str)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *rows.columns)
 
 
-def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, which cuts the ascending ``order`` into consecutive ranges of similar size.
-
-    The cut points come from a sample of fewer than ``MAX_SLICES`` rows and are fixed in the plan, so a
-    row's slice is the same in every scan and retry. They affect the balance of the work, never its result.
-    """
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(tasks * SLICES_PER_TASK, MAX_SLICES * 0.9)
-    sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(MAX_SLICES - 1)
-    points = F.collect_set("position")
-    text, count = sample.agg(F.to_json(points, _MICROSECONDS), F.size(points)).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType), _MICROSECONDS))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
-    return rows.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
-
-
 def running(
     rows: DataFrame,
     *,
@@ -63,7 +44,7 @@ def running(
     sliced = with_slice(rows, [*keys, *order]).withColumns({**totals, **previous})
     carried = _carried_into_slices(sliced, keys, order, list(totals), list(previous))
 
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    within = Window.partitionBy(SLICE, *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow) if inclusive else before
     local = sliced.withColumns(
@@ -72,20 +53,49 @@ def running(
     )
 
     # Only the key that straddles a cut carries anything, so there are fewer than MAX_SLICES such rows.
-    matches = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in (*keys, SLICE)]
-    joined = local.join(F.broadcast(carried.select(F.struct("*").alias("_carried"))), matches, "left")
     carry = F.col("_carried")
+    matches = [F.col(name).eqNullSafe(carry[name]) for name in (*keys, SLICE)]
+    joined = local.join(F.broadcast(carried.select(F.struct("*").alias("_carried"))), matches, "left")
     return joined.withColumns(
         {name: F.coalesce(F.col(name) + carry[name], name, carry[name], F.lit(0)) for name in totals}
         | {name: F.coalesce(name, carry[name]) for name in previous}
     ).drop(SLICE, "_carried")
 
 
+def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``SLICE``, which cuts the ascending ``order`` into consecutive ranges of similar size.
+
+    Unlike those of ``repartitionByRange``, the cut points are fixed in the plan, so a row's slice is the
+    same in every scan and retry. They affect the balance of the work, never its result.
+    """
+    position = F.struct(*order)
+    positions = rows.select(position.alias("position"))
+    cuts, cuts_type = _cut_points(positions), ArrayType(positions.schema["position"].dataType)
+
+    # A binary search with one projection per level, which Spark compiles; it would interpret a loop.
+    node, sliced = F.col(SLICE), rows.withColumn(SLICE, F.lit(0))
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), cuts_type, _MICROSECONDS), node)
+        sliced = sliced.withColumn(SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
+    return with_computed_once(sliced, SLICE, node)
+
+
+def _cut_points(positions: DataFrame) -> list[str]:
+    """Fewer than ``MAX_SLICES`` evenly spaced positions from a bounded sample, ascending, as JSON."""
+    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(tasks * SLICES_PER_TASK, MAX_SLICES * 0.9) * _SAMPLES_PER_SLICE
+    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
+    ascending = sample.orderBy("position").limit(MAX_SLICES * _SAMPLES_PER_SLICE)
+    points = [text for (text,) in ascending.select(F.to_json("position", _MICROSECONDS)).collect()]
+    return points[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+
+
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], totals: list[str], previous: list[str]
 ) -> DataFrame:
     """For each slice that continues a key, the totals and last values of that key's earlier slices."""
-    per_slice = sliced.groupBy(*keys, SLICE).agg(
+    per_slice = sliced.groupBy(SLICE, *keys).agg(
         *(F.sum(name).alias(name) for name in totals),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in previous),
     )

@@ -1,23 +1,26 @@
 """Exact percentiles by distributed selection.
 
-Spark's own ``percentile`` gathers all distinct values of a group in the memory of one task. Here the values
-are counted per slice of their order, and only the few slices that hold a wanted rank are looked into.
+Spark's own ``percentile`` gathers all distinct values of a group in the memory of one task. Here the values are
+counted in narrow bands, and only the bands that hold a wanted rank are looked into. The rows are never shuffled.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient, summable_integer
-from tillwatch.primitives.joins import side_by_side
-from tillwatch.primitives.ordered import SLICE, with_slice
+from tillwatch.primitives.joins import broadcast_if_small, side_by_side
+from tillwatch.sources.scratch import materialize_observed
 
 AMOUNT_PERCENTILES = {"p25": 25, "median": 50, "p75": 75, "p90": 90, "p95": 95, "p99": 99}
 
+# A range with more rows than this is cut into cells and counted again, instead of being sorted.
+MAX_SORTED_ROWS = 200_000
+_CELLS = 16_384
+_BANDS_PER_DOUBLING = 32
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -31,22 +34,23 @@ def exact_percentiles(
     """One column per entry of ``points`` (name to whole percent), linearly interpolated, per key.
 
     ``weight`` names a column that says how many values a row stands for. Null values are ignored.
-    ``rows`` is scanned several times: materialize it if it is costly to compute.
+    ``rows`` is scanned at least twice: materialize it if it is costly to compute.
     """
-    copies = F.col(weight) if weight else F.lit(1)
-    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"), copies.alias("_copies"))
-    sliced = with_slice(values, [*keys, "_value"])
-
-    ranks = [rank for percent in points.values() for rank in _ranks_around(percent)]
-    holds_a_rank = reduce(operator.or_, map(_holds, ranks))
-    wanted = _ranked(sliced, keys, [SLICE]).where(holds_a_rank).select(SLICE, F.lit(True).alias("_wanted")).distinct()
-
-    # There are at most MAX_SLICES wanted slices. Every other slice collapses into one row that keeps its count.
-    opened = sliced.join(F.broadcast(wanted), SLICE, "left").withColumn(
-        "_value", F.when(F.col("_wanted"), F.col("_value"))
+    number = F.col(value).cast("double")
+    values = rows.where(F.col(value).isNotNull()).select(
+        *keys,
+        F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _BANDS_PER_DOUBLING).alias("_band"),
+        F.col(value).alias("_value"),
+        (F.col(weight) if weight else F.lit(1)).alias("_copies"),
     )
+    searches, is_settled = _first_ranges(values, keys, points), False
+    while not is_settled:
+        open_rows = F.when(F.col("_low") < F.col("_high"), F.col("_rows"))
+        searches, observed = materialize_observed(searches, size=F.count("*"), widest=F.max(open_rows))
+        is_settled = (observed["widest"] or 0) <= MAX_SORTED_ROWS
+        searches = _narrowed(values, broadcast_if_small(searches, observed["size"]), keys, to_one_value=is_settled)
     percentiles = (_interpolated(percent).cast(result_type).alias(name) for name, percent in points.items())
-    return _ranked(opened, keys, [SLICE, "_value"]).groupBy(*keys).agg(*percentiles)
+    return searches.groupBy(*keys).agg(*percentiles)
 
 
 def describe_amounts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -65,12 +69,42 @@ def describe_amounts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _ranked(values: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Count the values per step of ``order``, with the count up to that step and the key's total."""
-    counts = values.groupBy(*keys, *order).agg(F.sum("_copies").alias("_copies"))
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({"_through": F.sum("_copies").over(ordered), "_total": F.sum("_copies").over(whole)})
+def _first_ranges(values: DataFrame, keys: Sequence[str], points: Mapping[str, int]) -> DataFrame:
+    """One search per key and wanted ``_rank``: the range that holds it, and the count of values ``_below`` that."""
+    ascending = Window.partitionBy(*keys).orderBy("_band")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = _ranges(values, *keys, "_band").withColumns(
+        {"_below": F.sum("_copies").over(ascending) - F.col("_copies"), "_total": F.sum("_copies").over(whole)}
+    )
+    ranks = F.array(*(rank for percent in points.values() for rank in _ranks_around(percent)))
+    return counted.withColumn("_rank", F.explode(F.array_distinct(ranks))).where(_holds_rank())
+
+
+def _narrowed(values: DataFrame, searches: DataFrame, keys: Sequence[str], to_one_value: bool) -> DataFrame:
+    """Replace each search's range by the cell of it, or the one value in it, that holds its rank."""
+    search, value = F.col("_search"), F.col("_value")
+    matches = [F.col(name).eqNullSafe(search[name]) for name in ("_band", *keys)]
+    inside = values.join(
+        searches.select(F.struct("*").alias("_search")), [*matches, value.between(search["_low"], search["_high"])]
+    )
+    place = F.try_divide((value - search["_low"]).cast("double"), search["_high"] - search["_low"])
+    cell = value if to_one_value else F.floor(place * _CELLS).alias("_cell")
+    cells = _ranges(inside, *keys, "_band", *(search[name].alias(name) for name in ("_rank", "_below", "_total")), cell)
+    through = F.sum("_copies").over(Window.partitionBy(*keys, "_rank").orderBy("_low"))
+    return cells.withColumn("_below", F.col("_below") + through - F.col("_copies")).where(_holds_rank())
+
+
+def _ranges(values: DataFrame, *groups: Column | str) -> DataFrame:
+    return values.groupBy(*groups).agg(
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        F.count("*").alias("_rows"),
+        F.sum("_copies").alias("_copies"),
+    )
+
+
+def _holds_rank() -> Column:
+    return (F.col("_below") <= F.col("_rank")) & (F.col("_rank") < F.col("_below") + F.col("_copies"))
 
 
 def _position(percent: int) -> Column:
@@ -83,11 +117,7 @@ def _ranks_around(percent: int) -> tuple[Column, Column]:
     return quotient(position, 100), quotient(position + 99, 100)
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("_through") - F.col("_copies") <= rank) & (rank < F.col("_through"))
-
-
 def _interpolated(percent: int) -> Column:
-    below, above = (F.max(F.when(_holds(rank), F.col("_value"))) for rank in _ranks_around(percent))
+    below, above = (F.max(F.when(F.col("_rank") == rank, F.col("_low"))) for rank in _ranks_around(percent))
     fraction = F.max(_position(percent) % 100).cast("int") * F.lit(Decimal("0.01"))
     return F.when(below == above, below).otherwise(below + (above - below) * fraction)

@@ -10,6 +10,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every expression slows the plans that streams build for each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation every stream has a class loader of its own and compiles its generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +19,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -29,10 +29,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, sorted."""
+        return sorted(match.getPath().toString() for match in self._files.globStatus((self / pattern)._path) or [])
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the subfolders named ``column=value``, sorted."""
-        matches = self._files.globStatus((self / f"{column}=*")._path) or []
-        return sorted(match.getPath().getName().removeprefix(f"{column}=") for match in matches)
+        return [path.rpartition(f"/{column}=")[2] for path in self.glob(f"{column}=*")]
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
@@ -45,7 +48,7 @@ class Folder:
 
     def temporary(self) -> "Folder":
         """A new subfolder that lasts until the application ends."""
-        made = self / f"temporary-{uuid4().hex}"
+        made = self / f"tillwatch-{uuid4().hex}"
         made.create()
         self._files.deleteOnExit(made._path)
         return made
@@ -57,3 +60,11 @@ class Folder:
         # Hadoop moves a folder into a target that has appeared in the meantime, and calls that a success.
         if not renamed or (target / self._path.getName()).exists():
             raise ConcurrentWriteError(f"could not publish {target.path}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

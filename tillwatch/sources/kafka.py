@@ -1,31 +1,48 @@
-"""The transaction topic on Kafka. Reading it needs Spark's ``spark-sql-kafka`` package on the class path."""
+"""The transaction topic on Kafka. Using it needs Spark's ``spark-sql-kafka`` package on the class path."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stream_topic(
-    spark: SparkSession,
-    bootstrap_servers: str,
-    topic: str,
-    messages_per_batch: int | None = None,
-    client_options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The topic from its earliest offset, in the shape of ``topic_messages``.
-
-    ``client_options`` go to the Kafka client, for example ``security.protocol`` and ``sasl.jaas.config``.
-    """
-    options = {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        **{f"kafka.{key}": value for key, value in (client_options or {}).items()},
-    }
-    if messages_per_batch:
-        options["maxOffsetsPerTrigger"] = str(messages_per_batch)
-    return as_topic_messages(spark.readStream.format("kafka").options(**options).load())
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic, and the settings of its client, such as ``bootstrap.servers`` and ``sasl.jaas.config``."""
+
+    name: str
+    client: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def from_file(cls, path: str) -> "KafkaTopic":
+        """Read ``topic`` and the client's settings from ``key=value`` lines, to keep secrets off the command line."""
+        lines = (line.strip() for line in Path(path).read_text(encoding="utf-8").splitlines())
+        entries = (line.partition("=") for line in lines if line and not line.startswith("#"))
+        settings = {key.strip(): value.strip() for key, _, value in entries}
+        if missing := {"topic", "bootstrap.servers"} - settings.keys():
+            raise ValueError(f"{path} lacks {' and '.join(sorted(missing))}")
+        return cls(settings.pop("topic"), settings)
+
+    def reader_options(self, tasks: int, messages_per_batch: int | None = None) -> dict[str, str]:
+        """Read from the earliest offset, in at least ``tasks`` tasks however few partitions the topic has."""
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
+        if messages_per_batch:
+            options["maxOffsetsPerTrigger"] = str(messages_per_batch)
+        return self._client_options() | options
+
+    def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
+        """The topic as a stream in the shape of ``topic_messages``."""
+        options = self.reader_options(spark.sparkContext.defaultParallelism, messages_per_batch)
+        return as_topic_messages(spark.readStream.format("kafka").options(**options).load())
+
+    def publish(self, messages: DataFrame) -> None:
+        """Send messages, such as repaired dead letters. A retried task may send some twice; Silver keeps one."""
+        as_records(messages).write.format("kafka").options(**self._client_options(), topic=self.name).save()
+
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{key}": value for key, value in self.client.items()}
 
 
 def as_topic_messages(records: DataFrame) -> DataFrame:
@@ -37,3 +54,10 @@ def as_topic_messages(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message"),
     )
+
+
+def as_records(messages: DataFrame) -> DataFrame:
+    """The ``message_key`` and ``message`` of some rows as Kafka records."""
+    return messages.select(
+        F.col("message_key").cast("binary").alias("key"), F.col("message").cast("binary").alias("value")
+    )

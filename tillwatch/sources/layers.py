@@ -11,7 +11,7 @@ _ENVELOPE = "source_partition int, source_offset bigint, ingestion_timestamp tim
 _FIGURES = "total_transactions bigint, fraud_transactions bigint, fraud_rate decimal(5,2), total_amount decimal(38,2)"
 
 BRONZE_SCHEMA = f"""
-    {_ENVELOPE}, raw_payload string, transaction_id string,
+    {_ENVELOPE}, raw_payload string, transaction_id string, event_time timestamp_ntz, amount decimal(15,2),
     data_quality_flags map<string, string>, processing_stage string"""
 DEAD_LETTER_SCHEMA = f"{_ENVELOPE}, message_key string, message string, reason string"
 QUARANTINE_SCHEMA = f"{_ENVELOPE}, transaction_id string, reason string, raw_payload string"
@@ -48,9 +48,9 @@ class SilverTable:
 
     def read(self) -> DataFrame:
         """The current rows: one per transaction id."""
-        log = self.log.read().drop("sign")
-        retracted = log.where("is_retraction").select(*self._DELIVERY)
-        return log.where(~F.col("is_retraction")).join(retracted, list(self._DELIVERY), "left_anti").drop("is_retraction")
+        # Read apart from the rest, the retractions have a known size: the join is mostly a broadcast, or none.
+        added, retracted = self.log.read("is_retraction=false"), self.log.read("is_retraction=true")
+        return added.join(retracted, list(self._DELIVERY), "left_anti").drop("sign", "is_retraction")
 
     def changes(self) -> DataFrame:
         """The signed changes as a stream."""
@@ -63,17 +63,21 @@ class Layers:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = str(base)
-        self.bronze = AppendTable(spark, f"{base}/bronze", BRONZE_SCHEMA)
-        self.dead_letters = AppendTable(spark, f"{base}/dead_letters", DEAD_LETTER_SCHEMA)
-        self.silver = SilverTable(spark, f"{base}/silver")
-        self.quarantine = AppendTable(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
-        self.gold_daily = SnapshotTable(spark, f"{base}/gold_daily", DAILY_SCHEMA)
-        self.gold_hourly = SnapshotTable(spark, f"{base}/gold_hourly", HOURLY_SCHEMA)
-        self.gold_locations = SnapshotTable(spark, f"{base}/gold_locations", LOCATION_SCHEMA)
+        self.bronze = AppendTable(spark, self.path("bronze"), BRONZE_SCHEMA)
+        self.dead_letters = AppendTable(spark, self.path("dead_letters"), DEAD_LETTER_SCHEMA)
+        self.silver = SilverTable(spark, self.path("silver"))
+        self.quarantine = AppendTable(spark, self.path("quarantine"), QUARANTINE_SCHEMA)
+        self.gold_daily = SnapshotTable(spark, self.path("gold_daily"), DAILY_SCHEMA)
+        self.gold_hourly = SnapshotTable(spark, self.path("gold_hourly"), HOURLY_SCHEMA)
+        self.gold_locations = SnapshotTable(spark, self.path("gold_locations"), LOCATION_SCHEMA)
+
+    def path(self, table: str) -> str:
+        """The folder of a table."""
+        return f"{self.base}/{table}"
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its position and state."""
-        return f"{self.base}/checkpoints/{job}"
+        return self.path(f"checkpoints/{job}")
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each table, from one Spark job."""

@@ -1,11 +1,14 @@
-"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Intermediate results: cached, or written to the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import overridden
 from tillwatch.sources.folders import Folder
 
 
@@ -20,9 +23,9 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, folder: str | None) -> str:
-    """``folder`` if the caller names one, else a new path under the shared root."""
-    return str(folder) if folder else f"{shared_root(spark)}/tillwatch-{uuid4().hex}"
+def output_folder(spark: SparkSession, folder: str | None = None) -> str:
+    """``folder`` if the caller names one, else a new one under the shared root that ends with the application."""
+    return str(folder) if folder else Folder(spark, shared_root(spark)).temporary().path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,18 +33,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes the values against task retries, and gives the planner a true size.
     """
-    path = (Folder(rows.sparkSession, shared_root(rows.sparkSession)).temporary() / "rows").path
+    path = f"{output_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows`` with an observation whose ``get["rows"]`` is their number after the first action."""
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with the values of some aggregates from the same pass."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows from the same pass."""
-    rows, observation = counted(rows)
-    return materialize(rows), observation.get["rows"]
+    stored, observed = materialize_observed(rows, size=F.count("*"))
+    return stored, observed["size"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep ``rows`` in memory or on disk for the length of a block, and yield their number.
+
+    The lineage stays, so what a lost executor held is computed again.
+    """
+    # Compressing a cache that is read twice costs more than both reads.
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist().count()
+        finally:
+            rows.unpersist()

@@ -2,18 +2,23 @@
 
 Every write goes to a hidden folder that is then renamed into place. Nothing that was published is ever
 changed or removed. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+
+A repeated write is computed in full and only then discarded, because a stateful stream commits its state
+as its rows are computed.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.primitives.joins import upsert
+from tillwatch.primitives.joins import stack, upsert
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.scratch import counted
+
+# Columns of ids and payloads give up on a dictionary early; places and merchants still fit into one.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
 
 
 class _Table:
@@ -24,17 +29,18 @@ class _Table:
         self.partition_by = tuple(partition_by)
 
     def _write(self, rows: DataFrame, staged: Folder) -> int:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema))
+        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
         if self.partition_by:
             # Rebalancing gives each small partition one file and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows, observation = counted(rows)
-        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        observation = Observation()
+        writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**_PARQUET_OPTIONS)
+        writer.partitionBy(*self.partition_by).parquet(staged.path)
         return observation.get["rows"]
 
 
 class AppendTable(_Table):
-    """A table that grows by named parts. Appending under a name that exists does nothing."""
+    """A table that grows by named parts. Appending under a name that exists changes nothing."""
 
     def with_columns(self, columns: str) -> "AppendTable":
         """The same table with further columns, which are null in the parts that were written without them."""
@@ -47,14 +53,17 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, part: str) -> int:
         """Add ``rows`` and return how many were added. No rows leave no part."""
         target = self.folder / f"part={part}"
-        if target.exists():
-            return 0
         with self.folder.staging() as staged:
-            if written := self._write(rows, staged):
-                staged.publish_as(target)
+            written = self._write(rows, staged)
+            if not written or target.exists():
+                return 0
+            staged.publish_as(target)
         return written
 
-    def read(self) -> DataFrame:
+    def read(self, partition: str | None = None) -> DataFrame:
+        """All rows, or those of one ``column=value`` of the first partition column."""
+        if partition:
+            return _read(self.folder, self.folder.glob(f"part=*/{partition}"), self.schema)
         return _read(self.folder, [self.folder.path] if self.folder.exists() else [], self.schema)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -71,7 +80,7 @@ class SnapshotTable(_Table):
     """A table that each write replaces as a whole. Readers see the latest complete version."""
 
     def versions(self) -> list[int]:
-        return [int(version) for version in self.folder.partition_values("version")]
+        return _versions(self.folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; empty if there is none."""
@@ -81,18 +90,14 @@ class SnapshotTable(_Table):
         latest = _version_folder(self.folder, versions[-1])
         return _read(latest, [latest.path], self.schema)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store ``rows`` as the next version, or as ``version`` unless that exists. Returns the rows written."""
-        if version is None:
-            version = _next_version(self.folder)
-        elif _version_folder(self.folder, version).exists():
-            return 0
-        return self._publish(rows, version)
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the next version and return their number."""
+        return self._publish(rows, _next_version(self.folder))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, then hold on to the rows that meet ``keep`` (by default, all).
 
-        This rewrites the table, which suits summaries.
+        This rewrites the table, which suits summaries. Of two writers that start from one version, one fails.
         """
         version = _next_version(self.folder)
         merged = upsert(self.read(before=version), rows, keys) if version else rows
@@ -105,6 +110,26 @@ class SnapshotTable(_Table):
         return written
 
 
+class RunningTotals(SnapshotTable):
+    """A stream's sums and maxima per key, with one version per micro-batch so that a repeated batch counts once."""
+
+    def __init__(self, spark: SparkSession, path: str, *, keys: str, sums: str, maxima: str | None = None):
+        super().__init__(spark, path, ", ".join(filter(None, (keys, sums, maxima))))
+        self._keys, self._sums = StructType.fromDDL(keys).names, StructType.fromDDL(sums).names
+
+    def add(self, changes: DataFrame, batch_number: int) -> DataFrame:
+        """Add a batch's ``changes`` to the totals of the batches before it, and return the new totals."""
+        measures = (name for name in self.schema.names if name not in self._keys)
+        merged = ((F.sum if name in self._sums else F.max)(name).alias(name) for name in measures)
+        totals = stack(self.read(before=batch_number), changes).groupBy(*self._keys).agg(*merged)
+        target = _version_folder(self.folder, batch_number)
+        with self.folder.staging() as staged:
+            self._write(totals, staged)
+            if not target.exists():
+                staged.publish_as(target)
+        return _read(target, [target.path], self.schema)
+
+
 class DatedLog(_Table):
     """A stream's own history, filed by date so that reading a few days never lists the others."""
 
@@ -144,7 +169,9 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of any snapshot table, with the schema that it was written in."""
     folder = Folder(spark, path)
-    return spark.read.parquet(_version_folder(folder, _next_version(folder) - 1).path)
+    if not (versions := _versions(folder)):
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return spark.read.parquet(_version_folder(folder, versions[-1]).path)
 
 
 def write_report(document: DataFrame, path: str) -> str:
@@ -159,13 +186,18 @@ def write_report(document: DataFrame, path: str) -> str:
 
 def _read(base: Folder, paths: Sequence[str], schema: StructType) -> DataFrame:
     if not paths:
-        return base.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+        return base.spark.range(0).limit(0).selectExpr(*nulls)
     return base.spark.read.schema(schema).option("basePath", base.path).parquet(*paths).select(*schema.names)
 
 
+def _versions(folder: Folder) -> list[int]:
+    return [int(version) for version in folder.partition_values("version")]
+
+
 def _version_folder(folder: Folder, version: int) -> Folder:
     return folder / f"version={version:010d}"
 
 
 def _next_version(folder: Folder) -> int:
-    return max(map(int, folder.partition_values("version")), default=-1) + 1
+    return max(_versions(folder), default=-1) + 1

@@ -1,27 +1,32 @@
 """Topic to Bronze."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payload import REQUIRED_MEMBERS
 from tillwatch.operators import bronze
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.runner import Batch, start_stream
 
 logger = logging.getLogger(__name__)
 
-POLL_INTERVAL = "1 second"
+BRONZE_INTERVAL = "1 second"
 
 
-@dataclass
-class IngestCounts:
-    """What a run has stored so far."""
+def store_messages(messages: DataFrame, table: AppendTable, dead_letters: AppendTable, part: str) -> Counter[str]:
+    """Append each message, flagged, to the Bronze ``table``, or with a reason to ``dead_letters``.
 
-    consumed: int = 0
-    errors: int = 0
+    Returns how many of each were new, as ``consumed`` and ``errors``.
+    """
+    decoded = bronze.decode(messages, *REQUIRED_MEMBERS)
+    with cached(decoded) as size:
+        consumed = table.append(bronze.bronze_rows(decoded), part)
+        errors = dead_letters.append(bronze.dead_letters(decoded), part) if consumed < size else 0
+    return Counter(consumed=consumed, errors=errors)
 
 
 def start_bronze_ingest(
@@ -29,14 +34,13 @@ def start_bronze_ingest(
     table: AppendTable,
     dead_letters: AppendTable,
     checkpoint: str,
-    interval: str | None = POLL_INTERVAL,
-) -> tuple[StreamingQuery, IngestCounts]:
-    """Append each message, flagged, to the Bronze ``table``, or with a reason to ``dead_letters``."""
-    counts = IngestCounts()
+    interval: str | None = BRONZE_INTERVAL,
+) -> StreamingQuery:
+    """Store each micro-batch of the topic with :func:`store_messages`, and log the run's counts so far."""
+    counts: Counter[str] = Counter()
 
     def store(batch: Batch) -> None:
-        counts.consumed += table.append(bronze.bronze_rows(batch.rows), batch.name)
-        counts.errors += dead_letters.append(bronze.dead_letters(batch.rows), batch.name)
-        logger.info("Bronze batch %d: %d consumed and %d errors so far", batch.number, counts.consumed, counts.errors)
+        counts.update(store_messages(batch.rows, table, dead_letters, batch.name))
+        logger.info("Bronze batch %d: %d consumed and %d errors", batch.number, counts["consumed"], counts["errors"])
 
-    return start_stream(bronze.decode(messages, *REQUIRED_MEMBERS), store, checkpoint, interval), counts
+    return start_stream(messages, store, checkpoint, interval)

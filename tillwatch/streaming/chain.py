@@ -1,6 +1,7 @@
 """The whole way from the topic to Gold. Each job has its own checkpoint, so any layer can restart alone."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,56 +12,75 @@ from tillwatch.functions.masks import ANALYST_ROLE
 from tillwatch.operators.gold import COMPLIANCE_VIEW, compliance_view
 from tillwatch.operators.privacy import offer_masked_view
 from tillwatch.sources.layers import Layers
-from tillwatch.streaming.bronze import POLL_INTERVAL, start_bronze_ingest
+from tillwatch.streaming.bronze import BRONZE_INTERVAL, start_bronze_ingest
 from tillwatch.streaming.gold import GOLD_INTERVAL, start_daily_summary, start_hourly_trends, start_location_risk
 from tillwatch.streaming.runner import wait_for
 from tillwatch.streaming.silver import SILVER_INTERVAL, start_silver_load
 
+# The layers in the order of the flow, and how often each usually looks for new rows.
+INTERVALS = {"bronze": BRONZE_INTERVAL, "silver": SILVER_INTERVAL, "gold": GOLD_INTERVAL}
+LAYERS = tuple(INTERVALS)
 
-@dataclass(frozen=True)
-class Schedule:
-    """How often each layer looks for new rows. ``None`` processes what is there and ends."""
-
-    bronze: str | None = POLL_INTERVAL
-    silver: str | None = SILVER_INTERVAL
-    gold: str | None = GOLD_INTERVAL
-
-
-CATCH_UP = Schedule(None, None, None)
-
-
-def start_layers(
-    messages: DataFrame, layers: Layers, schedule: Schedule, as_of: datetime | None = None
-) -> Iterator[tuple[str, list[StreamingQuery]]]:
-    """Start one layer's jobs at each step of the iteration, and yield its name with them."""
-    checkpoint = layers.checkpoint
-    ingest, _ = start_bronze_ingest(messages, layers.bronze, layers.dead_letters, checkpoint("bronze"), schedule.bronze)
-    yield "bronze", [ingest]
 
-    bronze_rows = layers.bronze.stream()
-    yield "silver", [start_silver_load(bronze_rows, layers.silver, layers.quarantine, checkpoint("silver"), schedule.silver)]
-
-    changes = layers.silver.changes()
-    gold = [
-        start_daily_summary(changes, layers.gold_daily, checkpoint("gold_daily"), schedule.gold),
-        start_hourly_trends(changes, layers.gold_hourly, checkpoint("gold_hourly"), schedule.gold),
-        start_location_risk(changes, layers.gold_locations, checkpoint("gold_locations"), schedule.gold, as_of=as_of),
-    ]
-    yield "gold", gold
-
-
-def run_chain(messages: DataFrame, layers: Layers, schedule: Schedule = CATCH_UP, as_of: datetime | None = None) -> None:
-    """Carry the messages through all layers: one layer after the other to catch up, else side by side for good."""
-    started = start_layers(messages, layers, schedule, as_of)
-    if schedule == CATCH_UP:
-        for _, queries in started:
-            wait_for(*queries)
-    else:
-        wait_for(*(query for _, queries in started for query in queries))
-
-
-def offer_views(layers: Layers, role: str = ANALYST_ROLE) -> None:
+@dataclass(frozen=True)
+class Chain:
+    """The streaming jobs that carry a stream of ``messages`` into ``tables``.
+
+    ``as_of`` fixes the clock of the location risk, which otherwise follows Silver's processing time.
+    """
+
+    messages: DataFrame
+    tables: Layers
+    as_of: datetime | None = None
+
+    def catch_up(self, *layers: str) -> None:
+        """Let one layer after the other process what is waiting for it."""
+        for layer in in_flow_order(*layers):
+            with self.running({layer: None}) as jobs:
+                wait_for(*jobs[layer])
+
+    def keep_running(self, intervals: Mapping[str, str]) -> None:
+        """Run layers side by side until one of their jobs fails or all are stopped."""
+        with self.running(intervals) as jobs:
+            wait_for(*(query for queries in jobs.values() for query in queries))
+
+    @contextmanager
+    def running(self, intervals: Mapping[str, str | None]) -> Iterator[dict[str, list[StreamingQuery]]]:
+        """Start the jobs of each layer at its interval, and stop all of them when the block ends."""
+        starters = {"bronze": self._bronze, "silver": self._silver, "gold": self._gold}
+        jobs: dict[str, list[StreamingQuery]] = {layer: [] for layer in in_flow_order(*intervals)}
+        with ExitStack() as cleanup:
+            for layer, queries in jobs.items():
+                for query in starters[layer](intervals[layer]):
+                    cleanup.callback(query.stop)
+                    queries.append(query)
+            yield jobs
+
+    def _bronze(self, interval: str | None) -> Iterator[StreamingQuery]:
+        tables, checkpoint = self.tables, self.tables.checkpoint("bronze")
+        yield start_bronze_ingest(self.messages, tables.bronze, tables.dead_letters, checkpoint, interval)
+
+    def _silver(self, interval: str | None) -> Iterator[StreamingQuery]:
+        tables, checkpoint = self.tables, self.tables.checkpoint("silver")
+        yield start_silver_load(tables.bronze.stream(), tables.silver, tables.quarantine, checkpoint, interval)
+
+    def _gold(self, interval: str | None) -> Iterator[StreamingQuery]:
+        tables, checkpoint, feed = self.tables, self.tables.checkpoint, self.tables.silver.changes()
+        yield start_daily_summary(feed, tables.gold_daily, checkpoint("gold_daily"), interval)
+        yield start_hourly_trends(feed, tables.gold_hourly, checkpoint("gold_hourly"), interval)
+        yield start_location_risk(feed, tables.gold_locations, checkpoint("gold_locations"), interval, as_of=self.as_of)
+
+
+def in_flow_order(*layers: str) -> list[str]:
+    """The named layers, from the topic towards Gold."""
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
+    return [layer for layer in LAYERS if layer in layers]
+
+
+def offer_views(tables: Layers, role: str = ANALYST_ROLE) -> None:
     """Give this session's SQL users the masked Silver view and the compliance view of the tables as they are."""
-    silver = layers.silver.read()
+    silver = tables.silver.read()
     offer_masked_view(silver, role)
-    compliance_view(silver, layers.gold_daily.read(), layers.gold_locations.read()).createOrReplaceTempView(COMPLIANCE_VIEW)
+    view = compliance_view(silver, tables.gold_daily.read(), tables.gold_locations.read())
+    view.createOrReplaceTempView(COMPLIANCE_VIEW)

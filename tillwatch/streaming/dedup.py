@@ -1,6 +1,6 @@
 """Recognising repeated rows on a stream.
 
-Both operators are streaming aggregates. Unlike ``dropDuplicates`` they choose the survivor by a stated order,
+These operators are streaming aggregates. Unlike ``dropDuplicates`` they choose the survivor by a stated order,
 and they collapse a flood of copies before the shuffle. The micro-batch's time, which Spark keeps when it
 retries a batch, marks in which batch a row was first seen.
 """
@@ -12,58 +12,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import epoch_steps, interval
+from tillwatch.functions import times
+from tillwatch.primitives.joins import stack
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.runner import Batch, start_stream
 
 RETENTION = timedelta(hours=24)
 
 
-def new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Emit a row when it becomes its key's first in ``order``; ``supersedes`` tells if another was before."""
+def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Emit each combination of ``keys`` once, in the batch that first holds it."""
+    now = F.current_timestamp()
+    per_key = stream.withColumn("seen_at", now).groupBy(*keys).agg(F.min("seen_at").alias("known_since"))
+    return per_key.where(F.col("known_since") == now).select(*keys)
+
+
+def new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Emit ``keys`` and ``order`` when a row becomes its key's first; ``supersedes`` tells if another was before."""
     now = F.current_timestamp()
-    others = [name for name in stream.columns if name not in (*keys, *order)]
     per_key = stream.withColumn("seen_at", now).groupBy(*keys)
-    firsts = per_key.agg(F.min(F.struct(*order, "seen_at", *others)).alias("first"), F.min("seen_at").alias("known_since"))
+    firsts = per_key.agg(F.min(F.struct(*order, "seen_at")).alias("first"), F.min("seen_at").alias("known_since"))
     news = firsts.where(F.col("first.seen_at") == now)
     return news.select(*keys, "first.*", (F.col("known_since") != now).alias("supersedes")).drop("seen_at")
 
 
 def after_silence(transactions: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
-    """The rows, of a stream in ingestion order, whose transaction id was silent for more than ``retention``.
+    """The ``row_id`` of each row, of a stream in ingestion order, whose id was silent for more than ``retention``.
 
     Time is cut into periods of that length. Only an id's first row in a period can pass, and only the id's
     last row in the period before can stop it. The watermark forgets older periods; it leaves one period of
-    slack for disorder and drops rows that are later than that.
+    slack for disorder, and rows that are later than that do not pass.
     """
     now, seconds = F.current_timestamp(), int(retention.total_seconds())
     ingested, ahead = F.col("bronze_ingestion_time"), F.col("ahead")
-    order = ("bronze_ingestion_time", "row_id")
-    others = [name for name in transactions.columns if name not in ("transaction_id", *order)]
+    period = F.timestamp_seconds((times.epoch_steps(ingested, retention) + ahead) * seconds)
     periods = (
-        transactions.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .withColumns({"period": F.timestamp_seconds((epoch_steps(ingested, retention) + ahead) * seconds), "seen_at": now})
+        transactions.select("transaction_id", ingested, "row_id", F.explode(F.lit([0, 1])).alias("ahead"))
+        .withColumns({"period": period, "seen_at": now})
         .withWatermark("period", f"{3 * seconds} seconds")
         .groupBy("transaction_id", "period")
         .agg(
-            F.min(F.when(ahead == 0, F.struct("seen_at", *order, *others))).alias("first"),
+            F.min(F.when(ahead == 0, F.struct("seen_at", ingested, "row_id"))).alias("first"),
             F.max(F.when(ahead == 1, ingested)).alias("last_before"),
         )
     )
-    firsts = periods.select("transaction_id", "first.*", "last_before").where(F.col("seen_at") == now)
-    was_silent = F.col("last_before").isNull() | (ingested - F.col("last_before") > interval(retention))
-    return firsts.where(was_silent).select(*transactions.columns)
+    firsts = periods.select("first.*", "last_before").where(F.col("seen_at") == now)
+    silence = ingested - F.col("last_before")
+    return firsts.where(silence.isNull() | (silence > times.interval(retention))).select("row_id")
 
 
 def start_redelivery_filter(
     transactions: DataFrame, passed: AppendTable, without_id: AppendTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Append the rows that are no redelivery to ``passed``, and those without a transaction id to ``without_id``."""
-    has_id = F.col("transaction_id").isNotNull()
+    """Append the rows that are no redelivery to ``passed``, and those without a transaction id to ``without_id``.
+
+    The state holds no personal data: it names the rows that pass, and the rows themselves travel beside it.
+    """
+    has_id, is_row = F.col("transaction_id").isNotNull(), F.col("passes").isNull()
+    verdicts = after_silence(transactions.where(has_id)).withColumn("passes", F.lit(True))
 
     def store(batch: Batch) -> None:
-        without_id.append(batch.rows.where(~has_id), batch.name)
-        passed.append(batch.rows.where(has_id), batch.name)
+        with cached(batch.rows):
+            passing = batch.rows.where("passes").select("row_id")
+            passed.append(batch.rows.where(has_id).join(passing, "row_id", "left_semi"), batch.name)
+            without_id.append(batch.rows.where(is_row & ~has_id), batch.name)
 
-    stream = after_silence(transactions.where(has_id)).unionByName(transactions.where(~has_id))
-    return start_stream(stream, store, checkpoint, interval, large_state=True)
+    return start_stream(stack(transactions, verdicts), store, checkpoint, interval, large_state=True)

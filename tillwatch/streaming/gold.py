@@ -1,7 +1,7 @@
 """Silver's change feed to the three Gold tables.
 
 A change is a scored transaction with a ``sign``: 1 adds it, -1 takes it back, and 0 only moves the clock.
-No job has a watermark, because a row counts however late it comes.
+No job reads Silver's history, and none has a watermark, because a row counts however late it comes.
 """
 
 from datetime import datetime
@@ -14,17 +14,14 @@ from tillwatch.functions.rules import is_accepted
 from tillwatch.functions.times import timestamp
 from tillwatch.operators import gold, silver
 from tillwatch.primitives.joins import stack
-from tillwatch.sources.tables import DatedLog, SnapshotTable
+from tillwatch.sources.scratch import cached
+from tillwatch.sources.tables import DatedLog, RunningTotals, SnapshotTable
 from tillwatch.streaming.runner import Batch, start_stream
 
 GOLD_INTERVAL = "5 minutes"
 
+_FACTS = ("sign", "event_time", "event_date", "location", "amount", "is_fraud", "risk_score")
 _COUNTS = "total_transactions bigint, fraud_transactions bigint"
-_PARTIALS_SCHEMA = f"""
-    summary_date date, hour_of_day int, location string, user_id string, tally bigint,
-    {_COUNTS}, total_amount decimal(38,2), fraud_amount decimal(38,2), risk_points bigint"""
-_WINDOW_SCHEMA = f"event_date date, event_time timestamp_ntz, location string, {_COUNTS}, total_amount decimal(15,2)"
-_WINDOW_MEASURES = (*gold.COUNTS, "total_amount")
 
 
 def change_feed(transactions: DataFrame) -> DataFrame:
@@ -35,23 +32,42 @@ def change_feed(transactions: DataFrame) -> DataFrame:
 def start_daily_summary(
     changes: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = GOLD_INTERVAL
 ) -> StreamingQuery:
-    """Upsert the dates that each batch touches, from those dates' stored partial aggregates."""
-    partials = DatedLog(table.spark, f"{checkpoint}/partials", _PARTIALS_SCHEMA, "summary_date")
+    """Upsert the dates that each batch touches, from running totals per date, hour and location.
+
+    Distinct users cannot be added up. The stream therefore also carries, from its state, the number of rows
+    that each user in the batch now has on a date; the total changes when that number leaves or reaches zero.
+    """
+    totals = RunningTotals(
+        table.spark,
+        f"{checkpoint}/totals",
+        keys="summary_date date, hour_of_day int, location string",
+        sums=f"""{_COUNTS}, total_amount decimal(38,2), fraud_amount decimal(38,2),
+            risk_points bigint, tally bigint, unique_users_affected bigint""",
+    )
+    rows = changes.where((F.col("sign") != 0) & F.col("event_time").isNotNull())
+    users = rows.where(F.col("user_id").isNotNull()).groupBy("event_date", "user_id")
+    stream = stack(rows.select(*_FACTS, "hour_of_day", "user_id"), users.agg(F.sum("sign").alias("user_rows")))
 
     def update(batch: Batch) -> None:
-        if days := partials.append(gold.daily_partials(batch.rows), batch.number):
-            table.upsert(gold.daily_from_partials(partials.read(days)), ["summary_date"], keep=_has_rows())
+        with cached(batch.rows) as size:
+            if size:
+                partials = totals.add(stack(gold.daily_tallies(batch.rows), _user_changes(batch.rows)), batch.number)
+                touched = batch.rows.select(F.col("event_date").alias("summary_date")).distinct()
+                days = gold.daily_from_partials(partials.join(touched, "summary_date", "left_semi"))
+                table.upsert(days, ["summary_date"], keep=_has_rows())
 
-    columns = ("sign", "event_time", "event_date", "hour_of_day", "location", "user_id", "amount", "is_fraud", "risk_score")
-    return start_stream(changes.where(F.col("sign") != 0).select(*columns), update, checkpoint, interval)
+    return start_stream(stream, update, checkpoint, interval, large_state=True)
 
 
 def start_hourly_trends(
     changes: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = GOLD_INTERVAL
 ) -> StreamingQuery:
     """Upsert the hours that each batch changes. The state is one row per hour."""
-    hours = gold.hourly_trends(changes.where(F.col("sign") != 0))
-    return start_stream(hours, lambda batch: table.upsert(batch.rows, ["hour_start"], _has_rows()), checkpoint, interval)
+
+    def update(batch: Batch) -> None:
+        table.upsert(batch.rows, ["hour_start"], keep=_has_rows())
+
+    return start_stream(gold.hourly_trends(changes.where(F.col("sign") != 0)), update, checkpoint, interval)
 
 
 def start_location_risk(
@@ -67,33 +83,44 @@ def start_location_risk(
     The clock is ``as_of`` if given, else the latest ``silver_processed_time`` read; it never runs backwards.
     A batch adds its own rows to the totals and subtracts the stored rows that the clock has just left behind.
     """
-    window = DatedLog(table.spark, f"{checkpoint}/window", _WINDOW_SCHEMA, "event_date")
-    totals = SnapshotTable(table.spark, f"{checkpoint}/totals", table.schema)
+    window = DatedLog(table.spark, f"{checkpoint}/window", changes.select(*_FACTS).schema, "event_date")
+    totals = RunningTotals(
+        table.spark,
+        f"{checkpoint}/totals",
+        keys="location string",
+        sums=f"{_COUNTS}, total_amount decimal(38,2)",
+        maxima="clock timestamp_ntz",
+    )
 
     def expired(old_start: datetime, start: datetime, batch: Batch) -> DataFrame:
         stored = window.read(window.days_between(old_start.date(), start.date())).where(F.col("batch") < batch.number)
         leaving = silver.since(stored, old_start).where(F.col("event_time") < timestamp(start))
-        return leaving.select("location", *((-F.col(name)).alias(name) for name in _WINDOW_MEASURES))
+        return leaving.withColumn("sign", -F.col("sign"))
 
     def update(batch: Batch) -> None:
-        earlier = totals.read(before=batch.number)
-        old_clock = earlier.agg(F.max("last_updated")).first()[0]
-        clock = max(old_clock or datetime.min, as_of or batch.rows.agg(F.max("silver_processed_time")).first()[0])
+        if not (latest := batch.rows.agg(F.max("silver_processed_time")).first()[0]):
+            return
+        old_clock = totals.read(before=batch.number).agg(F.max("clock")).first()[0]
+        clock = max(old_clock or datetime.min, as_of or latest)
         start = clock - gold.RISK_WINDOW
 
-        # Rows outside the window count for nothing, but keep a row in the totals that carries the clock.
+        # Rows outside the window count for nothing, but still carry the clock into the totals.
         sign = F.when(F.col("event_time") >= timestamp(start), F.col("sign")).otherwise(0)
-        arrived = gold.measured(batch.rows.withColumn("sign", sign))
-        window.append(arrived.where(F.col("sign") != 0), batch.number)
-
-        terms = [rows.select("location", *_WINDOW_MEASURES) for rows in (earlier, arrived)]
+        moves = batch.rows.withColumn("sign", sign)
+        window.append(moves.where(F.col("sign") != 0), batch.number)
         if old_clock:
-            terms.append(expired(old_clock - gold.RISK_WINDOW, start, batch))
-        totals.replace(gold.location_risk_from_measures(stack(*terms)).withColumn("last_updated", timestamp(clock)), batch.number)
-        table.replace(totals.read().where(_has_rows()))
+            moves = stack(moves, expired(old_clock - gold.RISK_WINDOW, start, batch))
+        measures = totals.add(gold.measured(moves).withColumn("clock", timestamp(clock)), batch.number)
+        table.replace(gold.rated_locations(measures.where(_has_rows())).withColumn("last_updated", timestamp(clock)))
+
+    return start_stream(changes.select(*_FACTS, "silver_processed_time"), update, checkpoint, interval)
+
 
-    columns = ("sign", "event_time", "event_date", "location", "amount", "is_fraud", "risk_score", "silver_processed_time")
-    return start_stream(changes.select(*columns), update, checkpoint, interval)
+def _user_changes(rows_and_users: DataFrame) -> DataFrame:
+    """1 for each user that a date gains with the batch, and -1 for each that it loses."""
+    users = rows_and_users.groupBy(F.col("event_date").alias("summary_date"), "user_id")
+    now, before = F.max("user_rows"), F.max("user_rows") - F.sum("sign")
+    return users.agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("unique_users_affected"))
 
 
 def _has_rows() -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import times
-from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators import latency
 from tillwatch.operators.audit import ACCESS_WINDOW_HOURS, touches_personal_data
 from tillwatch.primitives.joins import stack
-from tillwatch.sources.tables import AppendTable, DatedLog, SnapshotTable
+from tillwatch.sources.tables import AppendTable, RunningTotals, SnapshotTable
+from tillwatch.streaming.dedup import new_keys
 from tillwatch.streaming.runner import Batch, start_stream
 
 INGEST_STATISTICS_SCHEMA = """
@@ -25,15 +25,16 @@ ACCESS_WINDOWS_SCHEMA = """
     window_start timestamp_ntz, window_end timestamp_ntz, role_name string,
     pii_queries bigint, unique_users bigint, rows_produced bigint"""
 
-_VISITS_SCHEMA = """
-    window_date date, window_start timestamp_ntz, role_name string, user_name string,
-    pii_queries bigint, rows_produced bigint"""
 
-
-def start_ingest_monitor(messages: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None) -> StreamingQuery:
+def start_ingest_monitor(
+    messages: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None
+) -> StreamingQuery:
     """Keep the ingest statistics per topic partition and hour current."""
-    keys = ["source_partition", "hour_start"]
-    return start_stream(latency.ingest_statistics(messages), lambda batch: table.upsert(batch.rows, keys), checkpoint, interval)
+
+    def update(batch: Batch) -> None:
+        table.upsert(batch.rows, ["source_partition", "hour_start"])
+
+    return start_stream(latency.ingest_statistics(messages), update, checkpoint, interval)
 
 
 def start_lag_watch(
@@ -55,7 +56,8 @@ def start_lag_watch(
     lag = latency.whole_millis("first_written") - latency.whole_millis("first_ingested")
     status = F.when(F.col("first_written").isNull(), "NOT_WRITTEN").when(lag >= latency.P95_TARGET_MS, "LATE")
     # An id that an earlier batch saw may be on the list, so it is logged even if it is in order now.
-    changes = firsts.withColumns({"lag_ms": lag, "status": status}).where(status.isNotNull() | (F.col("known_since") != now))
+    is_news = status.isNotNull() | (F.col("known_since") != now)
+    changes = firsts.where(is_news).withColumns({"lag_ms": lag, "status": status})
 
     def store(batch: Batch) -> None:
         log.append(batch.rows.withColumn("batch", F.lit(batch.number)), batch.name)
@@ -75,26 +77,28 @@ def start_access_monitor(
 ) -> StreamingQuery:
     """Keep the statements on personal data, and their distinct users, per role and sliding three-hour window.
 
-    Each batch files its totals per window, role and user; the windows of the dates it touches follow from those.
+    The state remembers which users a window has seen, and emits each newcomer once; everything else adds up.
     """
-    visits = DatedLog(table.spark, f"{checkpoint}/visits", _VISITS_SCHEMA, "window_date")
+    totals = RunningTotals(
+        table.spark,
+        f"{checkpoint}/totals",
+        keys="window_start timestamp_ntz, role_name string",
+        sums="pii_queries bigint, unique_users bigint, rows_produced bigint",
+    )
     hour = times.interval(times.HOUR)
+    visits = (
+        statements.where(touches_personal_data())
+        .withColumn("back", F.explode(F.lit(list(range(ACCESS_WINDOW_HOURS)))))
+        .withColumn("window_start", times.hour_start(F.col("start_time")) - hour * F.col("back"))
+    )
+    newcomers = new_keys(visits.where(F.col("user_name").isNotNull()), ["window_start", "role_name", "user_name"])
+    changes = stack(
+        visits.select("window_start", "role_name", "rows_produced", F.lit(1).alias("pii_queries")),
+        newcomers.select("window_start", "role_name", F.lit(1).alias("unique_users")),
+    )
 
     def update(batch: Batch) -> None:
-        spread = batch.rows.withColumn("back", F.explode(F.lit(list(range(ACCESS_WINDOW_HOURS)))))
-        window_start = (times.hour_start(F.col("start_time")) - hour * F.col("back")).alias("window_start")
-        per_user = spread.groupBy(window_start, "role_name", "user_name").agg(
-            F.count("*").alias("pii_queries"), F.sum("rows_produced").alias("rows_produced")
-        )
-        days = visits.append(per_user.withColumn("window_date", F.col("window_start").cast("date")), batch.number)
-        windows = visits.read(days).groupBy("window_start", "role_name")
-        windows = windows.agg(
-            (F.col("window_start") + hour * ACCESS_WINDOW_HOURS).alias("window_end"),
-            F.sum("pii_queries").alias("pii_queries"),
-            F.count_distinct("user_name").alias("unique_users"),
-            sum_or_zero("rows_produced").alias("rows_produced"),
-        )
-        table.upsert(windows, ["window_start", "role_name"])
-
-    relevant = statements.where(touches_personal_data()).select("start_time", "role_name", "user_name", "rows_produced")
-    return start_stream(relevant, update, checkpoint, interval)
+        windows = totals.add(batch.rows, batch.number).fillna(0, ["unique_users", "rows_produced"])
+        table.replace(windows.withColumn("window_end", F.col("window_start") + hour * ACCESS_WINDOW_HOURS))
+
+    return start_stream(changes, update, checkpoint, interval, large_state=True)

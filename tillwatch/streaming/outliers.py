@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.rules import is_accepted
 from tillwatch.operators.outliers import IDENTITY, LOOKBACK_DAYS, is_extreme, log_amount
-from tillwatch.primitives.joins import attach
+from tillwatch.primitives.joins import attach, broadcast_if_small
 from tillwatch.primitives.ordered import running
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable, DatedLog
-from tillwatch.streaming.runner import Batch, cached, start_stream
+from tillwatch.streaming.runner import Batch, start_stream
 
 MIN_HISTORY_ROWS = 10
 ALERT_SCHEMA = """
@@ -36,10 +37,13 @@ def start_outlier_alerts(
     history = DatedLog(alerts.spark, f"{checkpoint}/history", _HISTORY_SCHEMA, "day")
 
     def judge(batch: Batch) -> None:
-        days = history.append(_daily_moments(batch.rows), batch.number)
+        if not (days := history.append(_daily_moments(batch.rows), batch.number)):
+            return
         entries = history.read(history.days_between(min(days) - timedelta(days=LOOKBACK_DAYS), max(days)))
-        baselines = _baselines(entries, batch.number)
-        with cached(attach(batch.rows, baselines, _USER_DAY, size="batch_rows", spread_by="row_id")) as rows:
+        users = entries.where(F.col("batch") == batch.number).select("user_id")
+        theirs = entries.join(broadcast_if_small(users.distinct(), users.count()), "user_id", "left_semi")
+        rows = attach(batch.rows, _baselines(theirs, batch.number), _USER_DAY, size="batch_rows", spread_by="row_id")
+        with cached(rows):
             alerts.append(_alerts(rows), batch.name)
 
     taken = transactions.where(is_accepted(F.col("amount")) & F.col("user_id").isNotNull())

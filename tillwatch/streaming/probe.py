@@ -13,12 +13,12 @@ from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import AppendTable
-from tillwatch.streaming.chain import Schedule, start_layers
+from tillwatch.streaming.chain import LAYERS, Chain
 
-AT_ONCE = Schedule("0 seconds", "0 seconds", "0 seconds")
+AT_ONCE = dict.fromkeys(LAYERS, "100 milliseconds")
 
 
-def time_messages(messages: DataFrame, layers: Layers, waves: int, schedule: Schedule = AT_ONCE) -> DataFrame:
+def time_messages(messages: DataFrame, layers: Layers, waves: int) -> DataFrame:
     """Replay recorded messages, in time order, through a running chain on empty ``layers``.
 
     Returns ``layer`` and ``latency_ms`` for every message and every layer that it reached. A wave is
@@ -30,22 +30,18 @@ def time_messages(messages: DataFrame, layers: Layers, waves: int, schedule: Sch
     starts = [first + (last + MICROSECOND - first) * wave / waves for wave in range(1, waves)] if first else []
     wave = sum(((ingested >= timestamp(start)).cast("int") for start in starts), F.lit(0))
 
-    topic = AppendTable(layers.spark, f"{layers.base}/topic", SCHEMAS["topic_messages"])
-    jobs: dict[str, list[StreamingQuery]] = {}
-    delays: dict[str, list[float | None]] = {}
-    try:
-        jobs.update(start_layers(topic.stream(), layers, schedule))
+    topic = AppendTable(layers.spark, layers.path("topic"), SCHEMAS["topic_messages"])
+    delays: dict[str, list[float | None]] = {layer: [] for layer in LAYERS}
+    with Chain(topic.stream(), layers).running(AT_ONCE) as jobs:
         for number in range(len(starts) + 1):
             topic.append(messages.where(wave == number), f"wave-{number}")
             published = datetime.now(UTC)
             for layer, queries in jobs.items():
-                delays.setdefault(layer, []).append(_delay_ms(queries, published))
-    finally:
-        for query in (query for queries in jobs.values() for query in queries):
-            query.stop()
+                delays[layer].append(_delay_ms(queries, published))
 
     def timed(rows: DataFrame, layer: str) -> DataFrame:
-        return rows.select(F.lit(layer).alias("layer"), F.lit(delays[layer]).cast("array<double>")[wave].alias("latency_ms"))
+        delay = F.lit(delays[layer]).cast("array<double>")[wave]
+        return rows.select(F.lit(layer).alias("layer"), delay.alias("latency_ms"))
 
     silver = layers.silver.read().withColumnRenamed("bronze_ingestion_time", "ingestion_timestamp")
     return timed(layers.bronze.read(), "bronze").union(timed(silver, "silver")).union(timed(silver, "gold"))

@@ -1,12 +1,11 @@
 """How every streaming job is started, and what its handler receives.
 
 A stop can fall between any two writes of a micro-batch, and Spark then runs that batch again. Handlers
-therefore append under the batch's name, which stores it once, or upsert, which a repeat does not change.
+therefore append under the batch's name, add to totals under its number, or upsert: a repeat changes none of these.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,34 +13,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import overridden
 
-# State per transaction id outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State per transaction or user outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# No output waits for a watermark, so expired state can just as well be dropped with the next rows.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty, cached micro-batch. Its ``name`` is the same in a retry, and no other batch has it."""
+    """A micro-batch. Its ``name`` is the same in a retry, and no other batch of any stream has it.
+
+    Computing ``rows`` commits the stream's state, so a handler must write or cache all of them.
+    """
 
     rows: DataFrame
     number: int
     name: str
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the length of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def start_stream(
     stream: DataFrame,
     handle: Callable[[Batch], object],
@@ -59,16 +54,14 @@ def start_stream(
 
     def sink(rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off around state, but the handler's own jobs are ordinary batch jobs.
-        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
-            # Counting also runs every partition, which commits its state even if the handler has nothing to do.
-            if rows.count():
-                handle(Batch(rows, number, f"{started.result().id}-{number:010d}"))
+        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(Batch(rows, number, f"{started.result().id}-{number:010d}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", str(checkpoint))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    with overridden(spark, unset if large_state else {}):
+    state = {key: value for key, value in STATE_ON_DISK.items() if large_state and spark.conf.get(key, None) is None}
+    with overridden(spark, state | _ONLY_BATCHES_WITH_DATA):
         started.set_result(writer.start())
     return started.result()
 

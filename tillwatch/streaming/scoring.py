@@ -4,16 +4,18 @@ from decimal import Decimal
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import payload
+from tillwatch.functions.columns import with_computed_once
 from tillwatch.functions.rules import is_accepted
 from tillwatch.models.fraud import predict
-from tillwatch.operators.bronze import POSITION, readable
+from tillwatch.operators.bronze import POSITION, decode
 from tillwatch.operators.silver import typed
 from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.dedup import new_firsts
-from tillwatch.streaming.runner import start_stream
+from tillwatch.streaming.runner import Batch, start_stream
 
 SCORE_SCHEMA = "source_partition int, source_offset bigint, transaction_id string, fraud_probability double"
 AMOUNT_LIMIT = Decimal(10**13)
@@ -23,8 +25,12 @@ def start_fraud_scoring(
     messages: DataFrame, model: PipelineModel, table: AppendTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Append one score per message with a plausible amount, however often the message is delivered."""
-    amount = payload.amount("decimal(38,24)")
-    transactions = typed(readable(messages).where(is_accepted(amount) & (amount < AMOUNT_LIMIT)))
-    scores = predict(model, transactions).select(*POSITION, "transaction_id", "fraud_probability")
-    firsts = new_firsts(scores, POSITION)
-    return start_stream(firsts, lambda batch: table.append(batch.rows, batch.name), checkpoint, interval, large_state=True)
+    sent = F.col("sent_amount")
+    decoded = with_computed_once(decode(messages), "sent_amount", payload.amount("decimal(38,24)"))
+    scores = predict(model, typed(decoded.where(is_accepted(sent) & (sent < AMOUNT_LIMIT))))
+    firsts = new_firsts(scores, POSITION, ["transaction_id", "fraud_probability"]).where(~F.col("supersedes"))
+
+    def store(batch: Batch) -> None:
+        table.append(batch.rows, batch.name)
+
+    return start_stream(firsts, store, checkpoint, interval, large_state=True)

@@ -1,8 +1,8 @@
 """Bronze to Silver.
 
-The stream carries two kinds of rows: the typed Bronze rows, and a claim for each transaction id whose first
-delivery is in the batch. Claims come from state that holds only ids and positions, so a batch costs in
-proportion to its own size and never scans Silver, unless it has to correct a row there.
+The stream carries two kinds of rows: the Bronze rows, and a claim for each transaction id whose first delivery
+is in the batch. Claims come from state that holds only ids and positions, so a batch costs in proportion to its
+own size and never scans Silver, unless it has to correct a row there.
 """
 
 import logging
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators import silver
 from tillwatch.operators.bronze import POSITION, decode
-from tillwatch.primitives.joins import stack
+from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.sources.layers import SilverTable
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.dedup import new_firsts
 from tillwatch.streaming.runner import Batch, start_stream
@@ -24,7 +25,6 @@ logger = logging.getLogger(__name__)
 SILVER_INTERVAL = "1 minute"
 DELIVERY_ORDER = ("ingestion_timestamp", *POSITION)
 
-_CONTENT = (*silver.TEXT_COLUMNS, "amount", "event_time", "is_fraud_simulated", "data_quality_score")
 _OFFSET_BITS = 48
 
 
@@ -41,35 +41,44 @@ def start_silver_load(
 
     Rows that do not qualify go to ``quarantine``. See :func:`silver.quality_score` for ``spare_clean_rows``.
     """
-    reason = F.col("reason")
-    judged = decode(bronze_rows, text="raw_payload").withColumn("reason", silver.rejection_reason())
-    quality = silver.quality_score(F.col("data_quality_flags"), spare_clean_rows)
-    rows = silver.typed(judged.withColumn("data_quality_score", quality)).select(
-        *DELIVERY_ORDER, *_CONTENT, reason, F.when(reason.isNotNull(), F.col("raw_payload")).alias("raw_payload")
+    rows = bronze_rows.select(
+        "transaction_id",
+        *DELIVERY_ORDER,
+        F.col("raw_payload").alias("message"),
+        silver.quality_score(F.col("data_quality_flags"), spare_clean_rows).alias("data_quality_score"),
+        silver.qualifies().alias("qualifies"),
     )
-    qualifying = decode(bronze_rows, *silver.VALIDATED_MEMBERS, text="raw_payload").where(silver.rejection_reason().isNull())
-    claims = new_firsts(qualifying.select("transaction_id", *DELIVERY_ORDER), ["transaction_id"], DELIVERY_ORDER)
+    claims = new_firsts(rows.where("qualifies"), ["transaction_id"], DELIVERY_ORDER)
 
     def store(batch: Batch) -> None:
-        superseded = batch.rows.where("supersedes").select("transaction_id")
-        retracted = None if superseded.isEmpty() else table.read().join(superseded, "transaction_id", "left_semi")
-        changes = table.append(_claimed(batch.rows.where(reason.isNull())), retracted, batch.name)
-        rejected = quarantine.append(batch.rows.where(reason.isNotNull()), batch.name)
+        with cached(batch.rows):
+            changes = table.append(_claimed(batch.rows), _superseded(batch.rows, table), batch.name)
+            rejected = quarantine.append(silver.quarantined(batch.rows.where(~F.col("qualifies"))), batch.name)
         logger.info("Silver batch %d: %d changes, %d rows quarantined", batch.number, changes, rejected)
 
     return start_stream(stack(rows, claims), store, checkpoint, interval, large_state=True)
 
 
 def _claimed(rows_and_claims: DataFrame) -> DataFrame:
-    """The Silver row of each claimed id: the first of its rows in the batch."""
-    delivery = F.when(F.col("supersedes").isNull(), F.struct(*DELIVERY_ORDER, *_CONTENT))
-    per_id = rows_and_claims.groupBy("transaction_id").agg(F.min(delivery).alias("first"), F.count("supersedes").alias("claims"))
-    firsts = per_id.where(F.col("claims") > 0).select("first.*")
+    """The Silver row of each claimed id: the first of its qualifying rows in the batch."""
+    delivery = F.when(F.col("qualifies"), F.struct(*DELIVERY_ORDER, "message", "data_quality_score"))
+    per_id = rows_and_claims.groupBy("transaction_id").agg(
+        F.min(delivery).alias("first"), F.count("supersedes").alias("claims")
+    )
+    transactions = silver.typed(decode(per_id.where(F.col("claims") > 0).select("first.*")))
     position = F.shiftleft(F.col("source_partition").cast("bigint"), _OFFSET_BITS).bitwiseXOR(F.col("source_offset"))
-    return silver.score(firsts).withColumns(
+    return silver.score(transactions).withColumns(
         {
             "row_id": F.coalesce(position, F.xxhash64("transaction_id")),
             "bronze_ingestion_time": F.col("ingestion_timestamp"),
             "silver_processed_time": F.localtimestamp(),
         }
     )
+
+
+def _superseded(rows_and_claims: DataFrame, table: SilverTable) -> DataFrame | None:
+    """The stored rows, if any, of which the batch holds an earlier delivery."""
+    ids = rows_and_claims.where("supersedes").select("transaction_id")
+    if size := ids.count():
+        return table.read().join(broadcast_if_small(ids, size), "transaction_id", "left_semi")
+    return None
