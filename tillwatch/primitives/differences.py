@@ -14,22 +14,22 @@ from tillwatch.primitives.ordered import running
 from tillwatch.primitives.percentiles import exact_percentiles
 from tillwatch.sources.scratch import materialize, materialize_counted, materialize_observed
 
-MAX_JOINED_PAIRS = 1024
+MAX_JOINED_VALUES = 32
 
 
 class PairDifferences:
     """The differences between ``starts`` and ``ends``, two DataFrames of ``key`` and integer ``value``.
 
-    A key with at most ``MAX_JOINED_PAIRS`` pairs has its differences listed by a join. The pairs of any other,
-    crowded, key are never formed: they are counted against limits along the key's sorted values.
+    Where one side of a key has at most ``MAX_JOINED_VALUES`` distinct values, a join lists its differences. The
+    pairs of any other, crowded, key are never formed: they are counted against limits along its sorted values.
     Both inputs are scanned several times: materialize one that is costly to compute.
     """
 
     def __init__(self, starts: DataFrame, ends: DataFrame):
         points = stack(starts.withColumn("is_start", F.lit(True)), ends.withColumn("is_start", F.lit(False)))
-        plain, self._crowded = _split_off_crowded(points.where(F.col("key").isNotNull()))
+        pairs, self._crowded = _join_unless_crowded(points.where(F.col("key").isNotNull()))
         self._listed, totals = materialize_observed(
-            _pairs_per_difference(plain),
+            pairs.groupBy("difference").agg(F.sum("pairs").alias("pairs")),
             pairs=F.sum("pairs"),
             total=F.sum(summable_integer(F.col("difference")) * F.col("pairs")),
             least=F.min("difference"),
@@ -44,7 +44,7 @@ class PairDifferences:
 
     def percentiles(self, points: Mapping[str, int]) -> DataFrame:
         """One row with a linearly interpolated percentile per entry of ``points`` (name to whole percent)."""
-        if self._crowded is None or not self.count:
+        if self._crowded is None:
             return exact_percentiles(self._listed, "difference", points, weight="pairs")
         places = {name: divmod((self.count - 1) * percent, 100) for name, percent in points.items()}
         neighbours = {name: (rank, rank + bool(hundredths)) for name, (rank, hundredths) in places.items()}
@@ -104,25 +104,40 @@ def _next_limits(low: int, high: int, share: float) -> set[int]:
     return {limit for limit in (guess - margin, guess + margin + 1, (low + high) // 2) if low < limit < high}
 
 
-def _split_off_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The points of the plain keys, and those of the crowded keys, if any, with copies merged into a ``weight``."""
-    # An empty side counts as one row: a flood of points without partners would skew the join just as much.
-    starts, ends = (F.greatest(F.count_if(F.col("is_start") == side), F.lit(1.0)) for side in (True, False))
-    sizes = points.groupBy("key").agg((starts * ends).alias("pairs"))
-    keys, size = materialize_counted(sizes.where(F.col("pairs") > MAX_JOINED_PAIRS).select("key"))
+def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ``difference`` and number of ``pairs`` of what can be joined, and the crowded keys' points, if any.
+
+    Keys with few rows are joined as they are. Those with many first have their copies merged into a ``weight``.
+    """
+    starts, ends = F.count_if("is_start"), F.count_if(~F.col("is_start"))
+    few, many = _split(points.withColumn("weight", F.lit(1)), F.greatest(starts, ends) > MAX_JOINED_VALUES)
+    if many is None:
+        return _joined(few), None
+    merged = materialize(many.groupBy(*points.columns).agg(F.count("*").alias("weight")))
+    lopsided, crowded = _split(merged, F.least(starts, ends) > MAX_JOINED_VALUES)
+    if crowded is not None:
+        # Each point fans out into many probes, so the work is spread more widely than its bytes suggest.
+        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        crowded = materialize(crowded.repartition(tasks, "key", "value"))
+    return stack(_joined(few), _joined(lopsided)), crowded
+
+
+def _split(points: DataFrame, is_chosen: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The points of the keys that fail an aggregate condition, and those of the keys, if any, that meet it."""
+    per_key = points.groupBy("key").agg(is_chosen.alias("is_chosen"))
+    keys, size = materialize_counted(per_key.where("is_chosen").select("key"))
     if not size:
         return points, None
     keys = broadcast_if_small(keys, size)
-    crowded = points.join(keys, "key", "left_semi").groupBy(*points.columns).agg(F.count("*").alias("weight"))
-    # Each point fans out into many probes, so the work is spread more widely than its bytes suggest.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return points.join(keys, "key", "left_anti"), materialize(crowded.repartition(tasks, "key", "value"))
+    return points.join(keys, "key", "left_anti"), points.join(keys, "key", "left_semi")
 
 
-def _pairs_per_difference(points: DataFrame) -> DataFrame:
+def _joined(points: DataFrame) -> DataFrame:
     pairs = points.where("is_start").alias("start").join(points.where(~F.col("is_start")).alias("end"), "key")
-    difference = F.col("end.value") - F.col("start.value")
-    return pairs.groupBy(difference.alias("difference")).agg(F.count("*").alias("pairs"))
+    return pairs.select(
+        (F.col("end.value") - F.col("start.value")).alias("difference"),
+        (F.col("start.weight") * F.col("end.weight")).alias("pairs"),
+    )
 
 
 def _totals_without_pairs(points: DataFrame) -> dict:

@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType
 from tillwatch.functions.columns import with_computed_once
 
 SLICE = "_slice"
-SLICES_PER_TASK = 12
 MAX_SLICES = 16_384
 
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 100
+_MAX_SAMPLES = 250_000
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -41,13 +41,14 @@ def running(
     copies first. ``rows`` is scanned several times: materialize it if it is costly to compute.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
-    sliced = with_slice(rows, [*keys, *order]).withColumns({**totals, **previous})
+    cuts = _cut_points(rows, [*keys, *order])
+    sliced = _with_slice(rows, [*keys, *order], cuts).withColumns({**totals, **previous})
     carried = _carried_into_slices(sliced, keys, order, list(totals), list(previous))
 
     within = Window.partitionBy(SLICE, *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow) if inclusive else before
-    local = sliced.withColumns(
+    local = sliced.repartitionById(len(cuts) + 1, SLICE).withColumns(
         {name: F.sum(name).over(so_far) for name in totals}
         | {name: F.last(name, ignorenulls=True).over(before) for name in previous}
     )
@@ -62,33 +63,30 @@ def running(
     ).drop(SLICE, "_carried")
 
 
-def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, which cuts the ascending ``order`` into consecutive ranges of similar size.
+def _cut_points(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    """The positions, as JSON, that cut the ascending ``order`` into one slice per task, from a bounded sample."""
+    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+    sample = rows.select(*order).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    ascending = sample.orderBy(*order).limit(2 * wanted).select(F.to_json(F.struct(*order), _MICROSECONDS)).collect()
+    return [ascending[len(ascending) * cut // slices][0] for cut in range(1, slices)] if ascending else []
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add ``SLICE``, the number of ``cuts`` at or before each row.
 
     Unlike those of ``repartitionByRange``, the cut points are fixed in the plan, so a row's slice is the
     same in every scan and retry. They affect the balance of the work, never its result.
     """
-    position = F.struct(*order)
-    positions = rows.select(position.alias("position"))
-    cuts, cuts_type = _cut_points(positions), ArrayType(positions.schema["position"].dataType)
-
+    node, position = F.col(SLICE), F.col("_position")
+    sliced = with_computed_once(rows, "_position", F.struct(*order)).withColumn(SLICE, F.lit(0))
+    cuts_type = ArrayType(sliced.schema["_position"].dataType)
     # A binary search with one projection per level, which Spark compiles; it would interpret a loop.
-    node, sliced = F.col(SLICE), rows.withColumn(SLICE, F.lit(0))
     for height in reversed(range(len(cuts).bit_length())):
         level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
         cut = F.get(F.from_json(F.lit(f"[{level}]"), cuts_type, _MICROSECONDS), node)
         sliced = sliced.withColumn(SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
-    return with_computed_once(sliced, SLICE, node)
-
-
-def _cut_points(positions: DataFrame) -> list[str]:
-    """Fewer than ``MAX_SLICES`` evenly spaced positions from a bounded sample, ascending, as JSON."""
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(tasks * SLICES_PER_TASK, MAX_SLICES * 0.9) * _SAMPLES_PER_SLICE
-    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    ascending = sample.orderBy("position").limit(MAX_SLICES * _SAMPLES_PER_SLICE)
-    points = [text for (text,) in ascending.select(F.to_json("position", _MICROSECONDS)).collect()]
-    return points[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return with_computed_once(sliced.drop(position), SLICE, node)
 
 
 def _carried_into_slices(

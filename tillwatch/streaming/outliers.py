@@ -42,8 +42,9 @@ def start_outlier_alerts(
         entries = history.read(history.days_between(min(days) - timedelta(days=LOOKBACK_DAYS), max(days)))
         users = entries.where(F.col("batch") == batch.number).select("user_id")
         theirs = entries.join(broadcast_if_small(users.distinct(), users.count()), "user_id", "left_semi")
-        rows = attach(batch.rows, _baselines(theirs, batch.number), _USER_DAY, size="batch_rows", spread_by="row_id")
-        with cached(rows):
+        baselines = _baselines(theirs, batch.number)
+        rows = attach(batch.rows, baselines, _USER_DAY, size="batch_rows", spread_by="row_id")
+        with cached(baselines), cached(rows):
             alerts.append(_alerts(rows), batch.name)
 
     taken = transactions.where(is_accepted(F.col("amount")) & F.col("user_id").isNotNull())
