@@ -97,7 +97,14 @@ ODD_MEMBERS = {
         *('"0001-01-01T00:00:00"', '"1582-10-10"', '"0000-01-01"'),
     ],
 }
-EXTRA_MEMBERS = ['"Amount": 5', '"extra": {"amount": -1, "k": 1, "k": 2}', '"amount": 777.77', '"user_id": null', '"": 0']
+EXTRA_MEMBERS = [
+    '"Amount": 5',
+    '"extra": {"amount": -1, "k": 1, "k": 2}',
+    '"amount": 777.77',
+    '"user_id": null',
+    '"": 0',
+]
+ODD_FLAGS = [None, '{"amount": "MISSING", "user_id": null}', '{"timestamp": 5}', "{", "[]", {}]
 
 ROLES = ["DATA_AUDITOR", "ACCOUNTADMIN", "FRAUD_ANALYST", "FRAUD_ADMIN", "data_auditor"]
 STATEMENTS = [
@@ -233,9 +240,10 @@ def _buffers(draw: random.Random) -> list[dict]:
             "p": _mostly(draw, _message(draw), [*CORRUPT_MESSAGES, {"transaction_id": "T1"}, "{}"], 0.3),
             "part": _mostly(draw, 1, [None, "1", 1.5, 2**31, True], 0.3),
             "off": _mostly(draw, 2**40, [None, "5", 2.0, 2**63, -1], 0.3),
-            "q": _mostly(draw, "{}", [None, '{"amount": "MISSING", "user_id": null}', '{"timestamp": 5}', "{", "[]", {}], 0.6),
+            "q": _mostly(draw, "{}", ODD_FLAGS, 0.6),
         }
-        return _mostly(draw, {name: value for name, value in members.items() if draw.random() < 0.95}, [None, 3, "p", []])
+        present = {name: value for name, value in members.items() if draw.random() < 0.95}
+        return _mostly(draw, present, [None, 3, "p", []])
 
     arrays = [json.dumps([element() for _ in range(30)]) for _ in range(6)]
     texts = [*arrays, arrays[0], arrays[1][:-9], arrays[2] + "]", None, "", "[]", "{}", "null"]

@@ -52,8 +52,8 @@ def test_the_fraud_model_beats_the_fixed_score_on_later_rows(concurrently, data_
         if data == "sample":
             judged = [row for row in later if row[LABEL] is not None]
             earlier = [row[LABEL] for row in rows if row[LABEL] is not None and row["bronze_ingestion_time"] < CUTOFF]
-            assert area_under_roc(judged, lambda row: scores[row["row_id"]]) >= area_under_roc(judged, rule_score) + 0.05
-            share = np.mean(earlier)
+            area, share = area_under_roc(judged, lambda row: scores[row["row_id"]]), np.mean(earlier)
+            assert area >= area_under_roc(judged, rule_score) + 0.05
             assert log_loss(judged, lambda row: scores[row["row_id"]]) < log_loss(judged, lambda _: share)
 
     concurrently(check)
@@ -80,7 +80,8 @@ def test_nothing_ingested_from_the_cutoff_on_reaches_a_model(concurrently, data_
 @on_all_data
 def test_the_weekly_backtest_follows_from_its_stored_scores(concurrently, data_dirs, tmp_path, data):
     def check(spark, data):
-        rows = ask(data_dirs[data], f"SELECT *, bronze_ingestion_time::DATE AS day FROM silver WHERE {LABEL} IS NOT NULL")
+        labelled = f"SELECT *, bronze_ingestion_time::DATE AS day FROM silver WHERE {LABEL} IS NOT NULL"
+        rows = ask(data_dirs[data], labelled)
         weeks = sorted(models.fraud_model_walk_forward(spark, data_dirs[data], folder=tmp_path / data).collect())
         scores = dict(read_snapshot(spark, tmp_path / data).select("row_id", "fraud_probability").collect())
         for week, start in zip(weeks, BACKTEST_WEEKS, strict=True):
@@ -119,7 +120,8 @@ def test_odds_ratios_equal_those_of_newtons_method(concurrently, data_dirs, data
         rows = ask(
             data_dirs[data],
             f"""SELECT ln(1 + amount) AS log_amount, risk_score, hour_of_day, day_of_week,
-                location_risk_level = 'HIGH' AS high_location, location_risk_level = 'MEDIUM' AS medium_location, {LABEL}
+                location_risk_level = 'HIGH' AS high_location, location_risk_level = 'MEDIUM' AS medium_location,
+                {LABEL}
             FROM silver WHERE event_time IS NOT NULL AND {LABEL} IS NOT NULL""",
         )
         result = models.fraud_model_coefficients(spark, data_dirs[data]).collect()
@@ -166,7 +168,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(concurrently, data_d
 @on_all_data
 def test_the_forecast_beats_a_flat_one(concurrently, data_dirs, data):
     def check(spark, data):
-        rows = ask(data_dirs[data], "SELECT *, date_trunc('hour', event_time) AS hour FROM silver WHERE hour IS NOT NULL")
+        timed = "SELECT *, date_trunc('hour', event_time) AS hour FROM silver WHERE hour IS NOT NULL"
+        rows = ask(data_dirs[data], timed)
         volumes = Counter((row["location"], row["hour"]) for row in rows)
         known = [row["location"] for row in ask(data_dirs[data], "FROM known_locations")]
         grid = [(location, CUTOFF + hour * HOUR) for location in known for hour in range(168)]

@@ -140,7 +140,7 @@ def distances_from(source, memberships):
 def test_components_are_named_by_their_least_node(spark, memberships):
     least = {node: min(distances_from(node, memberships)) for node, _ in memberships}
     components = connected_components(spark.createDataFrame(memberships, "node int, hub string"))
-    assert_same_rows(components.collect(), [(node, component) for node, component in least.items() if node != component])
+    assert_same_rows(components.collect(), [(node, first) for node, first in least.items() if node != first])
 
 
 def test_the_least_of_the_nearest_sources_wins(spark, memberships):
@@ -152,4 +152,5 @@ def test_the_least_of_the_nearest_sources_wins(spark, memberships):
     reached = nearest_sources(
         spark.createDataFrame(memberships, "node int, hub string"), spark.createDataFrame(sources, "int").toDF("node")
     )
-    assert_same_rows(reached.select("node", "hops", "source").collect(), [(node, *way) for node, way in nearest.items()])
+    expected = [(node, *way) for node, way in nearest.items()]
+    assert_same_rows(reached.select("node", "hops", "source").collect(), expected)

@@ -151,6 +151,19 @@ def test_an_earlier_delivery_that_is_read_later_corrects_silver_and_gold(spark,
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_batch_jobs_run_on_the_folder_of_a_deployment(spark, data_dirs, tmp_path):
+    source_dir, folder = data_dirs["awkward"], str(tmp_path)
+    for layers in (["bronze"], ["gold", "silver"]):
+        streams.topic_to_gold(spark, source_dir, StreamRun(folder=folder), layers=layers)
+
+    assert_matches_statement(jobs()["bronze_profile"](spark, folder), "bronze_profile", source_dir)
+    assert_matches_statement(jobs()["topic_offset_gaps"](spark, folder), "topic_offset_gaps", source_dir)
+    rebuilt, kept = jobs()["gold_daily_backfill"](spark, folder), Layers(spark, folder).gold_daily.read()
+    assert_same_rows(rebuilt.collect(), kept.collect())
+    report = jobs()["layer_reconciliation"](spark, folder).first()
+    assert (report.silver_count, report.duplicate_rows) == (jobs()["silver_dedup"](spark, folder).count(), 0)
+
+
 def test_an_id_passes_again_only_after_more_than_a_day_of_silence(spark, tmp_path):
     day, instant = timedelta(hours=24), timedelta(microseconds=1)
     moment = datetime(2024, 1, 1, 23)

@@ -35,7 +35,8 @@ def hourly_forecast(silver: DataFrame, known_locations: DataFrame, start: dateti
     hour_shares, day_factors, exposure = _rhythm(dict(history.groupBy("hour").agg(F.sum("history")).collect()))
 
     day = F.floor(F.col("hour") / _HOURS_PER_DAY)
-    levels = history.groupBy("location").agg((F.sum(F.col("history") * 2 ** (day / HALF_LIFE_DAYS)) / exposure).alias("level"))
+    level = F.sum(F.col("history") * 2 ** (day / HALF_LIFE_DAYS)) / exposure
+    levels = history.groupBy("location").agg(level.alias("level"))
     rhythm = F.lit(hour_shares)[F.col("hour") % _HOURS_PER_DAY] * F.lit(day_factors)[day % _DAYS_PER_WEEK]
     grid = known_locations.select("location", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS - 1))).alias("hour"))
     return grid.join(levels, "location", "left").join(volumes, ["location", "hour"], "left").select(
@@ -60,5 +61,6 @@ def _rhythm(totals: dict[int, int]) -> tuple[list[float], list[float], float]:
         return fmean(alike) / fmean(per_day.values()) if alike else 1.0
 
     day_factors = [day_factor(weekday) for weekday in range(_DAYS_PER_WEEK)]
-    exposure = sum(day_factors[day % _DAYS_PER_WEEK] * 2 ** (day / HALF_LIFE_DAYS) for day in range(min(per_day, default=-1), 0))
+    past_days = range(min(per_day, default=-1), 0)
+    exposure = sum(day_factors[day % _DAYS_PER_WEEK] * 2 ** (day / HALF_LIFE_DAYS) for day in past_days)
     return hour_shares, day_factors, exposure

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import map_of
 from tillwatch.functions.numbers import summable_integer
 from tillwatch.functions.payload import LABEL
 from tillwatch.operators.outliers import log_amount
@@ -80,7 +81,8 @@ def predict(model: PipelineModel, transactions: DataFrame) -> DataFrame:
 def area_under_roc(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the exact ``auc`` of ``score`` against the label, ties counting half; null without both labels."""
     label = F.col(LABEL)
-    ties = materialize(rows.groupBy(*keys, "score").agg(F.count_if(label).alias("frauds"), F.count_if(~label).alias("others")))
+    counts = F.count_if(label).alias("frauds"), F.count_if(~label).alias("others")
+    ties = materialize(rows.groupBy(*keys, "score").agg(*counts))
     ranked = running(ties, keys=keys, order=["score"], totals={"others_below": F.col("others")}, inclusive=False)
     half_wins = F.sum(summable_integer(F.col("frauds")) * (2 * F.col("others_below") + F.col("others")))
     half_pairs = 2.0 * F.sum("frauds") * F.sum("others")
@@ -110,7 +112,8 @@ def compare_weeks(silver: DataFrame, scores: DataFrame, week_starts: list[date])
     )
     scorers = {"rule_auc": F.col("risk_score").cast("double"), "model_auc": F.col("fraud_probability")}
     both = scores.withColumns(scorers).unpivot(["week_start", LABEL], list(scorers), "scorer", "score")
-    areas = area_under_roc(both, ["week_start", "scorer"]).groupBy("week_start").pivot("scorer", list(scorers)).max("auc")
+    per_week = area_under_roc(both, ["week_start", "scorer"]).groupBy("week_start")
+    areas = per_week.pivot("scorer", list(scorers)).max("auc")
     could_learn = F.col("training_fraud_rows").between(1, F.col("training_rows") - 1)
     return side_by_side(sizes, areas, keys=["week_start"]).select(
         "week_start",
@@ -138,11 +141,15 @@ def odds_ratios(silver: DataFrame) -> DataFrame:
     examples = silver.where(F.col("event_time").isNotNull() & F.col(LABEL).isNotNull()).select(
         *(value.cast("double").alias(name) for name, value in {**attributes, "label": F.col(LABEL)}.items())
     )
-    size, frauds, *spreads = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *map(F.stddev_samp, attributes)).first()
+    size, frauds, means, spreads = examples.agg(
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
+        F.array(*map(F.avg, attributes)),
+        F.array(*map(F.stddev_samp, attributes)),
+    ).first()
 
     ratios = dict.fromkeys([*attributes, "intercept"])
     if 0 < frauds < size:
-        means = examples.agg(*map(F.avg, attributes)).first()
         # Spark standardises internally, halves the penalty, and reports weights on the original scales.
         regression = LogisticRegression(regParam=2 * _ODDS_PENALTY, standardization=True, tol=1e-8, maxIter=200)
         model = regression.fit(VectorAssembler(inputCols=list(attributes), outputCol="features").transform(examples))
@@ -150,10 +157,10 @@ def odds_ratios(silver: DataFrame) -> DataFrame:
         standardised = [*(weights * spreads), model.intercept + weights.dot(means)]
         ratios = dict(zip(ratios, map(math.exp, standardised), strict=True))
 
-    rows = (
-        F.struct(F.lit(name).alias("feature"), F.lit(ratio).cast("double").alias("odds_ratio")) for name, ratio in ratios.items()
+    by_feature = map_of({name: F.lit(ratio).cast("double") for name, ratio in ratios.items()})
+    return silver.sparkSession.range(1, numPartitions=1).select(
+        F.explode(by_feature).alias("feature", "odds_ratio"), F.lit(size).cast("bigint").alias("training_rows")
     )
-    return silver.sparkSession.range(1).select(F.inline(F.array(*rows)), F.lit(size).cast("bigint").alias("training_rows"))
 
 
 def _split(week_start: Column) -> tuple[Column, Column]:

@@ -1,27 +1,45 @@
 """Peer groups of users by how often, how much and how evenly they spend."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.outliers import user_spending
-from tillwatch.sources.scratch import materialize_counted
+from tillwatch.sources.scratch import materialize, materialize_observed
 
 SEGMENTS = 5
+
 _SEEDS = (1, 2, 3)
+_CELLS_PER_DEVIATION = 50
 
 
 def segment_users(silver: DataFrame) -> DataFrame:
-    """Each user's spending profile and its k-means ``segment``, the best of a few seeded starts."""
-    users, size = materialize_counted(user_spending(silver).drop("least_amount", "greatest_amount"))
-    if not size:
+    """Each user's spending profile and its k-means ``segment``, the best of a few seeded starts.
+
+    Users who are almost alike are pooled into one weighted point, so the iterations do not grow with the users.
+    """
+    axes = {
+        "frequency": F.log("transaction_count"),
+        "level": F.col("mean_log_amount"),
+        "unevenness": F.col("stddev_log_amount"),
+    }
+    users, scales = materialize_observed(
+        user_spending(silver).drop("least_amount", "greatest_amount"),
+        size=F.count("*"),
+        **{f"mean_{name}": F.avg(axis) for name, axis in axes.items()},
+        **{f"spread_{name}": F.stddev_pop(axis) for name, axis in axes.items()},
+    )
+    if not scales["size"]:
         return users.withColumn("segment", F.lit(0))
 
-    axes = [F.log("transaction_count"), F.col("mean_log_amount"), F.col("stddev_log_amount")]
-    scales = users.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales, strict=True)]
-    points = users.withColumn("features", array_to_vector(F.array(*point)))
+    point = [(axis - scales[f"mean_{name}"]) / (scales[f"spread_{name}"] or math.inf) for name, axis in axes.items()]
+    cells = users.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))
+    pooled = cells.agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("users"))
+    pooled = materialize(pooled.select(array_to_vector(F.col("centre")).alias("features"), "users"))
 
-    fits = (KMeans(k=SEGMENTS, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points) for seed in _SEEDS)
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    k_means = KMeans(k=SEGMENTS, maxIter=50, tol=0.01, weightCol="users", predictionCol="segment")
+    best = min((k_means.setSeed(seed).fit(pooled) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)
+    return best.transform(users.withColumn("features", array_to_vector(F.array(*point)))).drop("features")

@@ -138,7 +138,9 @@ def role_violations(statements: DataFrame, grants: DataFrame) -> DataFrame:
         timeline, keys=holder, order=["start_time", "query_id"], totals={name: F.col(name) for name in counters}
     )
     violation = (
-        F.when(F.col("on_record") == 0, "NEVER_GRANTED").when(F.col("begun") == 0, "NOT_YET_GRANTED").otherwise("REVOKED")
+        F.when(F.col("on_record") == 0, "NEVER_GRANTED")
+        .when(F.col("begun") == 0, "NOT_YET_GRANTED")
+        .otherwise("REVOKED")
     )
     return counted.where(F.col("query_id").isNotNull() & (F.col("in_force") == 0)).select(
         "query_id", *holder, "start_time", violation.alias("violation"), "touches_pii"

@@ -31,7 +31,10 @@ def behavior_signals(silver: DataFrame) -> DataFrame:
         moves,
         keys=["user_id"],
         order=["event_time", "leaves", "row_id"],
-        totals={"count_last_hour": F.when(leaves, -1).otherwise(1), "amount_last_hour": summable_money(F.col("amount"))},
+        totals={
+            "count_last_hour": F.when(leaves, -1).otherwise(1),
+            "amount_last_hour": summable_money(F.col("amount")),
+        },
         previous={"previous": F.when(~leaves, F.struct("event_time", "location"))},
     ).where(~leaves)
 

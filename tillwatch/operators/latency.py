@@ -12,9 +12,10 @@ from tillwatch.primitives.ordered import running, top_ranked
 from tillwatch.primitives.percentiles import exact_percentiles
 from tillwatch.sources.scratch import materialize
 
-# The service level: the mean and the 95th percentile must stay below these.
+# The service level: limits on the mean and the 95th percentile, and the least messages per second.
 MEAN_TARGET_MS = 500
 P95_TARGET_MS = 2000
+THROUGHPUT_TARGET = 70
 
 PROGRESS_EVERY = 100
 NEWEST_PAIRS = 1000

@@ -82,7 +82,8 @@ def with_reviews(entries: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def largest(outliers: DataFrame) -> DataFrame:
     """The outliers to investigate first: those with the largest amounts, by ``priority``."""
-    return top_ranked(outliers.select(*IDENTITY, "z_score"), [F.desc("amount"), F.asc("row_id")], ALERT_ROWS, "priority")
+    order = [F.desc("amount"), F.asc("row_id")]
+    return top_ranked(outliers.select(*IDENTITY, "z_score"), order, ALERT_ROWS, "priority")
 
 
 def alert(rows: DataFrame) -> DataFrame:
@@ -148,7 +149,9 @@ def sigma_clipping(rows: DataFrame) -> DataFrame:
 
 def detector_backtest(scored: DataFrame) -> DataFrame:
     """Each fraud signal's confusion matrix, precision and recall against the labelled rows."""
-    detectors = {f"amount_{limit // 1_000_000}m": rules.rounds_above(F.col("amount"), limit) for limit in rules.RISK_SCORES}
+    detectors = {
+        f"amount_{limit // 1_000_000}m": rules.rounds_above(F.col("amount"), limit) for limit in rules.RISK_SCORES
+    }
     detectors |= {"high_risk_location": F.col("location_risk_level") == "HIGH", "outlier": F.col("is_outlier")}
     truth = F.col("is_fraud_simulated")
 

@@ -44,10 +44,9 @@ def amount_percentiles(amounts: DataFrame) -> DataFrame:
 
 def unique_values(transactions: DataFrame) -> DataFrame:
     """For each text column, the exact number of values and an estimate of the distinct ones."""
-    groups = _merge_groups(transactions).groupBy("merge_group")
-    partial = groups.agg(
-        *(F.struct(F.count(name).alias("rows"), _distinct_sketch(F.col(name)).alias("sketch")).alias(name) for name in TEXT_COLUMNS)
-    )
+
+    def sketched(name: str) -> Column:
+        return F.struct(F.count(name).alias("rows"), _distinct_sketch(F.col(name)).alias("sketch")).alias(name)
 
     def merged(name: str) -> Column:
         return F.struct(
@@ -56,6 +55,7 @@ def unique_values(transactions: DataFrame) -> DataFrame:
             _distinct_estimate(f"{name}.sketch").alias("unique_estimate"),
         )
 
+    partial = _merge_groups(transactions).groupBy("merge_group").agg(*map(sketched, TEXT_COLUMNS))
     return partial.agg(F.array(*map(merged, TEXT_COLUMNS)).alias("fields")).select(F.inline("fields"))
 
 

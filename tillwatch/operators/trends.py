@@ -24,11 +24,12 @@ def fraud_trend(silver: DataFrame) -> DataFrame:
     calendar = Window.orderBy(F.unix_date("summary_date"))
     week = calendar.rangeBetween(1 - WEEK_DAYS, 0)
     week_before = calendar.rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
+    weekly_rate = percentage(F.sum("fraud_transactions").over(week), F.sum("total_transactions").over(week))
     return days.select(
         "summary_date",
         *COUNTS,
         fraud_rate(),
-        percentage(F.sum("fraud_transactions").over(week), F.sum("total_transactions").over(week)).alias("fraud_rate_7d"),
+        weekly_rate.alias("fraud_rate_7d"),
         (fraud_rate() - F.max(fraud_rate()).over(week_before)).cast("decimal(5,2)").alias("rate_change_7d"),
         F.sum("fraud_amount").over(calendar).alias("cumulative_fraud_amount"),
     )

@@ -13,7 +13,9 @@ from tillwatch.sources.tables import write_report
 SUMMARY_VIEW = "compliance_audit_report"
 
 
-def audit_report(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None) -> DataFrame:
+def audit_report(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
+) -> DataFrame:
     """Write the privacy report on the 24 hours up to ``as_of`` as a JSON document, and return its figures."""
     report = materialize(audit.compliance_report(_statements(spark, data_dir), as_of))
     write_report(report, output_folder(spark, folder))

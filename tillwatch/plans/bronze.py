@@ -11,7 +11,7 @@ from tillwatch.functions.times import timestamp
 from tillwatch.operators import bronze
 from tillwatch.operators.bronze import ENVELOPE
 from tillwatch.plans.common import open_layers, read_messages
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_input, spread_dump
 from tillwatch.sources.scratch import cached, output_folder
 from tillwatch.sources.tables import AppendTable, replace_table
 from tillwatch.streaming.bronze import store_messages
@@ -51,7 +51,8 @@ def bronze_batch_flatten(
     tables, part = open_layers(spark, folder), f"buffers-{load}"
     table = tables.bronze.with_columns(_BUFFER_PLACE)
     unreadable = AppendTable(spark, tables.path("unreadable_buffers"), _UNREADABLE_SCHEMA)
-    elements = bronze.unpack_buffers(read_input(spark, data_dir, "flush_batches"))
+    buffers = spread_dump(read_input(spark, data_dir, "flush_batches"), data_dir, "flush_batches")
+    elements = bronze.unpack_buffers(buffers)
     with cached(elements):
         set_aside = unreadable.append(elements.where(F.col("problem").isNotNull()), part)
         loaded = table.append(elements.where(F.col("problem").isNull()), part)
@@ -76,7 +77,7 @@ def bronze_replay_merge(
 ) -> DataFrame:
     """Load the topic up to ``lost_at``, then replay it from its start without storing any message twice."""
     table = open_layers(spark, folder).bronze.with_columns("load_number int")
-    messages = read_messages(spark, data_dir)
+    messages = read_messages(spark, data_dir, for_parsing=False)
     merge_into_bronze(messages.where(F.col("ingestion_timestamp") < timestamp(lost_at)), table, load_number=1)
     merge_into_bronze(messages, table, load_number=2)
     return table.read().select(*ENVELOPE, "transaction_id", "load_number")

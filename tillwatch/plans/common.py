@@ -1,11 +1,16 @@
-"""The inputs and the default clock that the jobs share."""
+"""The inputs and the default clock that the jobs share.
+
+A job's data folder holds input tables, or is the folder of a deployment, or both. Where an input table is
+absent, the stored layer that holds the same facts is read in its place.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.silver import enrich
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.inputs import read_input, spread_dump
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.scratch import output_folder
 
@@ -13,18 +18,40 @@ from tillwatch.sources.scratch import output_folder
 REPORT_TIME = datetime(2024, 1, 30, 18, 30)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "topic_messages")
+def read_messages(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
+    """The topic's messages. Turn ``for_parsing`` off if the job shuffles them anyway before it parses any."""
+    if _stands_in(spark, data_dir, "bronze", "topic_messages"):
+        return Layers(spark, data_dir).topic_messages()
+    messages = read_input(spark, data_dir, "topic_messages")
+    return spread_dump(messages, data_dir, "topic_messages") if for_parsing else messages
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed history, not yet filtered or scored."""
+    if _stands_in(spark, data_dir, "silver", "card_transactions"):
+        return Layers(spark, data_dir).silver.read_as("card_transactions")
     return read_input(spark, data_dir, "card_transactions")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history with the Silver rules applied."""
-    return enrich(read_transactions(spark, data_dir))
+    if _stands_in(spark, data_dir, "silver", "card_transactions"):
+        return Layers(spark, data_dir).silver.read()
+    return enrich(read_input(spark, data_dir, "card_transactions"))
+
+
+def read_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which transaction was written to Silver when."""
+    if _stands_in(spark, data_dir, "silver", "silver_writes"):
+        return Layers(spark, data_dir).silver.read_as("silver_writes")
+    return read_input(spark, data_dir, "silver_writes")
 
 
 def open_layers(spark: SparkSession, folder: str | None = None) -> Layers:
+    """The deployment in ``folder``, or a new one in scratch space."""
     return Layers(spark, output_folder(spark, folder))
+
+
+def _stands_in(spark: SparkSession, data_dir: str, layer: str, table: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return not (folder / f"{table}.parquet").exists() and (folder / layer).exists()

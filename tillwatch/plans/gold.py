@@ -70,7 +70,9 @@ def gold_location_merge(
     return table.read()
 
 
-def gold_daily_backfill(spark: SparkSession, data_dir: str, *, folder: str | None = None, fraud_only: bool = False) -> DataFrame:
+def gold_daily_backfill(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, fraud_only: bool = False
+) -> DataFrame:
     """Rebuild the daily table in ``folder`` for every day in the history."""
     return replace_table(gold.daily_summary(read_silver(spark, data_dir), fraud_only), output_folder(spark, folder))
 

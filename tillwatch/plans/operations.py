@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import latency, reconciliation
-from tillwatch.plans.common import read_messages, read_transactions
-from tillwatch.sources.inputs import read_input
+from tillwatch.plans.common import read_messages, read_transactions, read_writes
 from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import write_report
 
@@ -59,8 +58,8 @@ def layer_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offset ranges that never arrived."""
-    return reconciliation.offset_gaps(read_messages(spark, data_dir))
+    return reconciliation.offset_gaps(read_messages(spark, data_dir, for_parsing=False))
 
 
 def _both_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_messages(spark, data_dir), read_input(spark, data_dir, "silver_writes")
+    return read_messages(spark, data_dir), read_writes(spark, data_dir)

@@ -21,7 +21,8 @@ DENSITY_POINTS = 200
 
 def outlier_zscores(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Score every transaction by how unusual its amount is for its user."""
-    return _scored(spark, data_dir, as_of).select(*IDENTITY, "event_time", "location", "is_fraud", "z_score", "is_outlier")
+    scored = _scored(spark, data_dir, as_of)
+    return scored.select(*IDENTITY, "event_time", "location", "is_fraud", "z_score", "is_outlier")
 
 
 def outlier_flagged(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -29,7 +30,9 @@ def outlier_flagged(spark: SparkSession, data_dir: str, *, as_of: datetime = REP
     return outlier_zscores(spark, data_dir, as_of=as_of).where("is_outlier").drop("is_outlier")
 
 
-def outlier_log(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None) -> DataFrame:
+def outlier_log(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
+) -> DataFrame:
     """Replace the outlier log in ``folder``, and log a warning that names the largest if there are many."""
     rows = _examined(spark, data_dir, as_of)
     entries = outliers.log_entries(outliers.zscores(rows), as_of)
@@ -74,7 +77,8 @@ def outlier_top_locations(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 def outlier_zscore_histogram(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Give the histogram of all z-scores."""
-    return histogram(materialize(_scored(spark, data_dir, as_of).select("z_score")), "z_score", HISTOGRAM_BINS, "row_count")
+    scores = materialize(_scored(spark, data_dir, as_of).select("z_score"))
+    return histogram(scores, "z_score", HISTOGRAM_BINS, "row_count")
 
 
 def outlier_zscore_density(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:

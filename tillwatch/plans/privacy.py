@@ -11,7 +11,7 @@ from tillwatch.operators import privacy
 from tillwatch.operators.silver import FACTS
 from tillwatch.plans.common import read_silver, read_transactions
 from tillwatch.primitives.joins import stack
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_input, spread_dump
 from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import replace_table
 
@@ -40,9 +40,8 @@ def masking_role_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot-check the masks by reading the same ten Silver rows as an analyst and as an auditor."""
     first = read_silver(spark, data_dir).orderBy(F.asc_nulls_last("transaction_id"), "row_id").limit(SAMPLE_ROWS)
     sample = materialize(first.select("row_id", *POLICIES, "location"))
-    return stack(
-        *(privacy.as_seen_by(sample, role).select(F.lit(role).alias("role_name"), "*") for role in (AUDITOR_ROLE, ANALYST_ROLE))
-    )
+    views = {role: privacy.as_seen_by(sample, role) for role in (AUDITOR_ROLE, ANALYST_ROLE)}
+    return stack(*(view.select(F.lit(role).alias("role_name"), "*") for role, view in views.items()))
 
 
 def masking_role_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +60,6 @@ def card_encrypt_at_rest(
         if folder:
             raise ValueError("a key is needed to store cards in a folder of your own")
         key = secrets.token_bytes(32)
-    stored = replace_table(privacy.encrypt_cards(read_transactions(spark, data_dir), key), output_folder(spark, folder))
+    transactions = spread_dump(read_transactions(spark, data_dir), data_dir, "card_transactions")
+    stored = replace_table(privacy.encrypt_cards(transactions, key), output_folder(spark, folder))
     return privacy.decrypt_cards(stored, key).select("row_id", "card_cipher", "card_last4", "card_restored")

@@ -12,7 +12,9 @@ from tillwatch.sources.scratch import output_folder
 from tillwatch.sources.tables import AppendTable
 
 
-def bronze_profile(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None) -> DataFrame:
+def bronze_profile(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
+) -> DataFrame:
     """Append one nested profile, dated ``as_of``, to the profile history, and return its figures."""
     history = AppendTable(spark, output_folder(spark, folder), profile.PROFILE_SCHEMA)
     history.append(profile.profile(read_messages(spark, data_dir), as_of), f"profile-{as_of:%Y%m%dT%H%M%S%f}")

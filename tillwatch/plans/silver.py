@@ -37,7 +37,8 @@ def silver_dedup(spark: SparkSession, data_dir: str, *, folder: str | None = Non
 
 def silver_quarantine(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write the Bronze rows that cannot become Silver rows to a quarantine folder, with payload and reason."""
-    return replace_table(silver.quarantined(read_messages(spark, data_dir)), output_folder(spark, folder)).drop("raw_payload")
+    rejected = silver.quarantined(read_messages(spark, data_dir))
+    return replace_table(rejected, output_folder(spark, folder)).drop("raw_payload")
 
 
 def dq_rule_suite(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

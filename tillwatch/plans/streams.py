@@ -15,7 +15,7 @@ from tillwatch.models.fraud import stored_model
 from tillwatch.operators.bronze import with_flag_columns
 from tillwatch.operators.silver import FACTS, VERDICTS
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_messages, read_silver
-from tillwatch.sources.inputs import SCHEMAS, stream_input
+from tillwatch.sources.inputs import SCHEMAS, spread_dump, stream_input
 from tillwatch.sources.kafka import KafkaTopic
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.tables import AppendTable, SnapshotTable
@@ -44,10 +44,14 @@ class StreamRun:
 
     def source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
-        if self.kafka and table == "topic_messages":
-            return self.kafka.stream(spark, self.batch_size)
         return stream_input(spark, data_dir, table, self.batch_size)
 
+    def topic(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The topic as a stream."""
+        if self.kafka:
+            return self.kafka.stream(spark, self.batch_size)
+        return spread_dump(self.source(spark, data_dir, "topic_messages"), data_dir, "topic_messages")
+
     def pace(self, layer: str) -> str | None:
         """The interval of a job that keeps step with ``layer``, or None if it is to catch up and end."""
         return self.interval or (chain.INTERVALS[layer] if self.continuous else None)
@@ -138,7 +142,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str, run: StreamRun = C
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the messages consumed, errors, offset and mean latency per topic partition and hour."""
-    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
     table = SnapshotTable(spark, tables.path("ingest_statistics"), monitors.INGEST_STATISTICS_SCHEMA)
     wait_for(monitors.start_ingest_monitor(messages, table, tables.checkpoint("ingest_statistics"), run.pace("silver")))
     return table.read()
@@ -148,7 +152,7 @@ def stream_silver_lag_watch(spark: SparkSession, data_dir: str, run: StreamRun =
     """Keep the list of transactions that did not reach Silver within two seconds."""
     tables = open_layers(spark, run.folder)
     log = AppendTable(spark, tables.path("lag_breaches"), monitors.BREACH_LOG_SCHEMA)
-    messages, writes = run.source(spark, data_dir, "topic_messages"), run.source(spark, data_dir, "silver_writes")
+    messages, writes = run.topic(spark, data_dir), run.source(spark, data_dir, "silver_writes")
     wait_for(monitors.start_lag_watch(messages, writes, log, tables.checkpoint("lag_breaches"), run.pace("silver")))
     return monitors.current_breaches(log.read())
 
@@ -163,7 +167,7 @@ def stream_pii_access_monitor(spark: SparkSession, data_dir: str, run: StreamRun
 
 def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Score arriving messages with a model that the first run trains on the history and later runs reuse."""
-    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
     model = stored_model(read_silver(spark, data_dir), tables.path("fraud_model"))
     table = AppendTable(spark, tables.path("fraud_scores"), scoring.SCORE_SCHEMA)
     wait_for(scoring.start_fraud_scoring(messages, model, table, tables.checkpoint("fraud_scores"), run.pace("bronze")))
@@ -173,7 +177,7 @@ def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun
 def _run_chain(
     spark: SparkSession, data_dir: str, run: StreamRun, layers: Sequence[str], as_of: datetime | None = None
 ) -> Layers:
-    tables, messages = open_layers(spark, run.folder), run.source(spark, data_dir, "topic_messages")
+    tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
     intervals = {layer: run.pace(layer) for layer in chain.in_flow_order(*layers)}
     if any(intervals.values()):
         chain.Chain(messages, tables).keep_running(intervals)

@@ -45,7 +45,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     for hops in count(1):
         hubs = links.join(levels[-1], "node").groupBy("hub", "shards").agg(F.min("source").alias("source"))
         hubs = hubs.select("hub", "source", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-        reached = links.join(hubs, ["hub", "shard"]).select("node", "source", F.lit(hops).alias("hops"))
+        # Stored frontiers have a known size, so Spark broadcasts the small ones and leaves the links unshuffled.
+        reached = links.join(materialize(hubs), ["hub", "shard"]).select("node", "source", F.lit(hops).alias("hops"))
         # Links have no direction, so a neighbour that was reached before lies in one of the last two levels.
         per_node = stack(reached, *levels[-2:]).groupBy("node")
         nodes = per_node.agg(F.min("source").alias("source"), F.min("hops").alias("hops"))

@@ -67,9 +67,12 @@ def _cut_points(rows: DataFrame, order: Sequence[str]) -> list[str]:
     """The positions, as JSON, that cut the ascending ``order`` into one slice per task, from a bounded sample."""
     slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-    sample = rows.select(*order).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    ascending = sample.orderBy(*order).limit(2 * wanted).select(F.to_json(F.struct(*order), _MICROSECONDS)).collect()
-    return [ascending[len(ascending) * cut // slices][0] for cut in range(1, slices)] if ascending else []
+    positions = rows.select(F.struct(*order).alias("position"))
+    sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).orderBy("position").limit(2 * wanted)
+    ascending = sample.agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    places = F.transform(F.sequence(F.lit(1), F.lit(slices)), lambda cut: cut / slices * F.size("positions"))
+    cuts = F.transform(places, lambda place: F.to_json(F.get("positions", place.cast("int")), _MICROSECONDS))
+    return ascending.select(F.array_compact(cuts)).first()[0]
 
 
 def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:

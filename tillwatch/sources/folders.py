@@ -29,13 +29,22 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a pattern, sorted."""
-        return sorted(match.getPath().toString() for match in self._files.globStatus((self / pattern)._path) or [])
-
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the subfolders named ``column=value``, sorted."""
-        return [path.rpartition(f"/{column}=")[2] for path in self.glob(f"{column}=*")]
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths below this folder that match a pattern, from the last in name order to the first."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        return (match.getPath().toString() for match in reversed(matches))
+
+    def partition_values(self, column: str) -> Iterator[str]:
+        """The values of the subfolders named ``column=value``, in descending order."""
+        return (path.rpartition(f"/{column}=")[2] for path in self.glob(f"{column}=*"))
+
+    def row_group_sizes(self, file_name: str) -> list[int]:
+        """The number of rows in each row group of a Parquet file in this folder; none if there is no such file."""
+        path, jvm = (self / file_name)._path, self.spark._jvm
+        if not self._files.isFile(path):
+            return []
+        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._files.getConf(), path)
+        return [group.getRowCount() for group in footer.getBlocks()]
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.folders import Folder
+
 SCHEMAS = {
     "topic_messages": """
         source_offset bigint, source_partition int, ingestion_timestamp timestamp_ntz,
@@ -25,6 +27,8 @@ SCHEMAS = {
     "known_locations": "location string",
 }
 
+_MIN_ROWS_PER_TASK = 100
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
@@ -38,3 +42,13 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern; a pattern serves both a single file and a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def spread_dump(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal a table's ``rows`` out to all cores if it is a single file that would leave most of them idle.
+
+    One task reads each row group. The shuffle pays only before costly work per row, such as parsing JSON.
+    """
+    groups = Folder(rows.sparkSession, data_dir).row_group_sizes(f"{name}.parquet")
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, sum(groups) // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.primitives.joins import stack
 from tillwatch.sources.inputs import SCHEMAS
@@ -52,6 +53,10 @@ class SilverTable:
         added, retracted = self.log.read("is_retraction=false"), self.log.read("is_retraction=true")
         return added.join(retracted, list(self._DELIVERY), "left_anti").drop("sign", "is_retraction")
 
+    def read_as(self, table: str) -> DataFrame:
+        """The current rows with the columns of an input table."""
+        return self.read().select(StructType.fromDDL(SCHEMAS[table]).names)
+
     def changes(self) -> DataFrame:
         """The signed changes as a stream."""
         return self.log.stream().withColumn("event_date", F.col("event_time").cast("date"))
@@ -79,6 +84,11 @@ class Layers:
         """The folder in which a streaming job keeps its position and state."""
         return self.path(f"checkpoints/{job}")
 
+    def topic_messages(self) -> DataFrame:
+        """Every message that was consumed, sound or corrupt. Only the corrupt ones still have their key."""
+        messages = stack(self.bronze.read().withColumnRenamed("raw_payload", "message"), self.dead_letters.read())
+        return messages.select(StructType.fromDDL(SCHEMAS["topic_messages"]).names)
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each table, from one Spark job."""
         names = ("bronze", "dead_letters", "silver", "quarantine", "gold_daily", "gold_hourly", "gold_locations")

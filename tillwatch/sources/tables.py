@@ -48,7 +48,7 @@ class AppendTable(_Table):
         return AppendTable(self.spark, self.folder.path, schema, self.partition_by)
 
     def parts(self) -> list[str]:
-        return self.folder.partition_values("part")
+        return sorted(self.folder.partition_values("part"))
 
     def append(self, rows: DataFrame, part: str) -> int:
         """Add ``rows`` and return how many were added. No rows leave no part."""
@@ -63,7 +63,7 @@ class AppendTable(_Table):
     def read(self, partition: str | None = None) -> DataFrame:
         """All rows, or those of one ``column=value`` of the first partition column."""
         if partition:
-            return _read(self.folder, self.folder.glob(f"part=*/{partition}"), self.schema)
+            return _read(self.folder, list(self.folder.glob(f"part=*/{partition}")), self.schema)
         return _read(self.folder, [self.folder.path] if self.folder.exists() else [], self.schema)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -79,15 +79,11 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """A table that each write replaces as a whole. Readers see the latest complete version."""
 
-    def versions(self) -> list[int]:
-        return _versions(self.folder)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; empty if there is none."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        if (version := _latest_version(self.folder, before)) < 0:
             return _read(self.folder, [], self.schema)
-        latest = _version_folder(self.folder, versions[-1])
+        latest = _version_folder(self.folder, version)
         return _read(latest, [latest.path], self.schema)
 
     def replace(self, rows: DataFrame) -> int:
@@ -141,7 +137,7 @@ class DatedLog(_Table):
         """File a batch's rows and return their dates. A repeat adds only the dates that are missing."""
         with self.folder.staging() as staged:
             self._write(rows, staged)
-            days = staged.partition_values(self.date_column)
+            days = sorted(staged.partition_values(self.date_column))
             for day in days:
                 target = self.folder / f"{self.date_column}={day}/batch={batch_number}"
                 if not target.exists():
@@ -169,9 +165,9 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of any snapshot table, with the schema that it was written in."""
     folder = Folder(spark, path)
-    if not (versions := _versions(folder)):
+    if (version := _latest_version(folder)) < 0:
         raise FileNotFoundError(f"no table has been written to {path}")
-    return spark.read.parquet(_version_folder(folder, versions[-1]).path)
+    return spark.read.parquet(_version_folder(folder, version).path)
 
 
 def write_report(document: DataFrame, path: str) -> str:
@@ -191,8 +187,9 @@ def _read(base: Folder, paths: Sequence[str], schema: StructType) -> DataFrame:
     return base.spark.read.schema(schema).option("basePath", base.path).parquet(*paths).select(*schema.names)
 
 
-def _versions(folder: Folder) -> list[int]:
-    return [int(version) for version in folder.partition_values("version")]
+def _latest_version(folder: Folder, before: int | None = None) -> int:
+    versions = map(int, folder.partition_values("version"))
+    return next((version for version in versions if before is None or version < before), -1)
 
 
 def _version_folder(folder: Folder, version: int) -> Folder:
@@ -200,4 +197,4 @@ def _version_folder(folder: Folder, version: int) -> Folder:
 
 
 def _next_version(folder: Folder) -> int:
-    return max(_versions(folder), default=-1) + 1
+    return _latest_version(folder) + 1

@@ -89,7 +89,8 @@ def _baselines(entries: DataFrame, batch_number: int) -> DataFrame:
     lookback = Window.partitionBy("user_id").orderBy(F.unix_date("day")).rangeBetween(-LOOKBACK_DAYS, -1)
     days = days.withColumn("earlier_days", F.collect_list("whole_day").over(lookback)).where(F.col("batch_rows") > 0)
     priors = days.withColumn("prior", _pooled(F.concat("earlier_days", "earlier_batches")))
-    return priors.select(*_USER_DAY, "batch_rows", "prior", F.coalesce("prior.least", "first_amount").alias("known_amount"))
+    known_amount = F.coalesce("prior.least", "first_amount").alias("known_amount")
+    return priors.select(*_USER_DAY, "batch_rows", "prior", known_amount)
 
 
 def _alerts(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import MICROSECOND, MILLISECOND, timestamp
-from tillwatch.operators.latency import MEAN_TARGET_MS, P95_TARGET_MS, sla_status
+from tillwatch.operators.latency import MEAN_TARGET_MS, P95_TARGET_MS, THROUGHPUT_TARGET, sla_status
+from tillwatch.primitives.joins import stack
 from tillwatch.primitives.percentiles import exact_percentiles
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.layers import Layers
@@ -21,9 +22,8 @@ AT_ONCE = dict.fromkeys(LAYERS, "100 milliseconds")
 def time_messages(messages: DataFrame, layers: Layers, waves: int) -> DataFrame:
     """Replay recorded messages, in time order, through a running chain on empty ``layers``.
 
-    Returns ``layer`` and ``latency_ms`` for every message and every layer that it reached. A wave is
-    published in one step, when the one before it has reached Gold, and is timed to the end of the
-    micro-batch that stores it.
+    Returns, per layer and wave, the ``messages`` that reached it and their ``latency_ms``. A wave is published in
+    one step, when the one before it has reached Gold, and is timed to the end of the micro-batch that stores it.
     """
     ingested = F.col("ingestion_timestamp")
     first, last = messages.agg(F.min(ingested), F.max(ingested)).first()
@@ -40,22 +40,30 @@ def time_messages(messages: DataFrame, layers: Layers, waves: int) -> DataFrame:
                 delays[layer].append(_delay_ms(queries, published))
 
     def timed(rows: DataFrame, layer: str) -> DataFrame:
-        delay = F.lit(delays[layer]).cast("array<double>")[wave]
-        return rows.select(F.lit(layer).alias("layer"), delay.alias("latency_ms"))
+        per_wave = rows.select(wave.alias("wave")).groupBy("wave").agg(F.count("*").alias("messages"))
+        delay = F.lit(delays[layer]).cast("array<double>")[F.col("wave")]
+        return per_wave.withColumns({"layer": F.lit(layer), "latency_ms": delay})
 
     silver = layers.silver.read().withColumnRenamed("bronze_ingestion_time", "ingestion_timestamp")
-    return timed(layers.bronze.read(), "bronze").union(timed(silver, "silver")).union(timed(silver, "gold"))
+    return materialize(stack(timed(layers.bronze.read(), "bronze"), timed(silver, "silver"), timed(silver, "gold")))
 
 
-def against_targets(latencies: DataFrame) -> DataFrame:
-    """Per layer, the messages timed, their mean and 95th percentile, and whether each meets its target."""
-    counts = materialize(latencies.groupBy("layer", "latency_ms").count())
-    means = counts.groupBy("layer").agg(
-        F.sum("count").alias("messages"), (F.sum(F.col("latency_ms") * F.col("count")) / F.sum("count")).alias("avg_ms")
+def against_targets(waves: DataFrame) -> DataFrame:
+    """Per layer: the messages timed, their throughput, mean and 95th percentile, and whether each meets its target."""
+    messages = F.sum("messages")
+    totals = waves.groupBy("layer").agg(
+        messages.alias("messages"),
+        (messages * 1000 / F.sum("latency_ms")).alias("messages_per_second"),
+        (F.sum(F.col("latency_ms") * F.col("messages")) / messages).alias("avg_ms"),
     )
-    report = means.join(exact_percentiles(counts, "latency_ms", {"p95_ms": 95}, keys=["layer"], weight="count"), "layer")
-    return report.withColumns(
-        {"avg_status": sla_status(F.col("avg_ms"), MEAN_TARGET_MS), "p95_status": sla_status(F.col("p95_ms"), P95_TARGET_MS)}
+    tails = exact_percentiles(waves, "latency_ms", {"p95_ms": 95}, keys=["layer"], weight="messages")
+    is_fast_enough = F.col("messages_per_second") >= THROUGHPUT_TARGET
+    return totals.join(tails, "layer").withColumns(
+        {
+            "throughput_status": F.when(is_fast_enough, "PASSED").otherwise("FAILED"),
+            "avg_status": sla_status(F.col("avg_ms"), MEAN_TARGET_MS),
+            "p95_status": sla_status(F.col("p95_ms"), P95_TARGET_MS),
+        }
     )
 
 
