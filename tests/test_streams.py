@@ -154,7 +154,8 @@ def test_an_earlier_delivery_that_is_read_later_corrects_silver_and_gold(spark,
 def test_batch_jobs_run_on_the_folder_of_a_deployment(spark, data_dirs, tmp_path):
     source_dir, folder = data_dirs["awkward"], str(tmp_path)
     for layers in (["bronze"], ["gold", "silver"]):
-        streams.topic_to_gold(spark, source_dir, StreamRun(folder=folder), layers=layers)
+        streams.topic_to_gold(spark, source_dir, StreamRun(folder=folder), layers=layers, spare_clean_rows=True)
+    assert {row.data_quality_score for row in spark.table("silver_masked").collect()} == {90, 100}
 
     assert_matches_statement(jobs()["bronze_profile"](spark, folder), "bronze_profile", source_dir)
     assert_matches_statement(jobs()["topic_offset_gaps"](spark, folder), "topic_offset_gaps", source_dir)
@@ -176,7 +177,8 @@ def test_an_id_passes_again_only_after_more_than_a_day_of_silence(spark, tmp_pat
         deliver(arrow_table(SCHEMAS["card_transactions"], rows), tmp_path, "card_transactions", row_id)
         passed = streams.stream_silver_dedup(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "tables")))
     assert sorted(row.row_id for row in passed.collect()) == [0, 3, 5]
-    assert spark.read.parquet(f"{tmp_path}/tables/without_id").count() == 6
+    held_back = spark.read.parquet(f"{tmp_path}/tables/held_back").groupBy("reason").count()
+    assert dict(held_back.collect()) == {"MISSING_ID": 6, "REDELIVERED_OR_TOO_LATE": 3}
 
 
 def test_each_layer_has_its_usual_interval_unless_one_is_given():

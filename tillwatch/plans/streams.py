@@ -15,7 +15,7 @@ from tillwatch.models.fraud import stored_model
 from tillwatch.operators.bronze import with_flag_columns
 from tillwatch.operators.silver import FACTS, VERDICTS
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_messages, read_silver
-from tillwatch.sources.inputs import SCHEMAS, spread_dump, stream_input
+from tillwatch.sources.inputs import SCHEMAS, bounded_batches, spread_dump, stream_input
 from tillwatch.sources.kafka import KafkaTopic
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.tables import AppendTable, SnapshotTable
@@ -44,7 +44,14 @@ class StreamRun:
 
     def source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
-        return stream_input(spark, data_dir, table, self.batch_size)
+        return stream_input(spark, data_dir, table, bounded_batches(spark, self.batch_size))
+
+    def ordered_source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """An input table for a job that needs its batches in order, whatever the order within a batch.
+
+        All waiting files form one batch. Giving a ``batch_size`` vouches that older files hold earlier rows.
+        """
+        return self.source(spark, data_dir, table) if self.batch_size else stream_input(spark, data_dir, table, {})
 
     def topic(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The topic as a stream."""
@@ -67,13 +74,14 @@ def topic_to_gold(
     *,
     as_of: datetime = REPORT_TIME,
     layers: Sequence[str] = chain.LAYERS,
+    spare_clean_rows: bool = False,
 ) -> DataFrame:
     """Carry the topic through Bronze and Silver to all Gold tables, offer the SQL views, and return the days.
 
     ``layers`` narrows the run to some of them. Location risk is rated as of ``as_of``, except that a run which
-    does not end follows Silver's own clock.
+    does not end follows Silver's own clock. With ``spare_clean_rows`` a row without defects scores 100, not 90.
     """
-    tables = _run_chain(spark, data_dir, run, layers, as_of)
+    tables = _run_chain(spark, data_dir, run, layers, as_of, spare_clean_rows)
     chain.offer_views(tables)
     logger.info("Rows per table: %s", tables.row_counts())
     return tables.gold_daily.read().drop("avg_risk_score", "top_fraud_location", "top_fraud_hour")
@@ -85,13 +93,19 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, run: StreamRun = CA
 
 
 def stream_bronze_to_silver(
-    spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP, *, ingest: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun = CATCH_UP,
+    *,
+    ingest: bool = True,
+    spare_clean_rows: bool = False,
 ) -> DataFrame:
     """Load new Bronze rows into Silver: typed, scored and unique by transaction id.
 
     The job also feeds Bronze from the topic. Turn ``ingest`` off where another application does that.
     """
-    tables = _run_chain(spark, data_dir, run, ["bronze", "silver"] if ingest else ["silver"])
+    layers = ["bronze", "silver"] if ingest else ["silver"]
+    tables = _run_chain(spark, data_dir, run, layers, spare_clean_rows=spare_clean_rows)
     return tables.silver.read().select(*FACTS, *VERDICTS, "bronze_ingestion_time", "data_quality_score")
 
 
@@ -102,11 +116,11 @@ def latency_topic_to_gold(spark: SparkSession, data_dir: str, *, waves: int = PR
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Suppress transactions that are redelivered within 24 hours. Files must arrive in ingestion order."""
-    tables, feed = open_layers(spark, run.folder), run.source(spark, data_dir, "card_transactions")
+    tables, feed = open_layers(spark, run.folder), run.ordered_source(spark, data_dir, "card_transactions")
     passed = AppendTable(spark, tables.path("deduplicated"), SCHEMAS["card_transactions"])
-    without_id = AppendTable(spark, tables.path("without_id"), SCHEMAS["card_transactions"])
+    held_back = AppendTable(spark, tables.path("held_back"), f"{SCHEMAS['card_transactions']}, reason string")
     checkpoint = tables.checkpoint("deduplicated")
-    wait_for(dedup.start_redelivery_filter(feed, passed, without_id, checkpoint, run.pace("silver")))
+    wait_for(dedup.start_redelivery_filter(feed, passed, held_back, checkpoint, run.pace("silver")))
     return passed.read().select("row_id", "transaction_id", "user_id", "amount", "event_time", "bronze_ingestion_time")
 
 
@@ -134,7 +148,7 @@ def stream_gold_location_risk(spark: SparkSession, data_dir: str, run: StreamRun
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Log amounts that are unusual against their user's previous 30 days. Files must arrive in ingestion order."""
-    tables, feed = open_layers(spark, run.folder), run.source(spark, data_dir, "card_transactions")
+    tables, feed = open_layers(spark, run.folder), run.ordered_source(spark, data_dir, "card_transactions")
     alerts = AppendTable(spark, tables.path("outlier_alerts"), outliers.ALERT_SCHEMA)
     wait_for(outliers.start_outlier_alerts(feed, alerts, tables.checkpoint("outlier_alerts"), run.pace("silver")))
     return alerts.read()
@@ -175,14 +189,19 @@ def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun
 
 
 def _run_chain(
-    spark: SparkSession, data_dir: str, run: StreamRun, layers: Sequence[str], as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun,
+    layers: Sequence[str],
+    as_of: datetime | None = None,
+    spare_clean_rows: bool = False,
 ) -> Layers:
     tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
     intervals = {layer: run.pace(layer) for layer in chain.in_flow_order(*layers)}
     if any(intervals.values()):
-        chain.Chain(messages, tables).keep_running(intervals)
+        chain.Chain(messages, tables, spare_clean_rows=spare_clean_rows).keep_running(intervals)
     else:
-        chain.Chain(messages, tables, as_of).catch_up(*layers)
+        chain.Chain(messages, tables, as_of, spare_clean_rows).catch_up(*layers)
     return tables
 
 

@@ -12,6 +12,7 @@ from tillwatch.primitives.distributions import with_all_bins
 from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.primitives.percentiles import exact_percentiles
+from tillwatch.session import shuffle_tasks
 from tillwatch.sources.scratch import materialize, materialize_counted, materialize_observed
 
 MAX_JOINED_VALUES = 32
@@ -117,8 +118,7 @@ def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None
     lopsided, crowded = _split(merged, F.least(starts, ends) > MAX_JOINED_VALUES)
     if crowded is not None:
         # Each point fans out into many probes, so the work is spread more widely than its bytes suggest.
-        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        crowded = materialize(crowded.repartition(tasks, "key", "value"))
+        crowded = materialize(crowded.repartition(shuffle_tasks(points.sparkSession), "key", "value"))
     return stack(_joined(few), _joined(lopsided)), crowded
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.columns import with_computed_once
+from tillwatch.session import shuffle_tasks
 
 SLICE = "_slice"
 MAX_SLICES = 16_384
@@ -65,7 +66,7 @@ def running(
 
 def _cut_points(rows: DataFrame, order: Sequence[str]) -> list[str]:
     """The positions, as JSON, that cut the ascending ``order`` into one slice per task, from a bounded sample."""
-    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    slices = min(shuffle_tasks(rows.sparkSession), MAX_SLICES)
     wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
     positions = rows.select(F.struct(*order).alias("position"))
     sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).orderBy("position").limit(2 * wanted)

@@ -1,7 +1,10 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import shuffle_tasks
 from tillwatch.sources.folders import Folder
 
 SCHEMAS = {
@@ -28,6 +31,7 @@ SCHEMAS = {
 }
 
 _MIN_ROWS_PER_TASK = 100
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,15 +39,21 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_options: Mapping[str, int]) -> DataFrame:
     """One input table as a stream of its files, oldest first. Files added later are picked up."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_options)
     # The file source wants a folder or a pattern; a pattern serves both a single file and a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def bounded_batches(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
+    """File stream options that work off a backlog in steps: of some files, or of as much as the cluster can cache."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+    return {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
+
+
 def spread_dump(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal a table's ``rows`` out to all cores if it is a single file that would leave most of them idle.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.primitives.joins import stack, upsert
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.inputs import bounded_batches
 
 # Columns of ids and payloads give up on a dictionary early; places and merchants still fit into one.
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
@@ -66,14 +67,12 @@ class AppendTable(_Table):
             return _read(self.folder, list(self.folder.glob(f"part=*/{partition}")), self.schema)
         return _read(self.folder, [self.folder.path] if self.folder.exists() else [], self.schema)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The rows as a stream, without the partition columns."""
         self.folder.create()
         stored = StructType([field for field in self.schema if field.name not in self.partition_by])
         reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", "true")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder.path)
+        return reader.options(**bounded_batches(self.spark)).parquet(self.folder.path)
 
 
 class SnapshotTable(_Table):

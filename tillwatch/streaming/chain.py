@@ -32,6 +32,7 @@ class Chain:
     messages: DataFrame
     tables: Layers
     as_of: datetime | None = None
+    spare_clean_rows: bool = False
 
     def catch_up(self, *layers: str) -> None:
         """Let one layer after the other process what is waiting for it."""
@@ -62,7 +63,8 @@ class Chain:
 
     def _silver(self, interval: str | None) -> Iterator[StreamingQuery]:
         tables, checkpoint = self.tables, self.tables.checkpoint("silver")
-        yield start_silver_load(tables.bronze.stream(), tables.silver, tables.quarantine, checkpoint, interval)
+        new_rows, spare = tables.bronze.stream(), self.spare_clean_rows
+        yield start_silver_load(new_rows, tables.silver, tables.quarantine, checkpoint, interval, spare)
 
     def _gold(self, interval: str | None) -> Iterator[StreamingQuery]:
         tables, checkpoint, feed = self.tables, self.tables.checkpoint, self.tables.silver.changes()

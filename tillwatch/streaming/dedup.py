@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import times
-from tillwatch.primitives.joins import stack
+from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable
 from tillwatch.streaming.runner import Batch, start_stream
@@ -63,19 +63,23 @@ def after_silence(transactions: DataFrame, retention: timedelta = RETENTION) ->
 
 
 def start_redelivery_filter(
-    transactions: DataFrame, passed: AppendTable, without_id: AppendTable, checkpoint: str, interval: str | None
+    transactions: DataFrame, passed: AppendTable, held_back: AppendTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Append the rows that are no redelivery to ``passed``, and those without a transaction id to ``without_id``.
+    """Append the rows that are no redelivery to ``passed``, and all others with a ``reason`` to ``held_back``.
 
     The state holds no personal data: it names the rows that pass, and the rows themselves travel beside it.
     """
-    has_id, is_row = F.col("transaction_id").isNotNull(), F.col("passes").isNull()
-    verdicts = after_silence(transactions.where(has_id)).withColumn("passes", F.lit(True))
+    has_id = F.col("transaction_id").isNotNull()
+    verdicts = after_silence(transactions.where(has_id)).withColumn("is_verdict", F.lit(True))
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows):
-            passing = batch.rows.where("passes").select("row_id")
-            passed.append(batch.rows.where(has_id).join(passing, "row_id", "left_semi"), batch.name)
-            without_id.append(batch.rows.where(is_row & ~has_id), batch.name)
+        rows = batch.rows.where(F.col("is_verdict").isNull())
+        per_row = batch.rows.groupBy("row_id").agg(F.count("is_verdict").alias("verdicts"))
+        without_verdict = per_row.where(F.col("verdicts") == 0).select("row_id")
+        with cached(batch.rows), cached(without_verdict) as size:
+            stopped = broadcast_if_small(without_verdict, size)
+            passed.append(rows.join(stopped, "row_id", "left_anti"), batch.name)
+            reason = F.when(has_id, "REDELIVERED_OR_TOO_LATE").otherwise("MISSING_ID")
+            held_back.append(rows.join(stopped, "row_id", "left_semi").withColumn("reason", reason), batch.name)
 
     return start_stream(stack(transactions, verdicts), store, checkpoint, interval, large_state=True)

@@ -34,7 +34,6 @@ def start_silver_load(
     quarantine: AppendTable,
     checkpoint: str,
     interval: str | None = SILVER_INTERVAL,
-    *,
     spare_clean_rows: bool = False,
 ) -> StreamingQuery:
     """Keep each transaction's first qualifying Bronze row in Silver, in whatever order the rows are read.
