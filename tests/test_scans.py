@@ -8,6 +8,7 @@ import pytest
 from tests.support import plan_of
 from tillwatch.operators.silver import since
 from tillwatch.plans.catalog import jobs
+from tillwatch.plans.streams import StreamRun
 from tillwatch.session import overridden
 from tillwatch.sources.tables import read_snapshot
 
@@ -36,7 +37,14 @@ def test_a_message_is_parsed_once(spark, data_dirs, name):
     assert plan_of(jobs()[name](spark, data_dirs["sample"])).count("from_json(") == 1
 
 
-def test_a_window_over_stored_silver_prunes_its_dates(spark, data_dirs, tmp_path):
+def test_a_window_over_rebuilt_silver_prunes_its_dates(spark, data_dirs, tmp_path):
     jobs()["silver_enriched"](spark, data_dirs["awkward"], folder=tmp_path)
     (scan,) = scans(since(read_snapshot(spark, tmp_path), datetime(2024, 1, 23, 18)))
     assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-01-23", scan)
+
+
+def test_a_window_over_streamed_silver_prunes_its_months_and_needs_no_join(spark, data_dirs, tmp_path):
+    jobs()["stream_bronze_to_silver"](spark, data_dirs["awkward"], StreamRun(folder=str(tmp_path)))
+    (scan,) = scans(jobs()["gold_hourly_trends"](spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ >= 2024-01-01", scan)
+    assert "GreaterThanOrEqual(event_time" in scan

@@ -80,8 +80,12 @@ def enrich(transactions: DataFrame) -> DataFrame:
 
 
 def since(silver: DataFrame, start: datetime) -> DataFrame:
-    """The rows with an event time from ``start`` on. The date condition prunes a stored Silver's partitions."""
-    return silver.where((F.col("event_time") >= timestamp(start)) & (F.col("event_date") >= F.lit(start.date())))
+    """The rows with an event time from ``start`` on. The date and the month prune a stored Silver's folders."""
+    bounds = {"event_time": timestamp(start), "event_date": start.date(), "event_month": start.date().replace(day=1)}
+    for column, bound in bounds.items():
+        if column in silver.columns:
+            silver = silver.where(F.col(column) >= F.lit(bound))
+    return silver
 
 
 def raw_amount_rules(transactions: DataFrame) -> DataFrame:

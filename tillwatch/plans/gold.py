@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import timestamp
+from tillwatch.functions.times import midnight_before, timestamp
 from tillwatch.operators import gold
 from tillwatch.operators.silver import since
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_silver
@@ -25,7 +25,8 @@ def gold_daily_summary(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, fraud_only: bool = False
 ) -> DataFrame:
     """Summarise the day of ``as_of`` as far as Silver knew it then."""
-    today = _silver_at(spark, data_dir, as_of).where(F.col("event_date") == F.lit(as_of.date()))
+    from_today = since(_silver_at(spark, data_dir, as_of), midnight_before(as_of, days=0))
+    today = from_today.where(F.col("event_date") == F.lit(as_of.date()))
     return gold.daily_summary(today, fraud_only).withColumn("updated_at", timestamp(as_of))
 
 

@@ -28,24 +28,28 @@ LOCATION_SCHEMA = f"location string, {_FIGURES}, risk_level string, last_updated
 
 
 class SilverTable:
-    """Silver, kept as its own change feed and partitioned by event date.
+    """Silver, kept as its own change feed.
 
     A row has ``sign`` 1. When an earlier delivery of its transaction turns up later, the row is appended
     again with ``sign`` -1, together with its replacement. No stored file is ever rewritten.
+
+    Late and misdated rows give every batch dozens of dates. Folders therefore go by month, which keeps them few,
+    and files by date, so that a scan can skip them on their statistics.
     """
 
     _DELIVERY = ("transaction_id", "bronze_ingestion_time", "row_id")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SILVER_SCHEMA}, sign int, is_retraction boolean"
-        self.log = AppendTable(spark, path, schema, partition_by=["is_retraction", "event_date"])
+        schema = f"{SILVER_SCHEMA}, sign int, is_retraction boolean, event_month date"
+        self.log = AppendTable(spark, path, schema, ["is_retraction", "event_month"], cluster_by=["event_date"])
 
     def append(self, added: DataFrame, retracted: DataFrame | None, part: str) -> int:
         """Add and retract rows in one step. Returns the number of changes."""
         changes = added.withColumn("sign", F.lit(1))
         if retracted is not None:
             changes = stack(changes, retracted.withColumn("sign", F.lit(-1)))
-        return self.log.append(changes.withColumn("is_retraction", F.col("sign") < 0), part)
+        folders = {"is_retraction": F.col("sign") < 0, "event_month": F.trunc("event_date", "month")}
+        return self.log.append(changes.withColumns(folders), part)
 
     def read(self) -> DataFrame:
         """The current rows: one per transaction id."""
@@ -59,7 +63,7 @@ class SilverTable:
 
     def changes(self) -> DataFrame:
         """The signed changes as a stream."""
-        return self.log.stream().withColumn("event_date", F.col("event_time").cast("date"))
+        return self.log.stream()
 
 
 class Layers:

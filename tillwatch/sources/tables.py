@@ -8,6 +8,7 @@ as its rows are computed.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,18 +23,26 @@ from tillwatch.sources.inputs import bounded_batches
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
 
 
+@dataclass
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = tuple(partition_by)
+    """A table has subfolders by ``partition_by``. Its files are cut by ``cluster_by``, by default the same."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        self.folder = Folder(self.spark, self.path)
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
 
     def _write(self, rows: DataFrame, staged: Folder) -> int:
         rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
-        if self.partition_by:
-            # Rebalancing gives each small partition one file and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if clusters := self.cluster_by or self.partition_by:
+            # Rebalancing keeps each small cluster in one file and still splits a large one over many tasks.
+            rows = rows.hint("rebalance", *clusters)
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**_PARQUET_OPTIONS)
         writer.partitionBy(*self.partition_by).parquet(staged.path)
@@ -45,8 +54,7 @@ class AppendTable(_Table):
 
     def with_columns(self, columns: str) -> "AppendTable":
         """The same table with further columns, which are null in the parts that were written without them."""
-        schema = StructType([*self.schema, *StructType.fromDDL(columns)])
-        return AppendTable(self.spark, self.folder.path, schema, self.partition_by)
+        return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(columns)]))
 
     def parts(self) -> list[str]:
         return sorted(self.folder.partition_values("part"))
