@@ -3,6 +3,8 @@
 import json
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -61,7 +63,8 @@ def crashing_folders():
 def deliver(rows, data_dir, table, wave):
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"wave-{wave}.parquet")
+    pq.write_table(rows, folder / "_incomplete")
+    (folder / "_incomplete").rename(folder / f"wave-{wave}.parquet")
 
 
 def one_wave(source_dir, table, order, wave):
@@ -130,6 +133,20 @@ def test_waves_and_crashes_do_not_change_the_result(concurrently, crashing_folde
     concurrently(check)
 
 
+@pytest.mark.parametrize("name", ["stream_bronze_to_silver", "stream_silver_dedup", "stream_gold_daily_upsert"])
+def test_a_batch_survives_the_loss_of_all_executors_before_each_write(spark, data_dirs, monkeypatch, name):
+    runtime, staging = spark._jvm.org.apache.spark.SparkEnv.get(), Folder.staging
+
+    def lose_executors_and_stage(folder):
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            runtime.blockManager().master().removeRdd(cached, True)
+        return staging(folder)
+
+    monkeypatch.setattr(Folder, "staging", lose_executors_and_stage)
+    assert_matches_statement(jobs()[name](spark, data_dirs["awkward"]), name, data_dirs["awkward"])
+
+
 def test_an_earlier_delivery_that_is_read_later_corrects_silver_and_gold(spark, tmp_path):
     def send(wave, ingested, user, moment):
         text = json.dumps({"transaction_id": "T1", "user_id": user, "amount": 10, "timestamp": moment})
@@ -181,6 +198,32 @@ def test_an_id_passes_again_only_after_more_than_a_day_of_silence(spark, tmp_pat
     assert dict(held_back.collect()) == {"MISSING_ID": 6, "REDELIVERED_OR_TOO_LATE": 3}
 
 
+def test_a_continuous_run_picks_up_new_files_and_ends_as_a_whole_when_a_job_fails(spark, crashing_folders, tmp_path):
+    def send(wave):
+        text = json.dumps({"transaction_id": f"T{wave}", "amount": 10, "timestamp": "2024-01-29"})
+        row = {"source_partition": 0, "source_offset": wave, "ingestion_timestamp": REPORT_TIME, "message": text}
+        deliver(arrow_table(SCHEMAS["topic_messages"], [row]), tmp_path, "topic_messages", wave)
+
+    session, folder = spark.newSession(), tmp_path / "tables"
+    run = StreamRun(folder=str(folder), interval="200 milliseconds")
+    send(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_bronze_to_silver, session, str(tmp_path), run)
+        try:
+            for wave in (1, 2):
+                deadline = time.monotonic() + 120
+                while Layers(spark, folder).silver.read().count() < wave:
+                    assert time.monotonic() < deadline and not job.done()
+                if wave == 2:
+                    crashing_folders.add(folder)
+                send(wave)
+            assert "injected crash" in str(job.exception(timeout=120))
+            assert not session.streams.active
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
 def test_each_layer_has_its_usual_interval_unless_one_is_given():
     assert StreamRun().pace("silver") is None
     assert [StreamRun(continuous=True).pace(layer) for layer in ("silver", "gold")] == ["1 minute", "5 minutes"]

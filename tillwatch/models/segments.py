@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.outliers import user_spending
+from tillwatch.session import in_parallel
 from tillwatch.sources.scratch import materialize, materialize_observed
 
 SEGMENTS = 5
@@ -40,6 +41,9 @@ def segment_users(silver: DataFrame) -> DataFrame:
     pooled = cells.agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("users"))
     pooled = materialize(pooled.select(array_to_vector(F.col("centre")).alias("features"), "users"))
 
-    k_means = KMeans(k=SEGMENTS, maxIter=50, tol=0.01, weightCol="users", predictionCol="segment")
-    best = min((k_means.setSeed(seed).fit(pooled) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)
+    def fit(seed: int) -> KMeansModel:
+        settings = {"k": SEGMENTS, "seed": seed, "maxIter": 50, "tol": 0.01}
+        return KMeans(weightCol="users", predictionCol="segment", **settings).fit(pooled)
+
+    best = min(in_parallel(silver.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", array_to_vector(F.array(*point)))).drop("features")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import overridden
+from tillwatch.session import is_local, overridden
 from tillwatch.sources.folders import Folder
 
 
@@ -17,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()

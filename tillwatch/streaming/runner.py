@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import overridden
+from tillwatch.session import SHUFFLE_PARTITIONS, overridden, shuffle_tasks
 
 # State per transaction or user outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 STATE_ON_DISK = {
@@ -61,7 +61,7 @@ def start_stream(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     spark = stream.sparkSession
     state = {key: value for key, value in STATE_ON_DISK.items() if large_state and spark.conf.get(key, None) is None}
-    with overridden(spark, state | _ONLY_BATCHES_WITH_DATA):
+    with overridden(spark, state | _ONLY_BATCHES_WITH_DATA | {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}):
         started.set_result(writer.start())
     return started.result()
 
