@@ -167,6 +167,10 @@ def test_an_earlier_delivery_that_is_read_later_corrects_silver_and_gold(spark,
     assert days() == [("2024-01-28", 1, 1)]
     assert set(tmp_path.rglob("*.parquet")) == files
 
+    shutil.copytree(tmp_path / "tables", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(ValueError, match="would load again"):
+        streams.topic_to_gold(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "restored")), layers=["silver"])
+
 
 def test_batch_jobs_run_on_the_folder_of_a_deployment(spark, data_dirs, tmp_path):
     source_dir, folder = data_dirs["awkward"], str(tmp_path)

@@ -42,14 +42,14 @@ def running(
     copies first. ``rows`` is scanned several times: materialize it if it is costly to compute.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
-    cuts = _cut_points(rows, [*keys, *order])
-    sliced = _with_slice(rows, [*keys, *order], cuts).withColumns({**totals, **previous})
-    carried = _carried_into_slices(sliced, keys, order, list(totals), list(previous))
+    slices = _Slices(rows, [*keys, *order])
+    sliced = slices.assign(rows).withColumns({**totals, **previous})
+    carried = _carried_into_slices(sliced.where(slices.borders_on(keys)), keys, order, list(totals), list(previous))
 
     within = Window.partitionBy(SLICE, *keys).orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow) if inclusive else before
-    local = sliced.repartitionById(len(cuts) + 1, SLICE).withColumns(
+    local = sliced.repartitionById(slices.count, SLICE).withColumns(
         {name: F.sum(name).over(so_far) for name in totals}
         | {name: F.last(name, ignorenulls=True).over(before) for name in previous}
     )
@@ -64,33 +64,48 @@ def running(
     ).drop(SLICE, "_carried")
 
 
-def _cut_points(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    """The positions, as JSON, that cut the ascending ``order`` into one slice per task, from a bounded sample."""
-    slices = min(shuffle_tasks(rows.sparkSession), MAX_SLICES)
-    wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-    positions = rows.select(F.struct(*order).alias("position"))
-    sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).orderBy("position").limit(2 * wanted)
-    ascending = sample.agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    places = F.transform(F.sequence(F.lit(1), F.lit(slices)), lambda cut: cut / slices * F.size("positions"))
-    cuts = F.transform(places, lambda place: F.to_json(F.get("positions", place.cast("int")), _MICROSECONDS))
-    return ascending.select(F.array_compact(cuts)).first()[0]
+class _Slices:
+    """Consecutive ranges of an ascending order: one per task, and of similar size in a bounded sample.
 
-
-def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, the number of ``cuts`` at or before each row.
-
-    Unlike those of ``repartitionByRange``, the cut points are fixed in the plan, so a row's slice is the
-    same in every scan and retry. They affect the balance of the work, never its result.
+    Unlike those of ``repartitionByRange``, the cuts between them are fixed in the plan, as JSON, so a row's slice
+    is the same in every scan and retry. They affect the balance of the work, never its result.
     """
-    node, position = F.col(SLICE), F.col("_position")
-    sliced = with_computed_once(rows, "_position", F.struct(*order)).withColumn(SLICE, F.lit(0))
-    cuts_type = ArrayType(sliced.schema["_position"].dataType)
-    # A binary search with one projection per level, which Spark compiles; it would interpret a loop.
-    for height in reversed(range(len(cuts).bit_length())):
-        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{level}]"), cuts_type, _MICROSECONDS), node)
-        sliced = sliced.withColumn(SLICE, 2 * node + F.when(cut <= position, 1).otherwise(0))
-    return with_computed_once(sliced.drop(position), SLICE, node)
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        self._position = F.struct(*order)
+        positions = rows.select(self._position.alias("position"))
+        self._type = positions.schema["position"].dataType
+
+        tasks = min(shuffle_tasks(rows.sparkSession), MAX_SLICES)
+        wanted = min(tasks * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+        sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).limit(2 * wanted)
+        # Sorting the sample as it reads back from JSON keeps the cuts in order even if JSON alters a value.
+        read_back = F.from_json(F.to_json("position", _MICROSECONDS), self._type, _MICROSECONDS)
+        ascending = sample.agg(F.sort_array(F.collect_list(read_back)).alias("positions"))
+        places = F.transform(F.sequence(F.lit(1), F.lit(tasks)), lambda cut: cut / tasks * F.size("positions"))
+        cuts = F.transform(places, lambda place: F.to_json(F.get("positions", place.cast("int")), _MICROSECONDS))
+        self._cuts: list[str] = ascending.select(F.array_compact(cuts)).first()[0]
+        self.count = len(self._cuts) + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row."""
+        node, position = F.col(SLICE), F.col("_position")
+        sliced = with_computed_once(rows, "_position", self._position).withColumn(SLICE, F.lit(0))
+        # A binary search with one projection per level, which Spark compiles; it would interpret a loop.
+        for height in reversed(range(len(self._cuts).bit_length())):
+            level = self._array(self._cuts[2**height - 1 :: 2 ** (height + 1)])
+            sliced = sliced.withColumn(SLICE, 2 * node + F.when(F.get(level, node) <= position, 1).otherwise(0))
+        return with_computed_once(sliced.drop(position), SLICE, node)
+
+    def borders_on(self, keys: Sequence[str]) -> Column:
+        """Whether a row shares its ``keys`` with a cut at either end of its slice. No other key spans two slices."""
+        if not keys:
+            return F.lit(True)
+        ends = (F.get(self._array(self._cuts), F.col(SLICE) + side) for side in (-1, 0))
+        return F.xxhash64(*keys).isin(*(F.xxhash64(*(end[key] for key in keys)) for end in ends))
+
+    def _array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._type), _MICROSECONDS)
 
 
 def _carried_into_slices(

@@ -69,11 +69,14 @@ class AppendTable(_Table):
             staged.publish_as(target)
         return written
 
-    def read(self, partition: str | None = None) -> DataFrame:
+    def is_empty(self, partition: str = "") -> bool:
+        """Whether :meth:`read` has no rows, without a Spark job."""
+        return next(self.folder.glob(f"part=*/{partition}"), None) is None
+
+    def read(self, partition: str = "") -> DataFrame:
         """All rows, or those of one ``column=value`` of the first partition column."""
-        if partition:
-            return _read(self.folder, list(self.folder.glob(f"part=*/{partition}")), self.schema)
-        return _read(self.folder, [self.folder.path] if self.folder.exists() else [], self.schema)
+        parts = self.folder / f"part=*/{partition}"
+        return _read(self.folder, [] if self.is_empty(partition) else [parts.path], self.schema)
 
     def stream(self) -> DataFrame:
         """The rows as a stream, without the partition columns."""

@@ -1,7 +1,8 @@
 """Outlier alerts as transactions arrive, each judged against its user's previous 30 days only.
 
-A user's history is stored as moments per day, not as rows. Within a batch the history advances by running
-sums, so even a user who holds most of the batch is spread over many tasks.
+A user's history is stored as moments, not as rows: one entry per batch for the current day, and one per day once
+that day is over. Within a batch the history advances by running sums, so even a user who holds most of the batch
+is spread over many tasks.
 """
 
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.rules import is_accepted
 from tillwatch.operators.outliers import IDENTITY, LOOKBACK_DAYS, is_extreme, log_amount
-from tillwatch.primitives.joins import attach, broadcast_if_small
+from tillwatch.primitives.joins import attach, broadcast_if_small, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable, DatedLog
@@ -23,9 +24,12 @@ ALERT_SCHEMA = """
     row_id bigint, transaction_id string, user_id string, amount decimal(15,2),
     bronze_ingestion_time timestamp_ntz, history_rows bigint, z_score double"""
 
-# Of some log amounts: their number, mean and summed squared deviations, and the range of the amounts.
-_MOMENTS = "struct<rows: bigint, mean: double, scatter: double, least: decimal(15,2), greatest: decimal(15,2)>"
-_HISTORY_SCHEMA = f"user_id string, day date, moments {_MOMENTS}, first_amount decimal(15,2)"
+# An entry describes some rows: their number, the mean and the summed squared deviations of their log amounts,
+# and their least, greatest and first amount.
+_ENTRY_SCHEMA = """
+    user_id string, day date, rows bigint, mean double, scatter double,
+    least decimal(15,2), greatest decimal(15,2), first_amount decimal(15,2)"""
+_MOMENTS = ("rows", "mean", "scatter", "least", "greatest")
 _ORDER = ("bronze_ingestion_time", "row_id")
 _USER_DAY = ("user_id", "day")
 
@@ -34,15 +38,21 @@ def start_outlier_alerts(
     transactions: DataFrame, alerts: AppendTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Append an alert for each unusual amount of a stream that is in order of ingestion."""
-    history = DatedLog(alerts.spark, f"{checkpoint}/history", _HISTORY_SCHEMA, "day")
+    per_batch = DatedLog(alerts.spark, f"{checkpoint}/history_per_batch", _ENTRY_SCHEMA, "day")
+    per_day = DatedLog(alerts.spark, f"{checkpoint}/history_per_day", _ENTRY_SCHEMA, "day")
 
     def judge(batch: Batch) -> None:
-        if not (days := history.append(_daily_moments(batch.rows), batch.number)):
+        if not (days := per_batch.append(_entries(batch.rows), batch.number)):
             return
-        entries = history.read(history.days_between(min(days) - timedelta(days=LOOKBACK_DAYS), max(days)))
-        users = entries.where(F.col("batch") == batch.number).select("user_id")
-        theirs = entries.join(broadcast_if_small(users.distinct(), users.count()), "user_id", "left_semi")
-        baselines = _baselines(theirs, batch.number)
+        lookback = min(days) - timedelta(days=LOOKBACK_DAYS), min(days) - timedelta(days=1)
+        if just_ended := set(per_batch.days_between(*lookback)) - set(per_day.days_between(*lookback)):
+            per_day.append(_whole_days(per_batch.read(just_ended)), batch.number)
+
+        current = per_batch.read(days).withColumn("is_own", F.col("batch") == batch.number)
+        past = per_day.read(per_day.days_between(*lookback)).withColumn("is_own", F.lit(False))
+        own, earlier = current.where("is_own"), stack(past, current.where(~F.col("is_own")))
+        users = broadcast_if_small(own.select("user_id"), own.count())
+        baselines = _baselines(stack(own, earlier.join(users, "user_id", "left_semi")))
         rows = attach(batch.rows, baselines, _USER_DAY, size="batch_rows", spread_by="row_id")
         with cached(baselines), cached(rows):
             alerts.append(_alerts(rows), batch.name)
@@ -52,51 +62,62 @@ def start_outlier_alerts(
     return start_stream(dated, judge, checkpoint, interval)
 
 
-def _daily_moments(rows: DataFrame) -> DataFrame:
-    size = F.count("*")
-    moments = F.struct(size, F.avg(log_amount()), F.var_pop(log_amount()) * size, F.min("amount"), F.max("amount"))
-    first_amount = F.min_by("amount", F.struct(*_ORDER))
-    return rows.groupBy(*_USER_DAY).agg(moments.cast(_MOMENTS).alias("moments"), first_amount.alias("first_amount"))
+def _entries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_USER_DAY).agg(
+        F.count("*").alias("rows"),
+        F.avg(log_amount()).alias("mean"),
+        (F.var_pop(log_amount()) * F.count("*")).alias("scatter"),
+        F.min("amount").alias("least"),
+        F.max("amount").alias("greatest"),
+        F.min_by("amount", F.struct(*_ORDER)).alias("first_amount"),
+    )
+
+
+def _entry_sums() -> dict[str, Column]:
+    """The aggregates over several entries from which :func:`_pooled` makes one."""
+    return {
+        "rows": F.sum("rows"),
+        "total": F.sum(F.col("rows") * F.col("mean")),
+        "scatter": F.sum("scatter"),
+        "least": F.min("least"),
+        "greatest": F.max("greatest"),
+        "parts": F.collect_list(F.struct("rows", "mean")),
+    }
+
+
+def _pooled(sums: DataFrame) -> DataFrame:
+    """The scatter of all rows is that within the entries plus that of the entries' means; neither can cancel."""
 
+    def add(scatter: Column, part: Column) -> Column:
+        return scatter + part["rows"] * (part["mean"] - F.col("mean")) ** 2
 
-def _pooled(parts: Column) -> Column:
-    """The moments of several sets together, by the pairwise update of Chan, Golub and LeVeque (1979)."""
+    with_mean = sums.withColumn("mean", F.col("total") / F.col("rows"))
+    return with_mean.withColumn("scatter", F.aggregate("parts", F.col("scatter"), add))
 
-    def merge(total: Column, part: Column) -> Column:
-        rows, shift = total["rows"] + part["rows"], part["mean"] - total["mean"]
-        share = part["rows"] / rows
-        return F.struct(
-            rows,
-            total["mean"] + shift * share,
-            total["scatter"] + part["scatter"] + shift * shift * total["rows"] * share,
-            F.least(total["least"], part["least"]),
-            F.greatest(total["greatest"], part["greatest"]),
-        ).cast(_MOMENTS)
 
-    return F.aggregate(parts, F.struct(*map(F.lit, (0, 0, 0, None, None))).cast(_MOMENTS), merge)
+def _whole_days(entries: DataFrame) -> DataFrame:
+    sums = (value.alias(name) for name, value in _entry_sums().items())
+    return _pooled(entries.groupBy(*_USER_DAY).agg(*sums, F.min_by("first_amount", "batch").alias("first_amount")))
 
 
-def _baselines(entries: DataFrame, batch_number: int) -> DataFrame:
+def _baselines(entries: DataFrame) -> DataFrame:
     """For each user and day of the batch, the ``prior`` history of its first row, and an amount from that history."""
-    is_own = F.col("batch") == batch_number
-    days = entries.repartition("user_id").groupBy(*_USER_DAY)
-    days = days.agg(
-        _pooled(F.collect_list("moments")).alias("whole_day"),
-        F.collect_list(F.when(~is_own, F.col("moments"))).alias("earlier_batches"),
-        F.max(F.when(is_own, F.col("moments.rows"))).alias("batch_rows"),
-        F.max(F.when(is_own, F.col("first_amount"))).alias("first_amount"),
+    # A day takes two steps: the entries of earlier batches, then this batch's own.
+    step = 2 * F.unix_date("day") + F.col("is_own").cast("int")
+    lookback = Window.partitionBy("user_id").orderBy(step).rangeBetween(-2 * LOOKBACK_DAYS - 1, -1)
+    sums = {name: value.over(lookback) for name, value in _entry_sums().items()}
+    priors = _pooled(entries.withColumns({"batch_rows": F.col("rows"), **sums}).where("is_own"))
+    return priors.fillna(0, ["rows", "scatter"]).select(
+        *_USER_DAY,
+        "batch_rows",
+        F.struct(*_MOMENTS).alias("prior"),
+        F.coalesce("least", "first_amount").alias("known_amount"),
     )
-    lookback = Window.partitionBy("user_id").orderBy(F.unix_date("day")).rangeBetween(-LOOKBACK_DAYS, -1)
-    days = days.withColumn("earlier_days", F.collect_list("whole_day").over(lookback)).where(F.col("batch_rows") > 0)
-    priors = days.withColumn("prior", _pooled(F.concat("earlier_days", "earlier_batches")))
-    known_amount = F.coalesce("prior.least", "first_amount").alias("known_amount")
-    return priors.select(*_USER_DAY, "batch_rows", "prior", known_amount)
 
 
 def _alerts(rows: DataFrame) -> DataFrame:
     # Measuring from a point inside the history keeps the sums of squares from cancelling.
-    origin = F.when(F.col("prior.rows") > 0, F.col("prior.mean")).otherwise(log_amount("known_amount"))
-    offset = log_amount() - origin
+    offset = log_amount() - F.coalesce("prior.mean", log_amount("known_amount"))
     same_day = {
         "rows": F.lit(1),
         "offsets": offset,

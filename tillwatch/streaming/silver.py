@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.operators import silver
 from tillwatch.operators.bronze import POSITION, decode
 from tillwatch.primitives.joins import broadcast_if_small, stack
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.layers import SilverTable
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import AppendTable
@@ -40,6 +41,8 @@ def start_silver_load(
 
     Rows that do not qualify go to ``quarantine``. See :func:`silver.quality_score` for ``spare_clean_rows``.
     """
+    if not Folder(bronze_rows.sparkSession, checkpoint).exists() and not table.log.is_empty():
+        raise ValueError(f"Silver has rows but {checkpoint} is gone, so all would load again; rebuild in a new folder")
     rows = bronze_rows.select(
         "transaction_id",
         *DELIVERY_ORDER,
