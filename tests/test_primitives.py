@@ -87,8 +87,8 @@ def test_attach_scatters_hot_and_null_keys_and_still_matches_every_row(spark, mo
 
 @pytest.mark.parametrize(
     ("hot_starts", "hot_ends", "spread"),
-    [(3, 4, 1000), (2, 300, 1000), (300, 0, 1000), (300, 200, 1000), (300, 200, 1)],
-    ids=["plain", "lopsided", "unmatched", "crowded", "copies"],
+    [(3, 4, 1000), (2, 300, 1000), (300, 0, 1000), (300, 200, 1000), (900, 50, 10**7), (300, 200, 1)],
+    ids=["plain", "lopsided", "unmatched", "crowded", "crowded and far apart", "copies"],
 )
 def test_pair_differences_equal_those_of_all_pairs(concurrently, hot_starts, hot_ends, spread):
     def check(spark, hot_starts, hot_ends, spread):

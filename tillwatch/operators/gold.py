@@ -5,16 +5,18 @@ with ``sign`` -1 takes its earlier contribution back, so batch jobs and streams
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import percentage, rounded_ratio, sum_or_zero, summable_money
 from tillwatch.functions.rules import fraud_rate_level
-from tillwatch.functions.times import HOUR, hour_start, interval
+from tillwatch.functions.times import HOUR, hour_start, interval, midnight_before, timestamp
+from tillwatch.operators.silver import since
 from tillwatch.primitives.joins import stack
 
+TREND_WINDOW = timedelta(hours=24)
 RISK_WINDOW = timedelta(days=7)
 COMPLIANCE_VIEW = "compliance_eda_view"
 COUNTS = ("total_transactions", "fraud_transactions")
@@ -130,6 +132,24 @@ def location_risk(silver: DataFrame) -> DataFrame:
     return rated_locations(measured(silver).groupBy("location").agg(*sums([*COUNTS, "total_amount"])))
 
 
+def daily_refresh(silver: DataFrame, run_time: datetime, fraud_only: bool = False) -> DataFrame:
+    """The summary of the day of ``run_time``, as far as Silver knew it then."""
+    from_today = _known_at(silver, run_time, midnight_before(run_time, days=0))
+    today = from_today.where(F.col("event_date") == F.lit(run_time.date()))
+    return daily_summary(today, fraud_only).withColumn("updated_at", timestamp(run_time))
+
+
+def hourly_refresh(silver: DataFrame, run_time: datetime) -> DataFrame:
+    """The hours from ``TREND_WINDOW`` before ``run_time``; the first of them counts only from that minute."""
+    return hourly_trends(_known_at(silver, run_time, run_time - TREND_WINDOW))
+
+
+def location_refresh(silver: DataFrame, run_time: datetime) -> DataFrame:
+    """The risk of the locations that were active from ``RISK_WINDOW`` before ``run_time``."""
+    week = _known_at(silver, run_time, run_time - RISK_WINDOW)
+    return location_risk(week).withColumn("last_updated", timestamp(run_time))
+
+
 def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Every Silver row, without personal data, beside its day's fraud rate and its location's risk level.
 
@@ -152,3 +172,7 @@ def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -
         "daily_fraud_rate",
         "location_risk_trend",
     )
+
+
+def _known_at(silver: DataFrame, run_time: datetime, start: datetime) -> DataFrame:
+    return since(silver, start).where(F.col("silver_processed_time") <= timestamp(run_time))

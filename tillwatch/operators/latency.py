@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import payload
 from tillwatch.functions.numbers import quotient, summable_integer
-from tillwatch.functions.times import MILLISECOND, epoch_steps, hour_start, micros_between
+from tillwatch.functions.times import EPOCH, MILLISECOND, epoch_steps, hour_start, micros_between, timestamp
 from tillwatch.operators.bronze import POSITION, decode, readable
 from tillwatch.primitives.differences import PairDifferences
+from tillwatch.primitives.joins import broadcast_if_small
 from tillwatch.primitives.ordered import running, top_ranked
 from tillwatch.primitives.percentiles import exact_percentiles
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialize_counted
 
 # The service level: limits on the mean and the 95th percentile, and the least messages per second.
 MEAN_TARGET_MS = 500
@@ -29,6 +30,7 @@ STAGES = {
 }
 
 _REPORTS_PER_ARRAY = 10_000
+_TAIL_FACTOR = 5
 
 
 def sla_status(latency_ms: Column, target_ms: float = P95_TARGET_MS) -> Column:
@@ -120,9 +122,7 @@ def newest_pairs(messages: DataFrame, writes: DataFrame, limit: int = NEWEST_PAI
     among them, so no other pair is formed.
     """
     order = [F.desc("ingestion_timestamp"), F.asc("transaction_id"), F.asc("silver_processed_time")]
-    written_ids = materialize(writes.select("transaction_id").distinct())
-    matched = ingestions(messages).join(written_ids, "transaction_id", "left_semi")
-    newest = materialize(matched.orderBy(*order[:2]).limit(limit))
+    newest = _newest_with_a_write(messages, writes, order[:2], limit)
     nth_write = F.row_number().over(Window.partitionBy("transaction_id").orderBy("silver_processed_time"))
     their_writes = writes.join(F.broadcast(newest), "transaction_id", "left_semi")
     first_writes = their_writes.withColumn("nth", nth_write).where(F.col("nth") <= limit)
@@ -148,5 +148,21 @@ def by_stage(transactions: DataFrame) -> DataFrame:
     return report.withColumn("sla_status", sla_status(F.col("p95_ms")))
 
 
+def _newest_with_a_write(messages: DataFrame, writes: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """The topic's tail usually holds enough such rows. All messages are parsed only if it does not."""
+    ingested = F.col("ingestion_timestamp")
+    tail = messages.select(ingested).orderBy(ingested.desc()).limit(_TAIL_FACTOR * limit)
+    tail_start = tail.agg(F.min(ingested)).first()[0] or EPOCH
+    for candidates in (messages.where(ingested >= timestamp(tail_start)), messages):
+        rows, size = materialize_counted(ingestions(candidates))
+        their_writes = writes.join(broadcast_if_small(rows, size), "transaction_id", "left_semi")
+        written_ids = materialize(their_writes.select("transaction_id").distinct())
+        matched = rows.join(written_ids, "transaction_id", "left_semi")
+        newest, found = materialize_counted(matched.orderBy(*order).limit(limit))
+        if found == limit:
+            break
+    return newest
+
+
 def _mean_millis(total_micros: Column, count: Column) -> Column:
     return F.coalesce(F.try_divide(total_micros.cast("double"), count) / 1000, F.lit(0.0))

@@ -4,12 +4,11 @@ A refresh sees only the rows that had reached Silver by its run time, so running
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.times import midnight_before, timestamp
+from tillwatch.functions.times import timestamp
 from tillwatch.operators import gold
 from tillwatch.operators.silver import since
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_silver
@@ -18,36 +17,33 @@ from tillwatch.sources.scratch import output_folder
 from tillwatch.sources.tables import SnapshotTable, replace_table
 
 RUN_TIMES = (datetime(2024, 1, 20, 23, 55), datetime(2024, 1, 30, 12), REPORT_TIME)
-TREND_WINDOW = timedelta(hours=24)
 
 
 def gold_daily_summary(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, fraud_only: bool = False
 ) -> DataFrame:
     """Summarise the day of ``as_of`` as far as Silver knew it then."""
-    from_today = since(_silver_at(spark, data_dir, as_of), midnight_before(as_of, days=0))
-    today = from_today.where(F.col("event_date") == F.lit(as_of.date()))
-    return gold.daily_summary(today, fraud_only).withColumn("updated_at", timestamp(as_of))
+    return gold.daily_refresh(read_silver(spark, data_dir), as_of, fraud_only)
 
 
 def gold_hourly_trends(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Give the hourly fraud figures from 24 hours before ``as_of``; the first hour counts from that minute."""
-    return gold.hourly_trends(since(_silver_at(spark, data_dir, as_of), as_of - TREND_WINDOW))
+    return gold.hourly_refresh(read_silver(spark, data_dir), as_of)
 
 
 def gold_location_risk(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Rate each location by its fraud from seven days before ``as_of``."""
-    week = since(_silver_at(spark, data_dir, as_of), as_of - gold.RISK_WINDOW)
-    return gold.location_risk(week).withColumn("last_updated", timestamp(as_of))
+    return gold.location_refresh(read_silver(spark, data_dir), as_of)
 
 
 def gold_daily_merge(
     spark: SparkSession, data_dir: str, *, run_times: Sequence[datetime] = RUN_TIMES, folder: str | None = None
 ) -> DataFrame:
     """Upsert, for each run time in turn, that day's row into the daily table in ``folder``."""
+    silver = read_silver(spark, data_dir)
     table = SnapshotTable(spark, output_folder(spark, folder), f"{DAILY_SCHEMA}, updated_at timestamp_ntz")
     for run_time in run_times:
-        table.upsert(gold_daily_summary(spark, data_dir, as_of=run_time), ["summary_date"])
+        table.upsert(gold.daily_refresh(silver, run_time), ["summary_date"])
     return table.read()
 
 
@@ -55,9 +51,10 @@ def gold_hourly_merge(
     spark: SparkSession, data_dir: str, *, run_times: Sequence[datetime] = RUN_TIMES, folder: str | None = None
 ) -> DataFrame:
     """Upsert, for each run time in turn, the last 24 hours into the hourly table in ``folder``."""
+    silver = read_silver(spark, data_dir)
     table = SnapshotTable(spark, output_folder(spark, folder), HOURLY_SCHEMA)
     for run_time in run_times:
-        table.upsert(gold_hourly_trends(spark, data_dir, as_of=run_time), ["hour_start"])
+        table.upsert(gold.hourly_refresh(silver, run_time), ["hour_start"])
     return table.read()
 
 
@@ -65,9 +62,10 @@ def gold_location_merge(
     spark: SparkSession, data_dir: str, *, run_times: Sequence[datetime] = RUN_TIMES, folder: str | None = None
 ) -> DataFrame:
     """Upsert, for each run time in turn, the active locations' risk into the location table in ``folder``."""
+    silver = read_silver(spark, data_dir)
     table = SnapshotTable(spark, output_folder(spark, folder), LOCATION_SCHEMA)
     for run_time in run_times:
-        table.upsert(gold_location_risk(spark, data_dir, as_of=run_time), ["location"])
+        table.upsert(gold.location_refresh(silver, run_time), ["location"])
     return table.read()
 
 
@@ -89,7 +87,3 @@ def compliance_eda_view(
     view = gold.compliance_view(silver, layers.gold_daily.read(), layers.gold_locations.read())
     view.createOrReplaceTempView(gold.COMPLIANCE_VIEW)
     return view
-
-
-def _silver_at(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
-    return read_silver(spark, data_dir).where(F.col("silver_processed_time") <= timestamp(moment))

@@ -1,13 +1,14 @@
 """Exact statistics of ``end - start`` over all pairs of rows that share a key, at a cost linear in the rows."""
 
+import json
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import summable_integer
+from tillwatch.functions.numbers import sum_or_zero, summable_integer
 from tillwatch.primitives.distributions import with_all_bins
 from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.primitives.ordered import running
@@ -17,6 +18,9 @@ from tillwatch.sources.scratch import materialize, materialize_counted, material
 
 MAX_JOINED_VALUES = 32
 
+_PROBES_PER_RANGE = 200_000
+_MAX_PIECES = 2048
+
 
 class PairDifferences:
     """The differences between ``starts`` and ``ends``, two DataFrames of ``key`` and integer ``value``.
@@ -28,7 +32,7 @@ class PairDifferences:
 
     def __init__(self, starts: DataFrame, ends: DataFrame):
         points = stack(starts.withColumn("is_start", F.lit(True)), ends.withColumn("is_start", F.lit(False)))
-        pairs, self._crowded = _join_unless_crowded(points.where(F.col("key").isNotNull()))
+        pairs, crowded = _join_unless_crowded(points.where(F.col("key").isNotNull()))
         self._listed, totals = materialize_observed(
             pairs.groupBy("difference").agg(F.sum("pairs").alias("pairs")),
             pairs=F.sum("pairs"),
@@ -36,16 +40,21 @@ class PairDifferences:
             least=F.min("difference"),
             greatest=F.max("difference"),
         )
-        parts = [totals] if self._crowded is None else [totals, _totals_without_pairs(self._crowded)]
-        parts = [part for part in parts if part["pairs"]]
-        self.count = sum(int(part["pairs"]) for part in parts)
-        self.mean = sum(int(part["total"]) for part in parts) / self.count if parts else None
-        self.least = min((part["least"] for part in parts), default=None)
-        self.greatest = max((part["greatest"] for part in parts), default=None)
+        self._points, self._starts = None, 0
+        if crowded is not None:
+            # Each start fans out into many probes, so the points are spread more widely than their bytes suggest.
+            everything = stack(crowded, _as_points(self._listed))
+            spread = everything.repartition(shuffle_tasks(points.sparkSession), "key", "value")
+            self._points, observed = materialize_observed(spread, starts=F.count_if("is_start"))
+            self._starts, totals = observed["starts"], _totals_without_pairs(self._points)
+
+        self.count = int(totals["pairs"] or 0)
+        self.mean = int(totals["total"]) / self.count if self.count else None
+        self.least, self.greatest = totals["least"], totals["greatest"]
 
     def percentiles(self, points: Mapping[str, int]) -> DataFrame:
         """One row with a linearly interpolated percentile per entry of ``points`` (name to whole percent)."""
-        if self._crowded is None:
+        if self._points is None:
             return exact_percentiles(self._listed, "difference", points, weight="pairs")
         places = {name: divmod((self.count - 1) * percent, 100) for name, percent in points.items()}
         neighbours = {name: (rank, rank + bool(hundredths)) for name, (rank, hundredths) in places.items()}
@@ -59,50 +68,53 @@ class PairDifferences:
     def histogram(self, bins: int, count: str) -> DataFrame:
         """Equal bins from the least to the greatest difference, with their edges and numbers of pairs."""
         least, greatest = self.least or 0, self.greatest or 0
+        # Integer arithmetic finds the greatest difference that each bin can hold.
         if least == greatest:
             limits = [least - 1] * (bins // 2)
         else:
             limits = [least + (number * (greatest - least) - 1) // bins for number in range(1, bins)]
-        bands = self._pairs_per_band([*limits, greatest])
-        counts = bands.select((F.col("band") + 1).alias("bin_number"), F.col("pairs").alias(count))
+        sizes = [through - before for before, through in pairwise([0, *self._within([*limits, greatest])])]
+        numbers = self._listed.sparkSession.range(len(sizes) if self.count else 0, numPartitions=1)
+        counts = numbers.select(
+            (F.col("id") + 1).cast("int").alias("bin_number"), _integers(sizes)[F.col("id")].alias(count)
+        )
         return with_all_bins(counts, self.least, self.greatest, bins, count)
 
-    def _pairs_per_band(self, limits: Sequence[int]) -> DataFrame:
-        """The ``pairs`` per ``band``, the index of the first of the ascending limits that a difference is within."""
-        band = F.coalesce(*(F.when(F.col("difference") <= limit, band) for band, limit in enumerate(limits)))
-        bands = self._listed.select(band.alias("band"), "pairs")
-        if self._crowded is not None:
-            # What lies within one limit counts for its band and must not count again for the next.
-            shares = F.posexplode(F.array("pairs", -F.col("pairs"))).alias("step", "pairs")
-            within = _pairs_within(self._crowded, limits).select("band", shares)
-            bands = stack(bands, within.select((F.col("band") + F.col("step")).alias("band"), "pairs"))
-        return bands.where(F.col("band") < len(limits)).groupBy("band").agg(F.sum("pairs").alias("pairs"))
+    def _within(self, limits: Sequence[int]) -> list[int]:
+        """For each limit, the number of pairs whose difference does not exceed it."""
+        if self._points is None:
+            sums = (sum_or_zero(F.when(F.col("difference") <= limit, F.col("pairs"))) for limit in limits)
+            return list(self._listed.agg(*sums).first())
+        pairs = dict(_pairs_within(self._points, sorted(set(limits))).collect())
+        return [pairs[limit] for limit in limits]
 
     def _at_ranks(self, ranks: Collection[int]) -> dict[int, int]:
         """The differences at places, counted from 0, in their sorted order.
 
-        Each pass counts the pairs within a few more limits, until every rank lies between two adjacent ones.
+        Each pass counts the pairs within some more limits, until every rank lies between two adjacent ones.
         """
+        pieces = min(max(_PROBES_PER_RANGE // self._starts, 2), _MAX_PIECES)
         within = {self.least - 1: 0, self.greatest: self.count}
         while True:
             known = sorted(within)
             above = {rank: bisect_right(known, rank, key=within.get) for rank in ranks}
-            gaps = {(known[index - 1], known[index]): rank for rank, index in above.items()}
-            limits = sorted(
+            ranges = {(known[index - 1], known[index]): rank for rank, index in above.items()}
+            limits = [
                 limit
-                for (low, high), rank in gaps.items()
-                for limit in _next_limits(low, high, (rank - within[low]) / (within[high] - within[low]))
-            )
+                for (low, high), rank in ranges.items()
+                for limit in _next_limits(low, high, pieces, (rank - within[low]) / (within[high] - within[low]))
+            ]
             if not limits:
                 return {rank: known[index] for rank, index in above.items()}
-            pairs = dict(self._pairs_per_band(limits).collect())
-            within.update(zip(limits, accumulate(pairs.get(band, 0) for band in range(len(limits))), strict=True))
+            within.update(zip(limits, self._within(limits), strict=True))
 
 
-def _next_limits(low: int, high: int, share: float) -> set[int]:
-    """Limits on both sides of where a smooth distribution has its ``share``, and the middle in case it is not."""
-    guess, margin = low + int((high - low) * share), int((high - low) ** 0.7) // 4
-    return {limit for limit in (guess - margin, guess + margin + 1, (low + high) // 2) if low < limit < high}
+def _next_limits(low: int, high: int, pieces: int, share: float) -> set[int]:
+    """Limits that cut a range into equal pieces, and two around where a smooth distribution has its ``share``."""
+    width = high - low
+    guess, margin = low + int(width * share), int(width**0.7) // 4
+    limits = (guess - margin, guess + margin + 1, *(low + width * piece // pieces for piece in range(pieces)))
+    return {limit for limit in limits if low < limit < high}
 
 
 def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -116,9 +128,6 @@ def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None
         return _joined(few), None
     merged = materialize(many.groupBy(*points.columns).agg(F.count("*").alias("weight")))
     lopsided, crowded = _split(merged, F.least(starts, ends) > MAX_JOINED_VALUES)
-    if crowded is not None:
-        # Each point fans out into many probes, so the work is spread more widely than its bytes suggest.
-        crowded = materialize(crowded.repartition(shuffle_tasks(points.sparkSession), "key", "value"))
     return stack(_joined(few), _joined(lopsided)), crowded
 
 
@@ -140,6 +149,12 @@ def _joined(points: DataFrame) -> DataFrame:
     )
 
 
+def _as_points(listed: DataFrame) -> DataFrame:
+    """Listed differences as the points of one more key, null: a single start at 0, and an end per difference."""
+    ends = listed.selectExpr("false AS is_start", "difference AS value", "pairs AS weight")
+    return ends.union(listed.sparkSession.sql("SELECT true, 0, 1"))
+
+
 def _totals_without_pairs(points: DataFrame) -> dict:
     """The number, sum and range of the differences, from the number, sum and range of each key's two sides."""
 
@@ -165,13 +180,16 @@ def _totals_without_pairs(points: DataFrame) -> dict:
 
 def _pairs_within(points: DataFrame, limits: Sequence[int]) -> DataFrame:
     """Per limit, the pairs within it: each start, moved by the limit, counts the ends up to it."""
-    bounds = F.lit(list(limits)).cast("array<bigint>")
-    probes = points.where("is_start").select("*", F.posexplode(bounds).alias("band", "limit"))
-    probes = probes.withColumn("value", F.col("value") + F.col("limit")).drop("limit")
+    probes = points.where("is_start").withColumn("limit", F.explode(_integers(limits)))
     swept = running(
-        stack(points.where(~F.col("is_start")), probes),
+        stack(points.where(~F.col("is_start")), probes.withColumn("value", F.col("value") + F.col("limit"))),
         keys=["key"],
         order=["value", "is_start"],
         totals={"ends": F.when(~F.col("is_start"), F.col("weight"))},
     )
-    return swept.where("is_start").groupBy("band").agg(F.sum(F.col("weight") * F.col("ends")).alias("pairs"))
+    return swept.where("is_start").groupBy("limit").agg(F.sum(F.col("weight") * F.col("ends")).alias("pairs"))
+
+
+def _integers(values: Sequence[int]) -> Column:
+    """An array literal that reaches the JVM in one call, where ``lit`` makes one per element."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

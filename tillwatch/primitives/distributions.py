@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.primitives.joins import side_by_side
+
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 8
 
@@ -30,7 +32,7 @@ def with_all_bins(counts: DataFrame, low: float | None, high: float | None, bins
         _evenly_spaced(F.col("id") - 1, low, high, bins).alias("lower_edge"),
         _evenly_spaced(F.col("id"), low, high, bins).alias("upper_edge"),
     )
-    return edges.join(counts, "bin_number", "left").fillna(0, [count])
+    return side_by_side(edges, counts, keys=["bin_number"]).fillna(0, [count])
 
 
 def histogram(rows: DataFrame, value: str, bins: int, count: str) -> DataFrame:
