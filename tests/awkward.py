@@ -50,7 +50,7 @@ CORRUPT_MESSAGES = [
     None,
     "",
     " \t\r\n",
-    " ",
+    "\u00a0",
     "plain text",
     "null",
     "12",

@@ -165,6 +165,22 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(concurrently, data_d
     concurrently(check)
 
 
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 5, 900]], ids=["one user", "all alike", "two kinds"])
+def test_too_little_variety_fails_no_model(concurrently, tmp_path_factory, amounts):
+    def check(spark, amounts):
+        sound = {"event_time": CUTOFF, "bronze_ingestion_time": CUTOFF, LABEL: False}
+        rows = [
+            sound | {"row_id": number, "user_id": f"user {number}", "amount": Decimal(amount)}
+            for number, amount in enumerate(amounts)
+        ]
+        data_dir = write_inputs(tmp_path_factory.mktemp("few"), card_transactions=rows)
+        assert len({user.segment for user in models.user_segments(spark, data_dir).collect()}) == len(set(amounts))
+        assert {row.odds_ratio for row in models.fraud_model_coefficients(spark, data_dir).collect()} == {None}
+        assert {row.fraud_probability for row in models.fraud_model_scores(spark, data_dir).collect()} == {0.5}
+
+    concurrently(check)
+
+
 @on_all_data
 def test_the_forecast_beats_a_flat_one(concurrently, data_dirs, data):
     def check(spark, data):

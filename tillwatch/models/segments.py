@@ -42,7 +42,8 @@ def segment_users(silver: DataFrame) -> DataFrame:
     pooled = materialize(pooled.select(array_to_vector(F.col("centre")).alias("features"), "users"))
 
     def fit(seed: int) -> KMeansModel:
-        settings = {"k": SEGMENTS, "seed": seed, "maxIter": 50, "tol": 0.01}
+        # The block solver fails when there are fewer distinct points than segments.
+        settings = {"k": SEGMENTS, "seed": seed, "maxIter": 50, "tol": 0.01, "solver": "row"}
         return KMeans(weightCol="users", predictionCol="segment", **settings).fit(pooled)
 
     best = min(in_parallel(silver.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)

@@ -111,7 +111,8 @@ def stream_bronze_to_silver(
 
 def latency_topic_to_gold(spark: SparkSession, data_dir: str, *, waves: int = PROBE_WAVES) -> DataFrame:
     """Replay the topic through a running chain in scratch space, and hold each layer's delay against the targets."""
-    return probe.against_targets(probe.time_messages(read_messages(spark, data_dir), open_layers(spark), waves))
+    messages = read_messages(spark, data_dir, for_parsing=False)
+    return probe.against_targets(probe.time_messages(messages, open_layers(spark), waves))
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:

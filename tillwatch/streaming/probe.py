@@ -10,6 +10,7 @@ from tillwatch.functions.times import MICROSECOND, MILLISECOND, timestamp
 from tillwatch.operators.latency import MEAN_TARGET_MS, P95_TARGET_MS, THROUGHPUT_TARGET, sla_status
 from tillwatch.primitives.joins import stack
 from tillwatch.primitives.percentiles import exact_percentiles
+from tillwatch.session import shuffle_tasks
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.scratch import materialize
@@ -34,7 +35,8 @@ def time_messages(messages: DataFrame, layers: Layers, waves: int) -> DataFrame:
     delays: dict[str, list[float | None]] = {layer: [] for layer in LAYERS}
     with Chain(topic.stream(), layers).running(AT_ONCE) as jobs:
         for number in range(len(starts) + 1):
-            topic.append(messages.where(wave == number), f"wave-{number}")
+            # A stretch of time lies in few input files, whereas a live topic feeds every task.
+            topic.append(messages.where(wave == number).repartition(shuffle_tasks(layers.spark)), f"wave-{number}")
             published = datetime.now(UTC)
             for layer, queries in jobs.items():
                 delays[layer].append(_delay_ms(queries, published))
