@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +24,11 @@ def test_every_job_explains_itself(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in documentation] == []
+
+
 def test_options_reach_the_job_and_the_result_is_written(spark, data_dirs, tmp_path):
     run_times = ["2024-01-10T23:00", "2024-01-11T23:00"]
     output = ["--output", tmp_path / "days", "--format", "csv"]

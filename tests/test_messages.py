@@ -37,6 +37,7 @@ def test_defects_are_flagged_per_member(spark):
         message(amount=True): {},
         message(transaction_id=ABSENT, user_id=None): {"transaction_id": "MISSING", "user_id": "MISSING"},
         message(transaction_id=""): {},
+        message(name=r"C:\users\é"): {},
         message(timestamp="2024-01-15T12"): {},
         message(timestamp="2024-01-15T12:00:00.000001"): {"timestamp": "FUTURE_DATE"},
         message(timestamp="2024-01-15T10:30:00Z"): {"timestamp": "INVALID_FORMAT"},
@@ -57,6 +58,7 @@ def test_only_a_single_strict_object_enters_bronze(spark):
         "{bad": "MALFORMED",
         "{'a': 1}": "MALFORMED",
         '{"amount": NaN}': "MALFORMED",
+        r'{"name": "\u00e٣"}': "MALFORMED",
         "{} {}": "MALFORMED",
         '{}], "x": [{}': "MALFORMED",
     }

@@ -20,6 +20,9 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 # value either breaks the syntax or changes that shape.
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
+# The parser also takes some non-ASCII characters for the hex digits of a Unicode escape.
+_BAD_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
@@ -62,7 +65,8 @@ def as_integer(value: Column, integer_type: str) -> Column:
 
 
 def _parse_fenced(text: Column, value_type: str) -> Column:
-    fenced = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    checked = F.when(~(text.contains(r"\u") & text.rlike(_BAD_ESCAPE)), text)
+    fenced = F.concat(F.lit(f'{{"fence":{{"{_OPENING}":['), checked, F.lit(f'],"{_CLOSING}":[]}}}}'))
     return F.from_json(fenced, f"fence map<string, array<{value_type}>>, corrupt string", _STRICT)
 
 
