@@ -15,13 +15,18 @@ from tillwatch.sources.scratch import materialize, materialize_counted, material
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its component's least node, for every node that is not itself that least.
+    """``node`` and ``component``, its component's least node, for every node that is not itself that least."""
+    spokes = _shared(memberships).where(F.col("node") != F.col("least_node"))
+    edges = spokes.select(F.col("node").alias("high"), F.col("least_node").alias("low"))
+    return components_of_edges(materialize(edges))
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` of stored edges, each from a ``high`` node to a ``low`` one.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which need a number of passes that grows with the logarithm of a chain's length.
     """
-    spokes = _shared(memberships).where(F.col("node") != F.col("least_node"))
-    edges = materialize(spokes.select(F.col("node").alias("high"), F.col("least_node").alias("low")))
     idle_steps = 0
     for step in cycle((_large_star, _small_star)):
         merged = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))

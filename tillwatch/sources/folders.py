@@ -1,7 +1,7 @@
 """Folders on whichever Hadoop file system a path names."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -29,6 +29,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put a small new file into this folder and return its full address."""
+        path = self._files.makeQualified((self / name)._path)
+        with closing(self._files.create(path, False)) as stream:
+            stream.write(content)
+        return path.toString()
+
     def glob(self, pattern: str) -> Iterator[str]:
         """The paths below this folder that match a pattern, from the last in name order to the first."""
         matches = self._files.globStatus((self / pattern)._path) or []
