@@ -14,6 +14,8 @@ from tillwatch.llm import arrays
 
 _ID_LISTS = pa.list_(pa.int32())
 _MAX_REMEMBERED_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 256
+_DIVIDER = "~"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -54,17 +56,32 @@ class TextEncoder:
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        new_ids = self._encode_each(new_words)
+        runs = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words) or 1, _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays(list(map(self._encode_words, runs)))
         ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
         # Frequent words come early, so a full memory simply stops learning.
         if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) <= _MAX_REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One text with dividers is much cheaper than a text per word, unless a word has the divider's id too."""
+        text = "".join(f"{word} {_DIVIDER} " for word in words.to_pylist())
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        bounds = np.concatenate([[0], ends - np.arange(len(ends))])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.delete(ids, ends))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
+    @cached_property
+    def _divider_ids(self) -> list[int]:
+        return self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a worker per core.

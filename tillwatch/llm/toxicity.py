@@ -19,7 +19,7 @@ from tillwatch.llm.batches import slices, text_of, with_text_fields
 from tillwatch.llm.labelled import agreed_labels, labelled_texts
 
 _SCORES = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
-_STEM_CHARS = range(4, 17)
+_STEM_CHARS = range(3, 17)
 _SENTENCE_BIAS = -4.0
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_LIFT = 4.0
