@@ -56,7 +56,7 @@ def pack_batches(
     sequences = materialize(pieces.withColumn("n_tokens", F.least(rest, F.lit(max_length))))
 
     # The histogram has at most max_length rows, however many documents there are.
-    histogram = dict(sequences.where(F.col("n_tokens") > 0).groupBy("n_tokens").count().collect())
+    histogram = dict(sequences.where(F.col("n_tokens") > 0).groupBy("n_tokens").sum("copies").collect())
     lengths = optimal_buckets(histogram, buckets)
     bucket = F.when(F.col("n_tokens") > 0, F.size(F.filter(_longs(lengths), lambda end: end < F.col("n_tokens"))))
     ranked = running(
