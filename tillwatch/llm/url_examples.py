@@ -26,7 +26,7 @@ _SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "shop.", "cdn.")
 _DOMAINS = ("example.com", "example.net", "example.org", "example", "test")
 
 
-def starter_urls(spark: SparkSession, size: int = 3000, seed: int = 0) -> DataFrame:
+def starter_urls(spark: SparkSession, size: int = 6000, seed: int = 0) -> DataFrame:
     """``url`` and ``blocked``. Both classes share subdomains, domains and filler, so only the topics tell them apart."""
     random = Random(seed)
     blocked = [random.random() < 0.25 for _ in range(size)]

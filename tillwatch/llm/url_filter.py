@@ -43,7 +43,7 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_urls: int = 20_000, max_chars: int = 300, penalty: float = 1.0, iterations: int = 300
+    labelled: DataFrame, max_urls: int = 20_000, max_chars: int = 300, penalty: float = 0.3, iterations: int = 300
 ) -> UrlModel:
     """Learn from a table of ``url`` and a boolean ``blocked``, by L2-penalised maximum likelihood.
 
