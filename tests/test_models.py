@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import ask, assert_same_rows, frame, write_inputs
 from tillwatch.models.anomaly import anomaly_scores
+from tillwatch.models.forecast import hourly_forecast
 from tillwatch.operators.silver import enrich
 from tillwatch.plans import models, streams
 from tillwatch.plans.models import BACKTEST_WEEKS, CUTOFF
@@ -232,3 +233,23 @@ def test_a_takeover_with_a_usual_amount_is_the_top_anomaly(spark):
     top = anomaly_scores(enrich(frame(spark, "card_transactions", rows))).orderBy("anomaly_score").tail(1)[0]
     assert (top.row_id, top.is_anomaly) == (0, True)
     assert top.main_reason in ("time", "location", "device")
+
+
+def test_no_new_device_can_pass_for_a_known_one(spark):
+    devices = ["phone"] * 400 + [f"DEV-{number}" for number in range(1500)]
+    rows = [{"row_id": n, "user_id": "U", "amount": Decimal(10), "device_id": name} for n, name in enumerate(devices)]
+    scored = anomaly_scores(enrich(frame(spark, "card_transactions", rows))).collect()
+    (known,), (new,) = ({row.device_surprise for row in scored if (row.row_id >= 400) == is_new} for is_new in (False, True))
+    assert known == 0 < new
+
+
+def test_the_forecast_learns_from_old_rows_too_but_less(spark):
+    days = {"long ago": datetime(2023, 12, 26), "lately": datetime(2024, 1, 23)}
+    rows = [
+        {"amount": Decimal(10), "location": place, "event_time": day, "bronze_ingestion_time": day}
+        for place, day in days.items()
+    ]
+    known = frame(spark, "known_locations", [{"location": place} for place in days])
+    forecast = hourly_forecast(enrich(frame(spark, "card_transactions", rows * 500)), known, CUTOFF)
+    weekly = dict(forecast.groupBy("location").sum("expected_volume").collect())
+    assert 0 < weekly["long ago"] == pytest.approx(weekly["lately"] / 16)

@@ -1,42 +1,44 @@
 """Expected hourly volumes: a level per location, times the daily and weekly rhythm that all locations share."""
 
-from collections import Counter
 from datetime import datetime, timedelta
-from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.times import HOUR, hour_start, interval, timestamp
-from tillwatch.operators.silver import since
 from tillwatch.sources.scratch import materialize
 
 HORIZON_HOURS = 168
-HISTORY_DAYS = 28
 HALF_LIFE_DAYS = 7
 
 _HOURS_PER_DAY = 24
 _DAYS_PER_WEEK = 7
+_NEGLIGIBLE_WEIGHT = 1e-6
 
 
 def hourly_forecast(silver: DataFrame, known_locations: DataFrame, start: datetime) -> DataFrame:
     """Each known location's expected and actual volume in every hour of the week from ``start``, a whole hour.
 
-    The forecast uses only what had happened, and had been ingested, before ``start``.
+    The forecast learns from all that had happened, and had been ingested, before ``start``. A day's weight halves
+    with every ``HALF_LIFE_DAYS`` of its age.
     """
     was_known = F.greatest("event_time", "bronze_ingestion_time") < timestamp(start)
     hours_ahead = F.call_function("div", hour_start(F.col("event_time")) - timestamp(start), interval(HOUR))
-    recent = since(silver, start - timedelta(days=HISTORY_DAYS)).withColumn("hour", hours_ahead)
-    cells = recent.where(F.col("hour") < HORIZON_HOURS).groupBy("location", "hour")
-    volumes = materialize(cells.agg(F.count("*").alias("actual_volume"), F.count_if(was_known).alias("history")))
-
-    # The rhythm has few parameters and is fitted to at most HISTORY_DAYS * 24 totals.
-    history = volumes.where(F.col("history") > 0)
-    hour_shares, day_factors, exposure = _rhythm(dict(history.groupBy("hour").agg(F.sum("history")).collect()))
-
+    cells = silver.withColumn("hour", hours_ahead).where(F.col("hour") < HORIZON_HOURS).groupBy("location", "hour")
     day = F.floor(F.col("hour") / _HOURS_PER_DAY)
-    level = F.sum(F.col("history") * 2 ** (day / HALF_LIFE_DAYS)) / exposure
-    levels = history.groupBy("location").agg(level.alias("level"))
+    weight, learned = 2 ** (day / HALF_LIFE_DAYS), F.col("learned")
+    counts = F.count("*").alias("actual_volume"), (F.count_if(was_known) * weight).alias("learned")
+    volumes = materialize(cells.agg(*counts))
+
+    def learned_by(step: Column, period: int) -> Column:
+        return F.array(*(sum_or_zero(F.when(F.pmod(step, period) == place, learned)) for place in range(period)))
+
+    # Misdated rows from years ago count, with next to no weight, but do not pass for the start of the records.
+    first_day = F.coalesce(F.min(F.when((learned > 0) & (weight > _NEGLIGIBLE_WEIGHT), day)), F.lit(-1))
+    figures = volumes.agg(learned_by(F.col("hour"), _HOURS_PER_DAY), learned_by(day, _DAYS_PER_WEEK), first_day)
+    hour_shares, day_factors, exposure = _rhythm(*figures.first())
+    levels = volumes.groupBy("location").agg((F.sum(learned) / exposure).alias("level"))
     rhythm = F.lit(hour_shares)[F.col("hour") % _HOURS_PER_DAY] * F.lit(day_factors)[day % _DAYS_PER_WEEK]
     grid = known_locations.select("location", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS - 1))).alias("hour"))
     return grid.join(levels, "location", "left").join(volumes, ["location", "hour"], "left").select(
@@ -47,20 +49,12 @@ def hourly_forecast(silver: DataFrame, known_locations: DataFrame, start: dateti
     )
 
 
-def _rhythm(totals: dict[int, int]) -> tuple[list[float], list[float], float]:
-    """From volumes by hour relative to the start: each hour's share of a day, each weekday's factor, and the
-    number of average days that the history amounts to once older days are discounted."""
-    per_hour, per_day = Counter(), Counter()
-    for hour, volume in totals.items():
-        per_hour[hour % _HOURS_PER_DAY] += volume
-        per_day[hour // _HOURS_PER_DAY] += volume
-    hour_shares = [(per_hour[hour] + 1) / (per_hour.total() + _HOURS_PER_DAY) for hour in range(_HOURS_PER_DAY)]
-
-    def day_factor(weekday: int) -> float:
-        alike = [volume for day, volume in per_day.items() if day % _DAYS_PER_WEEK == weekday]
-        return fmean(alike) / fmean(per_day.values()) if alike else 1.0
-
-    day_factors = [day_factor(weekday) for weekday in range(_DAYS_PER_WEEK)]
-    past_days = range(min(per_day, default=-1), 0)
-    exposure = sum(day_factors[day % _DAYS_PER_WEEK] * 2 ** (day / HALF_LIFE_DAYS) for day in past_days)
-    return hour_shares, day_factors, exposure
+def _rhythm(per_hour: list[float], per_weekday: list[float], first_day: int) -> tuple[list[float], list[float], float]:
+    """From weighted volumes: each hour's share of a day, each weekday's factor, and the total weight of the days."""
+    hour_shares = [(volume + 1) / (sum(per_hour) + _HOURS_PER_DAY) for volume in per_hour]
+    weights = [0.0] * _DAYS_PER_WEEK
+    for day in range(first_day, 0):
+        weights[day % _DAYS_PER_WEEK] += 2 ** (day / HALF_LIFE_DAYS)
+    usual = sum(per_weekday) / sum(weights)
+    day_factors = [volume / weight / usual if weight * usual else 1.0 for volume, weight in zip(per_weekday, weights)]
+    return hour_shares, day_factors, sum(weights)
