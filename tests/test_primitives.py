@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillwatch.primitives import joins, percentiles
+from tillwatch.primitives import graph, joins, percentiles
 from tillwatch.primitives.differences import PairDifferences
 from tillwatch.primitives.distributions import histogram
 from tillwatch.primitives.graph import connected_components, nearest_sources
@@ -154,3 +154,18 @@ def test_the_least_of_the_nearest_sources_wins(spark, memberships):
     )
     expected = [(node, *way) for node, way in nearest.items()]
     assert_same_rows(reached.select("node", "hops", "source").collect(), expected)
+
+
+def test_each_hop_of_a_search_leaves_fewer_links(spark, monkeypatch):
+    sizes, store = [], graph.materialize_observed
+
+    def store_and_count(rows, **aggregates):
+        stored, seen = store(rows, **aggregates)
+        sizes.append(seen["front"] + seen["open"])
+        return stored, seen
+
+    monkeypatch.setattr(graph, "materialize_observed", store_and_count)
+    chain = spark.createDataFrame([(hub + end, hub) for hub in range(4) for end in (0, 1)], "node int, hub int")
+    reached = nearest_sources(chain, spark.createDataFrame([(0,)], "node int"))
+    assert sorted(reached.collect()) == [(node, 0, node) for node in range(5)]
+    assert sizes == [8, 6, 4, 2, 0]

@@ -120,15 +120,43 @@ def _next_limits(low: int, high: int, pieces: int, share: float) -> set[int]:
 def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The ``difference`` and number of ``pairs`` of what can be joined, and the crowded keys' points, if any.
 
-    Keys with few rows are joined as they are. Those with many first have their copies merged into a ``weight``.
+    One shuffle sums up each side of each key by its number of rows, least value and greatest. For nearly all keys
+    that tells every value, and so every pair. Only the others have their copies merged and are joined.
     """
+
+    def values(is_on_side: Column) -> Column:
+        """The side's one or two distinct values with their weights, or null if the summary does not tell them."""
+        value = F.when(is_on_side, F.col("value"))
+        rows, least, greatest = F.count(value), F.min(value), F.max(value)
+        both = F.array(*(_point(end, F.lit(1).cast("bigint")) for end in (least, greatest)))
+        return F.when(least == greatest, F.array(_point(least, rows))).when(rows == 2, both)
+
+    def pairs_with(start: Column) -> Column:
+        return F.transform("ends", lambda end: _point(end["value"] - start["value"], end["weight"] * start["weight"]))
+
     starts, ends = F.count_if("is_start"), F.count_if(~F.col("is_start"))
-    few, many = _split(points.withColumn("weight", F.lit(1)), F.greatest(starts, ends) > MAX_JOINED_VALUES)
-    if many is None:
-        return _joined(few), None
-    merged = materialize(many.groupBy(*points.columns).agg(F.count("*").alias("weight")))
-    lopsided, crowded = _split(merged, F.least(starts, ends) > MAX_JOINED_VALUES)
-    return stack(_joined(few), _joined(lopsided)), crowded
+    sides = values(F.col("is_start")).alias("starts"), values(~F.col("is_start")).alias("ends")
+    keys = points.groupBy("key").agg(*sides, F.least(starts, ends).alias("fewer")).where(F.col("fewer") > 0)
+    is_told = F.col("starts").isNotNull() & F.col("ends").isNotNull()
+    told = F.inline_outer(F.when(is_told, F.flatten(F.transform("starts", pairs_with))))
+    summaries, untold = materialize_observed(
+        keys.select(F.when(~is_told, F.struct("key", "fewer")).alias("untold"), told),
+        keys=F.count("untold"),
+        fewer=F.max("untold.fewer"),
+    )
+    pairs = summaries.where(F.col("untold").isNull()).selectExpr("value AS difference", "weight AS pairs")
+    if not untold["keys"]:
+        return pairs, None
+
+    others = points.join(broadcast_if_small(summaries.select("untold.key").dropna(), untold["keys"]), "key", "left_semi")
+    merged, crowded = others.groupBy(*points.columns).agg(F.count("*").alias("weight")), None
+    if untold["fewer"] > MAX_JOINED_VALUES:
+        merged, crowded = _split(materialize(merged), F.least(starts, ends) > MAX_JOINED_VALUES)
+    return stack(pairs, _joined(merged)), crowded
+
+
+def _point(value: Column, weight: Column) -> Column:
+    return F.struct(value.alias("value"), weight.alias("weight"))
 
 
 def _split(points: DataFrame, is_chosen: Column) -> tuple[DataFrame, DataFrame | None]:

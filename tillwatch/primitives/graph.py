@@ -40,26 +40,29 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for every node that one of the distinct ``sources`` (``node``) reaches.
 
-    Of equally near sources the least wins. This is a breadth-first search from all sources at once.
+    Of equally near sources the least wins. This is a breadth-first search from all sources at once. Each hop stores
+    one table: the nodes that it reached, and the links that are still of use. A hub that has been crossed is
+    spent, and a reached node's hubs are all crossed by the next hop, so the links become ever fewer.
     """
     # A large hub is cut into shards so that no task receives all of its nodes.
     shards = F.ceil(F.col("nodes") / joins.HEAVY_KEY_ROWS)
     shard = F.pmod(F.xxhash64("node"), shards)
-    links = materialize(_shared(memberships).select("node", "hub", shards.alias("shards"), shard.alias("shard")))
-    levels = [materialize(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops")))]
-    for hops in count(1):
-        hubs = links.join(levels[-1], "node").groupBy("hub", "shards").agg(F.min("source").alias("source"))
+    links = _shared(memberships).select("node", "hub", shards.alias("shards"), shard.alias("shard"))
+    reached, levels = sources.select("node", F.col("node").alias("source")), []
+    is_link, is_reached = F.col("shard").isNotNull(), F.col("source").isNotNull()
+    for hops in count():
+        hop = stack(links.join(reached, "node", "left"), reached)
+        hop, seen = materialize_observed(hop, front=F.count_if(is_link & is_reached), open=F.count_if(~is_reached))
+        levels.append(hop.where(~is_link).select("node", "source", F.lit(hops).alias("hops")))
+        if not (seen["front"] and seen["open"]):
+            return stack(*levels)
+
+        hubs = hop.where(is_link & is_reached).groupBy("hub", "shards").agg(F.min("source").alias("source"))
         hubs = hubs.select("hub", "source", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-        # Stored frontiers have a known size, so Spark broadcasts the small ones and leaves the links unshuffled.
-        reached = links.join(materialize(hubs), ["hub", "shard"]).select("node", "source", F.lit(hops).alias("hops"))
-        # Links have no direction, so a neighbour that was reached before lies in one of the last two levels.
-        per_node = stack(reached, *levels[-2:]).groupBy("node")
-        nodes = per_node.agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
-        level, size = materialize_counted(nodes.where(F.col("hops") == hops))
-        if not size:
-            break
-        levels.append(level)
-    return stack(*levels)
+        hubs = joins.broadcast_if_small(hubs, seen["front"] + seen["open"] // joins.HEAVY_KEY_ROWS)
+        offered = hop.where(~is_reached).drop("source").join(hubs, ["hub", "shard"], "left")
+        reached = offered.where(is_reached).groupBy("node").agg(F.min("source").alias("source"))
+        links = offered.where(~is_reached).drop("source")
 
 
 def _shared(memberships: DataFrame) -> DataFrame:
