@@ -1,12 +1,14 @@
 """JSON parsing that accepts RFC 8259 and nothing else."""
 
 from collections.abc import Callable
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import map_of, with_computed_once
+from tillwatch.session import overridden
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,6 +22,10 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 # value either breaks the syntax or changes that shape.
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
+# Spark reads this setting when it resolves the parser, so it is changed only for that moment, by one thread at a time.
+_LAST_MEMBER_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_RESOLVING = Lock()
+
 # The parser also takes some non-ASCII characters for the hex digits of a Unicode escape.
 _BAD_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
 
@@ -34,11 +40,11 @@ def with_parsed(
 ) -> DataFrame:
     """Add column ``name``: what ``read`` makes of the text, or null unless it is one JSON value of ``value_type``.
 
-    Of repeated member names the last counts; this switches the session's variant reader to the same rule.
+    Of repeated member names the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    column = F.col(name)
-    fenced = rows.withColumn(name, _parse_fenced(text, value_type))
+    column, parser = F.col(name), _parse_fenced(text, value_type)
+    with _RESOLVING, overridden(rows.sparkSession, _LAST_MEMBER_COUNTS):
+        fenced = rows.withColumn(name, parser)
     parsed = fenced.withColumn(name, F.when(_is_intact(column), F.get(column["fence"][_OPENING], 0)))
     return with_computed_once(parsed, name, F.when(column.isNotNull(), read(column)))
 
