@@ -33,14 +33,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         yield session
 
 
+class DataDirs(dict):
+    """Data folders by name. Only the tests that ask for the sample need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        assert name == "sample"
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Realistic tables, hostile ones, and ones without rows."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        awkward=write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        empty=write_inputs(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,20 @@ def write_inputs(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def message(offset: int, ingested: datetime = datetime(2024, 1, 29, 12), **members: object) -> dict:
+    """A row of the topic with a made-up transaction that qualifies for Silver, unless ``members`` spoil it."""
+    text = json.dumps({"transaction_id": f"T{offset}", "amount": 10, "timestamp": "2024-01-29T11:00", **members})
+    return {"source_partition": 0, "source_offset": offset, "ingestion_timestamp": ingested, "message": text}
+
+
+def deliver(rows: pa.Table | Iterable[Mapping], data_dir: Path, table: str, wave: int) -> Path:
+    """Add a file to a table that a stream may be watching."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows), folder / "_incomplete")
+    return (folder / "_incomplete").rename(folder / f"wave-{wave}.parquet")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder."""
     with duckdb.connect() as database:

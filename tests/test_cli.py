@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tillwatch import cli
-from tillwatch.plans.catalog import jobs
+from tillwatch.plans.catalog import commands, jobs
 from tillwatch.sources.layers import Layers
 
 
@@ -17,8 +17,8 @@ def run(spark, *arguments):
 
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
-    assert all(name in parser.format_help() for name in jobs())
-    for name in jobs():
+    assert all(name in parser.format_help() for name in jobs() | commands())
+    for name in jobs() | commands():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "data_dir" in capsys.readouterr().out
@@ -26,7 +26,7 @@ def test_every_job_explains_itself(capsys):
 
 def test_every_job_is_documented():
     documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name in jobs() if f"`{name}`" not in documentation] == []
+    assert [name for name in jobs() | commands() if f"`{name}`" not in documentation] == []
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, data_dirs, tmp_path):

@@ -26,6 +26,7 @@ def test_settings_come_from_a_file_and_stay_out_of_logs(tmp_path):
         "maxOffsetsPerTrigger": "100",
     }
     assert "made=up" not in repr(topic)
+    assert topic.reader_options(tasks=2)["maxOffsetsPerTrigger"] == "1000000"
 
 
 def test_incomplete_settings_are_refused(tmp_path):
@@ -37,8 +38,10 @@ def test_incomplete_settings_are_refused(tmp_path):
 def test_records_become_topic_messages_and_back(spark):
     sent = [(b"U1", '{"location": "Ébrunaw"}'.encode()), (None, None)]
     records = spark.createDataFrame(
-        [(*record, 2, 2**40) for record in sent], "key binary, value binary, partition int, offset bigint"
+        [(*record, 2, 2**40, None) for record in sent],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
     messages = as_topic_messages(records)
-    assert messages.schema.simpleString() == StructType.fromDDL(SCHEMAS["topic_messages"]).simpleString()
+    expected = StructType.fromDDL(f"{SCHEMAS['topic_messages']}, published_at timestamp")
+    assert messages.schema.simpleString() == expected.simpleString()
     assert as_records(messages).collect() == sent

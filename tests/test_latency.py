@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import frame
 from tillwatch.operators import latency
+from tillwatch.operators.bronze import typed_rows
 
 START, SECOND = datetime(2024, 1, 1), timedelta(seconds=1)
 
@@ -21,7 +22,7 @@ def layers(spark, sent, written):
         {"transaction_id": f"T{number}", "silver_processed_time": START + (number + 1.9995) * SECOND}
         for number in range(written)
     )
-    return frame(spark, "topic_messages", messages), frame(spark, "silver_writes", writes)
+    return typed_rows(frame(spark, "topic_messages", messages), "transaction_id"), frame(spark, "silver_writes", writes)
 
 
 @pytest.mark.parametrize("written", [100, 87, 20], ids=["up to date", "behind", "stalled"])

@@ -1,16 +1,16 @@
 """Filters and column choices reach the Parquet scans."""
 
 import re
-from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_of
-from tillwatch.operators.silver import since
+from tests.support import assert_same_rows, plan_of
+from tillwatch.operators.bronze import POSITION, not_yet_stored
 from tillwatch.plans.catalog import jobs
+from tillwatch.plans.common import read_messages
 from tillwatch.plans.streams import StreamRun
 from tillwatch.session import overridden
-from tillwatch.sources.tables import read_snapshot
 
 
 @pytest.fixture(autouse=True)
@@ -37,14 +37,39 @@ def test_a_message_is_parsed_once(spark, data_dirs, name):
     assert plan_of(jobs()[name](spark, data_dirs["sample"])).count("from_json(") == 1
 
 
-def test_a_window_over_rebuilt_silver_prunes_its_dates(spark, data_dirs, tmp_path):
-    jobs()["silver_enriched"](spark, data_dirs["awkward"], folder=tmp_path)
-    (scan,) = scans(since(read_snapshot(spark, tmp_path), datetime(2024, 1, 23, 18)))
-    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-01-23", scan)
+@pytest.fixture(scope="module")
+def deployments(spark, data_dirs, tmp_path_factory):
+    folders = {origin: tmp_path_factory.mktemp(origin) for origin in ("rebuilt", "streamed")}
+    jobs()["silver_enriched"](spark, data_dirs["awkward"], folder=folders["rebuilt"] / "silver")
+    jobs()["stream_bronze_to_silver"](spark, data_dirs["awkward"], StreamRun(folder=str(folders["streamed"])))
+    return folders
 
 
-def test_a_window_over_streamed_silver_prunes_its_months_and_needs_no_join(spark, data_dirs, tmp_path):
-    jobs()["stream_bronze_to_silver"](spark, data_dirs["awkward"], StreamRun(folder=str(tmp_path)))
-    (scan,) = scans(jobs()["gold_hourly_trends"](spark, str(tmp_path)))
+@pytest.mark.parametrize("origin", ["rebuilt", "streamed"])
+def test_a_window_over_silver_prunes_its_months_and_needs_no_join(spark, deployments, origin):
+    (scan,) = scans(jobs()["gold_hourly_trends"](spark, str(deployments[origin])))
     assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ >= 2024-01-01", scan)
-    assert "GreaterThanOrEqual(event_time" in scan
+    assert "GreaterThanOrEqual(event_time" in scan and "GreaterThanOrEqual(event_date" in scan
+
+
+@pytest.mark.parametrize(
+    "name", ["latency_sla_report", "latency_newest_pairs", "bronze_ingest_latency", "layer_reconciliation"]
+)
+def test_reports_over_stored_bronze_read_no_payload(spark, deployments, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(jobs()[name](spark, str(deployments["streamed"]))))
+    assert "/bronze/" in "".join(plans) and not re.search("from_json|raw_payload", "".join(plans))
+
+
+@pytest.mark.parametrize("stored", ["source_offset % 10 = 0", "source_offset % 10 > 0"])
+def test_a_replay_shuffles_no_payload_to_find_what_is_missing(spark, data_dirs, stored):
+    messages = read_messages(spark, data_dirs["awkward"], for_parsing=False)
+    missing = not_yet_stored(messages, messages.where(stored), POSITION)
+    assert "hashpartitioning" not in plan_of(missing)
+    assert_same_rows(missing.collect(), messages.where(f"NOT {stored}").collect())

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import ask, assert_matches_statement
+from tests.support import ask, assert_matches_statement, message, write_inputs
 from tillwatch.plans import audit, bronze, gold, operations, outliers, profiling, silver
 from tillwatch.plans.catalog import jobs
 from tillwatch.plans.common import REPORT_TIME, read_messages
@@ -47,9 +47,47 @@ def test_a_rerun_changes_nothing(concurrently, data_dir, tmp_path, name):
 
 def test_a_further_replay_inserts_nothing(spark, data_dir, tmp_path):
     bronze.bronze_replay_merge(spark, data_dir, folder=tmp_path)
-    table = Layers(spark, tmp_path).bronze
-    assert bronze.merge_into_bronze(read_messages(spark, data_dir), table, load_number=3) == 0
-    assert table.read().where("raw_payload IS NULL").isEmpty()
+    tables, messages = Layers(spark, tmp_path), read_messages(spark, data_dir)
+    assert bronze.merge_into_bronze(messages, tables, load_number=3) == 0
+    assert tables.bronze.read().where("raw_payload IS NULL").isEmpty()
+    assert tables.topic_messages().count() == messages.distinct().count()
+
+
+def test_further_dumps_add_what_is_new_in_them(spark, tmp_path):
+    def load(name, offsets):
+        dump = write_inputs(tmp_path / name, topic_messages=[message(offset) for offset in offsets])
+        return sorted(row.source_offset for row in bronze.bronze_ingest(spark, dump, folder=tmp_path / "lake").collect())
+
+    assert load("first", [0]) == [0]
+    assert load("second", [1, 2, 2]) == load("second again", [1, 2, 2]) == [0, 1, 2, 2]
+    assert load("overlapping", [0, 1, 3]) == [0, 1, 2, 2, 3]
+
+
+def test_further_buffers_are_appended(spark, tmp_path):
+    def load(name, numbers):
+        buffers = [{"batch_id": number, "flushed_at": REPORT_TIME, "batch_json": '[{"p": "{}"}]'} for number in numbers]
+        dump = write_inputs(tmp_path / name, flush_batches=buffers)
+        return sorted(row.batch_id for row in bronze.bronze_batch_flatten(spark, dump, folder=tmp_path / "lake").collect())
+
+    assert [load("first", [1]), load("second", [2]), load("overlapping", [2, 3])] == [[1], [1, 2], [1, 2, 3]]
+
+
+def test_a_second_profile_at_the_same_time_reports_the_grown_table(spark, tmp_path):
+    for size in (1, 2):
+        dump = write_inputs(tmp_path / str(size), topic_messages=[message(offset) for offset in range(size)])
+        figures = profiling.bronze_profile(spark, dump, folder=tmp_path / "profiles")
+        assert figures.where("section = 'total_records'").first().figure == size
+    assert spark.read.parquet(str(tmp_path / "profiles")).count() == 2
+
+
+def test_every_job_reads_a_rebuilt_silver_and_a_rebuild_replaces_the_history(spark, data_dir, tmp_path):
+    earlier = [row | {"amount": 1} if row["row_id"] % 3 else row for row in ask(data_dir, "FROM card_transactions")]
+    for history in (write_inputs(tmp_path / "earlier", card_transactions=earlier), data_dir, data_dir):
+        rebuilt = silver.silver_enriched(spark, history, folder=tmp_path / "silver")
+    assert len(Layers(spark, tmp_path).silver.additions.parts()) == 2
+    assert_matches_statement(rebuilt, "silver_enriched", data_dir)
+    for name in ("gold_daily_backfill", "silver_masked_analyst", "compliance_eda_view"):
+        assert_matches_statement(jobs()[name](spark, str(tmp_path)), name, data_dir)
 
 
 def test_unreadable_buffers_and_elements_are_set_aside(spark, data_dir, tmp_path):

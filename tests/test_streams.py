@@ -1,6 +1,7 @@
 """The streaming jobs under batch boundaries, disorder, crashes and restarts."""
 
 import json
+import os
 import random
 import shutil
 import time
@@ -12,13 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, ask, assert_matches_statement, assert_same_rows
+from tests.support import arrow_table, ask, assert_matches_statement, assert_same_rows, deliver, message
 from tillwatch.operators import gold
 from tillwatch.operators.silver import since
 from tillwatch.plans import streams
 from tillwatch.plans.catalog import jobs
 from tillwatch.plans.common import REPORT_TIME
 from tillwatch.plans.streams import StreamRun
+from tillwatch.sources import inputs, tables
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.layers import Layers
@@ -29,6 +31,7 @@ INGESTION_ORDER = ("bronze_ingestion_time", "row_id")
 # The tables that each job reads as streams, and the order that it needs them in. The others are shuffled.
 FEEDS = {
     "topic_to_gold": {"topic_messages": ()},
+    "backfill_to_live": {"topic_messages": ()},
     "stream_outlier_alerts": {"card_transactions": INGESTION_ORDER},
     "stream_fraud_model_scores": {"topic_messages": ()},
     "stream_bronze_to_silver": {"topic_messages": ()},
@@ -37,7 +40,7 @@ FEEDS = {
     "stream_silver_dedup": {"card_transactions": INGESTION_ORDER},
     "stream_gold_daily_upsert": {"card_transactions": ()},
     "stream_gold_hourly_trends": {"card_transactions": ()},
-    "stream_gold_location_risk": {"card_transactions": INGESTION_ORDER},
+    "stream_gold_location_risk": {"card_transactions": ()},
     "stream_silver_lag_watch": {"topic_messages": (), "silver_writes": ()},
     "stream_pii_access_monitor": {"query_history": ()},
 }
@@ -60,13 +63,6 @@ def crashing_folders():
         yield folders
 
 
-def deliver(rows, data_dir, table, wave):
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / "_incomplete")
-    (folder / "_incomplete").rename(folder / f"wave-{wave}.parquet")
-
-
 def one_wave(source_dir, table, order, wave):
     rows = pq.read_table(f"{source_dir}/{table}.parquet")
     if order:
@@ -98,7 +94,7 @@ def assert_layers_agree(spark, data_dir, folder):
     )
     assert layers.row_counts().items() >= expected.items()
     silver = layers.silver.read()
-    assert_same_rows(layers.gold_daily.read().collect(), gold.daily_summary(silver).collect())
+    assert_same_rows(layers.gold_daily.read().drop("updated_at").collect(), gold.daily_summary(silver).collect())
     assert_same_rows(layers.gold_hourly.read().collect(), gold.hourly_trends(silver).collect())
     week = gold.location_risk(since(silver, REPORT_TIME - gold.RISK_WINDOW))
     assert_same_rows(layers.gold_locations.read().drop("last_updated").collect(), week.collect())
@@ -107,7 +103,7 @@ def assert_layers_agree(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_waves_and_crashes_do_not_change_the_result(concurrently, crashing_folders, data_dirs, tmp_path, name):
+def test_waves_old_files_and_crashes_do_not_change_the_result(concurrently, crashing_folders, data_dirs, tmp_path, name):
     source_dir = data_dirs["awkward"]
 
     def check(spark, name):
@@ -116,7 +112,9 @@ def test_waves_and_crashes_do_not_change_the_result(concurrently, crashing_folde
         run = StreamRun(folder=str(folder), batch_size=1)
         for wave in range(WAVES):
             for table, order in FEEDS[name].items():
-                deliver(one_wave(source_dir, table, order, wave), data_dir, table, wave)
+                file = deliver(one_wave(source_dir, table, order, wave), data_dir, table, wave)
+                # Each wave's file is dated 30 days before the last one's, like a restored backup.
+                os.utime(file, (0, time.time() - timedelta(days=30 * wave).total_seconds()))
             result, crashes = run_until_it_ends(lambda: jobs()[name](spark, str(data_dir), run))
             assert crashes or wave != 1
             crashing_folders.add(folder)
@@ -168,8 +166,9 @@ def test_an_earlier_delivery_that_is_read_later_corrects_silver_and_gold(spark,
     assert set(tmp_path.rglob("*.parquet")) == files
 
     shutil.copytree(tmp_path / "tables", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
-    with pytest.raises(ValueError, match="would load again"):
-        streams.topic_to_gold(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "restored")), layers=["silver"])
+    for layer in ("bronze", "silver"):
+        with pytest.raises(ValueError, match="would load again"):
+            streams.topic_to_gold(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "restored")), layers=[layer])
 
 
 def test_batch_jobs_run_on_the_folder_of_a_deployment(spark, data_dirs, tmp_path):
@@ -181,7 +180,8 @@ def test_batch_jobs_run_on_the_folder_of_a_deployment(spark, data_dirs, tmp_path
     assert_matches_statement(jobs()["bronze_profile"](spark, folder), "bronze_profile", source_dir)
     assert_matches_statement(jobs()["topic_offset_gaps"](spark, folder), "topic_offset_gaps", source_dir)
     rebuilt, kept = jobs()["gold_daily_backfill"](spark, folder), Layers(spark, folder).gold_daily.read()
-    assert_same_rows(rebuilt.collect(), kept.collect())
+    assert_same_rows(rebuilt.collect(), kept.drop("updated_at").collect())
+    assert {row.updated_at for row in kept.collect()} == {REPORT_TIME}
     report = jobs()["layer_reconciliation"](spark, folder).first()
     assert (report.silver_count, report.duplicate_rows) == (jobs()["silver_dedup"](spark, folder).count(), 0)
 
@@ -199,14 +199,40 @@ def test_an_id_passes_again_only_after_more_than_a_day_of_silence(spark, tmp_pat
         passed = streams.stream_silver_dedup(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "tables")))
     assert sorted(row.row_id for row in passed.collect()) == [0, 3, 5]
     held_back = spark.read.parquet(f"{tmp_path}/tables/held_back").groupBy("reason").count()
-    assert dict(held_back.collect()) == {"MISSING_ID": 6, "REDELIVERED_OR_TOO_LATE": 3}
+    assert dict(held_back.collect()) == {"MISSING_ID": 6, "REDELIVERED": 3}
+
+
+def test_a_clock_that_runs_ahead_blocks_no_later_traffic(spark, tmp_path, caplog):
+    ahead = REPORT_TIME + timedelta(days=30)
+    waves = [[("old", REPORT_TIME), ("ahead", ahead)], [("ahead too", ahead)], [("new", REPORT_TIME), ("old", REPORT_TIME)]]
+    for wave, sightings in enumerate(waves):
+        rows = [
+            {"row_id": 10 * wave + number, "transaction_id": name, "bronze_ingestion_time": moment}
+            for number, (name, moment) in enumerate(sightings)
+        ]
+        deliver(rows, tmp_path, "card_transactions", wave)
+        passed = streams.stream_silver_dedup(spark, str(tmp_path), StreamRun(folder=str(tmp_path / "tables")))
+    assert sorted(row.row_id for row in passed.collect()) == [0, 1, 10, 20]
+    held_back = spark.read.parquet(f"{tmp_path}/tables/held_back").select("row_id", "reason")
+    assert held_back.collect() == [(21, "LATE_REDELIVERY")]
+    assert "2 rows came too late" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["stream_silver_dedup", "stream_outlier_alerts"])
+def test_a_shuffled_backlog_is_worked_off_in_ordered_steps(spark, data_dirs, monkeypatch, tmp_path, name):
+    for wave in range(WAVES):
+        rows = one_wave(data_dirs["awkward"], "card_transactions", (), wave)
+        deliver(rows, tmp_path, "card_transactions", wave)
+    monkeypatch.setattr(tables, "_MAX_ROWS_PER_FILE", len(rows))
+    monkeypatch.setattr(inputs, "_BATCH_BYTES_PER_TASK", 1)
+    result = jobs()[name](spark, str(tmp_path), StreamRun(folder=str(tmp_path / "tables")))
+    assert_matches_statement(result, name, data_dirs["awkward"])
+    assert list(tmp_path.glob("tables/checkpoints/*/commits/2"))
 
 
 def test_a_continuous_run_picks_up_new_files_and_ends_as_a_whole_when_a_job_fails(spark, crashing_folders, tmp_path):
     def send(wave):
-        text = json.dumps({"transaction_id": f"T{wave}", "amount": 10, "timestamp": "2024-01-29"})
-        row = {"source_partition": 0, "source_offset": wave, "ingestion_timestamp": REPORT_TIME, "message": text}
-        deliver(arrow_table(SCHEMAS["topic_messages"], [row]), tmp_path, "topic_messages", wave)
+        deliver([message(wave)], tmp_path, "topic_messages", wave)
 
     session, folder = spark.newSession(), tmp_path / "tables"
     run = StreamRun(folder=str(folder), interval="200 milliseconds")
@@ -232,17 +258,3 @@ def test_each_layer_has_its_usual_interval_unless_one_is_given():
     assert StreamRun().pace("silver") is None
     assert [StreamRun(continuous=True).pace(layer) for layer in ("silver", "gold")] == ["1 minute", "5 minutes"]
     assert StreamRun(interval="5 seconds").pace("gold") == "5 seconds"
-
-
-@pytest.mark.parametrize("data", ["awkward", "empty"])
-def test_the_running_chain_is_timed_for_every_message_and_layer(concurrently, data_dirs, data):
-    def check(spark, data):
-        report = {row.layer: row for row in streams.latency_topic_to_gold(spark, data_dirs[data], waves=2).collect()}
-        sizes = {"bronze": "bronze", "silver": "first_deliveries", "gold": "first_deliveries"}
-        expected = {layer: len(ask(data_dirs[data], f"SELECT 1 FROM {rows}")) for layer, rows in sizes.items()}
-        assert {layer: report[layer].messages if report else 0 for layer in sizes} == expected
-        assert not report or 0 < report["bronze"].avg_ms < report["silver"].avg_ms < report["gold"].avg_ms
-        assert all((row.p95_status == "PASSED") == (row.p95_ms < 2000) for row in report.values())
-        assert not spark.streams.active
-
-    concurrently(check)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.folders import ConcurrentWriteError, Folder
 from tillwatch.sources.scratch import materialize, shared_root
-from tillwatch.sources.tables import AppendTable, DatedLog, RunningTotals, SnapshotTable, read_snapshot
+from tillwatch.sources.tables import AppendTable, SnapshotTable, append_routed, read_snapshot
+from tillwatch.streaming.history import DatedLog, RunningTotals
 
 SCHEMA = "key string, value bigint"
 
@@ -60,6 +61,41 @@ def test_a_part_is_appended_once_and_an_empty_one_not_at_all(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_routed_rows_are_computed_once(spark, tmp_path):
+    tables, computed = {name: AppendTable(spark, tmp_path / name, SCHEMA) for name in "abc"}, spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([("a", 1), ("a", 2), ("b", 3)]).map(lambda row: computed.add(1) or row)
+    assert append_routed(rows.toDF(SCHEMA), F.col("key"), tables, "load") == {"a": 2, "b": 1, "c": 0}
+    assert (computed.value, tables["b"].read().collect(), tables["c"].parts()) == (3, [("b", 3)], [])
+
+
+def test_a_table_in_another_layout_is_an_error(spark, tmp_path):
+    SnapshotTable(spark, tmp_path / "snapshot", SCHEMA).replace(rows_of(spark, {"a": 1}))
+    AppendTable(spark, tmp_path / "log", SCHEMA).append(rows_of(spark, {"a": 1}), "first")
+    log, snapshot = AppendTable(spark, tmp_path / "snapshot", SCHEMA), SnapshotTable(spark, tmp_path / "log", SCHEMA)
+    for read in (log.read, log.live, log.stream, snapshot.read, snapshot.live):
+        with pytest.raises(ValueError, match="is no table of"):
+            read()
+
+
+def test_old_versions_are_kept_out_of_the_listing(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path, SCHEMA)
+    table.VERSIONS_IN_PLACE = 2
+    for value in range(4):
+        table.replace(rows_of(spark, {"a": value}))
+    assert table.read().collect() == table.live().collect() == [("a", 3)]
+    assert [len(list(folder.glob("version=*"))) for folder in (tmp_path, tmp_path / "_retired")] == [2, 2]
+
+
+def test_dated_totals_rewrite_only_the_touched_dates(spark, tmp_path):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    totals = RunningTotals(spark, tmp_path, keys="day date", sums="value bigint", date_column="day")
+    results = [
+        dict(totals.add(spark.createDataFrame([(day, 1) for day in days], totals.schema), batch, days).collect())
+        for batch, days in enumerate([[first, second], [second], [first, second]])
+    ]
+    assert results == [{first: 1, second: 1}, {second: 2}, {first: 2, second: 3}]
+
+
 def test_running_totals_count_a_repeated_batch_once(spark, tmp_path):
     totals = RunningTotals(spark, tmp_path, keys="key string", sums="value bigint", maxima="peak bigint")
     for values, batch in (({"a": 5, None: 1}, 0), ({"a": 2}, 3), ({"a": 2}, 3)):
@@ -73,7 +109,7 @@ def test_a_dated_log_reads_only_the_days_asked_for(spark, tmp_path):
     for batch in (0, 1, 1):
         assert log.append(spark.createDataFrame([(day, 7) for day in days], log.schema), batch) == days
     rows = log.read(log.days_between(date(2024, 1, 2), date(2024, 1, 8)))
-    assert sorted(rows.collect()) == [(days[1], 7, 0), (days[1], 7, 1)]
+    assert sorted(rows.select("day", "value", "batch").collect()) == [(days[1], 7, 0), (days[1], 7, 1)]
     assert all("day=2024-01-02" in path for path in rows.inputFiles())
 
 

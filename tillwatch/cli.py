@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 import tillwatch
-from tillwatch.plans.catalog import jobs
+from tillwatch.plans.catalog import commands, jobs
 from tillwatch.session import build_session
 from tillwatch.sources.kafka import KafkaTopic
 
@@ -31,12 +31,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillwatch", description=tillwatch.__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    subcommands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in (jobs() | commands()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command = subcommands.add_parser(name, help=summary, description=description)
+        holds = "a deployment" if name in commands() else "the input tables"
+        command.add_argument("data_dir", help=f"the folder that holds {holds}")
         _add_options(command, job)
         general = command.add_argument_group("result and session")
         general.add_argument("--show", type=int, metavar="ROWS", help="print rows, which may hold personal data")
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that the parsed ``options`` name, and write, show or count its result."""
-    job = jobs()[options.job]
+    job = (jobs() | commands())[options.job]
     now = spark.range(1).select(F.localtimestamp()).first()[0]
     given = {name: value for name, value in vars(options).items() if value is not None}
     result = job(spark, options.data_dir, **_arguments(job, _at_present(now) | given))

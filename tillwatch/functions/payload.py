@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import map_of
-from tillwatch.functions.strict_json import as_boolean, json_type, with_parsed
-from tillwatch.functions.times import micros_between
+from tillwatch.functions.strict_json import as_boolean, as_integer, as_string, json_type, with_parsed
+from tillwatch.functions.times import EPOCH, MILLISECOND, interval, micros_between, timestamp
 
 # The members of a message and the JSON type that each is meant to have.
 MEMBER_TYPES = {
@@ -36,6 +36,7 @@ LABEL = "is_fraud_simulated"
 MONEY = "decimal(15,2)"
 
 _ZONELESS_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d(:\d\d(:\d\d(\.\d{1,6})?)?)?)?\z"
+_ZONE = r"(Z|[+-]\d\d:\d\d)\z"
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
 
@@ -51,6 +52,24 @@ def with_payload(rows: DataFrame, text: Column, members: Sequence[str]) -> DataF
     return with_parsed(rows, "payload", text, f"struct<{', '.join(fields)}>", read)
 
 
+def with_repairs(decoded: DataFrame, text: Column) -> DataFrame:
+    """Mend a ``payload`` whose time or amount merely came in another form.
+
+    A time loses its zone without being shifted, one of 13 digits counts milliseconds since 1970, and an absent
+    amount is taken from ``Amount``.
+    """
+    sent = F.col("as_sent")
+    millis = as_integer(sent["timestamp"], "bigint")
+    moment = F.coalesce(
+        _zoneless_time(F.regexp_replace(as_string(sent["timestamp"]), _ZONE, "")),
+        F.when(millis.between(10**12, 10**13 - 1), timestamp(EPOCH) + interval(MILLISECOND) * millis),
+    )
+    value = F.when(member("amount")["type"].isNull(), _type_and_text(sent["Amount"])).otherwise(member("amount"))
+    parsed = with_parsed(decoded, "as_sent", text, "struct<`timestamp`: variant, `Amount`: variant>")
+    mended = F.col("payload").withField("timestamp", moment).withField("amount", value)
+    return parsed.withColumn("payload", mended).drop("as_sent")
+
+
 def member(name: str) -> Column:
     """One member of a decoded message. Text members hold a string's value, or any other value's JSON."""
     return F.col("payload")[name]
@@ -73,10 +92,10 @@ def amount(number_type: str) -> Column:
     return F.when(is_readable, value["text"].try_cast(number_type))
 
 
-def ingest_latency_micros() -> Column:
-    """The time from the transaction to its ingestion; null unless it is known and positive."""
+def ingest_latency_micros(moment: Column) -> Column:
+    """The time from a transaction's ``moment`` to its ingestion; null unless it is known and positive."""
     ingested = F.col("ingestion_timestamp")
-    return F.when(event_time() < ingested, micros_between(event_time(), ingested))
+    return F.when(moment < ingested, micros_between(moment, ingested))
 
 
 def amount_flag() -> Column:

@@ -1,10 +1,14 @@
 """Bronze: topic messages decoded, flagged and kept as they were sent; corrupt ones set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import payload
 from tillwatch.functions.strict_json import as_integer, as_string, is_json, with_parsed
+from tillwatch.primitives.joins import broadcast_if_small, stack
+from tillwatch.sources.scratch import materialize_observed
 
 POSITION = ("source_partition", "source_offset")
 ENVELOPE = (*POSITION, "ingestion_timestamp")
@@ -20,20 +24,25 @@ def readable(messages: DataFrame, *members: str) -> DataFrame:
     return decode(messages, *members).where(F.col("payload").isNotNull())
 
 
-def bronze_rows(decoded: DataFrame) -> DataFrame:
-    """The Bronze rows of messages that were decoded with at least the required members."""
-    return decoded.where(F.col("payload").isNotNull()).select(*_bronze_columns(payload.quality_flags()))
+def typed_rows(messages: DataFrame, column: str) -> DataFrame:
+    """The envelope and ``transaction_id`` or ``event_time`` of the messages that enter Bronze, as it stores them."""
+    name = {"transaction_id": "transaction_id", "event_time": "timestamp"}[column]
+    return readable(messages, name).select(*ENVELOPE, payload.member(name).alias(column))
 
 
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that cannot enter Bronze, each with the reason."""
-    message = F.col("message")
-    reason = (
-        F.when(message.isNull() | ~message.rlike(r"[^ \t\r\n]"), "EMPTY")
-        .when(is_json(message), "NOT_OBJECT")
-        .otherwise("MALFORMED")
-    )
-    return decoded.where(F.col("payload").isNull()).select(*ENVELOPE, "message_key", message, reason.alias("reason"))
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Every message as a Bronze row or, if it cannot be one, as a dead letter: with its text, key and a ``reason``."""
+    is_corrupt = F.col("payload").isNull()
+    sound = {name: F.when(~is_corrupt, value) for name, value in _bronze_columns(payload.quality_flags()).items()}
+    corrupt = {"message": F.col("message"), "message_key": F.col("message_key"), "reason": _corruption()}
+    corrupt = {name: F.when(is_corrupt, value) for name, value in corrupt.items()}
+    return _dated(decode(messages, *payload.REQUIRED_MEMBERS).withColumns(sound | corrupt).drop("payload"))
+
+
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """The messages that cannot enter Bronze, each with the reason."""
+    corrupt = decode(messages, "transaction_id").where(F.col("payload").isNull())
+    return corrupt.select(*ENVELOPE, "message_key", "message", _corruption().alias("reason"))
 
 
 def flag_columns() -> list[Column]:
@@ -46,10 +55,36 @@ def with_flag_columns(bronze: DataFrame) -> DataFrame:
     return bronze.select(*ENVELOPE, "raw_payload", *flag_columns(), "processing_stage")
 
 
-def not_yet_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each message whose partition and offset ``stored`` lacks."""
-    position = list(POSITION)
-    return messages.dropDuplicates(position).join(stored.select(position).distinct(), position, "left_anti")
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are not among the ``stored`` ones.
+
+    This is decided on the keys alone. Payloads are then read only for the span of ingestion times in which
+    something is missing, and they are shuffled only if both the missing and the known keys are many.
+    """
+    key, time = F.struct(*keys), F.col("ingestion_timestamp")
+    offers = rows.select(key.alias("key"), time, F.lit(True).alias("is_offer"))
+    per_key = stack(offers, stored.select(key.alias("key"), F.lit(False).alias("is_offer"))).groupBy("key")
+    offered = per_key.agg(
+        F.max("is_offer").alias("is_offered"),
+        F.min("is_offer").alias("is_missing"),
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+    )
+    is_missing = F.col("is_missing")
+    offered, seen = materialize_observed(
+        offered.where("is_offered"),
+        missing=F.count_if(is_missing),
+        known=F.count_if(~is_missing),
+        first=F.min(F.when(is_missing, F.col("first"))).cast("string"),
+        last=F.max(F.when(is_missing, F.col("last"))).cast("string"),
+    )
+    if not (seen["missing"] and seen["known"]):
+        return rows if seen["missing"] else rows.limit(0)
+    span = time.between(*(F.lit(seen[end]).cast("timestamp_ntz") for end in ("first", "last"))) | time.isNull()
+    few, how = (is_missing, "left_semi") if seen["missing"] <= seen["known"] else (~is_missing, "left_anti")
+    listed = offered.where(few).select(F.col("key").alias("listed_key"))
+    listed = broadcast_if_small(listed, min(seen["missing"], seen["known"]))
+    return rows.where(span).join(listed, key == F.col("listed_key"), how)
 
 
 def unpack_buffers(buffers: DataFrame) -> DataFrame:
@@ -85,19 +120,28 @@ def unpack_buffers(buffers: DataFrame) -> DataFrame:
     text = F.when(is_loadable, F.col("message")).otherwise(F.coalesce(F.to_json("element"), "batch_json"))
     problem = F.when(F.col("element_index").isNull(), "UNREADABLE_BATCH").when(~is_loadable, "UNREADABLE_ELEMENT")
     flags = payload.flag_map({name: F.col("sent")[name] for name in payload.REQUIRED_MEMBERS})
-    return decoded.withColumn("message", text).select(
-        "batch_id", "element_index", *_bronze_columns(flags), problem.alias("problem")
-    )
+    columns = (value.alias(name) for name, value in _bronze_columns(flags).items())
+    rows = decoded.withColumn("message", text)
+    return _dated(rows.select("batch_id", "element_index", *ENVELOPE, *columns, problem.alias("problem")))
 
 
-def _bronze_columns(flags: Column) -> list[Column | str]:
+def _bronze_columns(flags: Column) -> dict[str, Column]:
     """The id, time and amount are kept beside the payload, so that readers can choose rows without parsing it."""
-    return [
-        *ENVELOPE,
-        F.col("message").alias("raw_payload"),
-        payload.member("transaction_id").alias("transaction_id"),
-        payload.event_time().alias("event_time"),
-        payload.amount(payload.MONEY).alias("amount"),
-        flags.alias("data_quality_flags"),
-        F.lit("BRONZE").alias("processing_stage"),
-    ]
+    return {
+        "raw_payload": F.col("message"),
+        "transaction_id": payload.member("transaction_id"),
+        "event_time": payload.event_time(),
+        "amount": payload.amount(payload.MONEY),
+        "data_quality_flags": flags,
+        "processing_stage": F.lit("BRONZE"),
+    }
+
+
+def _corruption() -> Column:
+    message = F.col("message")
+    is_empty = message.isNull() | ~message.rlike(r"[^ \t\r\n]")
+    return F.when(is_empty, "EMPTY").when(is_json(message), "NOT_OBJECT").otherwise("MALFORMED")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))

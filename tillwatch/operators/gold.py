@@ -58,16 +58,16 @@ def dated(silver: DataFrame) -> DataFrame:
     return measured(silver.where(F.col("event_time").isNotNull()))
 
 
-def daily_tallies(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
+def daily_tallies(silver: DataFrame, fraud_only: bool = False, **others: Column) -> DataFrame:
     """Rows that add up to a ``tally`` per date and hour, and to one per date and location.
 
-    The hours' rows also carry the measures.
+    The hours' rows also carry the measures, and all carry the ``others`` aggregates.
     """
     tally = F.sum("fraud_transactions" if fraud_only else "total_transactions").alias("tally")
     cells = dated(silver).groupBy(F.col("event_date").alias("summary_date"), "hour_of_day", "location")
     is_hour = F.col("is_hour")
     return (
-        cells.agg(tally, *sums())
+        cells.agg(tally, *sums(), *(value.alias(name) for name, value in others.items()))
         .withColumn("is_hour", F.explode(F.lit([True, False])))
         .withColumn("location", F.when(~is_hour, F.col("location")))
         .withColumns({name: F.when(is_hour, F.col(name)) for name in ("hour_of_day", *MEASURES)})
@@ -75,7 +75,7 @@ def daily_tallies(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
     )
 
 
-def daily_from_partials(partials: DataFrame) -> DataFrame:
+def daily_from_partials(partials: DataFrame, **others: Column) -> DataFrame:
     """The daily summary from added-up :func:`daily_tallies` and rows that hold ``unique_users_affected``."""
 
     def most_frequent(name: str) -> Column:
@@ -87,6 +87,7 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
         most_frequent("location").alias("top_fraud_location"),
         most_frequent("hour_of_day").alias("top_fraud_hour"),
         sum_or_zero("unique_users_affected").alias("unique_users_affected"),
+        *(value.alias(name) for name, value in others.items()),
     )
     return days.select(
         "summary_date",
@@ -98,9 +99,16 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
         "top_fraud_location",
         "top_fraud_hour",
         "unique_users_affected",
+        *others,
     )
 
 
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    """:func:`hourly_trends` from added-up :func:`daily_tallies`."""
+    start = F.col("summary_date").cast("timestamp_ntz") + interval(HOUR) * F.col("hour_of_day")
+    return _rated_hours(partials.where(F.col("hour_of_day").isNotNull()).withColumn("hour_start", start))
+
+
 def daily_summary(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
     """Per event date: counts, fraud rate, amounts, mean risk, busiest location and hour, distinct users.
 
@@ -117,9 +125,7 @@ def daily_summary(silver: DataFrame, fraud_only: bool = False) -> DataFrame:
 def hourly_trends(silver: DataFrame) -> DataFrame:
     """Counts, fraud rate and amount per clock hour of the event time."""
     hours = dated(silver).groupBy(hour_start(F.col("event_time")).alias("hour_start"))
-    return hours.agg(*sums([*COUNTS, "total_amount"])).select(
-        "hour_start", (F.col("hour_start") + interval(HOUR)).alias("hour_end"), *COUNTS, fraud_rate(), "total_amount"
-    )
+    return _rated_hours(hours.agg(*sums([*COUNTS, "total_amount"])))
 
 
 def rated_locations(totals: DataFrame) -> DataFrame:
@@ -132,11 +138,21 @@ def location_risk(silver: DataFrame) -> DataFrame:
     return rated_locations(measured(silver).groupBy("location").agg(*sums([*COUNTS, "total_amount"])))
 
 
+def daily_backfill(silver: DataFrame, run_time: datetime, fraud_only: bool = False) -> DataFrame:
+    """The summary of every day, stamped with ``run_time``."""
+    return daily_summary(silver, fraud_only).withColumn("updated_at", timestamp(run_time))
+
+
+def location_ratings(silver: DataFrame, run_time: datetime) -> DataFrame:
+    """The risk of the locations that were active from ``RISK_WINDOW`` before ``run_time``, stamped with that."""
+    return location_risk(since(silver, run_time - RISK_WINDOW)).withColumn("last_updated", timestamp(run_time))
+
+
 def daily_refresh(silver: DataFrame, run_time: datetime, fraud_only: bool = False) -> DataFrame:
     """The summary of the day of ``run_time``, as far as Silver knew it then."""
     from_today = _known_at(silver, run_time, midnight_before(run_time, days=0))
     today = from_today.where(F.col("event_date") == F.lit(run_time.date()))
-    return daily_summary(today, fraud_only).withColumn("updated_at", timestamp(run_time))
+    return daily_backfill(today, run_time, fraud_only)
 
 
 def hourly_refresh(silver: DataFrame, run_time: datetime) -> DataFrame:
@@ -145,9 +161,8 @@ def hourly_refresh(silver: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def location_refresh(silver: DataFrame, run_time: datetime) -> DataFrame:
-    """The risk of the locations that were active from ``RISK_WINDOW`` before ``run_time``."""
-    week = _known_at(silver, run_time, run_time - RISK_WINDOW)
-    return location_risk(week).withColumn("last_updated", timestamp(run_time))
+    """The locations' ratings at ``run_time``, as far as Silver knew the rows then."""
+    return location_ratings(_known_at(silver, run_time, run_time - RISK_WINDOW), run_time)
 
 
 def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -174,5 +189,10 @@ def compliance_view(silver: DataFrame, daily: DataFrame, locations: DataFrame) -
     )
 
 
+def _rated_hours(totals: DataFrame) -> DataFrame:
+    end = (F.col("hour_start") + interval(HOUR)).alias("hour_end")
+    return totals.select("hour_start", end, *COUNTS, fraud_rate(), "total_amount")
+
+
 def _known_at(silver: DataFrame, run_time: datetime, start: datetime) -> DataFrame:
     return since(silver, start).where(F.col("silver_processed_time") <= timestamp(run_time))

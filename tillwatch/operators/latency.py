@@ -1,4 +1,7 @@
-"""How long transactions take to reach Bronze and Silver, against the service level."""
+"""How long transactions take to reach Bronze and Silver, against the service level.
+
+``bronze`` stands for Bronze rows with their envelope and the typed column that a report needs.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +9,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions import payload
 from tillwatch.functions.numbers import quotient, summable_integer
 from tillwatch.functions.times import EPOCH, MILLISECOND, epoch_steps, hour_start, micros_between, timestamp
-from tillwatch.operators.bronze import POSITION, decode, readable
+from tillwatch.operators.bronze import POSITION, decode
 from tillwatch.primitives.differences import PairDifferences
-from tillwatch.primitives.joins import broadcast_if_small
+from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.primitives.ordered import running, top_ranked
 from tillwatch.primitives.percentiles import exact_percentiles
 from tillwatch.sources.scratch import materialize, materialize_counted
@@ -43,15 +46,10 @@ def whole_millis(moment: str) -> Column:
     return epoch_steps(F.col(moment), MILLISECOND)
 
 
-def ingestions(messages: DataFrame) -> DataFrame:
-    """The ``transaction_id`` and ``ingestion_timestamp`` of every Bronze row."""
-    return readable(messages, "transaction_id").select("payload.transaction_id", "ingestion_timestamp")
-
-
-def ingest_progress(messages: DataFrame) -> DataFrame:
+def ingest_progress(bronze: DataFrame) -> DataFrame:
     """The running mean delay from transaction to ingestion, after every 100 Bronze rows and after the last."""
     order = ["ingestion_timestamp", *POSITION]
-    rows = readable(messages, "timestamp").select(*order, payload.ingest_latency_micros().alias("micros"))
+    rows = bronze.select(*order, payload.ingest_latency_micros(F.col("event_time")).alias("micros"))
     distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     copies, micros = F.col("copies"), summable_integer(F.col("micros"))
     totals = {"through": copies, "measured": F.when(micros.isNotNull(), copies), "total_micros": micros * copies}
@@ -84,7 +82,7 @@ def ingest_statistics(messages: DataFrame) -> DataFrame:
         *POSITION,
         hour_start(F.col("ingestion_timestamp")).alias("hour_start"),
         F.col("payload").isNotNull().alias("is_consumed"),
-        summable_integer(payload.ingest_latency_micros()).alias("micros"),
+        summable_integer(payload.ingest_latency_micros(payload.event_time())).alias("micros"),
     )
     return rows.groupBy("source_partition", "hour_start").agg(
         F.count_if("is_consumed").alias("consumed"),
@@ -94,11 +92,11 @@ def ingest_statistics(messages: DataFrame) -> DataFrame:
     )
 
 
-def write_latencies(messages: DataFrame, writes: DataFrame) -> PairDifferences:
+def write_latencies(bronze: DataFrame, writes: DataFrame) -> PairDifferences:
     """The milliseconds from each Bronze row to each Silver write of the same transaction."""
     key = F.col("transaction_id").alias("key")
     return PairDifferences(
-        starts=materialize(ingestions(messages).select(key, whole_millis("ingestion_timestamp").alias("value"))),
+        starts=materialize(bronze.select(key, whole_millis("ingestion_timestamp").alias("value"))),
         ends=writes.select(key, whole_millis("silver_processed_time").alias("value")),
     )
 
@@ -115,14 +113,14 @@ def sla_report(latencies: PairDifferences, threshold_ms: float = P95_TARGET_MS)
     )
 
 
-def newest_pairs(messages: DataFrame, writes: DataFrame, limit: int = NEWEST_PAIRS) -> DataFrame:
+def newest_pairs(bronze: DataFrame, writes: DataFrame, limit: int = NEWEST_PAIRS) -> DataFrame:
     """The latency of the ``limit`` most recently ingested pairs of a Bronze row and a Silver write.
 
     Only the ``limit`` newest Bronze rows that have a write, and the ``limit`` first writes of each, can be
     among them, so no other pair is formed.
     """
     order = [F.desc("ingestion_timestamp"), F.asc("transaction_id"), F.asc("silver_processed_time")]
-    newest = _newest_with_a_write(messages, writes, order[:2], limit)
+    newest = _newest_with_a_write(bronze, writes, order[:2], limit)
     nth_write = F.row_number().over(Window.partitionBy("transaction_id").orderBy("silver_processed_time"))
     their_writes = writes.join(F.broadcast(newest), "transaction_id", "left_semi")
     first_writes = their_writes.withColumn("nth", nth_write).where(F.col("nth") <= limit)
@@ -148,13 +146,50 @@ def by_stage(transactions: DataFrame) -> DataFrame:
     return report.withColumn("sla_status", sla_status(F.col("p95_ms")))
 
 
-def _newest_with_a_write(messages: DataFrame, writes: DataFrame, order: list[Column], limit: int) -> DataFrame:
-    """The topic's tail usually holds enough such rows. All messages are parsed only if it does not."""
+def delivery_report(bronze: DataFrame, silver: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How long after its publication each message was visible in each layer, held against the targets.
+
+    ``bronze`` and ``silver`` rows have ``published_at`` and ``stored_at``, and ``receipts`` give the ``stored_at`` in
+    Gold of each ``load`` of Silver. The report has a row per layer and phase. Messages published before Gold's first
+    commit waited for the deployment to start: they are its ``start-up``, and all later ones are ``running``.
+    """
+    commits = materialize(receipts.groupBy("load").agg(F.max("stored_at").alias("stored_at")))
+    layers = {"bronze": bronze, "silver": silver, "gold": silver.drop("stored_at").join(commits, "load")}
+    published, stored = F.unix_millis("published_at"), F.unix_millis("stored_at")
+    phase = F.when(F.col("published") >= commits.agg(F.min(stored)).first()[0], "running").otherwise("start-up")
+    stamps = stack(
+        *(
+            rows.select(F.lit(name).alias("layer"), published.alias("published"), (stored - published).alias("ms"))
+            for name, rows in layers.items()
+        )
+    )
+    timed = materialize(stamps.dropna().groupBy(*stamps.columns).count().withColumn("phase", phase))
+
+    keys, messages = ["layer", "phase"], F.sum("count")
+    span_ms = F.max(F.col("published") + F.col("ms")) - F.min("published")
+    totals = timed.groupBy(*keys).agg(
+        messages.alias("messages"),
+        F.try_divide(messages * 1000, span_ms).alias("messages_per_second"),
+        (F.sum(F.col("ms").cast("double") * F.col("count")) / messages).alias("avg_ms"),
+    )
+    tails = exact_percentiles(timed, "ms", {"p95_ms": 95}, keys=keys, weight="count")
+    is_fast_enough = F.col("messages_per_second") >= THROUGHPUT_TARGET
+    return totals.join(tails, keys).withColumns(
+        {
+            "throughput_status": F.when(is_fast_enough, "PASSED").otherwise("FAILED"),
+            "avg_status": sla_status(F.col("avg_ms"), MEAN_TARGET_MS),
+            "p95_status": sla_status(F.col("p95_ms"), P95_TARGET_MS),
+        }
+    )
+
+
+def _newest_with_a_write(bronze: DataFrame, writes: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """The topic's tail usually holds enough such rows. All rows are read only if it does not."""
     ingested = F.col("ingestion_timestamp")
-    tail = messages.select(ingested).orderBy(ingested.desc()).limit(_TAIL_FACTOR * limit)
+    tail = bronze.select(ingested).orderBy(ingested.desc()).limit(_TAIL_FACTOR * limit)
     tail_start = tail.agg(F.min(ingested)).first()[0] or EPOCH
-    for candidates in (messages.where(ingested >= timestamp(tail_start)), messages):
-        rows, size = materialize_counted(ingestions(candidates))
+    for candidates in (bronze.where(ingested >= timestamp(tail_start)), bronze):
+        rows, size = materialize_counted(candidates.select("transaction_id", ingested))
         their_writes = writes.join(broadcast_if_small(rows, size), "transaction_id", "left_semi")
         written_ids = materialize(their_writes.select("transaction_id").distinct())
         matched = rows.join(written_ids, "transaction_id", "left_semi")

@@ -1,4 +1,7 @@
-"""Whether everything that was sent arrived, and arrived once."""
+"""Whether everything that was sent arrived, and arrived once.
+
+``messages`` need only their envelope, and ``bronze`` rows only that and their ``transaction_id``.
+"""
 
 from datetime import timedelta
 
@@ -8,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.times import micros_between, round_up
 from tillwatch.operators.bronze import POSITION
-from tillwatch.operators.latency import ingestions
 from tillwatch.primitives.joins import side_by_side, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.sources.scratch import materialize
@@ -16,11 +18,11 @@ from tillwatch.sources.scratch import materialize
 POLL_INTERVAL = timedelta(seconds=3)
 
 
-def load_report(messages: DataFrame, writes: DataFrame) -> DataFrame:
+def load_report(messages: DataFrame, bronze: DataFrame, writes: DataFrame) -> DataFrame:
     """One row: messages sent, rows per layer, throughput, success rate, and doubled or lost transactions."""
     sent = messages.agg(F.count_distinct(*POSITION).alias("events_sent"), F.min("ingestion_timestamp").alias("began"))
     has_id, silver_rows = F.col("transaction_id").isNotNull(), F.col("silver_rows")
-    arrived = _rows_per(F.col("transaction_id"), messages, writes).agg(
+    arrived = _rows_per(F.col("transaction_id"), bronze, writes).agg(
         sum_or_zero("bronze_rows").alias("bronze_count"),
         sum_or_zero(silver_rows).alias("silver_count"),
         sum_or_zero(F.when(has_id & (silver_rows > 1), silver_rows - 1)).alias("duplicate_rows"),
@@ -39,20 +41,20 @@ def load_report(messages: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def id_mismatches(messages: DataFrame, writes: DataFrame) -> DataFrame:
+def id_mismatches(bronze: DataFrame, writes: DataFrame) -> DataFrame:
     """The transactions that Silver lacks, holds more than once, or holds without a source."""
     status = (
         F.when(F.col("bronze_rows") == 0, "NOT_IN_BRONZE")
         .when(F.col("silver_rows") == 0, "NOT_IN_SILVER")
         .when(F.col("silver_rows") > 1, "DUPLICATED")
     )
-    judged = _rows_per(F.col("transaction_id"), messages, writes).withColumn("status", status)
+    judged = _rows_per(F.col("transaction_id"), bronze, writes).withColumn("status", status)
     return judged.where(F.col("transaction_id").isNotNull() & F.col("status").isNotNull())
 
 
-def count_timeline(messages: DataFrame, writes: DataFrame) -> DataFrame:
+def count_timeline(bronze: DataFrame, writes: DataFrame) -> DataFrame:
     """The row counts of both layers, and the backlog between them, at each poll that sees a change."""
-    polls = materialize(_rows_per(round_up(F.col("arrival"), POLL_INTERVAL).alias("poll_time"), messages, writes))
+    polls = materialize(_rows_per(round_up(F.col("arrival"), POLL_INTERVAL).alias("poll_time"), bronze, writes))
     counts = {"bronze_count": F.col("bronze_rows"), "silver_count": F.col("silver_rows")}
     return running(polls, order=["poll_time"], totals=counts).select(
         "poll_time", *counts, (F.col("bronze_count") - F.col("silver_count")).alias("backlog")
@@ -75,10 +77,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per(group: Column, messages: DataFrame, writes: DataFrame) -> DataFrame:
+def _rows_per(group: Column, bronze: DataFrame, writes: DataFrame) -> DataFrame:
     """Count both layers' rows by an expression over ``transaction_id`` and ``arrival``, without a join."""
     layers = stack(
-        ingestions(messages).withColumns({"arrival": F.col("ingestion_timestamp"), "is_silver": F.lit(False)}),
+        bronze.withColumns({"arrival": F.col("ingestion_timestamp"), "is_silver": F.lit(False)}),
         writes.withColumns({"arrival": F.col("silver_processed_time"), "is_silver": F.lit(True)}),
     )
     return layers.groupBy(group).agg(

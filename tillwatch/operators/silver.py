@@ -9,7 +9,7 @@ from tillwatch.functions import payload, rules
 from tillwatch.functions.columns import all_present, with_computed_once
 from tillwatch.functions.payload import LABEL
 from tillwatch.functions.times import day_of_week, timestamp
-from tillwatch.operators.bronze import ENVELOPE, readable
+from tillwatch.operators.bronze import ENVELOPE, POSITION, readable
 
 # The columns that a Silver row takes from its message, and those that the rules add.
 FACTS = tuple("event_time" if name == "timestamp" else name for name in payload.MEMBER_TYPES if name != LABEL)
@@ -20,6 +20,10 @@ VERDICTS = ("is_fraud", "fraud_reason", "risk_score", "location_risk_level", "ho
 FULL_QUALITY_SCORE = 100
 FLAG_PENALTY = 10
 
+DELIVERY_ORDER = ("ingestion_timestamp", *POSITION)
+
+_OFFSET_BITS = 48
+
 
 def qualifies() -> Column:
     """Whether a Bronze row can enter Silver."""
@@ -74,6 +78,18 @@ def score(transactions: DataFrame) -> DataFrame:
     )
 
 
+def from_deliveries(decoded: DataFrame, processed_at: Column) -> DataFrame:
+    """Silver rows from fully decoded messages that qualify. A row's id is its message's place in the topic."""
+    position = F.shiftleft(F.col("source_partition").cast("bigint"), _OFFSET_BITS).bitwiseXOR(F.col("source_offset"))
+    return score(typed(decoded)).withColumns(
+        {
+            "row_id": F.coalesce(position, F.xxhash64("transaction_id")),
+            "bronze_ingestion_time": F.col("ingestion_timestamp"),
+            "silver_processed_time": processed_at,
+        }
+    )
+
+
 def enrich(transactions: DataFrame) -> DataFrame:
     """Silver rows from typed transactions: those with a positive whole amount, scored."""
     return score(transactions.where(rules.is_accepted(F.col("amount"))))

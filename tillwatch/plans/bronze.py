@@ -1,19 +1,21 @@
 """Batch loads of Bronze."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.payload import REQUIRED_MEMBERS
 from tillwatch.functions.times import timestamp
 from tillwatch.operators import bronze
-from tillwatch.operators.bronze import ENVELOPE
+from tillwatch.operators.bronze import ENVELOPE, POSITION
 from tillwatch.plans.common import open_layers, read_messages
+from tillwatch.primitives.joins import stack
 from tillwatch.sources.inputs import read_input, spread_dump
-from tillwatch.sources.scratch import cached, output_folder
-from tillwatch.sources.tables import AppendTable, replace_table
+from tillwatch.sources.layers import Layers
+from tillwatch.sources.scratch import output_folder
+from tillwatch.sources.tables import AppendTable, append_routed, batch_part, replace_table
 from tillwatch.streaming.bronze import store_messages
 
 logger = logging.getLogger(__name__)
@@ -21,63 +23,78 @@ logger = logging.getLogger(__name__)
 POSITION_LOST_AT = datetime(2024, 1, 20)
 
 _BUFFER_PLACE = "batch_id bigint, element_index int"
-_UNREADABLE_SCHEMA = f"{_BUFFER_PLACE}, problem string, raw_payload string"
+_UNREADABLE_SCHEMA = f"""
+    {_BUFFER_PLACE}, ingestion_timestamp timestamp_ntz, problem string, raw_payload string, ingestion_date date"""
+_LOAD_NUMBER = "load_number int"
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None, load: str = "initial") -> DataFrame:
-    """Load a topic dump into Bronze and its dead letters in one batch. A ``load`` name is stored only once."""
+def bronze_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Load a topic dump into Bronze and its dead letters in one batch. What an earlier load stored is left out.
+
+    A message is known by its partition, offset and ingestion time, so dumps may overlap and loads may be repeated.
+    """
     tables = open_layers(spark, folder)
-    counts = store_messages(read_messages(spark, data_dir), tables.bronze, tables.dead_letters, f"dump-{load}")
-    logger.info("Dump %s: %d consumed and %d errors", load, counts["consumed"], counts["errors"])
+    messages = _new_messages(read_messages(spark, data_dir), tables, ENVELOPE)
+    counts = store_messages(bronze.judged_messages(messages), tables.bronze, tables.dead_letters, batch_part("dump"))
+    logger.info("Dump: %d consumed and %d errors", counts["consumed"], counts["errors"])
     return bronze.with_flag_columns(tables.bronze.read())
 
 
 def bronze_dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every quality defect of every Bronze row, for the teams that send the messages."""
-    rows = bronze.bronze_rows(bronze.decode(read_messages(spark, data_dir), *REQUIRED_MEMBERS))
+    rows = bronze.judged_messages(read_messages(spark, data_dir))
     return rows.select(*ENVELOPE, "transaction_id", F.explode("data_quality_flags").alias("field", "issue"))
 
 
 def bronze_dead_letter(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write the messages that cannot enter Bronze to a dead-letter folder, with the reason for each."""
-    rejected = bronze.dead_letters(bronze.decode(read_messages(spark, data_dir), "transaction_id"))
-    return replace_table(rejected, output_folder(spark, folder))
+    return replace_table(bronze.dead_letters(read_messages(spark, data_dir)), output_folder(spark, folder))
 
 
-def bronze_batch_flatten(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, load: str = "initial"
-) -> DataFrame:
-    """Append the messages in flushed buffers to Bronze, and set unreadable buffers and elements aside."""
-    tables, part = open_layers(spark, folder), f"buffers-{load}"
+def bronze_batch_flatten(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Append the messages in flushed buffers to Bronze, and set unreadable buffers and elements aside.
+
+    An element is known by its buffer's id and flush time and by its place, so a repeated one is left out.
+    """
+    tables = open_layers(spark, folder)
     table = tables.bronze.with_columns(_BUFFER_PLACE)
-    unreadable = AppendTable(spark, tables.path("unreadable_buffers"), _UNREADABLE_SCHEMA)
+    unreadable = AppendTable(spark, tables.path("unreadable_buffers"), _UNREADABLE_SCHEMA, table.partition_by)
     buffers = spread_dump(read_input(spark, data_dir, "flush_batches"), data_dir, "flush_batches")
-    elements = bronze.unpack_buffers(buffers)
-    with cached(elements):
-        set_aside = unreadable.append(elements.where(F.col("problem").isNotNull()), part)
-        loaded = table.append(elements.where(F.col("problem").isNull()), part)
-    logger.info("Buffers: %d messages loaded, %d buffers and elements set aside", loaded, set_aside)
-    return (
-        table.read()
-        .where(F.col("batch_id").isNotNull())
-        .select("batch_id", "element_index", *ENVELOPE, "raw_payload", "transaction_id", *bronze.flag_columns())
-    )
-
-
-def merge_into_bronze(messages: DataFrame, table: AppendTable, load_number: int) -> int:
-    """Insert the messages that the table lacks, stamped with ``load_number``. Returns how many there were."""
-    rows = bronze.bronze_rows(bronze.decode(bronze.not_yet_stored(messages, table.read()), *REQUIRED_MEMBERS))
-    inserted = table.append(rows.withColumn("load_number", F.lit(load_number)), f"merge-{len(table.parts())}")
-    logger.info("Load %d inserted %d messages", load_number, inserted)
-    return inserted
+    elements, is_buffered = bronze.unpack_buffers(buffers), F.col("batch_id").isNotNull()
+    if not (table.is_empty() and unreadable.is_empty()):
+        stored, place = stack(table.read(), unreadable.read()).where(is_buffered), ["batch_id", "element_index"]
+        elements = bronze.not_yet_stored(elements, stored, [*place, "ingestion_timestamp"])
+
+    route = F.when(F.col("problem").isNull(), "loaded").otherwise("aside")
+    counts = append_routed(elements, route, {"loaded": table, "aside": unreadable}, batch_part("buffers"))
+    logger.info("Buffers: %d messages loaded, %d buffers and elements set aside", counts["loaded"], counts["aside"])
+    rows = table.read().where(is_buffered)
+    return rows.select("batch_id", "element_index", *ENVELOPE, "raw_payload", "transaction_id", *bronze.flag_columns())
+
+
+def merge_into_bronze(messages: DataFrame, tables: Layers, load_number: int) -> int:
+    """Store one copy of each message whose position is new, stamped with ``load_number``; corrupt ones as dead letters.
+
+    Returns how many entered Bronze.
+    """
+    new = _new_messages(messages, tables, POSITION).dropDuplicates(list(POSITION))
+    judged = bronze.judged_messages(new.withColumn("load_number", F.lit(load_number)))
+    counts = store_messages(judged, tables.bronze.with_columns(_LOAD_NUMBER), tables.dead_letters, batch_part("merge"))
+    logger.info("Load %d inserted %d messages and %d dead letters", load_number, counts["consumed"], counts["errors"])
+    return counts["consumed"]
 
 
 def bronze_replay_merge(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, lost_at: datetime = POSITION_LOST_AT
 ) -> DataFrame:
     """Load the topic up to ``lost_at``, then replay it from its start without storing any message twice."""
-    table = open_layers(spark, folder).bronze.with_columns("load_number int")
-    messages = read_messages(spark, data_dir, for_parsing=False)
-    merge_into_bronze(messages.where(F.col("ingestion_timestamp") < timestamp(lost_at)), table, load_number=1)
-    merge_into_bronze(messages, table, load_number=2)
-    return table.read().select(*ENVELOPE, "transaction_id", "load_number")
+    tables, messages = open_layers(spark, folder), read_messages(spark, data_dir, for_parsing=False)
+    merge_into_bronze(messages.where(F.col("ingestion_timestamp") < timestamp(lost_at)), tables, load_number=1)
+    merge_into_bronze(messages, tables, load_number=2)
+    return tables.bronze.with_columns(_LOAD_NUMBER).read().select(*ENVELOPE, "transaction_id", "load_number")
+
+
+def _new_messages(messages: DataFrame, tables: Layers, keys: Sequence[str]) -> DataFrame:
+    if tables.bronze.is_empty() and tables.dead_letters.is_empty():
+        return messages
+    return bronze.not_yet_stored(messages, tables.topic_messages(), keys)

@@ -1,7 +1,8 @@
 """Every job by its name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +10,14 @@ from tillwatch.plans import (
     analysis,
     audit,
     bronze,
+    deployment,
     estimates,
     gold,
     models,
     operations,
     outliers,
     privacy,
+    procedures,
     profiling,
     silver,
     streams,
@@ -22,17 +25,29 @@ from tillwatch.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (streams, bronze, profiling, silver, privacy, gold, analysis, outliers, audit, operations, estimates, models)
+_MODULES = (
+    *(streams, procedures, bronze, profiling, silver, privacy, gold),
+    *(analysis, outliers, audit, operations, estimates, models),
+)
 
 
 def jobs() -> dict[str, Job]:
     """The public functions of the job modules that take a session and a data folder."""
+    return _functions(_MODULES, "data_dir")
+
+
+def commands() -> dict[str, Job]:
+    """Those that take a session and the folder of a deployment."""
+    return _functions([deployment], "folder")
+
+
+def _functions(modules: Iterable[ModuleType], second_parameter: str) -> dict[str, Job]:
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", second_parameter]
     }

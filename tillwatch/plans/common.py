@@ -7,7 +7,9 @@ absent, the stored layer that holds the same facts is read in its place.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.operators.bronze import ENVELOPE, typed_rows
 from tillwatch.operators.silver import enrich
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import read_input, spread_dump
@@ -23,7 +25,20 @@ def read_messages(spark: SparkSession, data_dir: str, *, for_parsing: bool = Tru
     if _stands_in(spark, data_dir, "bronze", "topic_messages"):
         return Layers(spark, data_dir).topic_messages()
     messages = read_input(spark, data_dir, "topic_messages")
-    return spread_dump(messages, data_dir, "topic_messages") if for_parsing else messages
+    return spread_topic(messages, data_dir) if for_parsing else messages
+
+
+def spread_topic(messages: DataFrame, data_dir: str) -> DataFrame:
+    """:func:`spread_dump` by ingestion date, so that a load leaves one file per date rather than one per task too."""
+    day = F.unix_date(F.col("ingestion_timestamp").cast("date"))
+    return spread_dump(messages, data_dir, "topic_messages", keep_together=day)
+
+
+def read_bronze(spark: SparkSession, data_dir: str, column: str = "transaction_id") -> DataFrame:
+    """The envelope and one typed column of the Bronze rows. A stored Bronze supplies them without any parsing."""
+    if _stands_in(spark, data_dir, "bronze", "topic_messages"):
+        return Layers(spark, data_dir).bronze.read().select(*ENVELOPE, column)
+    return typed_rows(read_messages(spark, data_dir), column)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +48,11 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "card_transactions")
 
 
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed history with the Silver rules applied."""
+def read_silver(spark: SparkSession, data_dir: str, *, live: bool = False) -> DataFrame:
+    """The typed history with the Silver rules applied. A view needs it ``live`` to follow later loads."""
     if _stands_in(spark, data_dir, "silver", "card_transactions"):
-        return Layers(spark, data_dir).silver.read()
+        table = Layers(spark, data_dir).silver
+        return table.live() if live else table.read()
     return enrich(read_input(spark, data_dir, "card_transactions"))
 
 

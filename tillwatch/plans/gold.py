@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.times import timestamp
 from tillwatch.operators import gold
-from tillwatch.operators.silver import since
 from tillwatch.plans.common import REPORT_TIME, open_layers, read_silver
+from tillwatch.session import all_at_once
 from tillwatch.sources.layers import DAILY_SCHEMA, HOURLY_SCHEMA, LOCATION_SCHEMA
 from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import SnapshotTable, replace_table
+from tillwatch.sources.tables import SnapshotTable
+from tillwatch.streaming.chain import offer_compliance_view
 
 RUN_TIMES = (datetime(2024, 1, 20, 23, 55), datetime(2024, 1, 30, 12), REPORT_TIME)
 
@@ -41,7 +41,7 @@ def gold_daily_merge(
 ) -> DataFrame:
     """Upsert, for each run time in turn, that day's row into the daily table in ``folder``."""
     silver = read_silver(spark, data_dir)
-    table = SnapshotTable(spark, output_folder(spark, folder), f"{DAILY_SCHEMA}, updated_at timestamp_ntz")
+    table = SnapshotTable(spark, output_folder(spark, folder), DAILY_SCHEMA)
     for run_time in run_times:
         table.upsert(gold.daily_refresh(silver, run_time), ["summary_date"])
     return table.read()
@@ -70,20 +70,30 @@ def gold_location_merge(
 
 
 def gold_daily_backfill(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, fraud_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    fraud_only: bool = False,
 ) -> DataFrame:
-    """Rebuild the daily table in ``folder`` for every day in the history."""
-    return replace_table(gold.daily_summary(read_silver(spark, data_dir), fraud_only), output_folder(spark, folder))
+    """Rebuild the daily table in ``folder`` for every day in the history, stamped as updated at ``as_of``."""
+    table = SnapshotTable(spark, output_folder(spark, folder), DAILY_SCHEMA)
+    table.replace(gold.daily_backfill(read_silver(spark, data_dir), as_of, fraud_only))
+    return table.read().drop("updated_at")
 
 
 def compliance_eda_view(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
 ) -> DataFrame:
-    """Rebuild the daily and location tables, and offer investigators Silver beside them as an SQL view."""
+    """Rebuild the daily and location tables, and offer investigators Silver beside them as an SQL view.
+
+    ``REFRESH TABLE`` brings the view up to date with all three. To only open it, use the command ``open_views``.
+    """
     silver, layers = read_silver(spark, data_dir), open_layers(spark, folder)
-    layers.gold_daily.replace(gold.daily_summary(silver))
-    locations = gold.location_risk(since(silver, as_of - gold.RISK_WINDOW))
-    layers.gold_locations.replace(locations.withColumn("last_updated", timestamp(as_of)))
-    view = gold.compliance_view(silver, layers.gold_daily.read(), layers.gold_locations.read())
-    view.createOrReplaceTempView(gold.COMPLIANCE_VIEW)
-    return view
+    all_at_once(
+        spark,
+        lambda: layers.gold_daily.replace(gold.daily_backfill(silver, as_of)),
+        lambda: layers.gold_locations.replace(gold.location_ratings(silver, as_of)),
+    )
+    return offer_compliance_view(read_silver(spark, data_dir, live=True), layers)

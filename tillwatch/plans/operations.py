@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import latency, reconciliation
-from tillwatch.plans.common import read_messages, read_transactions, read_writes
+from tillwatch.plans.common import read_bronze, read_messages, read_transactions, read_writes
 from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import write_report
 
 
 def bronze_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the running mean delay from transaction to ingestion, every 100 messages."""
-    return latency.ingest_progress(read_messages(spark, data_dir))
+    return latency.ingest_progress(read_bronze(spark, data_dir, "event_time"))
 
 
 def latency_sla_report(
@@ -40,7 +40,8 @@ def latency_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write the load report as a JSON document with rounded rates, and return it unrounded."""
-    report = materialize(reconciliation.load_report(*_both_layers(spark, data_dir)))
+    sent = read_messages(spark, data_dir, for_parsing=False)
+    report = materialize(reconciliation.load_report(sent, *_both_layers(spark, data_dir)))
     rounded = {name: F.round(name, 2) for name in ("duration_seconds", "throughput_per_sec", "success_rate")}
     write_report(report.withColumns(rounded), output_folder(spark, folder))
     return report
@@ -62,4 +63,4 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_messages(spark, data_dir), read_writes(spark, data_dir)
+    return read_bronze(spark, data_dir), read_writes(spark, data_dir)

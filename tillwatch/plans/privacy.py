@@ -22,7 +22,8 @@ def silver_masked_analyst(
     spark: SparkSession, data_dir: str, *, role: str = ANALYST_ROLE, privileged_roles: Sequence[str] = PRIVILEGED_ROLES
 ) -> DataFrame:
     """Serve Silver as ``role``, by default an analyst, sees it. SQL users get it as the view ``silver_masked``."""
-    return privacy.offer_masked_view(read_silver(spark, data_dir).select("row_id", *FACTS), role, privileged_roles)
+    silver = read_silver(spark, data_dir, live=True)
+    return privacy.offer_masked_view(silver.select("row_id", *FACTS), role, privileged_roles)
 
 
 def silver_masked_auditor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.times import timestamp
 from tillwatch.operators import profile
 from tillwatch.plans.common import REPORT_TIME, read_messages
-from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import AppendTable
+from tillwatch.sources.scratch import materialize, output_folder
+from tillwatch.sources.tables import AppendTable, batch_part
 
 
 def bronze_profile(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
 ) -> DataFrame:
-    """Append one nested profile, dated ``as_of``, to the profile history, and return its figures."""
+    """Append this run's nested profile, dated ``as_of``, to the profile history, and return its figures."""
     history = AppendTable(spark, output_folder(spark, folder), profile.PROFILE_SCHEMA)
-    history.append(profile.profile(read_messages(spark, data_dir), as_of), f"profile-{as_of:%Y%m%dT%H%M%S%f}")
-    return profile.profile_figures(history.read().where(F.col("profile_timestamp") == timestamp(as_of)))
+    latest = materialize(profile.profile(read_messages(spark, data_dir), as_of))
+    history.append(latest, batch_part("profile"))
+    return profile.profile_figures(latest)
 
 
 def bronze_profile_extended(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Batch jobs that build and check Silver."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import timestamp
 from tillwatch.operators import quality, silver
-from tillwatch.plans.common import read_messages, read_silver, read_transactions
+from tillwatch.plans.common import REPORT_TIME, read_messages, read_silver, read_transactions
 from tillwatch.sources.inputs import read_input
+from tillwatch.sources.layers import SilverTable
 from tillwatch.sources.scratch import output_folder
 from tillwatch.sources.tables import replace_table
 
@@ -16,10 +19,16 @@ logger = logging.getLogger(__name__)
 _FACTS = ("user_id", "amount", "location", "event_time")
 
 
-def silver_enriched(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Rebuild Silver from the typed history, partitioned by event date, and return the rules' verdicts."""
-    stored = replace_table(read_silver(spark, data_dir), output_folder(spark, folder), partition_by=["event_date"])
-    return stored.select("row_id", "transaction_id", *_FACTS, *silver.VERDICTS)
+def silver_enriched(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Rebuild the history in the Silver table at ``folder``, and return the rules' verdicts on that table's rows.
+
+    It is the table that the streams write and all jobs read. Rows that came by stream stay.
+    """
+    table = SilverTable(spark, output_folder(spark, folder))
+    table.rebuild(read_silver(spark, data_dir), timestamp(as_of))
+    return table.read().select("row_id", "transaction_id", *_FACTS, *silver.VERDICTS)
 
 
 def silver_rules_raw_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,28 @@ By default a job processes the input that is there and returns its table. Run it
 and it continues where it stopped.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.models.fraud import stored_model
 from tillwatch.operators.bronze import with_flag_columns
 from tillwatch.operators.silver import FACTS, VERDICTS
-from tillwatch.plans.common import REPORT_TIME, open_layers, read_messages, read_silver
-from tillwatch.sources.inputs import SCHEMAS, bounded_batches, spread_dump, stream_input
+from tillwatch.plans.common import REPORT_TIME, open_layers, read_silver, spread_topic
+from tillwatch.sources.compaction import Follower, tidy
+from tillwatch.sources.inputs import SCHEMAS, bounded_batches, stream_input
 from tillwatch.sources.kafka import KafkaTopic
 from tillwatch.sources.layers import Layers
 from tillwatch.sources.tables import AppendTable, SnapshotTable
-from tillwatch.streaming import chain, dedup, gold, monitors, outliers, probe, scoring
+from tillwatch.streaming import chain, dedup, gold, monitors, outliers, scoring
+from tillwatch.streaming.ordering import start_sorting
 from tillwatch.streaming.runner import wait_for
 
-logger = logging.getLogger(__name__)
-
-PROBE_WAVES = 3
+_INGESTION_ORDER = ("bronze_ingestion_time", "row_id")
 
 
 @dataclass(frozen=True)
@@ -42,27 +43,37 @@ class StreamRun:
     continuous: bool = False
     interval: str | None = None
 
-    def source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """An input table as a stream."""
-        return stream_input(spark, data_dir, table, bounded_batches(spark, self.batch_size))
-
-    def ordered_source(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """An input table for a job that needs its batches in order, whatever the order within a batch.
-
-        All waiting files form one batch. Giving a ``batch_size`` vouches that older files hold earlier rows.
-        """
-        return self.source(spark, data_dir, table) if self.batch_size else stream_input(spark, data_dir, table, {})
+    def source(self, spark: SparkSession, data_dir: str, table: str, *, all_at_once: bool = False) -> DataFrame:
+        """An input table as a stream. With ``all_at_once``, all waiting files form one batch."""
+        return stream_input(spark, data_dir, table, {} if all_at_once else bounded_batches(spark, self.batch_size))
 
-    def topic(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The topic as a stream."""
+    def topic(self, spark: SparkSession, data_dir: str, *, all_at_once: bool = False) -> DataFrame:
+        """The topic as a stream. A message in a file was ``published_at`` the time of that file."""
         if self.kafka:
             return self.kafka.stream(spark, self.batch_size)
-        return spread_dump(self.source(spark, data_dir, "topic_messages"), data_dir, "topic_messages")
+        messages = self.source(spark, data_dir, "topic_messages", all_at_once=all_at_once)
+        return spread_topic(messages.withColumn("published_at", F.col("_metadata.file_modification_time")), data_dir)
 
     def pace(self, layer: str) -> str | None:
         """The interval of a job that keeps step with ``layer``, or None if it is to catch up and end."""
         return self.interval or (chain.INTERVALS[layer] if self.continuous else None)
 
+    def carry(
+        self,
+        tables: Layers,
+        data_dir: str,
+        layers: Sequence[str],
+        as_of: datetime | None = None,
+        spare_clean_rows: bool = False,
+    ) -> None:
+        """Run some layers of the chain. A run that does not end follows the wall clock instead of ``as_of``."""
+        messages = self.topic(tables.spark, data_dir)
+        intervals = {layer: self.pace(layer) for layer in chain.in_flow_order(*layers)}
+        if any(intervals.values()):
+            chain.Chain(messages, tables, spare_clean_rows=spare_clean_rows).keep_running(intervals)
+        else:
+            chain.Chain(messages, tables, as_of, spare_clean_rows).catch_up(*layers)
+
 
 CATCH_UP = StreamRun()
 
@@ -80,16 +91,20 @@ def topic_to_gold(
 
     ``layers`` narrows the run to some of them. Location risk is rated as of ``as_of``, except that a run which
     does not end follows Silver's own clock. With ``spare_clean_rows`` a row without defects scores 100, not 90.
+    The views are there from the start; they are refreshed, and the rows counted, whenever Gold has advanced.
     """
-    tables = _run_chain(spark, data_dir, run, layers, as_of, spare_clean_rows)
+    tables = open_layers(spark, run.folder)
     chain.offer_views(tables)
-    logger.info("Rows per table: %s", tables.row_counts())
-    return tables.gold_daily.read().drop("avg_risk_score", "top_fraud_location", "top_fraud_hour")
+    run.carry(tables, data_dir, layers, as_of, spare_clean_rows)
+    chain.report(tables)
+    return tables.gold_daily.read().drop("avg_risk_score", "top_fraud_location", "top_fraud_hour", "updated_at")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Consume the topic into Bronze, flagging defects and setting corrupt messages aside."""
-    return with_flag_columns(_run_chain(spark, data_dir, run, ["bronze"]).bronze.read())
+    tables = open_layers(spark, run.folder)
+    run.carry(tables, data_dir, ["bronze"])
+    return with_flag_columns(tables.bronze.read())
 
 
 def stream_bronze_to_silver(
@@ -104,54 +119,42 @@ def stream_bronze_to_silver(
 
     The job also feeds Bronze from the topic. Turn ``ingest`` off where another application does that.
     """
-    layers = ["bronze", "silver"] if ingest else ["silver"]
-    tables = _run_chain(spark, data_dir, run, layers, spare_clean_rows=spare_clean_rows)
+    tables = open_layers(spark, run.folder)
+    run.carry(tables, data_dir, ["bronze", "silver"] if ingest else ["silver"], spare_clean_rows=spare_clean_rows)
     return tables.silver.read().select(*FACTS, *VERDICTS, "bronze_ingestion_time", "data_quality_score")
 
 
-def latency_topic_to_gold(spark: SparkSession, data_dir: str, *, waves: int = PROBE_WAVES) -> DataFrame:
-    """Replay the topic through a running chain in scratch space, and hold each layer's delay against the targets."""
-    messages = read_messages(spark, data_dir, for_parsing=False)
-    return probe.against_targets(probe.time_messages(messages, open_layers(spark), waves))
-
-
 def stream_silver_dedup(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Suppress transactions that are redelivered within 24 hours. Files must arrive in ingestion order."""
-    tables, feed = open_layers(spark, run.folder), run.ordered_source(spark, data_dir, "card_transactions")
+    tables = open_layers(spark, run.folder)
     passed = AppendTable(spark, tables.path("deduplicated"), SCHEMAS["card_transactions"])
     held_back = AppendTable(spark, tables.path("held_back"), f"{SCHEMAS['card_transactions']}, reason string")
     checkpoint = tables.checkpoint("deduplicated")
-    wait_for(dedup.start_redelivery_filter(feed, passed, held_back, checkpoint, run.pace("silver")))
+    _in_order(data_dir, run, SCHEMAS["card_transactions"], dedup.start_redelivery_filter, [passed, held_back], checkpoint)
     return passed.read().select("row_id", "transaction_id", "user_id", "amount", "event_time", "bronze_ingestion_time")
 
 
 def stream_gold_daily_upsert(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the daily summary current from the change feed, correcting past days for late rows."""
-    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
-    wait_for(gold.start_daily_summary(changes, tables.gold_daily, tables.checkpoint("gold_daily"), run.pace("gold")))
-    return tables.gold_daily.read()
+    return _keep_gold_table(spark, data_dir, run, "daily").drop("updated_at")
 
 
 def stream_gold_hourly_trends(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep the hourly trends current from the change feed, with whole hours and late rows counted."""
-    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
-    wait_for(gold.start_hourly_trends(changes, tables.gold_hourly, tables.checkpoint("gold_hourly"), run.pace("gold")))
-    return tables.gold_hourly.read()
+    return _keep_gold_table(spark, data_dir, run, "hourly")
 
 
 def stream_gold_location_risk(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Keep a sliding seven-day risk level per location, letting old rows and silent locations expire."""
-    tables, changes = open_layers(spark, run.folder), _changes(spark, data_dir, run)
-    checkpoint = tables.checkpoint("gold_locations")
-    wait_for(gold.start_location_risk(changes, tables.gold_locations, checkpoint, run.pace("gold")))
-    return tables.gold_locations.read()
+    return _keep_gold_table(spark, data_dir, run, "locations")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, run: StreamRun = CATCH_UP) -> DataFrame:
     """Log amounts that are unusual against their user's previous 30 days. Files must arrive in ingestion order."""
-    tables, feed = open_layers(spark, run.folder), run.ordered_source(spark, data_dir, "card_transactions")
+    tables = open_layers(spark, run.folder)
     alerts = AppendTable(spark, tables.path("outlier_alerts"), outliers.ALERT_SCHEMA)
-    wait_for(outliers.start_outlier_alerts(feed, alerts, tables.checkpoint("outlier_alerts"), run.pace("silver")))
+    checkpoint = tables.checkpoint("outlier_alerts")
+    _in_order(data_dir, run, outliers.INPUT_SCHEMA, outliers.start_outlier_alerts, [alerts], checkpoint)
     return alerts.read()
 
 
@@ -168,7 +171,8 @@ def stream_silver_lag_watch(spark: SparkSession, data_dir: str, run: StreamRun =
     tables = open_layers(spark, run.folder)
     log = AppendTable(spark, tables.path("lag_breaches"), monitors.BREACH_LOG_SCHEMA)
     messages, writes = run.topic(spark, data_dir), run.source(spark, data_dir, "silver_writes")
-    wait_for(monitors.start_lag_watch(messages, writes, log, tables.checkpoint("lag_breaches"), run.pace("silver")))
+    watch = monitors.start_lag_watch(messages, writes, log, tables.checkpoint("lag_breaches"), run.pace("silver"))
+    wait_for(watch, upkeep=lambda: tidy(log))
     return monitors.current_breaches(log.read())
 
 
@@ -185,26 +189,43 @@ def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun
     tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
     model = stored_model(read_silver(spark, data_dir), tables.path("fraud_model"))
     table = AppendTable(spark, tables.path("fraud_scores"), scoring.SCORE_SCHEMA)
-    wait_for(scoring.start_fraud_scoring(messages, model, table, tables.checkpoint("fraud_scores"), run.pace("bronze")))
+    scorer = scoring.start_fraud_scoring(messages, model, table, tables.checkpoint("fraud_scores"), run.pace("bronze"))
+    wait_for(scorer, upkeep=lambda: tidy(table))
     return table.read()
 
 
-def _run_chain(
-    spark: SparkSession,
-    data_dir: str,
-    run: StreamRun,
-    layers: Sequence[str],
-    as_of: datetime | None = None,
-    spare_clean_rows: bool = False,
-) -> Layers:
-    tables, messages = open_layers(spark, run.folder), run.topic(spark, data_dir)
-    intervals = {layer: run.pace(layer) for layer in chain.in_flow_order(*layers)}
-    if any(intervals.values()):
-        chain.Chain(messages, tables, spare_clean_rows=spare_clean_rows).keep_running(intervals)
-    else:
-        chain.Chain(messages, tables, as_of, spare_clean_rows).catch_up(*layers)
-    return tables
+def _keep_gold_table(spark: SparkSession, data_dir: str, run: StreamRun, name: str) -> DataFrame:
+    tables, changes = open_layers(spark, run.folder), gold.change_feed(run.source(spark, data_dir, "card_transactions"))
+    table = getattr(tables, f"gold_{name}")
+    wait_for(gold.start_gold(changes, gold.GoldTables(**{name: table}), tables.checkpoint(f"gold_{name}"), run.pace("gold")))
+    return table.read()
 
 
-def _changes(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    return gold.change_feed(run.source(spark, data_dir, "card_transactions"))
+def _in_order(
+    data_dir: str,
+    run: StreamRun,
+    schema: str,
+    start: Callable[..., StreamingQuery],
+    outputs: Sequence[AppendTable],
+    checkpoint: str,
+) -> None:
+    """Run a job that needs the transactions in ingestion order: sort what waits, then work it off in bounded steps.
+
+    All waiting files are sorted together. Giving a ``batch_size`` vouches that older files hold earlier rows.
+    """
+    spark, interval = outputs[0].spark, run.pace("silver")
+    queue = AppendTable(spark, f"{checkpoint}_queue", schema)
+    arrivals = run.source(spark, data_dir, "card_transactions", all_at_once=not run.batch_size)
+
+    def upkeep() -> None:
+        tidy(queue, [Follower(checkpoint)])
+        for table in outputs:
+            tidy(table)
+
+    sorting = start_sorting(arrivals, _INGESTION_ORDER, queue, f"{checkpoint}_sorting", interval)
+    try:
+        if not interval:
+            wait_for(sorting)
+        wait_for(sorting, start(queue.stream(), *outputs, checkpoint, interval), upkeep=upkeep)
+    finally:
+        sorting.stop()

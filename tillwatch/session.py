@@ -22,6 +22,8 @@ DEFAULTS = {
     # These two let the streams share their generated code and keep it from one micro-batch to the next.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A table that is kept tidy has fewer folders than this, and listing them takes less time than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.ui.enabled": "false",
 }
 
@@ -56,6 +58,11 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [future.result() for future in running]
 
 
+def all_at_once(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
+    """The results of independent ``calls``, such as a micro-batch's writes, run side by side."""
+    return in_parallel(spark, lambda call: call(), calls)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

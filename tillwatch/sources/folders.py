@@ -1,13 +1,19 @@
 """Folders on whichever Hadoop file system a path names."""
 
+import json
+import re
+import time
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+RETIRED = "_retired"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published under the same name first."""
@@ -21,7 +27,9 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -29,30 +37,60 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def write_file(self, name: str, content: bytes) -> str:
-        """Put a small new file into this folder and return its full address."""
-        path = self._files.makeQualified((self / name)._path)
-        with closing(self._files.create(path, False)) as stream:
-            stream.write(content)
-        return path.toString()
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, relative to this folder and in name order."""
+        matches = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.globStatus((self / pattern)._path))
+        if not matches:
+            return []
+        # All paths cross to Python in one call, as "{path,path}".
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(matches)[1:-1]
+        home = matches[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listed}".split(f",{home}/")[1:])
 
-    def glob(self, pattern: str) -> Iterator[str]:
-        """The paths below this folder that match a pattern, from the last in name order to the first."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        return (match.getPath().toString() for match in reversed(matches))
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the subfolders named ``column=value``, in ascending order.
 
-    def partition_values(self, column: str) -> Iterator[str]:
-        """The values of the subfolders named ``column=value``, in descending order."""
-        return (path.rpartition(f"/{column}=")[2] for path in self.glob(f"{column}=*"))
+        Anything else that is not hidden is an error, so that a table in another layout never passes for empty.
+        """
+        entries = self.glob("[^_.]*")
+        if foreign := [entry for entry in entries if not entry.startswith(f"{column}=")]:
+            raise ValueError(f"{self.path} holds {foreign[0]}, so it is no table of {column}=... folders")
+        return [entry.removeprefix(f"{column}=") for entry in entries]
+
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def row_group_sizes(self, file_name: str) -> list[int]:
         """The number of rows in each row group of a Parquet file in this folder; none if there is no such file."""
-        path, jvm = (self / file_name)._path, self.spark._jvm
+        path = (self / file_name)._path
         if not self._files.isFile(path):
             return []
-        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._files.getConf(), path)
+        footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._files.getConf(), path)
         return [group.getRowCount() for group in footer.getBlocks()]
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put a small new file into this folder, all at once, and return its full address."""
+        draft, target = self / f"_draft-{uuid4().hex}", self / name
+        with closing(self._files.create(draft._path)) as stream:
+            stream.write(content)
+        draft._rename(target)
+        return self._files.makeQualified(target._path).toString()
+
+    def write_json(self, name: str, value: Any) -> None:
+        self.write_file(name, json.dumps(value).encode())
+
+    def read_json(self, name: str) -> Any:
+        with closing(self._files.open((self / name)._path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def stamp(self, pattern: str) -> None:
+        """Date the matching files now, each a moment after the one before, with numbers in names in their order."""
+        millis = 0
+        for name in sorted(self.glob(pattern), key=lambda name: re.sub(r"\d+", lambda run: run[0].zfill(12), name)):
+            millis = max(millis + 1, time.time_ns() // 10**6)
+            self._files.setTimes((self / name)._path, millis, -1)
+
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new subfolder that Spark's readers skip. What the block leaves unpublished in it is removed."""
@@ -71,15 +109,25 @@ class Folder:
 
     def publish_as(self, target: "Folder") -> None:
         """Rename this folder to ``target``, so that readers see all of it or nothing."""
+        self._rename(target)
+
+    def retire(self, name: str) -> None:
+        """Keep a subfolder that readers no longer need under ``_retired``, where they do not list it."""
+        (self / name)._rename(self / f"{RETIRED}/{name}")
+
+    def _rename(self, target: "Folder") -> None:
         self._files.mkdirs(target._path.getParent())
         renamed = not target.exists() and self._files.rename(self._path, target._path)
         # Hadoop moves a folder into a target that has appeared in the meantime, and calls that a success.
-        if not renamed or (target / self._path.getName()).exists():
+        if not renamed or (target / self.path.rpartition("/")[2]).exists():
             raise ConcurrentWriteError(f"could not publish {target.path}")
 
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark.sparkContext._gateway._gateway_client)
+
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self) -> JavaObject:

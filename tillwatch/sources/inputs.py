@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwatch.session import shuffle_tasks
 from tillwatch.sources.folders import Folder
@@ -30,6 +30,9 @@ SCHEMAS = {
     "known_locations": "location string",
 }
 
+# By default Spark silently skips files that are a week older than the newest, as restored or copied ones can be.
+EVERY_FILE = {"maxFileAge": "1000000d"}
+
 _MIN_ROWS_PER_TASK = 100
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
@@ -41,7 +44,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_options: Mapping[str, int]) -> DataFrame:
     """One input table as a stream of its files, oldest first. Files added later are picked up."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_options)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE, **batch_options)
     # The file source wants a folder or a pattern; a pattern serves both a single file and a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -54,11 +57,14 @@ def bounded_batches(spark: SparkSession, files_per_batch: int | None = None) ->
     return {"maxBytesPerTrigger": tasks * _BATCH_BYTES_PER_TASK}
 
 
-def spread_dump(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def spread_dump(rows: DataFrame, data_dir: str, name: str, *, keep_together: Column | None = None) -> DataFrame:
     """Deal a table's ``rows`` out to all cores if it is a single file that would leave most of them idle.
 
     One task reads each row group. The shuffle pays only before costly work per row, such as parsing JSON.
+    Rows with the same integer in ``keep_together`` go to the same task.
     """
     groups = Folder(rows.sparkSession, data_dir).row_group_sizes(f"{name}.parquet")
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, sum(groups) // _MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows
+    if tasks <= 2 * len(groups):
+        return rows
+    return rows.repartition(tasks) if keep_together is None else rows.repartitionById(tasks, keep_together)

@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -26,11 +28,16 @@ class KafkaTopic:
         return cls(settings.pop("topic"), settings)
 
     def reader_options(self, tasks: int, messages_per_batch: int | None = None) -> dict[str, str]:
-        """Read from the earliest offset, in at least ``tasks`` tasks however few partitions the topic has."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
-        if messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(messages_per_batch)
-        return self._client_options() | options
+        """Read from the earliest offset, in at least ``tasks`` tasks however few partitions the topic has.
+
+        A backlog is worked off in batches of ``messages_per_batch``, by default as many as suit that many tasks.
+        """
+        return self._client_options() | {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(messages_per_batch or tasks * _BATCH_MESSAGES_PER_TASK),
+        }
 
     def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
         """The topic as a stream in the shape of ``topic_messages``."""
@@ -46,13 +53,14 @@ class KafkaTopic:
 
 
 def as_topic_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as ``topic_messages``, stamped with their micro-batch's time, which a retry keeps."""
+    """Kafka records as ``topic_messages`` with ``published_at``. They are ingested at their micro-batch's time."""
     return records.select(
         F.col("offset").alias("source_offset"),
         F.col("partition").alias("source_partition"),
         F.localtimestamp().alias("ingestion_timestamp"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("message"),
+        F.col("timestamp").alias("published_at"),
     )
 
 

@@ -1,61 +1,82 @@
 """The stored Bronze, Silver and Gold tables: their schemas and their places under one base folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.primitives.joins import stack
+from tillwatch.sources.compaction import Follower
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import SCHEMAS
-from tillwatch.sources.tables import AppendTable, SnapshotTable
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import BATCH_LOAD, AppendTable, SnapshotTable, all_files, batch_part
 
 _ENVELOPE = "source_partition int, source_offset bigint, ingestion_timestamp timestamp_ntz"
 _FIGURES = "total_transactions bigint, fraud_transactions bigint, fraud_rate decimal(5,2), total_amount decimal(38,2)"
 
 BRONZE_SCHEMA = f"""
     {_ENVELOPE}, raw_payload string, transaction_id string, event_time timestamp_ntz, amount decimal(15,2),
-    data_quality_flags map<string, string>, processing_stage string"""
-DEAD_LETTER_SCHEMA = f"{_ENVELOPE}, message_key string, message string, reason string"
+    data_quality_flags map<string, string>, processing_stage string, published_at timestamp, ingestion_date date"""
+DEAD_LETTER_SCHEMA = f"{_ENVELOPE}, message_key string, message string, reason string, ingestion_date date"
 QUARANTINE_SCHEMA = f"{_ENVELOPE}, transaction_id string, reason string, raw_payload string"
+REDRIVE_SCHEMA = """
+    source_partition int, source_offset bigint, transaction_id string, event_time timestamp_ntz,
+    amount decimal(15,2), outcome string"""
 SILVER_SCHEMA = f"""
     {SCHEMAS["card_transactions"]}, is_fraud boolean, fraud_reason string, risk_score decimal(5,2),
     location_risk_level string, hour_of_day int, day_of_week int, data_quality_score decimal(5,2),
-    source_partition int, source_offset bigint, event_date date"""
+    source_partition int, source_offset bigint, event_date date,
+    published_at timestamp, load string, loaded_at timestamp_ntz"""
 DAILY_SCHEMA = f"""
     summary_date date, {_FIGURES}, fraud_amount decimal(38,2), avg_risk_score decimal(5,2),
-    top_fraud_location string, top_fraud_hour int, unique_users_affected bigint"""
+    top_fraud_location string, top_fraud_hour int, unique_users_affected bigint, updated_at timestamp_ntz"""
 HOURLY_SCHEMA = f"hour_start timestamp_ntz, hour_end timestamp_ntz, {_FIGURES}"
 LOCATION_SCHEMA = f"location string, {_FIGURES}, risk_level string, last_updated timestamp_ntz"
 
 
 class SilverTable:
-    """Silver, kept as its own change feed.
+    """The one Silver table of batch jobs and streams, kept as its own change feed.
 
-    A row has ``sign`` 1. When an earlier delivery of its transaction turns up later, the row is appended
-    again with ``sign`` -1, together with its replacement. No stored file is ever rewritten.
+    A row has ``sign`` 1, the name of its ``load``, and that load's stamp in ``loaded_at``. To take a row back, a
+    copy with ``sign`` -1 goes to the retractions. No stored file is ever rewritten.
 
     Late and misdated rows give every batch dozens of dates. Folders therefore go by month, which keeps them few,
     and files by date, so that a scan can skip them on their statistics.
     """
 
-    _DELIVERY = ("transaction_id", "bronze_ingestion_time", "row_id")
+    _HISTORY = "history"
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SILVER_SCHEMA}, sign int, is_retraction boolean, event_month date"
-        self.log = AppendTable(spark, path, schema, ["is_retraction", "event_month"], cluster_by=["event_date"])
-
-    def append(self, added: DataFrame, retracted: DataFrame | None, part: str) -> int:
-        """Add and retract rows in one step. Returns the number of changes."""
-        changes = added.withColumn("sign", F.lit(1))
-        if retracted is not None:
-            changes = stack(changes, retracted.withColumn("sign", F.lit(-1)))
-        folders = {"is_retraction": F.col("sign") < 0, "event_month": F.trunc("event_date", "month")}
-        return self.log.append(changes.withColumns(folders), part)
-
-    def read(self) -> DataFrame:
-        """The current rows: one per transaction id."""
-        # Read apart from the rest, the retractions have a known size: the join is mostly a broadcast, or none.
-        added, retracted = self.log.read("is_retraction=false"), self.log.read("is_retraction=true")
-        return added.join(retracted, list(self._DELIVERY), "left_anti").drop("sign", "is_retraction")
+        layout = (f"{SILVER_SCHEMA}, sign int, event_month date", "event_month", "event_date")
+        self.additions = AppendTable(spark, path, *layout)
+        self.retractions = AppendTable(spark, f"{path}/_retractions", *layout)
+
+    def add(self, rows: DataFrame, load: str, stamp: Column) -> int:
+        """Add scored rows, unless this load has done so before. Returns their number."""
+        return self.additions.append(_as_changes(rows.withColumn("load", F.lit(load)), 1, stamp), load)
+
+    def retract(self, stored: DataFrame, load: str, stamp: Column) -> int:
+        """Take back rows of :meth:`read`, unless this load has done so before. Returns their number."""
+        return self.retractions.append(_as_changes(stored, -1, stamp), load)
+
+    def rebuild(self, history: DataFrame, stamp: Column) -> None:
+        """Make scored ``history`` the table's history. Only differences are written, so a repeat writes nothing."""
+        load = batch_part(self._HISTORY)
+        if not self.additions.is_empty():
+            content = F.struct("row_id", F.xxhash64(F.to_json(F.struct(*history.columns))).alias("hash")).alias("known")
+            wanted, present = (materialize(rows.select(content)) for rows in (history, self.read()))
+            earlier = self.read().where(F.col("load").startswith(BATCH_LOAD + self._HISTORY))
+            self.retract(earlier.join(wanted, content == F.col("known"), "left_anti"), load, stamp)
+            history = history.join(present, content == F.col("known"), "left_anti")
+        self.add(history, load, stamp)
+
+    def read(self, *, stamped: bool = False) -> DataFrame:
+        """The current rows."""
+        return _less(self.additions.read(stamped=stamped), self.retractions.read())
+
+    def live(self) -> DataFrame:
+        """The current rows, for a view that ``REFRESH TABLE`` brings up to date."""
+        return _less(self.additions.live(), all_files(self.retractions.folder, self.retractions.schema))
 
     def read_as(self, table: str) -> DataFrame:
         """The current rows with the columns of an input table."""
@@ -63,7 +84,11 @@ class SilverTable:
 
     def changes(self) -> DataFrame:
         """The signed changes as a stream."""
-        return self.log.stream()
+        return stack(self.additions.stream(), self.retractions.stream())
+
+    def batch_loaded_ids(self) -> DataFrame:
+        """The transaction ids that batch jobs add, as a stream that is never held back."""
+        return self.additions.stream(f"{BATCH_LOAD}*", in_steps=False).select("transaction_id").dropna()
 
 
 class Layers:
@@ -72,13 +97,15 @@ class Layers:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = str(base)
-        self.bronze = AppendTable(spark, self.path("bronze"), BRONZE_SCHEMA)
-        self.dead_letters = AppendTable(spark, self.path("dead_letters"), DEAD_LETTER_SCHEMA)
+        self.bronze = AppendTable(spark, self.path("bronze"), BRONZE_SCHEMA, "ingestion_date")
+        self.dead_letters = AppendTable(spark, self.path("dead_letters"), DEAD_LETTER_SCHEMA, "ingestion_date")
         self.silver = SilverTable(spark, self.path("silver"))
         self.quarantine = AppendTable(spark, self.path("quarantine"), QUARANTINE_SCHEMA)
+        self.redrive_outcomes = SnapshotTable(spark, self.path("redrive_outcomes"), REDRIVE_SCHEMA)
         self.gold_daily = SnapshotTable(spark, self.path("gold_daily"), DAILY_SCHEMA)
         self.gold_hourly = SnapshotTable(spark, self.path("gold_hourly"), HOURLY_SCHEMA)
         self.gold_locations = SnapshotTable(spark, self.path("gold_locations"), LOCATION_SCHEMA)
+        self.gold_receipts = Folder(spark, self.path("gold_receipts"))
 
     def path(self, table: str) -> str:
         """The folder of a table."""
@@ -88,13 +115,38 @@ class Layers:
         """The folder in which a streaming job keeps its position and state."""
         return self.path(f"checkpoints/{job}")
 
+    def appended_by(self, layer: str) -> list[tuple[AppendTable, list[Follower]]]:
+        """The tables that grow with each micro-batch of a layer, and the streams that follow them."""
+        silver, gold = self.checkpoint("silver"), self.checkpoint("gold")
+        return {
+            "bronze": [(self.bronze, [Follower(silver)]), (self.dead_letters, [])],
+            "silver": [(self.silver.additions, [Follower(gold), Follower(silver, BATCH_LOAD)]), (self.quarantine, [])],
+            "gold": [],
+        }[layer]
+
     def topic_messages(self) -> DataFrame:
         """Every message that was consumed, sound or corrupt. Only the corrupt ones still have their key."""
         messages = stack(self.bronze.read().withColumnRenamed("raw_payload", "message"), self.dead_letters.read())
         return messages.select(StructType.fromDDL(SCHEMAS["topic_messages"]).names)
 
+    def still_quarantined(self) -> DataFrame:
+        """The quarantined rows, with their reasons, that no redrive has settled."""
+        settled = self.redrive_outcomes.read().where(F.col("outcome") != "STILL_INVALID")
+        return self.quarantine.read().join(settled, ["source_partition", "source_offset"], "left_anti")
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each table, from one Spark job."""
-        names = ("bronze", "dead_letters", "silver", "quarantine", "gold_daily", "gold_hourly", "gold_locations")
-        rows = stack(*(getattr(self, name).read().select(F.lit(name).alias("table")) for name in names))
-        return dict.fromkeys(names, 0) | dict(rows.groupBy("table").count().collect())
+        names = ("bronze", "dead_letters", "silver", "gold_daily", "gold_hourly", "gold_locations")
+        tables = {name: getattr(self, name).read() for name in names} | {"quarantine": self.still_quarantined()}
+        rows = stack(*(table.select(F.lit(name).alias("table")) for name, table in tables.items()))
+        return dict.fromkeys(tables, 0) | dict(rows.groupBy("table").count().collect())
+
+
+def _as_changes(rows: DataFrame, sign: int, stamp: Column) -> DataFrame:
+    return rows.withColumns({"sign": F.lit(sign), "loaded_at": stamp, "event_month": F.trunc("event_date", "month")})
+
+
+def _less(added: DataFrame, retracted: DataFrame) -> DataFrame:
+    """Stored apart from the rest, the retractions have a known size: the join is mostly a broadcast, or none."""
+    identity = F.struct("load", "row_id", "transaction_id")
+    return added.join(retracted.select(identity.alias("gone")), identity == F.col("gone"), "left_anti").drop("sign")

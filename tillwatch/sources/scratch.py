@@ -52,14 +52,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Keep ``rows`` in memory or on disk for the length of a block, and yield their number.
+def cached(rows: DataFrame, **aggregates: Column) -> Iterator[dict[str, Any]]:
+    """Keep the ``rows`` of a bounded micro-batch at hand for the length of a block, and yield some aggregates of them.
 
     The lineage stays, so what a lost executor held is computed again.
     """
     # Compressing a cache that is read twice costs more than both reads.
     with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
         try:
-            yield rows.persist().count()
+            values = (value.alias(name) for name, value in aggregates.items())
+            yield rows.persist().agg(F.count("*").alias("size"), *values).collect()[0].asDict()
         finally:
             rows.unpersist()

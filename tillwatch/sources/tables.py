@@ -1,210 +1,284 @@
 """Stored Parquet tables whose writes are safe to repeat and to interrupt.
 
 Every write goes to a hidden folder that is then renamed into place. Nothing that was published is ever
-changed or removed. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
+changed or deleted. Like Spark's streaming checkpoints, this needs a file system with atomic renames.
 
 A repeated write is computed in full and only then discarded, because a stateful stream commits its state
 as its rows are computed.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.primitives.joins import stack, upsert
-from tillwatch.sources.folders import Folder
-from tillwatch.sources.inputs import bounded_batches
+from tillwatch.sources.folders import RETIRED, Folder
+from tillwatch.sources.inputs import EVERY_FILE, bounded_batches
+
+BATCH_LOAD = "batch-"
+MERGED = "_merged"
+MERGE_RECORD = "merge.json"
 
 # Columns of ids and payloads give up on a dictionary early; places and merchants still fit into one.
-_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
+_MAX_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass
-class _Table:
-    """A table has subfolders by ``partition_by``. Its files are cut by ``cluster_by``, by default the same."""
+class Table:
+    """A table has subfolders by ``partition_by``. With ``cluster_by``, each write is shuffled to cut files by that."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
+    partition_by: str | None = None
+    cluster_by: str | None = None
 
     def __post_init__(self) -> None:
         self.folder = Folder(self.spark, self.path)
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
 
-    def _write(self, rows: DataFrame, staged: Folder) -> int:
-        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
-        if clusters := self.cluster_by or self.partition_by:
+    def _write(self, rows: DataFrame, staged: Folder, *outer_folders: str, **observed: Column) -> dict[str, Any]:
+        """Write ``rows`` in this table's types, with nulls for absent columns, and return the ``observed`` values."""
+        rows = rows.selectExpr(*self._typed(rows.columns), *outer_folders)
+        if self.cluster_by:
             # Rebalancing keeps each small cluster in one file and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *clusters)
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**_PARQUET_OPTIONS)
-        writer.partitionBy(*self.partition_by).parquet(staged.path)
-        return observation.get["rows"]
+            rows = rows.hint("rebalance", self.cluster_by)
+        if observed:
+            rows = rows.observe(observation := Observation(), *(value.alias(name) for name, value in observed.items()))
+        writer = rows.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        writer.partitionBy(*outer_folders, *filter(None, [self.partition_by])).parquet(staged.path)
+        return observation.get if observed else {}
+
+    def _refuse_other_layouts(self, subfolders: str) -> None:
+        self.folder.partition_values(subfolders)
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.sql(f"SELECT {', '.join(self._typed([]))} LIMIT 0")
+
+    def _typed(self, present: Sequence[str]) -> list[str]:
+        values = ((field, f"`{field.name}`" if field.name in present else "NULL") for field in self.schema)
+        return [f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`" for field, value in values]
+
 
+class Merge(NamedTuple):
+    """The outcome of the latest compaction: the ``merged`` pieces to read, and when each piece was ``replaced``."""
 
-class AppendTable(_Table):
-    """A table that grows by named parts. Appending under a name that exists changes nothing."""
+    number: int
+    merged: list[str]
+    replaced: dict[str, float]
+
+
+class AppendTable(Table):
+    """A table that grows by named parts. Appending under a name that exists changes nothing.
+
+    A *piece* is a folder of files: a part, or one partition of it. Readers take merged pieces in the place of those
+    that compaction replaced, whereas streams only ever follow the parts, so they meet each row once.
+    """
 
     def with_columns(self, columns: str) -> "AppendTable":
         """The same table with further columns, which are null in the parts that were written without them."""
         return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(columns)]))
 
     def parts(self) -> list[str]:
-        return sorted(self.folder.partition_values("part"))
+        """The names of the parts that are not yet retired."""
+        return self.folder.partition_values("part")
+
+    def is_empty(self) -> bool:
+        return not self.parts() and not self.last_merge().merged
+
+    def was_streamed_to(self) -> bool:
+        """Whether any part has come from a stream rather than from a batch load."""
+        parts = self.parts() + (self.folder / RETIRED).partition_values("part")
+        return not all(part.startswith(BATCH_LOAD) for part in parts)
 
     def append(self, rows: DataFrame, part: str) -> int:
         """Add ``rows`` and return how many were added. No rows leave no part."""
-        target = self.folder / f"part={part}"
         with self.folder.staging() as staged:
-            written = self._write(rows, staged)
-            if not written or target.exists():
-                return 0
-            staged.publish_as(target)
-        return written
-
-    def is_empty(self, partition: str = "") -> bool:
-        """Whether :meth:`read` has no rows, without a Spark job."""
-        return next(self.folder.glob(f"part=*/{partition}"), None) is None
-
-    def read(self, partition: str = "") -> DataFrame:
-        """All rows, or those of one ``column=value`` of the first partition column."""
-        parts = self.folder / f"part=*/{partition}"
-        return _read(self.folder, [] if self.is_empty(partition) else [parts.path], self.schema)
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream, without the partition columns."""
-        self.folder.create()
-        stored = StructType([field for field in self.schema if field.name not in self.partition_by])
-        reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", "true")
-        return reader.options(**bounded_batches(self.spark)).parquet(self.folder.path)
-
-
-class SnapshotTable(_Table):
-    """A table that each write replaces as a whole. Readers see the latest complete version."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest version, or the latest below ``before``; empty if there is none."""
-        if (version := _latest_version(self.folder, before)) < 0:
-            return _read(self.folder, [], self.schema)
-        latest = _version_folder(self.folder, version)
-        return _read(latest, [latest.path], self.schema)
-
-    def replace(self, rows: DataFrame) -> int:
-        """Store ``rows`` as the next version and return their number."""
-        return self._publish(rows, _next_version(self.folder))
+            written = self._write(rows, staged, size=F.count("*"))["size"]
+            return written if written and self._publish(staged, part) else 0
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Insert or replace ``rows`` by key, then hold on to the rows that meet ``keep`` (by default, all).
+    def append_parts(self, rows: DataFrame, part: Column) -> None:
+        """Add ``rows`` as many parts, with one write."""
+        with self.folder.staging() as staged:
+            self._write(rows.withColumn("part", part), staged, "part")
+            for name in staged.partition_values("part"):
+                self._publish(staged / f"part={name}", name)
+
+    def read(self, *, stamped: bool = False) -> DataFrame:
+        """All rows. If ``stamped``, ``stored_at`` tells when each became visible."""
+        table = self.with_columns("stored_at timestamp") if stamped else self
+        return table.read_pieces(self.pieces())
+
+    def pieces(self) -> list[str]:
+        """The pieces that make up the table now, relative to its folder."""
+        fresh = self.folder.glob(self.piece_pattern()) if self.parts() else []
+        merge = self.last_merge()
+        return merge.merged + [piece for piece in fresh if piece not in merge.replaced]
+
+    def piece_pattern(self, part: str = "*") -> str:
+        return f"part={part}/{self.partition_by}=*" if self.partition_by else f"part={part}"
+
+    def read_pieces(self, pieces: Sequence[str]) -> DataFrame:
+        """The rows of some pieces."""
+        frames = []
+        for base in ("", f"{MERGED}/"):
+            if paths := [f"{self.folder.path}/{piece}" for piece in pieces if piece.startswith(f"{base}part=")]:
+                reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder.path}/{base}")
+                rows = reader.parquet(*paths, pathGlobFilter="*.parquet")
+                if "stored_at" in self.schema.names:
+                    rows = rows.withColumn("stored_at", F.coalesce("stored_at", "_metadata.file_modification_time"))
+                frames.append(rows.selectExpr(*self.schema.names))
+        return stack(*frames) if frames else self._no_rows()
+
+    def last_merge(self) -> Merge:
+        merges = self.folder / MERGED
+        numbers = merges.partition_values("part")
+        return Merge(**merges.read_json(f"part={numbers[-1]}/{MERGE_RECORD}")) if numbers else Merge(-1, [], {})
+
+    def stream(self, parts: str = "*", *, in_steps: bool = True) -> DataFrame:
+        """The rows of the matching parts as a stream, in the order of their arrival, without the partition column."""
+        self._refuse_other_layouts("part")
+        stored = StructType([field for field in self.schema if field.name != self.partition_by])
+        options = EVERY_FILE | (bounded_batches(self.spark) if in_steps else {})
+        reader = self.spark.readStream.schema(stored).options(**options, recursiveFileLookup=True)
+        return reader.parquet(f"{self.folder.path}/{self.piece_pattern(parts)}")
+
+    def live(self) -> DataFrame:
+        """:meth:`read` through paths that never change, so that ``REFRESH TABLE`` brings a view of it up to date."""
+        self._refuse_other_layouts("part")
+        records = "number int, merged array<string>, replaced map<string, double>"
+        merges = all_files(self.folder / MERGED, records, "json")
+        listed = F.max_by(F.concat("merged", F.map_keys("replaced")), "number")
+        named = merges.agg(listed.alias("pieces")).select(F.explode("pieces").alias("named_piece"))
+
+        piece = F.regexp_extract("_metadata.file_path", rf"(({MERGED}/)?part=[^/]+(/[^/=]+=[^/]+)?)/[^/]+$", 1)
+        roots = (all_files(root, self.schema) for root in (self.folder, self.folder / MERGED))
+        rows = stack(*(root.withColumn("piece", piece) for root in roots))
+        # The record is refreshed first, so it never names a piece that the listing of the rows lacks.
+        joined = F.broadcast(named).join(rows, F.col("named_piece") == F.col("piece"), "right")
+        is_current = F.col("piece").startswith(MERGED) == F.col("named_piece").isNotNull()
+        return joined.where(is_current).select(*(name for name in self.schema.names if name != self.partition_by))
+
+    def _publish(self, staged: Folder, part: str) -> bool:
+        target = self.folder / f"part={part}"
+        if target.exists() or (self.folder / f"{RETIRED}/part={part}").exists():
+            return False
+        # Streams take files in the order of their times, which also record when the rows became visible.
+        staged.stamp("*/*.parquet" if self.partition_by else "*.parquet")
+        staged.publish_as(target)
+        return True
 
-        This rewrites the table, which suits summaries. Of two writers that start from one version, one fails.
-        """
-        version = _next_version(self.folder)
-        merged = upsert(self.read(before=version), rows, keys) if version else rows
-        self._publish(merged if keep is None else merged.where(keep), version)
 
-    def _publish(self, rows: DataFrame, version: int) -> int:
-        with self.folder.staging() as staged:
-            written = self._write(rows, staged)
-            staged.publish_as(_version_folder(self.folder, version))
-        return written
+class SnapshotTable(Table):
+    """A table that each write replaces as a whole. Readers see the latest complete version.
 
+    The last ``VERSIONS_IN_PLACE`` stay where running queries expect them; older ones are retired.
+    """
 
-class RunningTotals(SnapshotTable):
-    """A stream's sums and maxima per key, with one version per micro-batch so that a repeated batch counts once."""
+    VERSIONS_IN_PLACE = 16
 
-    def __init__(self, spark: SparkSession, path: str, *, keys: str, sums: str, maxima: str | None = None):
-        super().__init__(spark, path, ", ".join(filter(None, (keys, sums, maxima))))
-        self._keys, self._sums = StructType.fromDDL(keys).names, StructType.fromDDL(sums).names
+    def latest_version(self) -> int | None:
+        return max(_versions(self.folder), default=None)
 
-    def add(self, changes: DataFrame, batch_number: int) -> DataFrame:
-        """Add a batch's ``changes`` to the totals of the batches before it, and return the new totals."""
-        measures = (name for name in self.schema.names if name not in self._keys)
-        merged = ((F.sum if name in self._sums else F.max)(name).alias(name) for name in measures)
-        totals = stack(self.read(before=batch_number), changes).groupBy(*self._keys).agg(*merged)
-        target = _version_folder(self.folder, batch_number)
-        with self.folder.staging() as staged:
-            self._write(totals, staged)
-            if not target.exists():
-                staged.publish_as(target)
-        return _read(target, [target.path], self.schema)
+    def read(self) -> DataFrame:
+        """The latest version; empty if there is none."""
+        return self._read(_versions(self.folder))
 
+    def live(self) -> DataFrame:
+        """The latest version with rows, through a path that never changes, for views that ``REFRESH TABLE`` updates."""
+        self._refuse_other_layouts("version")
+        version = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]+$", 1)
+        rows = all_files(self.folder, self.schema).withColumn("version", version)
+        return rows.join(rows.agg(F.max("version").alias("version")), "version", "left_semi").drop("version")
 
-class DatedLog(_Table):
-    """A stream's own history, filed by date so that reading a few days never lists the others."""
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next version."""
+        self._publish(rows, _versions(self.folder))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, date_column: str):
-        super().__init__(spark, path, schema, [date_column])
-        self.date_column = date_column
+    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+        """Insert or replace ``rows`` by key, then hold on to the rows that meet ``keep`` (by default, all).
 
-    def append(self, rows: DataFrame, batch_number: int) -> list[date]:
-        """File a batch's rows and return their dates. A repeat adds only the dates that are missing."""
+        This rewrites the table, which suits summaries. Of two writers that start from one version, one fails.
+        """
+        versions = _versions(self.folder)
+        merged = upsert(self._read(versions), rows, keys) if versions else rows
+        self._publish(merged if keep is None else merged.where(keep), versions)
+
+    def _read(self, versions: Sequence[int]) -> DataFrame:
+        if not versions:
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{version_name(versions[-1])}")
+
+    def _publish(self, rows: DataFrame, earlier: Sequence[int]) -> None:
         with self.folder.staging() as staged:
             self._write(rows, staged)
-            days = sorted(staged.partition_values(self.date_column))
-            for day in days:
-                target = self.folder / f"{self.date_column}={day}/batch={batch_number}"
-                if not target.exists():
-                    (staged / f"{self.date_column}={day}").publish_as(target)
-        return [date.fromisoformat(day) for day in days]
+            staged.publish_as(self.folder / version_name(max(earlier, default=-1) + 1))
+        for version in earlier[: 1 - self.VERSIONS_IN_PLACE]:
+            self.folder.retire(version_name(version))
+
 
-    def days_between(self, first: date, last: date) -> list[date]:
-        """The dates from ``first`` through ``last`` that have rows."""
-        filed = map(date.fromisoformat, self.folder.partition_values(self.date_column))
-        return [day for day in filed if first <= day <= last]
+def batch_part(purpose: str) -> str:
+    """A new name for a part that no stream writes."""
+    return f"{BATCH_LOAD}{purpose}-{uuid4().hex}"
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of dates that have some, each with the number of the ``batch`` that filed it."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        return _read(self.folder, [f"{self.folder.path}/{self.date_column}={day}" for day in days], schema)
 
+def append_routed(rows: DataFrame, route: Column, tables: Mapping[str, AppendTable], part: str) -> dict[str, int]:
+    """Add each row to the table that ``route`` names for it, in one pass. Returns the rows added to each.
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    The tables must be partitioned alike and lie on one file system.
+    """
+    first, fields = next(iter(tables.values())), {f.name: f for table in tables.values() for f in table.schema}
+    sizes = {name: F.count_if(F.col("route") == name) for name in tables}
+    with first.folder.staging() as staged:
+        joint = replace(first, schema=StructType(list(fields.values())))
+        written = joint._write(rows.withColumn("route", route), staged, "route", **sizes)
+        return {
+            name: written[name] if written[name] and table._publish(staged / f"route={name}", part) else 0
+            for name, table in tables.items()
+        }
+
+
+def all_files(folder: Folder, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """Whatever is published below a folder, which is created if it is not there yet."""
+    folder.create()
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_format}"}
+    return folder.spark.read.load(folder.path, file_format, schema, **options)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the snapshot table at ``path`` and return it as stored."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of any snapshot table, with the schema that it was written in."""
-    folder = Folder(spark, path)
-    if (version := _latest_version(folder)) < 0:
+    if not (versions := _versions(Folder(spark, path))):
         raise FileNotFoundError(f"no table has been written to {path}")
-    return spark.read.parquet(_version_folder(folder, version).path)
+    return spark.read.parquet(f"{path}/{version_name(versions[-1])}")
 
 
 def write_report(document: DataFrame, path: str) -> str:
     """Write a one-row DataFrame as one JSON document beside the earlier ones. Returns its folder."""
     folder = Folder(document.sparkSession, path)
-    target = _version_folder(folder, _next_version(folder))
+    target = folder / version_name(max(_versions(folder), default=-1) + 1)
     with folder.staging() as staged:
         document.coalesce(1).write.option("ignoreNullFields", "false").json(staged.path)
         staged.publish_as(target)
     return target.path
 
 
-def _read(base: Folder, paths: Sequence[str], schema: StructType) -> DataFrame:
-    if not paths:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        return base.spark.range(0).limit(0).selectExpr(*nulls)
-    return base.spark.read.schema(schema).option("basePath", base.path).parquet(*paths).select(*schema.names)
-
-
-def _latest_version(folder: Folder, before: int | None = None) -> int:
-    versions = map(int, folder.partition_values("version"))
-    return next((version for version in versions if before is None or version < before), -1)
-
-
-def _version_folder(folder: Folder, version: int) -> Folder:
-    return folder / f"version={version:010d}"
+def version_name(version: int) -> str:
+    return f"version={version:010d}"
 
 
-def _next_version(folder: Folder) -> int:
-    return _latest_version(folder) + 1
+def _versions(folder: Folder) -> list[int]:
+    return list(map(int, folder.partition_values("version")))

@@ -4,12 +4,11 @@ import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.payload import REQUIRED_MEMBERS
 from tillwatch.operators import bronze
-from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import AppendTable
+from tillwatch.sources.tables import AppendTable, append_routed
 from tillwatch.streaming.runner import Batch, start_stream
 
 logger = logging.getLogger(__name__)
@@ -17,16 +16,13 @@ logger = logging.getLogger(__name__)
 BRONZE_INTERVAL = "1 second"
 
 
-def store_messages(messages: DataFrame, table: AppendTable, dead_letters: AppendTable, part: str) -> Counter[str]:
-    """Append each message, flagged, to the Bronze ``table``, or with a reason to ``dead_letters``.
+def store_messages(judged: DataFrame, table: AppendTable, dead_letters: AppendTable, part: str) -> Counter[str]:
+    """Append each of :func:`bronze.judged_messages` to the Bronze ``table`` or to ``dead_letters``, in one pass.
 
     Returns how many of each were new, as ``consumed`` and ``errors``.
     """
-    decoded = bronze.decode(messages, *REQUIRED_MEMBERS)
-    with cached(decoded) as size:
-        consumed = table.append(bronze.bronze_rows(decoded), part)
-        errors = dead_letters.append(bronze.dead_letters(decoded), part) if consumed < size else 0
-    return Counter(consumed=consumed, errors=errors)
+    route = F.when(F.col("reason").isNull(), "consumed").otherwise("errors")
+    return Counter(append_routed(judged, route, {"consumed": table, "errors": dead_letters}, part))
 
 
 def start_bronze_ingest(
@@ -43,4 +39,4 @@ def start_bronze_ingest(
         counts.update(store_messages(batch.rows, table, dead_letters, batch.name))
         logger.info("Bronze batch %d: %d consumed and %d errors", batch.number, counts["consumed"], counts["errors"])
 
-    return start_stream(messages, store, checkpoint, interval)
+    return start_stream(bronze.judged_messages(messages), store, checkpoint, interval, fills=[table, dead_letters])

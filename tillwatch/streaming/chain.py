@@ -1,35 +1,40 @@
-"""The whole way from the topic to Gold. Each job has its own checkpoint, so any layer can restart alone."""
+"""The whole way from the topic to Gold. Each layer has its own checkpoint, so any can restart alone."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.masks import ANALYST_ROLE
 from tillwatch.operators.gold import COMPLIANCE_VIEW, compliance_view
-from tillwatch.operators.privacy import offer_masked_view
+from tillwatch.operators.privacy import MASKED_VIEW, offer_masked_view
+from tillwatch.sources.compaction import tidy
 from tillwatch.sources.layers import Layers
 from tillwatch.streaming.bronze import BRONZE_INTERVAL, start_bronze_ingest
-from tillwatch.streaming.gold import GOLD_INTERVAL, start_daily_summary, start_hourly_trends, start_location_risk
-from tillwatch.streaming.runner import wait_for
+from tillwatch.streaming.gold import GOLD_INTERVAL, GoldTables, start_gold
+from tillwatch.streaming.runner import finished_batches, wait_for
 from tillwatch.streaming.silver import SILVER_INTERVAL, start_silver_load
 
+logger = logging.getLogger(__name__)
+
 # The layers in the order of the flow, and how often each usually looks for new rows.
 INTERVALS = {"bronze": BRONZE_INTERVAL, "silver": SILVER_INTERVAL, "gold": GOLD_INTERVAL}
 LAYERS = tuple(INTERVALS)
+VIEWS = (MASKED_VIEW, COMPLIANCE_VIEW)
 
 
 @dataclass(frozen=True)
 class Chain:
-    """The streaming jobs that carry a stream of ``messages`` into ``tables``.
+    """The streaming jobs that carry a stream of ``messages`` into ``tables``. Only Bronze needs the messages.
 
-    ``as_of`` fixes the clock of the location risk, which otherwise follows Silver's processing time.
+    ``as_of`` stamps the run's loads and fixes the clock of the location risk; else both follow the wall clock.
     """
 
-    messages: DataFrame
+    messages: DataFrame | None
     tables: Layers
     as_of: datetime | None = None
     spare_clean_rows: bool = False
@@ -37,40 +42,46 @@ class Chain:
     def catch_up(self, *layers: str) -> None:
         """Let one layer after the other process what is waiting for it."""
         for layer in in_flow_order(*layers):
-            with self.running({layer: None}) as jobs:
-                wait_for(*jobs[layer])
+            wait_for(self._start(layer, None))
+        self._tidy(*layers)
 
     def keep_running(self, intervals: Mapping[str, str]) -> None:
-        """Run layers side by side until one of their jobs fails or all are stopped."""
+        """Run layers side by side until one fails or all are stopped. Each batch of Gold is followed by a report."""
         with self.running(intervals) as jobs:
-            wait_for(*(query for queries in jobs.values() for query in queries))
+            reported = 0
+
+            def report_news() -> None:
+                nonlocal reported
+                if "gold" in jobs and (finished := finished_batches(jobs["gold"])) > reported:
+                    reported = finished
+                    report(self.tables)
+
+            wait_for(*jobs.values(), each_second=report_news, upkeep=lambda: self._tidy(*jobs))
 
     @contextmanager
-    def running(self, intervals: Mapping[str, str | None]) -> Iterator[dict[str, list[StreamingQuery]]]:
-        """Start the jobs of each layer at its interval, and stop all of them when the block ends."""
-        starters = {"bronze": self._bronze, "silver": self._silver, "gold": self._gold}
-        jobs: dict[str, list[StreamingQuery]] = {layer: [] for layer in in_flow_order(*intervals)}
+    def running(self, intervals: Mapping[str, str]) -> Iterator[dict[str, StreamingQuery]]:
+        """Start each layer at its interval, and stop all of them when the block ends."""
+        jobs = {}
         with ExitStack() as cleanup:
-            for layer, queries in jobs.items():
-                for query in starters[layer](intervals[layer]):
-                    cleanup.callback(query.stop)
-                    queries.append(query)
+            for layer in in_flow_order(*intervals):
+                jobs[layer] = self._start(layer, intervals[layer])
+                cleanup.callback(jobs[layer].stop)
             yield jobs
 
-    def _bronze(self, interval: str | None) -> Iterator[StreamingQuery]:
-        tables, checkpoint = self.tables, self.tables.checkpoint("bronze")
-        yield start_bronze_ingest(self.messages, tables.bronze, tables.dead_letters, checkpoint, interval)
+    def _start(self, layer: str, interval: str | None) -> StreamingQuery:
+        tables, checkpoint = self.tables, self.tables.checkpoint(layer)
+        if layer == "bronze":
+            return start_bronze_ingest(self.messages, tables.bronze, tables.dead_letters, checkpoint, interval)
+        if layer == "silver":
+            new_rows, spare = tables.bronze.stream(), self.spare_clean_rows
+            return start_silver_load(new_rows, tables.silver, tables.quarantine, checkpoint, interval, spare, self.as_of)
+        gold = GoldTables(tables.gold_daily, tables.gold_hourly, tables.gold_locations, tables.gold_receipts)
+        return start_gold(tables.silver.changes(), gold, checkpoint, interval, as_of=self.as_of)
 
-    def _silver(self, interval: str | None) -> Iterator[StreamingQuery]:
-        tables, checkpoint = self.tables, self.tables.checkpoint("silver")
-        new_rows, spare = tables.bronze.stream(), self.spare_clean_rows
-        yield start_silver_load(new_rows, tables.silver, tables.quarantine, checkpoint, interval, spare)
-
-    def _gold(self, interval: str | None) -> Iterator[StreamingQuery]:
-        tables, checkpoint, feed = self.tables, self.tables.checkpoint, self.tables.silver.changes()
-        yield start_daily_summary(feed, tables.gold_daily, checkpoint("gold_daily"), interval)
-        yield start_hourly_trends(feed, tables.gold_hourly, checkpoint("gold_hourly"), interval)
-        yield start_location_risk(feed, tables.gold_locations, checkpoint("gold_locations"), interval, as_of=self.as_of)
+    def _tidy(self, *layers: str) -> None:
+        for layer in layers:
+            for table, followers in self.tables.appended_by(layer):
+                tidy(table, followers)
 
 
 def in_flow_order(*layers: str) -> list[str]:
@@ -81,8 +92,28 @@ def in_flow_order(*layers: str) -> list[str]:
 
 
 def offer_views(tables: Layers, role: str = ANALYST_ROLE) -> None:
-    """Give this session's SQL users the masked Silver view and the compliance view of the tables as they are."""
-    silver = tables.silver.read()
-    offer_masked_view(silver, role)
-    view = compliance_view(silver, tables.gold_daily.read(), tables.gold_locations.read())
+    """Give this session's SQL users the masked Silver view and the compliance view.
+
+    ``REFRESH TABLE`` on a view, or :func:`refresh_views`, shows what any job has loaded since.
+    """
+    offer_masked_view(tables.silver.live(), role)
+    offer_compliance_view(tables.silver.live(), tables)
+
+
+def offer_compliance_view(silver: DataFrame, tables: Layers) -> DataFrame:
+    """Register and return the view of ``silver`` beside the current daily and location tables."""
+    view = compliance_view(silver, tables.gold_daily.live(), tables.gold_locations.live())
     view.createOrReplaceTempView(COMPLIANCE_VIEW)
+    return view
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Bring those of the views up to date that this session has."""
+    for view in filter(spark.catalog.tableExists, VIEWS):
+        spark.catalog.refreshTable(view)
+
+
+def report(tables: Layers) -> None:
+    """Refresh the views and log the rows of every table."""
+    refresh_views(tables.spark)
+    logger.info("Rows per table: %s", tables.row_counts())

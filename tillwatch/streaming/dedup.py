@@ -5,21 +5,26 @@ and they collapse a flood of copies before the shuffle. The micro-batch's time,
 retries a batch, marks in which batch a row was first seen.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import times
 from tillwatch.primitives.joins import broadcast_if_small, stack
 from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import AppendTable
+from tillwatch.sources.tables import AppendTable, append_routed
 from tillwatch.streaming.runner import Batch, start_stream
 
+logger = logging.getLogger(__name__)
+
 RETENTION = timedelta(hours=24)
 
+_SIGHTING = ("transaction_id", "bronze_ingestion_time", "row_id")
+
 
 def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Emit each combination of ``keys`` once, in the batch that first holds it."""
@@ -37,29 +42,27 @@ def new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return news.select(*keys, "first.*", (F.col("known_since") != now).alias("supersedes")).drop("seen_at")
 
 
-def after_silence(transactions: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
-    """The ``row_id`` of each row, of a stream in ingestion order, whose id was silent for more than ``retention``.
+def period_verdicts(sightings: DataFrame) -> DataFrame:
+    """Per ``transaction_id`` and ``period``: the ``passing`` row, if its id was silent for more than ``RETENTION``.
 
-    Time is cut into periods of that length. Only an id's first row in a period can pass, and only the id's
-    last row in the period before can stop it. The watermark forgets older periods; it leaves one period of
-    slack for disorder, and rows that are later than that do not pass.
+    Time is cut into periods of that length. Only the row of an id that was ``seen_at`` first in a period can pass,
+    and only the id's last row in the period before can stop it. On a stream, the watermark forgets older periods.
+    It leaves one period of slack for disorder; rows that are later than that get no verdict.
     """
-    now, seconds = F.current_timestamp(), int(retention.total_seconds())
     ingested, ahead = F.col("bronze_ingestion_time"), F.col("ahead")
-    period = F.timestamp_seconds((times.epoch_steps(ingested, retention) + ahead) * seconds)
     periods = (
-        transactions.select("transaction_id", ingested, "row_id", F.explode(F.lit([0, 1])).alias("ahead"))
-        .withColumns({"period": period, "seen_at": now})
-        .withWatermark("period", f"{3 * seconds} seconds")
+        sightings.select(*_SIGHTING, "seen_at", F.explode(F.lit([0, 1])).alias("ahead"))
+        .withColumn("period", _period(ahead))
+        .withWatermark("period", f"{3 * int(RETENTION.total_seconds())} seconds")
         .groupBy("transaction_id", "period")
         .agg(
             F.min(F.when(ahead == 0, F.struct("seen_at", ingested, "row_id"))).alias("first"),
             F.max(F.when(ahead == 1, ingested)).alias("last_before"),
         )
     )
-    firsts = periods.select("first.*", "last_before").where(F.col("seen_at") == now)
-    silence = ingested - F.col("last_before")
-    return firsts.where(silence.isNull() | (silence > times.interval(retention))).select("row_id")
+    silence = F.col("first.bronze_ingestion_time") - F.col("last_before")
+    passing = F.when(silence.isNull() | (silence > times.interval(RETENTION)), F.col("first.row_id"))
+    return periods.select("transaction_id", "period", F.struct(passing.alias("passing")).alias("verdict"))
 
 
 def start_redelivery_filter(
@@ -68,18 +71,40 @@ def start_redelivery_filter(
     """Append the rows that are no redelivery to ``passed``, and all others with a ``reason`` to ``held_back``.
 
     The state holds no personal data: it names the rows that pass, and the rows themselves travel beside it.
+    Rows that come too late for the state are counted in a warning and judged against the stored tables, so one
+    clock that runs ahead cannot block later traffic. Those that repeat an id are held as ``LATE_REDELIVERY``.
     """
-    has_id = F.col("transaction_id").isNotNull()
-    verdicts = after_silence(transactions.where(has_id)).withColumn("is_verdict", F.lit(True))
+    has_id, keys = F.col("transaction_id").isNotNull(), ["transaction_id", "period"]
+    verdicts = period_verdicts(transactions.where(has_id).withColumn("seen_at", F.current_timestamp()))
+    ingested, is_late = F.col("bronze_ingestion_time"), has_id & F.col("verdict").isNull()
+    late_time = F.when(is_late, ingested)
+
+    def late_verdicts(late: DataFrame, seen: dict) -> DataFrame:
+        near = ingested.between(times.timestamp(seen["first"] - RETENTION), times.timestamp(seen["last"] + RETENTION))
+        ids = broadcast_if_small(late.select("transaction_id"), seen["late"])
+        stored = stack(passed.read(), held_back.read()).where(near).join(ids, "transaction_id", "left_semi")
+        sightings = (rows.select(*_SIGHTING, F.lit(turn).alias("seen_at")) for turn, rows in enumerate([stored, late]))
+        return period_verdicts(stack(*sightings)).withColumnRenamed("verdict", "late_verdict")
 
     def store(batch: Batch) -> None:
-        rows = batch.rows.where(F.col("is_verdict").isNull())
-        per_row = batch.rows.groupBy("row_id").agg(F.count("is_verdict").alias("verdicts"))
-        without_verdict = per_row.where(F.col("verdicts") == 0).select("row_id")
-        with cached(batch.rows), cached(without_verdict) as size:
-            stopped = broadcast_if_small(without_verdict, size)
-            passed.append(rows.join(stopped, "row_id", "left_anti"), batch.name)
-            reason = F.when(has_id, "REDELIVERED_OR_TOO_LATE").otherwise("MISSING_ID")
-            held_back.append(rows.join(stopped, "row_id", "left_semi").withColumn("reason", reason), batch.name)
-
-    return start_stream(stack(transactions, verdicts), store, checkpoint, interval, large_state=True)
+        rows = batch.rows.where(F.col("verdict").isNull()).drop("verdict").withColumn("period", _period(0))
+        judged = rows.join(batch.rows.select(*keys, "verdict").dropna(), keys, "left")
+        summary = {"late": F.count(late_time), "first": F.min(late_time), "last": F.max(late_time)}
+        with cached(batch.rows), cached(judged, **summary) as seen:
+            verdict = F.col("verdict")
+            if seen["late"]:
+                logger.warning("Batch %d: %d rows came too late for the state", batch.number, seen["late"])
+                judged = judged.join(late_verdicts(judged.where(is_late), seen), keys, "left")
+                verdict = F.coalesce("verdict", "late_verdict")
+            reason = F.when(~has_id, "MISSING_ID").when(is_late, "LATE_REDELIVERY").otherwise("REDELIVERED")
+            passes = F.col("row_id") == verdict["passing"]
+            route, tables = F.when(passes, "passed").otherwise("held"), {"passed": passed, "held": held_back}
+            append_routed(judged.withColumn("reason", F.when(route == "held", reason)), route, tables, batch.name)
+
+    stream, fills = stack(transactions, verdicts), [passed, held_back]
+    return start_stream(stream, store, checkpoint, interval, fills=fills, large_state=True)
+
+
+def _period(ahead: Column | int) -> Column:
+    steps = times.epoch_steps(F.col("bronze_ingestion_time"), RETENTION) + ahead
+    return F.timestamp_seconds(steps * int(RETENTION.total_seconds()))

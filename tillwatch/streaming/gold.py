@@ -1,10 +1,13 @@
-"""Silver's change feed to the three Gold tables.
+"""Silver's change feed to the Gold tables, in one stream that reads each change once.
 
 A change is a scored transaction with a ``sign``: 1 adds it, -1 takes it back, and 0 only moves the clock.
-No job reads Silver's history, and none has a watermark, because a row counts however late it comes.
+The job never reads Silver's history, and has no watermark, because a row counts however late it comes.
 """
 
-from datetime import datetime
+import time
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,113 +17,149 @@ from tillwatch.functions.rules import is_accepted
 from tillwatch.functions.times import timestamp
 from tillwatch.operators import gold, silver
 from tillwatch.primitives.joins import stack
+from tillwatch.session import all_at_once
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import DatedLog, RunningTotals, SnapshotTable
+from tillwatch.sources.tables import SnapshotTable
+from tillwatch.streaming.history import DatedLog, RunningTotals
 from tillwatch.streaming.runner import Batch, start_stream
 
 GOLD_INTERVAL = "5 minutes"
+RECEIPT_SCHEMA = "loads array<string>, epoch_seconds double"
 
 _FACTS = ("sign", "event_time", "event_date", "location", "amount", "is_fraud", "risk_score")
-_COUNTS = "total_transactions bigint, fraud_transactions bigint"
+_TOTALS = "total_transactions bigint, fraud_transactions bigint, total_amount decimal(38,2)"
+
+
+@dataclass(frozen=True)
+class GoldTables:
+    """The tables that a stream keeps current. In ``receipts`` it notes when each load of Silver had reached them."""
+
+    daily: SnapshotTable | None = None
+    hourly: SnapshotTable | None = None
+    locations: SnapshotTable | None = None
+    receipts: Folder | None = None
 
 
 def change_feed(transactions: DataFrame) -> DataFrame:
     """Typed transactions as changes. Those that Silver does not accept have sign 0."""
-    return silver.score(transactions).withColumn("sign", F.when(is_accepted(F.col("amount")), 1).otherwise(0))
+    sign = F.when(is_accepted(F.col("amount")), 1).otherwise(0)
+    origin = {"load": F.lit(None).cast("string"), "loaded_at": F.col("silver_processed_time")}
+    return silver.score(transactions).withColumns({"sign": sign, **origin})
 
 
-def start_daily_summary(
-    changes: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = GOLD_INTERVAL
+def start_gold(
+    changes: DataFrame,
+    tables: GoldTables,
+    checkpoint: str,
+    interval: str | None = GOLD_INTERVAL,
+    *,
+    as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Upsert the dates that each batch touches, from running totals per date, hour and location.
+    """Upsert the days and hours that each batch touches, and keep each location's sliding seven days.
+
+    The locations' clock is ``as_of`` if given, else the latest ``silver_processed_time`` read.
 
     Distinct users cannot be added up. The stream therefore also carries, from its state, the number of rows
     that each user in the batch now has on a date; the total changes when that number leaves or reaches zero.
     """
-    totals = RunningTotals(
-        table.spark,
-        f"{checkpoint}/totals",
-        keys="summary_date date, hour_of_day int, location string",
-        sums=f"""{_COUNTS}, total_amount decimal(38,2), fraud_amount decimal(38,2),
-            risk_points bigint, tally bigint, unique_users_affected bigint""",
-    )
-    rows = changes.where((F.col("sign") != 0) & F.col("event_time").isNotNull())
-    users = rows.where(F.col("user_id").isNotNull()).groupBy("event_date", "user_id")
-    stream = stack(rows.select(*_FACTS, "hour_of_day", "user_id"), users.agg(F.sum("sign").alias("user_rows")))
+    stream = changes.select(*_FACTS, "hour_of_day", "user_id", "silver_processed_time", "load", "loaded_at")
+    calendar, week = _Calendar(stream, tables, checkpoint), _SlidingWeek(stream, tables.locations, checkpoint)
+    if tables.daily:
+        users = stream.where(_is_dated() & F.col("user_id").isNotNull()).groupBy("event_date", "user_id")
+        stream = stack(stream, users.agg(F.sum("sign").alias("user_rows")))
+    # The calendar bounds the dates, and the files of a batch bound its loads.
+    summary = {
+        "dates": F.collect_set(F.when(_is_dated(), F.col("event_date"))),
+        "loads": F.collect_set(F.when(F.col("sign") > 0, F.col("load"))),
+        "clock": F.max("silver_processed_time"),
+    }
 
     def update(batch: Batch) -> None:
-        with cached(batch.rows) as size:
-            if size:
-                partials = totals.add(stack(gold.daily_tallies(batch.rows), _user_changes(batch.rows)), batch.number)
-                touched = batch.rows.select(F.col("event_date").alias("summary_date")).distinct()
-                days = gold.daily_from_partials(partials.join(touched, "summary_date", "left_semi"))
-                table.upsert(days, ["summary_date"], keep=_has_rows())
+        with cached(batch.rows, **summary) as seen:
+            steps = [partial(calendar.update, batch, seen["dates"])] if seen["dates"] else []
+            if tables.locations and seen["clock"]:
+                steps.append(partial(week.update, batch, as_of or seen["clock"]))
+            all_at_once(batch.rows.sparkSession, *steps)
+        if tables.receipts and not (tables.receipts / f"{batch.name}.json").exists():
+            tables.receipts.write_json(f"{batch.name}.json", {"loads": seen["loads"], "epoch_seconds": time.time()})
 
     return start_stream(stream, update, checkpoint, interval, large_state=True)
 
 
-def start_hourly_trends(
-    changes: DataFrame, table: SnapshotTable, checkpoint: str, interval: str | None = GOLD_INTERVAL
-) -> StreamingQuery:
-    """Upsert the hours that each batch changes. The state is one row per hour."""
+class _Calendar:
+    """The daily and hourly tables, from running totals per date and hour and per date and location."""
 
-    def update(batch: Batch) -> None:
-        table.upsert(batch.rows, ["hour_start"], keep=_has_rows())
+    def __init__(self, changes: DataFrame, tables: GoldTables, checkpoint: str):
+        self._tables = tables
+        self._totals = RunningTotals(
+            changes.sparkSession,
+            f"{checkpoint}/calendar",
+            keys="summary_date date, hour_of_day int, location string",
+            sums=f"{_TOTALS}, fraud_amount decimal(38,2), risk_points bigint, tally bigint, unique_users_affected bigint",
+            maxima="updated_at timestamp_ntz",
+            date_column="summary_date",
+        )
 
-    return start_stream(gold.hourly_trends(changes.where(F.col("sign") != 0)), update, checkpoint, interval)
+    def update(self, batch: Batch, dates: list[date]) -> None:
+        daily, hourly = self._tables.daily, self._tables.hourly
+        if not (daily or hourly):
+            return
+        changes = gold.daily_tallies(batch.rows.where(_is_dated()), updated_at=F.max("loaded_at"))
+        totals = self._totals.add(stack(changes, _user_changes(batch.rows)) if daily else changes, batch.number, dates)
 
+        def upsert_days() -> None:
+            days = gold.daily_from_partials(totals, updated_at=F.max("updated_at"))
+            daily.upsert(days, ["summary_date"], keep=_has_rows())
 
-def start_location_risk(
-    changes: DataFrame,
-    table: SnapshotTable,
-    checkpoint: str,
-    interval: str | None = GOLD_INTERVAL,
-    *,
-    as_of: datetime | None = None,
-) -> StreamingQuery:
-    """Keep each location's figures over a sliding seven days; locations that fall silent leave the table.
+        def upsert_hours() -> None:
+            hourly.upsert(gold.hourly_from_partials(totals), ["hour_start"], keep=_has_rows())
+
+        all_at_once(totals.sparkSession, *(step for step, table in ((upsert_days, daily), (upsert_hours, hourly)) if table))
+
+
+class _SlidingWeek:
+    """Each location's figures over seven days before a clock that never runs backwards; silent locations leave.
 
-    The clock is ``as_of`` if given, else the latest ``silver_processed_time`` read; it never runs backwards.
     A batch adds its own rows to the totals and subtracts the stored rows that the clock has just left behind.
     """
-    window = DatedLog(table.spark, f"{checkpoint}/window", changes.select(*_FACTS).schema, "event_date")
-    totals = RunningTotals(
-        table.spark,
-        f"{checkpoint}/totals",
-        keys="location string",
-        sums=f"{_COUNTS}, total_amount decimal(38,2)",
-        maxima="clock timestamp_ntz",
-    )
-
-    def expired(old_start: datetime, start: datetime, batch: Batch) -> DataFrame:
-        stored = window.read(window.days_between(old_start.date(), start.date())).where(F.col("batch") < batch.number)
-        leaving = silver.since(stored, old_start).where(F.col("event_time") < timestamp(start))
-        return leaving.withColumn("sign", -F.col("sign"))
 
-    def update(batch: Batch) -> None:
-        if not (latest := batch.rows.agg(F.max("silver_processed_time")).first()[0]):
-            return
-        old_clock = totals.read(before=batch.number).agg(F.max("clock")).first()[0]
-        clock = max(old_clock or datetime.min, as_of or latest)
-        start = clock - gold.RISK_WINDOW
+    def __init__(self, changes: DataFrame, table: SnapshotTable | None, checkpoint: str):
+        spark, self._table = changes.sparkSession, table
+        self._window = DatedLog(spark, f"{checkpoint}/window", changes.select(*_FACTS).schema, "event_date")
+        self._totals = RunningTotals(spark, f"{checkpoint}/locations", keys="location string", sums=_TOTALS)
 
-        # Rows outside the window count for nothing, but still carry the clock into the totals.
-        sign = F.when(F.col("event_time") >= timestamp(start), F.col("sign")).otherwise(0)
-        moves = batch.rows.withColumn("sign", sign)
-        window.append(moves.where(F.col("sign") != 0), batch.number)
-        if old_clock:
-            moves = stack(moves, expired(old_clock - gold.RISK_WINDOW, start, batch))
-        measures = totals.add(gold.measured(moves).withColumn("clock", timestamp(clock)), batch.number)
-        table.replace(gold.rated_locations(measures.where(_has_rows())).withColumn("last_updated", timestamp(clock)))
+    def update(self, batch: Batch, clock: datetime) -> None:
+        old_clock = datetime.fromisoformat(self._totals.notes(batch.number).get("clock", clock.isoformat()))
+        clock = max(clock, old_clock)
+        old_start, start = old_clock - gold.RISK_WINDOW, clock - gold.RISK_WINDOW
+        entering = batch.rows.where((F.col("sign") != 0) & (F.col("event_time") >= timestamp(start))).select(*_FACTS)
+        self._window.retire_before(old_start.date())
+        moves = stack(entering, self._leaving(old_start, start, batch)) if start > old_start else entering
 
-    return start_stream(changes.select(*_FACTS, "silver_processed_time"), update, checkpoint, interval)
+        def rate_locations() -> None:
+            totals = self._totals.add(gold.measured(moves), batch.number, clock=clock.isoformat())
+            rated = gold.rated_locations(totals.where(_has_rows()))
+            self._table.replace(rated.withColumn("last_updated", timestamp(clock)))
+
+        all_at_once(moves.sparkSession, rate_locations, lambda: self._window.append(entering, batch.number))
+
+    def _leaving(self, old_start: datetime, start: datetime, batch: Batch) -> DataFrame:
+        stored = self._window.read(self._window.days_between(old_start.date(), start.date()))
+        leaving = silver.since(stored, old_start).where(F.col("event_time") < timestamp(start))
+        return leaving.where(F.col("batch") < batch.number).withColumn("sign", -F.col("sign"))
 
 
 def _user_changes(rows_and_users: DataFrame) -> DataFrame:
     """1 for each user that a date gains with the batch, and -1 for each that it loses."""
     users = rows_and_users.groupBy(F.col("event_date").alias("summary_date"), "user_id")
     now, before = F.max("user_rows"), F.max("user_rows") - F.sum("sign")
-    return users.agg(((now > 0).cast("int") - (before > 0).cast("int")).alias("unique_users_affected"))
+    change = ((now > 0).cast("int") - (before > 0).cast("int")).alias("unique_users_affected")
+    return users.agg(change).where(F.col("unique_users_affected") != 0)
+
+
+def _is_dated() -> Column:
+    return (F.col("sign") != 0) & F.col("event_time").isNotNull()
 
 
 def _has_rows() -> Column:

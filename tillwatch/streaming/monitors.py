@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions import times
 from tillwatch.operators import latency
 from tillwatch.operators.audit import ACCESS_WINDOW_HOURS, touches_personal_data
+from tillwatch.operators.bronze import typed_rows
 from tillwatch.primitives.joins import stack
-from tillwatch.sources.tables import AppendTable, RunningTotals, SnapshotTable
+from tillwatch.sources.tables import AppendTable, SnapshotTable
 from tillwatch.streaming.dedup import new_keys
+from tillwatch.streaming.history import RunningTotals
 from tillwatch.streaming.runner import Batch, start_stream
 
 INGEST_STATISTICS_SCHEMA = """
@@ -46,7 +48,7 @@ def start_lag_watch(
     lets either feed run ahead by any margin.
     """
     now = F.current_timestamp()
-    sightings = stack(latency.ingestions(messages), writes).where(F.col("transaction_id").isNotNull())
+    sightings = stack(typed_rows(messages, "transaction_id"), writes).where(F.col("transaction_id").isNotNull())
     firsts = sightings.withColumn("seen_at", now).groupBy("transaction_id")
     firsts = firsts.agg(
         F.min("ingestion_timestamp").alias("first_ingested"),
@@ -62,7 +64,7 @@ def start_lag_watch(
     def store(batch: Batch) -> None:
         log.append(batch.rows.withColumn("batch", F.lit(batch.number)), batch.name)
 
-    return start_stream(changes, store, checkpoint, interval, large_state=True)
+    return start_stream(changes, store, checkpoint, interval, fills=[log], large_state=True)
 
 
 def current_breaches(log: DataFrame) -> DataFrame:

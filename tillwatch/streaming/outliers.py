@@ -16,13 +16,14 @@ from tillwatch.operators.outliers import IDENTITY, LOOKBACK_DAYS, is_extreme, lo
 from tillwatch.primitives.joins import attach, broadcast_if_small, stack
 from tillwatch.primitives.ordered import running
 from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import AppendTable, DatedLog
+from tillwatch.sources.tables import AppendTable
+from tillwatch.streaming.history import DatedLog
 from tillwatch.streaming.runner import Batch, start_stream
 
 MIN_HISTORY_ROWS = 10
-ALERT_SCHEMA = """
-    row_id bigint, transaction_id string, user_id string, amount decimal(15,2),
-    bronze_ingestion_time timestamp_ntz, history_rows bigint, z_score double"""
+INPUT_SCHEMA = """
+    row_id bigint, transaction_id string, user_id string, amount decimal(15,2), bronze_ingestion_time timestamp_ntz"""
+ALERT_SCHEMA = f"{INPUT_SCHEMA}, history_rows bigint, z_score double"
 
 # An entry describes some rows: their number, the mean and the summed squared deviations of their log amounts,
 # and their least, greatest and first amount.
@@ -59,7 +60,7 @@ def start_outlier_alerts(
 
     taken = transactions.where(is_accepted(F.col("amount")) & F.col("user_id").isNotNull())
     dated = taken.select(*IDENTITY, "bronze_ingestion_time", F.col("bronze_ingestion_time").cast("date").alias("day"))
-    return start_stream(dated, judge, checkpoint, interval)
+    return start_stream(dated, judge, checkpoint, interval, fills=[alerts])
 
 
 def _entries(rows: DataFrame) -> DataFrame:

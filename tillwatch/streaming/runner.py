@@ -4,7 +4,8 @@ A stop can fall between any two writes of a micro-batch, and Spark then runs tha
 therefore append under the batch's name, add to totals under its number, or upsert: a repeat changes none of these.
 """
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import SHUFFLE_PARTITIONS, overridden, shuffle_tasks
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.tables import AppendTable
+
+UPKEEP_SECONDS = 60
 
 # State per transaction or user outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 STATE_ON_DISK = {
@@ -43,13 +48,15 @@ def start_stream(
     checkpoint: str,
     interval: str | None,
     *,
+    fills: Sequence[AppendTable] = (),
     large_state: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch of new or updated rows to ``handle``.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. With ``None`` it
-    processes what is there, writes all of it, and ends.
+    processes what is there, writes all of it, and ends. ``fills`` are the tables that it appends to.
     """
+    refuse_without_checkpoint(checkpoint, fills)
     started: Future[StreamingQuery] = Future()
 
     def sink(rows: DataFrame, number: int) -> None:
@@ -66,12 +73,34 @@ def start_stream(
     return started.result()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all jobs have ended. If one fails, or the wait is interrupted, the others are stopped."""
+def refuse_without_checkpoint(checkpoint: str, tables: Sequence[AppendTable]) -> None:
+    """A job that has lost its position would append everything a second time."""
+    for table in tables:
+        if not Folder(table.spark, checkpoint).exists() and table.was_streamed_to():
+            raise ValueError(f"{table.path} has streamed rows but {checkpoint} is missing, so all would load again")
+
+
+def finished_batches(query: StreamingQuery) -> int:
+    """How many micro-batches a job has committed, as far as it has reported. An idle report names the next batch."""
+    progress = query.lastProgress
+    return progress["batchId"] + bool(progress["numInputRows"]) if progress else 0
+
+
+def wait_for(
+    *queries: StreamingQuery, each_second: Callable[[], None] = lambda: None, upkeep: Callable[[], None] = lambda: None
+) -> None:
+    """Wait until all jobs have ended. If one fails, or the wait is interrupted, the others are stopped.
+
+    ``upkeep`` runs beside the jobs once a minute, and when they have ended.
+    """
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        running, due = list(queries), time.monotonic() + UPKEEP_SECONDS
+        while running := [query for query in running if not query.awaitTermination(1 / len(running))]:
+            each_second()
+            if time.monotonic() >= due:
+                upkeep()
+                due = time.monotonic() + UPKEEP_SECONDS
+        upkeep()
     finally:
         for query in queries:
             query.stop()

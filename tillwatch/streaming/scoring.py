@@ -13,8 +13,9 @@ from tillwatch.functions.rules import is_accepted
 from tillwatch.models.fraud import predict
 from tillwatch.operators.bronze import POSITION, decode
 from tillwatch.operators.silver import typed
+from tillwatch.primitives.joins import stack
 from tillwatch.sources.tables import AppendTable
-from tillwatch.streaming.dedup import new_firsts
+from tillwatch.streaming.dedup import new_keys
 from tillwatch.streaming.runner import Batch, start_stream
 
 SCORE_SCHEMA = "source_partition int, source_offset bigint, transaction_id string, fraud_probability double"
@@ -24,13 +25,19 @@ AMOUNT_LIMIT = Decimal(10**13)
 def start_fraud_scoring(
     messages: DataFrame, model: PipelineModel, table: AppendTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Append one score per message with a plausible amount, however often the message is delivered."""
+    """Append one score per message with a plausible amount, however often the message is delivered.
+
+    The state holds only the positions that were seen. The scores travel beside it, and those of new positions stay.
+    """
     sent = F.col("sent_amount")
     decoded = with_computed_once(decode(messages), "sent_amount", payload.amount("decimal(38,24)"))
     scores = predict(model, typed(decoded.where(is_accepted(sent) & (sent < AMOUNT_LIMIT))))
-    firsts = new_firsts(scores, POSITION, ["transaction_id", "fraud_probability"]).where(~F.col("supersedes"))
+    scores = scores.select(*POSITION, F.struct("transaction_id", "fraud_probability").alias("score"))
+    news = new_keys(messages, POSITION).withColumn("is_new", F.lit(True))
 
     def store(batch: Batch) -> None:
-        table.append(batch.rows, batch.name)
+        positions = batch.rows.groupBy(*POSITION).agg(F.min("score").alias("score"), F.bool_or("is_new").alias("is_new"))
+        firsts = positions.where(F.col("is_new") & F.col("score").isNotNull())
+        table.append(firsts.select(*POSITION, "score.*"), batch.name)
 
-    return start_stream(firsts, store, checkpoint, interval, large_state=True)
+    return start_stream(stack(scores, news), store, checkpoint, interval, fills=[table], large_state=True)

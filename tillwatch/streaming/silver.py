@@ -2,31 +2,32 @@
 
 The stream carries two kinds of rows: the Bronze rows, and a claim for each transaction id whose first delivery
 is in the batch. Claims come from state that holds only ids and positions, so a batch costs in proportion to its
-own size and never scans Silver, unless it has to correct a row there.
+own size and never scans Silver, unless it has to correct a row there. The ids that batch jobs load enter the same
+state ahead of any delivery, so the stream never doubles their rows.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.times import timestamp
 from tillwatch.operators import silver
-from tillwatch.operators.bronze import POSITION, decode
+from tillwatch.operators.bronze import decode
+from tillwatch.operators.silver import DELIVERY_ORDER
 from tillwatch.primitives.joins import broadcast_if_small, stack
-from tillwatch.sources.folders import Folder
+from tillwatch.session import all_at_once
 from tillwatch.sources.layers import SilverTable
 from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import AppendTable
+from tillwatch.sources.tables import BATCH_LOAD, AppendTable
 from tillwatch.streaming.dedup import new_firsts
 from tillwatch.streaming.runner import Batch, start_stream
 
 logger = logging.getLogger(__name__)
 
 SILVER_INTERVAL = "1 minute"
-DELIVERY_ORDER = ("ingestion_timestamp", *POSITION)
-
-_OFFSET_BITS = 48
 
 
 def start_silver_load(
@@ -36,51 +37,62 @@ def start_silver_load(
     checkpoint: str,
     interval: str | None = SILVER_INTERVAL,
     spare_clean_rows: bool = False,
+    run_time: datetime | None = None,
 ) -> StreamingQuery:
     """Keep each transaction's first qualifying Bronze row in Silver, in whatever order the rows are read.
 
     Rows that do not qualify go to ``quarantine``. See :func:`silver.quality_score` for ``spare_clean_rows``.
+    Loads are stamped with ``run_time``, or else with the time of their micro-batch.
     """
-    if not Folder(bronze_rows.sparkSession, checkpoint).exists() and not table.log.is_empty():
-        raise ValueError(f"Silver has rows but {checkpoint} is gone, so all would load again; rebuild in a new folder")
     rows = bronze_rows.select(
         "transaction_id",
         *DELIVERY_ORDER,
+        "published_at",
         F.col("raw_payload").alias("message"),
         silver.quality_score(F.col("data_quality_flags"), spare_clean_rows).alias("data_quality_score"),
         silver.qualifies().alias("qualifies"),
     )
-    claims = new_firsts(rows.where("qualifies"), ["transaction_id"], DELIVERY_ORDER)
+    contenders = stack(
+        rows.where("qualifies").withColumn("is_streamed", F.lit(True)),
+        table.batch_loaded_ids().withColumn("is_streamed", F.lit(False)),
+    )
+    firsts = new_firsts(contenders, ["transaction_id"], ["is_streamed", *DELIVERY_ORDER])
+    claims = firsts.where(F.col("is_streamed") | F.col("supersedes"))
+    stamp = timestamp(run_time) if run_time else F.localtimestamp()
+    kinds = {"claims": F.col("is_streamed"), "corrections": F.col("supersedes"), "rejects": ~F.col("qualifies")}
+
+    def load(batch: Batch, claims: int, corrections: int) -> int:
+        if corrections:
+            table.retract(_superseded(batch, corrections, table), batch.name, stamp)
+        return table.add(_claimed(batch.rows), batch.name, stamp) if claims else 0
+
+    def set_aside(batch: Batch, rejects: int) -> int:
+        return quarantine.append(silver.quarantined(batch.rows.where(kinds["rejects"])), batch.name) if rejects else 0
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows):
-            changes = table.append(_claimed(batch.rows), _superseded(batch.rows, table), batch.name)
-            rejected = quarantine.append(silver.quarantined(batch.rows.where(~F.col("qualifies"))), batch.name)
-        logger.info("Silver batch %d: %d changes, %d rows quarantined", batch.number, changes, rejected)
+        with cached(batch.rows, **{kind: F.count_if(condition) for kind, condition in kinds.items()}) as seen:
+            loaded, rejected = all_at_once(
+                batch.rows.sparkSession,
+                lambda: load(batch, seen["claims"], seen["corrections"]),
+                lambda: set_aside(batch, seen["rejects"]),
+            )
+        logger.info("Silver batch %d: %d rows loaded, %d quarantined", batch.number, loaded, rejected)
 
-    return start_stream(stack(rows, claims), store, checkpoint, interval, large_state=True)
+    fills = [table.additions, quarantine]
+    return start_stream(stack(rows, claims), store, checkpoint, interval, fills=fills, large_state=True)
 
 
 def _claimed(rows_and_claims: DataFrame) -> DataFrame:
     """The Silver row of each claimed id: the first of its qualifying rows in the batch."""
-    delivery = F.when(F.col("qualifies"), F.struct(*DELIVERY_ORDER, "message", "data_quality_score"))
+    delivery = F.when(F.col("qualifies"), F.struct(*DELIVERY_ORDER, "published_at", "message", "data_quality_score"))
     per_id = rows_and_claims.groupBy("transaction_id").agg(
-        F.min(delivery).alias("first"), F.count("supersedes").alias("claims")
-    )
-    transactions = silver.typed(decode(per_id.where(F.col("claims") > 0).select("first.*")))
-    position = F.shiftleft(F.col("source_partition").cast("bigint"), _OFFSET_BITS).bitwiseXOR(F.col("source_offset"))
-    return silver.score(transactions).withColumns(
-        {
-            "row_id": F.coalesce(position, F.xxhash64("transaction_id")),
-            "bronze_ingestion_time": F.col("ingestion_timestamp"),
-            "silver_processed_time": F.localtimestamp(),
-        }
+        F.min(delivery).alias("first"), F.bool_or("is_streamed").alias("is_claimed")
     )
+    return silver.from_deliveries(decode(per_id.where("is_claimed").select("first.*")), F.localtimestamp())
 
 
-def _superseded(rows_and_claims: DataFrame, table: SilverTable) -> DataFrame | None:
-    """The stored rows, if any, of which the batch holds an earlier delivery."""
-    ids = rows_and_claims.where("supersedes").select("transaction_id")
-    if size := ids.count():
-        return table.read().join(broadcast_if_small(ids, size), "transaction_id", "left_semi")
-    return None
+def _superseded(batch: Batch, size: int, table: SilverTable) -> DataFrame:
+    """The rows of earlier batches that must give way to an earlier delivery, or to a batch job's row."""
+    ids = broadcast_if_small(batch.rows.where("supersedes").select("transaction_id"), size)
+    streamed = table.read().where(~F.col("load").startswith(BATCH_LOAD) & (F.col("load") != batch.name))
+    return streamed.join(ids, "transaction_id", "left_semi")
