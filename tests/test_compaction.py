@@ -1,10 +1,9 @@
 """Compaction changes no row, doubles none for a stream, and keeps tables quick to open."""
 
 import shutil
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import ask, assert_same_rows, deliver, message
 from tillwatch.plans import bronze, procedures, streams
@@ -20,10 +19,14 @@ from tillwatch.streaming.runner import start_stream, wait_for
 
 
 def test_after_2000_parts_neither_a_reader_nor_a_trigger_lists_the_history(spark, tmp_path):
-    table, follower, received = AppendTable(spark, tmp_path / "a table", "id bigint"), Follower(f"{tmp_path}/follower"), []
+    table = AppendTable(spark, tmp_path / "a table", "id bigint")
+    follower, received = Follower(f"{tmp_path}/follower"), []
+
+    def count(batch):
+        received.append(batch.rows.count())
 
     def follow():
-        wait_for(start_stream(table.stream(), lambda batch: received.append(batch.rows.count()), follower.checkpoint, None))
+        wait_for(start_stream(table.stream(), count, follower.checkpoint, None))
 
     table.append(spark.range(1, numPartitions=1), "0")
     table.live().createOrReplaceTempView("tidied")
@@ -97,6 +100,6 @@ def test_a_paused_follower_gets_every_row_once(concurrently, data_dirs, data):
             FROM bronze GROUP BY day""",
         )
         assert_same_rows([day[:6] for day in days], [row.values() for row in expected])
-        assert all(day.files_after == (1 if day.ingestion_date < date(2024, 1, 30) else day.files_before) for day in days)
+        assert all(day.files_after == (1 if day.is_closed else day.files_before) for day in days)
 
     concurrently(check)

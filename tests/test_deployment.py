@@ -15,7 +15,7 @@ from tillwatch.plans.common import REPORT_TIME
 from tillwatch.plans.streams import StreamRun
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.layers import Layers
-from tillwatch.streaming import counted
+from tillwatch.streaming import chain, counted
 
 
 def crash_after_next_write(monkeypatch, table):
@@ -75,7 +75,7 @@ def test_each_message_is_timed_from_its_own_publication(spark, tmp_path):
     took_ms = 1000 * (time.time() - began)
 
     report = {(row.phase, row.layer): row for row in deployment.delivery_latency(spark, folder).collect()}
-    early, late = ([report[phase, layer] for layer in ("bronze", "silver", "gold")] for phase in ("start-up", "running"))
+    early, late = ([report[phase, layer] for layer in chain.LAYERS] for phase in ("start-up", "running"))
     assert [row.messages for row in early + late] == [4, 2, 2, 1, 1, 1]
     assert (early[2].avg_ms, early[2].p95_ms) == pytest.approx((2 * 3.6e6, 2.9 * 3.6e6), rel=0.05)
     assert (early[2].avg_status, early[2].p95_status) == ("FAILED", "FAILED")
@@ -149,9 +149,14 @@ def test_counted_runs_resume_right_after_their_last_message(spark, monkeypatch,
     assert run() == (4, 1)
 
     ingest = counted.CountedIngest(Layers(spark, tmp_path))
-    stored = [sorted(table.read().select("source_offset", "run_number", "batch_number").collect()) for table in (ingest.bronze, ingest.dead_letters)]
-    assert stored[0] == [(0, 1, 1), (2, 1, 1), (3, 1, 2), (5, 2, 1), (6, 2, 1), (7, 3, 1), (8, 3, 1), (10, 3, 2), (11, 3, 2)]
-    assert stored[1] == [(1, 1, 1), (4, 2, 1), (9, 3, 2)]
+    sound, corrupt = (
+        {row.source_offset: (row.run_number, row.batch_number) for row in table.read().collect()}
+        for table in (ingest.bronze, ingest.dead_letters)
+    )
+    batches = {(1, 1): [0, 2], (1, 2): [3], (2, 1): [5, 6], (3, 1): [7, 8], (3, 2): [10, 11]}
+    assert sound == {offset: batch for batch, offsets in batches.items() for offset in offsets}
+    assert corrupt == {1: (1, 1), 4: (2, 1), 9: (3, 2)}
+    assert Layers(spark, tmp_path).topic_messages().count() == len(rows)
     with pytest.raises(ValueError, match="would load again"):
         streams.stream_bronze_ingest(spark, str(tmp_path), StreamRun(str(tmp_path)))
 

@@ -239,7 +239,8 @@ def test_no_new_device_can_pass_for_a_known_one(spark):
     devices = ["phone"] * 400 + [f"DEV-{number}" for number in range(1500)]
     rows = [{"row_id": n, "user_id": "U", "amount": Decimal(10), "device_id": name} for n, name in enumerate(devices)]
     scored = anomaly_scores(enrich(frame(spark, "card_transactions", rows))).collect()
-    (known,), (new,) = ({row.device_surprise for row in scored if (row.row_id >= 400) == is_new} for is_new in (False, True))
+    (new,) = {row.device_surprise for row in scored if row.row_id >= 400}
+    (known,) = {row.device_surprise for row in scored if row.row_id < 400}
     assert known == 0 < new
 
 

@@ -56,7 +56,8 @@ def test_a_further_replay_inserts_nothing(spark, data_dir, tmp_path):
 def test_further_dumps_add_what_is_new_in_them(spark, tmp_path):
     def load(name, offsets):
         dump = write_inputs(tmp_path / name, topic_messages=[message(offset) for offset in offsets])
-        return sorted(row.source_offset for row in bronze.bronze_ingest(spark, dump, folder=tmp_path / "lake").collect())
+        stored = bronze.bronze_ingest(spark, dump, folder=tmp_path / "lake")
+        return sorted(row.source_offset for row in stored.collect())
 
     assert load("first", [0]) == [0]
     assert load("second", [1, 2, 2]) == load("second again", [1, 2, 2]) == [0, 1, 2, 2]
@@ -67,7 +68,8 @@ def test_further_buffers_are_appended(spark, tmp_path):
     def load(name, numbers):
         buffers = [{"batch_id": number, "flushed_at": REPORT_TIME, "batch_json": '[{"p": "{}"}]'} for number in numbers]
         dump = write_inputs(tmp_path / name, flush_batches=buffers)
-        return sorted(row.batch_id for row in bronze.bronze_batch_flatten(spark, dump, folder=tmp_path / "lake").collect())
+        stored = bronze.bronze_batch_flatten(spark, dump, folder=tmp_path / "lake")
+        return sorted(row.batch_id for row in stored.collect())
 
     assert [load("first", [1]), load("second", [2]), load("overlapping", [2, 3])] == [[1], [1, 2], [1, 2, 3]]
 

@@ -103,7 +103,7 @@ def assert_layers_agree(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_waves_old_files_and_crashes_do_not_change_the_result(concurrently, crashing_folders, data_dirs, tmp_path, name):
+def test_waves_old_files_and_crashes_change_no_result(concurrently, crashing_folders, data_dirs, tmp_path, name):
     source_dir = data_dirs["awkward"]
 
     def check(spark, name):
@@ -204,7 +204,8 @@ def test_an_id_passes_again_only_after_more_than_a_day_of_silence(spark, tmp_pat
 
 def test_a_clock_that_runs_ahead_blocks_no_later_traffic(spark, tmp_path, caplog):
     ahead = REPORT_TIME + timedelta(days=30)
-    waves = [[("old", REPORT_TIME), ("ahead", ahead)], [("ahead too", ahead)], [("new", REPORT_TIME), ("old", REPORT_TIME)]]
+    old, new = ("old", REPORT_TIME), ("new", REPORT_TIME)
+    waves = [[old, ("ahead", ahead)], [("ahead too", ahead)], [new, old]]
     for wave, sightings in enumerate(waves):
         rows = [
             {"row_id": 10 * wave + number, "transaction_id": name, "bronze_ingestion_time": moment}

@@ -62,7 +62,8 @@ def test_a_part_is_appended_once_and_an_empty_one_not_at_all(spark, tmp_path):
 
 
 def test_routed_rows_are_computed_once(spark, tmp_path):
-    tables, computed = {name: AppendTable(spark, tmp_path / name, SCHEMA) for name in "abc"}, spark.sparkContext.accumulator(0)
+    tables = {name: AppendTable(spark, tmp_path / name, SCHEMA) for name in "abc"}
+    computed = spark.sparkContext.accumulator(0)
     rows = spark.sparkContext.parallelize([("a", 1), ("a", 2), ("b", 3)]).map(lambda row: computed.add(1) or row)
     assert append_routed(rows.toDF(SCHEMA), F.col("key"), tables, "load") == {"a": 2, "b": 1, "c": 0}
     assert (computed.value, tables["b"].read().collect(), tables["c"].parts()) == (3, [("b", 3)], [])

@@ -29,7 +29,9 @@ def audit_role_violations():
         ("ann", None, NOON, "no role"),
     ]
     tables = {
-        "role_members": [dict(user_name=user, role_name="R", granted_at=start, revoked_at=end) for user, start, end in grants],
+        "role_members": [
+            {"user_name": user, "role_name": "R", "granted_at": start, "revoked_at": end} for user, start, end in grants
+        ],
         "query_history": [
             dict(zip(("query_id", "user_name", "role_name", "start_time", "query_text"), (number, *statement)))
             for number, statement in enumerate(statements)
@@ -81,7 +83,8 @@ def eda_fraud_trend():
 
 
 def eda_dashboard_cube():
-    tables = transactions({"location": "X", "category": "c", "is_fraud_simulated": True}, {"category": "c", "amount": 30})
+    fraud = {"location": "X", "category": "c", "is_fraud_simulated": True}
+    tables = transactions(fraud, {"category": "c", "amount": 30})
     both, in_x, nowhere = (2, 1, 50, 40, 10, 1), (1, 1, 100, 10, 10, 1), (1, 0, 0, 30, 0, 1)
     others = {"": (None, None), "category": ("c", None), "hour_of_day": (None, 12), "category,hour_of_day": ("c", 12)}
     rows = [(names or "total", None, *values, *both) for names, values in others.items()]

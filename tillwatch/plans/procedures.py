@@ -99,7 +99,8 @@ def live_analyst_views(spark: SparkSession, data_dir: str, *, load_times: Sequen
             chain.refresh_views(spark)
         else:
             deployment.open_views(spark, tables.base)
-        seen = spark.table(MASKED_VIEW).select("row_id", "credit_card").join(spark.table(gold.COMPLIANCE_VIEW), "row_id")
+        cards = spark.table(MASKED_VIEW).select("row_id", "credit_card")
+        seen = cards.join(spark.table(gold.COMPLIANCE_VIEW), "row_id")
         columns = ("row_id", "credit_card", "daily_fraud_rate", "location_risk_trend")
         readings.append(materialize(seen.select(F.lit(number).alias("load_number"), *columns)))
     return stack(*readings)
@@ -129,7 +130,8 @@ def bronze_compaction(
     follow("read_after")
 
     stored = tables.bronze.read().groupBy("ingestion_date")
-    stored = stored.agg(F.count("*").alias("stored_rows"), F.count_distinct("transaction_id").alias("unique_transactions"))
+    ids = F.count_distinct("transaction_id")
+    stored = stored.agg(F.count("*").alias("stored_rows"), ids.alias("unique_transactions"))
     reads = received.read().groupBy("ingestion_date")
     reads = reads.agg(*(sum_or_zero(phase).alias(phase) for phase in ("read_before", "read_after")))
     parts = (files.select("ingestion_date", "is_closed"), stored, reads, files.drop("is_closed"))

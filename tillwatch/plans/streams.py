@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.models.fraud import stored_model
 from tillwatch.operators.bronze import with_flag_columns
@@ -130,7 +131,7 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str, run: StreamRun = CAT
     passed = AppendTable(spark, tables.path("deduplicated"), SCHEMAS["card_transactions"])
     held_back = AppendTable(spark, tables.path("held_back"), f"{SCHEMAS['card_transactions']}, reason string")
     checkpoint = tables.checkpoint("deduplicated")
-    _in_order(data_dir, run, SCHEMAS["card_transactions"], dedup.start_redelivery_filter, [passed, held_back], checkpoint)
+    _in_order(data_dir, run, passed.schema, dedup.start_redelivery_filter, [passed, held_back], checkpoint)
     return passed.read().select("row_id", "transaction_id", "user_id", "amount", "event_time", "bronze_ingestion_time")
 
 
@@ -197,14 +198,15 @@ def stream_fraud_model_scores(spark: SparkSession, data_dir: str, run: StreamRun
 def _keep_gold_table(spark: SparkSession, data_dir: str, run: StreamRun, name: str) -> DataFrame:
     tables, changes = open_layers(spark, run.folder), gold.change_feed(run.source(spark, data_dir, "card_transactions"))
     table = getattr(tables, f"gold_{name}")
-    wait_for(gold.start_gold(changes, gold.GoldTables(**{name: table}), tables.checkpoint(f"gold_{name}"), run.pace("gold")))
+    checkpoint = tables.checkpoint(f"gold_{name}")
+    wait_for(gold.start_gold(changes, gold.GoldTables(**{name: table}), checkpoint, run.pace("gold")))
     return table.read()
 
 
 def _in_order(
     data_dir: str,
     run: StreamRun,
-    schema: str,
+    schema: StructType | str,
     start: Callable[..., StreamingQuery],
     outputs: Sequence[AppendTable],
     checkpoint: str,

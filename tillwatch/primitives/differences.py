@@ -148,7 +148,8 @@ def _join_unless_crowded(points: DataFrame) -> tuple[DataFrame, DataFrame | None
     if not untold["keys"]:
         return pairs, None
 
-    others = points.join(broadcast_if_small(summaries.select("untold.key").dropna(), untold["keys"]), "key", "left_semi")
+    untold_keys = broadcast_if_small(summaries.select("untold.key").dropna(), untold["keys"])
+    others = points.join(untold_keys, "key", "left_semi")
     merged, crowded = others.groupBy(*points.columns).agg(F.count("*").alias("weight")), None
     if untold["fewer"] > MAX_JOINED_VALUES:
         merged, crowded = _split(materialize(merged), F.least(starts, ends) > MAX_JOINED_VALUES)

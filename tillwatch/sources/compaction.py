@@ -120,7 +120,8 @@ def _read_by(checkpoint: Folder, files: set[str]) -> set[str]:
             logs += _log_files(checkpoint / f"sources/{source}", json.loads(offset)["logOffset"])
     if not logs:
         return set()
-    logged = spark.read.schema("path string").json(logs).select(F.regexp_extract("path", ".*/(part=.*)", 1).alias("file"))
+    from_part_on = F.regexp_extract("path", ".*/(part=.*)", 1)
+    logged = spark.read.schema("path string").json(logs).select(from_part_on.alias("file"))
     wanted = spark.createDataFrame(pa.table({"file": sorted(files)}))
     return {row.file for row in logged.join(F.broadcast(wanted), "file").collect()}
 

@@ -74,7 +74,8 @@ class Chain:
             return start_bronze_ingest(self.messages, tables.bronze, tables.dead_letters, checkpoint, interval)
         if layer == "silver":
             new_rows, spare = tables.bronze.stream(), self.spare_clean_rows
-            return start_silver_load(new_rows, tables.silver, tables.quarantine, checkpoint, interval, spare, self.as_of)
+            outputs = tables.silver, tables.quarantine
+            return start_silver_load(new_rows, *outputs, checkpoint, interval, spare, self.as_of)
         gold = GoldTables(tables.gold_daily, tables.gold_hourly, tables.gold_locations, tables.gold_receipts)
         return start_gold(tables.silver.changes(), gold, checkpoint, interval, as_of=self.as_of)
 

@@ -50,7 +50,8 @@ class CountedIngest:
     """The counted ingest of one deployment."""
 
     def __init__(self, tables: Layers):
-        self.bronze, self.dead_letters = (table.with_columns(RUN_COLUMNS) for table in (tables.bronze, tables.dead_letters))
+        self.bronze = tables.bronze.with_columns(RUN_COLUMNS)
+        self.dead_letters = tables.dead_letters.with_columns(RUN_COLUMNS)
         self._checkpoint = tables.checkpoint("counted_ingest")
         self._queue = AppendTable(tables.spark, f"{self._checkpoint}/queue", _QUEUE_SCHEMA, "shelf")
         self._steps = Folder(tables.spark, f"{self._checkpoint}/steps")
@@ -107,7 +108,8 @@ class CountedIngest:
         taken = self._between(step.consumed_before, step.consumed)
         taken = taken.where(F.col("read_before").between(step.first, step.end - 1))
         stamped = taken.withColumns({"run_number": F.lit(step.run_number), "batch_number": F.lit(step.batch_number)})
-        return store_messages(bronze.judged_messages(stamped), self.bronze, self.dead_letters, f"counted-{step.number:012d}")
+        part = f"counted-{step.number:012d}"
+        return store_messages(bronze.judged_messages(stamped), self.bronze, self.dead_letters, part)
 
     def _between(self, consumed_from: int, consumed_through: int) -> DataFrame:
         """The queue's shelves that hold this stretch of sound messages."""

@@ -96,7 +96,8 @@ class _Calendar:
             changes.sparkSession,
             f"{checkpoint}/calendar",
             keys="summary_date date, hour_of_day int, location string",
-            sums=f"{_TOTALS}, fraud_amount decimal(38,2), risk_points bigint, tally bigint, unique_users_affected bigint",
+            sums=f"""{_TOTALS}, fraud_amount decimal(38,2), risk_points bigint, tally bigint,
+                unique_users_affected bigint""",
             maxima="updated_at timestamp_ntz",
             date_column="summary_date",
         )
@@ -115,7 +116,8 @@ class _Calendar:
         def upsert_hours() -> None:
             hourly.upsert(gold.hourly_from_partials(totals), ["hour_start"], keep=_has_rows())
 
-        all_at_once(totals.sparkSession, *(step for step, table in ((upsert_days, daily), (upsert_hours, hourly)) if table))
+        upserts = (upsert for upsert, table in ((upsert_days, daily), (upsert_hours, hourly)) if table)
+        all_at_once(totals.sparkSession, *upserts)
 
 
 class _SlidingWeek:

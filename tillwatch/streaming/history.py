@@ -23,7 +23,9 @@ class RunningTotals(Table):
     version has the latest totals of every other date.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, keys: str, sums: str, maxima: str = "", date_column: str = ""):
+    def __init__(
+        self, spark: SparkSession, path: str, *, keys: str, sums: str, maxima: str = "", date_column: str = ""
+    ):
         super().__init__(spark, path, ", ".join(filter(None, (keys, sums, maxima))))
         self._keys, summed = StructType.fromDDL(keys).names, StructType.fromDDL(sums).names
         measures = (name for name in self.schema.names if name not in self._keys)

@@ -36,7 +36,8 @@ def start_fraud_scoring(
     news = new_keys(messages, POSITION).withColumn("is_new", F.lit(True))
 
     def store(batch: Batch) -> None:
-        positions = batch.rows.groupBy(*POSITION).agg(F.min("score").alias("score"), F.bool_or("is_new").alias("is_new"))
+        merged = F.min("score").alias("score"), F.bool_or("is_new").alias("is_new")
+        positions = batch.rows.groupBy(*POSITION).agg(*merged)
         firsts = positions.where(F.col("is_new") & F.col("score").isNotNull())
         table.append(firsts.select(*POSITION, "score.*"), batch.name)
 
