@@ -57,7 +57,9 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({**clashes, "a.b": F.lit("mine")})
 
 
-def odd_results(spark: SparkSession, operator: Callable[[DataFrame], DataFrame], text: str, column: str = "text") -> dict:
+def odd_results(
+    spark: SparkSession, operator: Callable[[DataFrame], DataFrame], text: str, column: str = "text"
+) -> dict[str, Row]:
     """Check what every operator that adds columns promises, and return its rows for null, empty and ``text``."""
     rows = [(1, None, "null"), (2, "", "empty"), (3, text, "text"), (3, text, "text"), (None, text, "text")]
     plain = table(spark, f"doc_id bigint, {column} string, sample string", rows).checkpoint()

@@ -30,7 +30,8 @@ def least_edits(pattern: str, text: str) -> int:
 def edited(random: Random, text: str, edits: int, alphabet: str) -> str:
     for _ in range(edits):
         at = random.randrange(len(text))
-        text = text[:at] + random.choice(["", random.choice(alphabet), random.choice(alphabet) + text[at]]) + text[at + 1 :]
+        deleted_replaced_or_inserted = ["", random.choice(alphabet), random.choice(alphabet) + text[at]]
+        text = text[:at] + random.choice(deleted_replaced_or_inserted) + text[at + 1 :]
     return text
 
 

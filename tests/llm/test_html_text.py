@@ -14,6 +14,7 @@ FIRST, SECOND, ASIDE = (
 )
 MIDDLE = "It is said that the miller was a friend of the mayor, and that he paid for the roof."
 KEYWORDS = "bridge mill valley river stone timber wheel flour harvest market history tourism photos maps"
+TAGS = "a b p li td br h1 div nav main article svg script html".split()
 LINKS = '<a href="/">Home</a> | <a href="/news">News</a> | <a href="/about">About us</a>'
 
 
@@ -39,7 +40,8 @@ def test_the_first_pass(html, label):
 
 def test_short_blocks_inherit_from_their_neighbours_without_any_hint_in_the_markup():
     blocks = ["Welcome", LINKS, "Today", "<h2>Bridges</h2>", FIRST, "Yes.", SECOND, "No.", MIDDLE, "Top", LINKS, MIDDLE]
-    assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == ["Bridges", FIRST, "Yes.", SECOND, "No.", MIDDLE]
+    html = "".join(f"<div>{block}</div>" for block in blocks)
+    assert main_text(html) == ["Bridges", FIRST, "Yes.", SECOND, "No.", MIDDLE]
 
 
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
@@ -69,7 +71,7 @@ def test_boilerplate_goes_wherever_it_stands(tag, boilerplate):
     "html, text",
     [
         ("<article><p> A &amp;amp; b&#233;\n\t c&nbsp;&#x1F600; &lt;p&gt; </p>", ["A &amp; bé c 😀 <p>"]),
-        ("<article><p><b>un<i>closed<br><p>one<br>two<br> <br>three</article><footer>x", ["unclosed", "one two", "three"]),
+        ("<article><p><b>un<i>closed<br><p>a<br>b<br> <br>c</article><footer>x", ["unclosed", "a b", "c"]),
         ('<ARTICLE><P title="a > b">Buy <span class="ad">now</span>less', ["Buy less"]),
         ("<article><header><h1><a>Title</a></h1><p>By someone</p></header><p>Text</p>", ["Title", "Text"]),
         ("<header><h1>Site</h1></header><main><h1>Title</h1><article>Text</article><p>More</main>", ["Title", "Text"]),
@@ -87,7 +89,7 @@ def test_markup(html, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>&/![-; x", MIDDLE, *(f"<{end}{tag}>" for end in ("", "/") for tag in "a b p li td br h1 div nav main article svg script html".split())])))
+@given(st.lists(st.sampled_from([*"<>&/![-; x", MIDDLE, *(f"<{end}{tag}>" for end in ("", "/") for tag in TAGS)])))
 def test_any_soup_of_tags_gives_trimmed_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(pieces)))
 

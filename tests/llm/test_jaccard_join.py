@@ -54,7 +54,7 @@ def families(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "similarity", [STRICT, Similarity(sketch_bits=2), Similarity(words=1, percent=60, orders=1, sketch_bits=14)], ids=str
+    "similarity", [STRICT, Similarity(sketch_bits=2), Similarity(words=1, percent=60, orders=1, sketch_bits=14)]
 )
 def test_groups_equal_brute_force(concurrently, similarity):
     def check(spark, similarity):

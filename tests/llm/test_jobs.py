@@ -67,7 +67,8 @@ def groups_equal_brute_force(spark, folder, texts):
 
 
 def token_files_hold_the_tokenizers_ids(spark, folder, texts):
-    encodings = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json"))).encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json")))
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
     ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
     expected = zip(range(len(ids)), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert by_id(jobs.token_files(spark, folder)) == list(expected)
@@ -82,7 +83,8 @@ def quality_rules_spare_good_documents(spark, folder, texts):
 
 def only_spam_hosts_are_blocked_by_the_model(spark, folder, texts):
     unruled = jobs.url_verdicts(spark, folder).where("rule IS NULL").collect()
-    assert [row.verdict == "block" for row in unruled] == [bool(re.search("casino|bets|ads|spam|pills|adult", row.host)) for row in unruled]
+    is_spam = re.compile("casino|bets|ads|spam|pills|adult").search
+    assert [row.verdict == "block" for row in unruled] == [bool(is_spam(row.host)) for row in unruled]
 
 
 @pytest.mark.parametrize(
@@ -109,4 +111,5 @@ def test_held_out_labels_never_reach_the_toxicity_model(spark, tmp_path):
     # A made-up insult that only the held-out labels call toxic.
     docs = [{"doc_id": n, "text": f"note {n} " + "blargwit" * (n in held_out)} for n in range(80)]
     labels = [{"doc_id": n, "toxic": int(n in held_out)} for n in range(80)]
-    assert jobs.toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels)).where("predicted = 1").count() == 0
+    scores = jobs.toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels))
+    assert scores.where("predicted = 1").count() == 0

@@ -21,7 +21,10 @@ def padding(histogram: dict[int, int], buckets) -> int:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.sampled_from([1, 1, 2, 7, 10**12]), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.sampled_from([1, 1, 2, 7, 10**12]), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_buckets_pad_less(histogram, buckets):
     chosen, (*shorter, longest) = optimal_buckets(histogram, buckets), sorted(histogram)
     others = ([*some, longest] for some in combinations(shorter, min(buckets - 1, len(shorter))))

@@ -74,7 +74,8 @@ def test_dynamic_programming_agrees_with_listing_every_labelling():
         scores, transitions = np.full((tokens, sizes, 1, kinds), -1e4), random.normal(size=(kinds, kinds))
         for segment in segments:
             scores[cell(segment)] = random.normal(-1, 2)
-        totals = np.array([sum(scores[cell(s)] for s in one) + sum(transitions[m] for m in moves(one)) for one in every])
+        totals = np.array([sum(scores[cell(segment)] for segment in labelling) for labelling in every])
+        totals += [sum(transitions[move] for move in moves(labelling)) for labelling in every]
         entities, crossings = np.zeros_like(scores), np.zeros_like(transitions)
         for labelling, chance in zip(every, np.exp(totals) / np.exp(totals).sum()):
             for segment in labelling:

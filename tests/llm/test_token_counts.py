@@ -16,7 +16,8 @@ PIECES = st.sets(st.text("abc", min_size=1, max_size=5).map(str.encode), max_siz
 def greedy_pieces(word: bytes, starting: set[bytes], continuing: set[bytes]) -> list[bytes]:
     pieces = []
     while word:
-        fitting = [word[:size] for size in range(1, len(word) + 1) if word[:size] in (continuing if pieces else starting)]
+        allowed = continuing if pieces else starting
+        fitting = [word[:size] for size in range(1, len(word) + 1) if word[:size] in allowed]
         if not fitting:
             return []
         pieces.append(fitting[-1])

@@ -36,7 +36,8 @@ def test_hosts_paths_and_rules(spark, model):
 
 
 def test_ties_between_rules(spark, model):
-    rules = [UrlRule("block", "test", "/ab"), UrlRule("allow", "a.test"), UrlRule("allow", "b.test"), UrlRule("block", "b.test")]
+    rules = [UrlRule("block", "test", "/ab"), UrlRule("allow", "a.test")]
+    rules += [UrlRule("allow", "b.test"), UrlRule("block", "b.test")]
     assert [row.verdict for row in judged(spark, model, ["x://a.test/ab", "x://b.test/"], rules)] == ["allow", "block"]
 
 
@@ -46,9 +47,11 @@ def test_held_out_urls_are_classified(spark, model):
 
 
 def test_a_word_in_the_host_is_not_the_word_in_the_path(spark):
-    labelled = [(f"x://zork{n}.test/page", True) for n in range(30)] + [(f"x://page{n}.test/zork", False) for n in range(30)]
-    own = fit_url_model(table(spark, "url string, blocked boolean", [*labelled, *labelled, (None, True), ("x://a", None)]))
-    assert [row.verdict for row in judged(spark, own, ["x://zork.test/page", "x://page.test/zork"])] == ["block", "allow"]
+    labelled = [(f"x://zork{number}.test/page", True) for number in range(30)] + [(None, True)]
+    labelled += [(f"x://page{number}.test/zork", False) for number in range(30)] + [("x://a", None)]
+    own = fit_url_model(table(spark, "url string, blocked boolean", labelled * 2))
+    found = judged(spark, own, ["x://zork.test/page", "x://page.test/zork"])
+    assert [row.verdict for row in found] == ["block", "allow"]
 
 
 def test_without_examples_everything_is_allowed(spark):
@@ -57,6 +60,8 @@ def test_without_examples_everything_is_allowed(spark):
 
 
 def test_odd_rows(spark, model):
-    found = odd_results(spark, lambda pages: judge_urls(pages, model, URL_RULES), f"x://a.test/{'casino/' * 10**5}", "url")
-    assert [tuple(found[sample][name] for name in ("host", "path", "rule", "verdict")) for sample in ("null", "empty")] == [("", "", None, "allow")] * 2
+    long = f"x://a.test/{'casino/' * 10**5}"
+    found = odd_results(spark, lambda pages: judge_urls(pages, model, URL_RULES), long, "url")
+    for row in (found["null"], found["empty"]):
+        assert (row.host, row.path, row.rule, row.verdict) == ("", "", None, "allow")
     assert (found["text"].score, found["text"].verdict) == (1, "block")

@@ -173,8 +173,8 @@ class PassageIndex:
             for passage, start, end, edits in self._align(spaced, passages, diagonals):
                 text = arrays.owners(starts, (start + end) // 2)
                 own = places[bounds[text] : bounds[text + 1]][max(start - starts[text], 0) : end - starts[text]]
-                is_closing_space = codes[bounds[text + 1] - 1] == arrays.SPACE and own[-1] == places[bounds[text + 1] - 1]
-                found[text].add((int(own[0]), int(own[-1]) + (not is_closing_space), self._item_ids[passage], edits))
+                end_of_words = places[bounds[text + 1] - 1]
+                found[text].add((int(own[0]), int(min(own[-1] + 1, end_of_words)), self._item_ids[passage], edits))
         return [list(matches) for matches in found]
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -194,7 +194,8 @@ def _survey(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Rarity
 
     def rows(**columns: Sequence) -> pa.RecordBatch:
         nulls = [None] * len(next(iter(columns.values())))
-        return pa.record_batch([pa.array(columns.get(field.name, nulls), field.type) for field in schema], schema=schema)
+        filled = [pa.array(columns.get(field.name, nulls), field.type) for field in schema]
+        return pa.record_batch(filled, schema=schema)
 
     def chunk_rows(sketch: FrequencySketch) -> pa.RecordBatch:
         chunks = dict(sketch.export())
@@ -283,7 +284,9 @@ def _crossing_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     leads = _may_link(_posting(), _posting(), similarity)
     parts = postings.groupBy("shingle", "component").agg(F.count("*").alias("held"), F.count_if(leads).alias("led"))
     shingles = parts.groupBy("shingle").agg(
-        F.max(F.struct("held", "component", "led")).alias("main"), *(F.sum(name).alias(name) for name in ("held", "led"))
+        F.max(F.struct("held", "component", "led")).alias("main"),
+        F.sum("held").alias("held"),
+        F.sum("led").alias("led"),
     )
     mixed = materialize(shingles.where((F.col("held") > F.col("main.held")) & (F.col("led") > 0)))
     holders = postings.join(mixed, "shingle").withColumn("is_main", F.col("component") == F.col("main.component"))

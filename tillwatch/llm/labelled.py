@@ -22,7 +22,9 @@ def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
     """Distinct whole texts and their :func:`agreed_labels`: at most ``max_documents``, of ``max_bytes`` in all."""
     chosen = F.broadcast(hash_sample(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), max_documents))
     texts = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id").select("text", "label").distinct()

@@ -54,7 +54,8 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     def compute(texts: pa.Array) -> list[list]:
         _, spans = _spans(texts.fill_null(""), shared.value)
-        return [[text and _redacted(text, found) for text, found in zip(texts.to_pylist(), spans)], list(map(len, spans))]
+        redacted = [text and _redacted(text, found) for text, found in zip(texts.to_pylist(), spans)]
+        return [redacted, list(map(len, spans))]
 
     return with_text_fields(docs, F.when(F.col("text").isNotNull(), text_of()), "text string, n_spans bigint", compute)
 

@@ -37,7 +37,7 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A weight per kind for each feature that a training entity had, and a last row of zeros for all others."""
+    """A weight per kind for each feature that training met often or in an entity, then zeros for all others."""
 
     features: arrays.KeySet
     weights: np.ndarray
@@ -49,7 +49,8 @@ class SpanTagger:
         examples = sorted(examples, key=lambda example: (example[0].count(" "), example[0][::-1]))
         steps = [_Lines(examples[at : at + _LINES_PER_STEP]) for at in range(0, len(examples), _LINES_PER_STEP)]
         seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(s.keys for s in steps)]), return_counts=True)
-        features = arrays.KeySet(arrays.sorted_distinct(np.concatenate([seen[counts > 2], *(s.gold_keys for s in steps)])))
+        useful = np.concatenate([seen[counts > 2], *(lines.gold_keys for lines in steps)])
+        features = arrays.KeySet(arrays.sorted_distinct(useful))
         tagger = cls(features, np.zeros((len(features) + 1, len(KINDS)), np.float32), np.zeros((len(KINDS),) * 2))
 
         weight_squares, transition_squares = np.full_like(tagger.weights, 0.1), np.full_like(tagger.transitions, 10.0)

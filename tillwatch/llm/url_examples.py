@@ -27,7 +27,7 @@ _DOMAINS = ("example.com", "example.net", "example.org", "example", "test")
 
 
 def starter_urls(spark: SparkSession, size: int = 6000, seed: int = 0) -> DataFrame:
-    """``url`` and ``blocked``. Both classes share subdomains, domains and filler, so only the topics tell them apart."""
+    """``url`` and ``blocked``. Both classes share subdomains, domains and filler; only the topics tell them apart."""
     random = Random(seed)
     blocked = [random.random() < 0.25 for _ in range(size)]
     return spark.createDataFrame(pa.table({"url": [_url(random, flag) for flag in blocked], "blocked": blocked}))
