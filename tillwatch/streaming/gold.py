@@ -107,6 +107,7 @@ class _Calendar:
         if not (daily or hourly):
             return
         changes = gold.daily_tallies(batch.rows.where(_is_dated()), updated_at=F.max("loaded_at"))
+        changes = changes.withColumn("unique_users_affected", F.lit(0))
         totals = self._totals.add(stack(changes, _user_changes(batch.rows)) if daily else changes, batch.number, dates)
 
         def upsert_days() -> None:
