@@ -52,7 +52,8 @@ def test_signals_equal_brute_force(spark):
     texts = ["".join(random.choices(pieces, k=random.randint(0, 400))) for _ in range(400)]
     fifty = [f"w{number}" for number in range(50)]
     texts += [None, "a a a", "a a a a", " ".join(fifty), " ".join(fifty[1:]), " ".join([*fifty, *["x"] * 50])]
-    assert [row[1:] for row in by_id(measure(documents(spark, texts)).select("doc_id", *SIGNALS))] == list(map(plain_signals, texts))
+    measured = by_id(measure(documents(spark, texts)).select("doc_id", *SIGNALS))
+    assert [row[1:] for row in measured] == list(map(plain_signals, texts))
 
 
 @pytest.mark.parametrize("successes, trials", [(0, 1), (0, 90), (3, 200), (7, 7), (9800, 200_000)])
@@ -82,7 +83,8 @@ def test_a_tie_with_the_cutoff_passes(spark):
     words = " ".join(f"w{number:02}#" for number in range(50))
     docs = measure(documents(spark, [words, words + "#"]).withColumn("lang", F.lit("en")))
     cutoffs = spark.createDataFrame([("en", {"symbol_share": 0.25})], "stratum string, cutoffs map<string, double>")
-    assert [(row.kept, row.failed_rules) for row in by_id(judge(docs, cutoffs))] == [(True, []), (False, ["symbol_share"])]
+    verdicts = [(row.kept, row.failed_rules) for row in by_id(judge(docs, cutoffs))]
+    assert verdicts == [(True, []), (False, ["symbol_share"])]
 
 
 def test_no_python_runs_on_the_executors(calibrated, data_dirs, spark):
@@ -93,7 +95,7 @@ def test_no_python_runs_on_the_executors(calibrated, data_dirs, spark):
 def test_odd_rows(spark, calibrated):
     long = prose(Random(1), 150_000)
     found = odd_results(spark, lambda docs: judge(measure(docs), calibrated[1], stratum="sample"), long)
-    assert [tuple(found[sample][name] for name in SIGNALS) for sample in found] == [plain_signals(found[s].text) for s in found]
+    assert all(tuple(row[name] for name in SIGNALS) == plain_signals(row.text) for row in found.values())
     assert (found["null"].kept, found["empty"].kept, found["text"].kept) == (False, False, True)
 
 

@@ -72,8 +72,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add the signals of ``text``, whose words lie between ASCII white space. This is one scan without a shuffle.
 
     They are ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a word), ``n_dup_lines`` (equal to an
-    earlier one), ``n_repeat_words`` (in a three-word window that occurs again), and ``base_failed``: too few words,
-    or too many of them repeated. A null or empty text has 0 of everything and fails. Long texts are measured whole.
+    earlier one), ``n_repeat_words`` (in a three-word window that occurs again), ``text_hash``, and ``base_failed``:
+    too few words, or too many of them repeated. A null or empty text counts 0 of everything and fails. Long texts
+    are measured whole.
     """
 
     def signals(text: Column, words: Column, lines: Column) -> Column:
@@ -85,7 +86,8 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+        fields = (count.cast("bigint").alias(name) for name, count in counts.items())
+        return F.struct(*fields, F.xxhash64(text).alias("text_hash"))
 
     def of_text(text: Column) -> Column:
         words = F.regexp_extract_all(text, F.lit(_WORD), 0)
@@ -97,6 +99,12 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
+def measure_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`measure` for just the documents that :func:`calibrate` will use, where the signals are not stored."""
+    ids, count = materialize_counted(agreed_labels(labels, "quality").select("doc_id"))
+    return measure(docs.join(broadcast_if_small(ids, count), "doc_id", "left_semi"))
+
+
 def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """The cutoffs for ``measured`` documents, from all their ``labels`` (``doc_id``, ``quality`` 1 for good).
 
@@ -106,9 +114,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", ris
     and null ids, null labels and contradicting labels are left out.
     """
     values = F.array(*(rule.value for rule in RULES.values())).alias("values")
-    narrow = measured.where(~F.col("base_failed")).select(
-        "doc_id", F.col(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash"), values
-    )
+    passing = measured.where(~F.col("base_failed"))
+    narrow = passing.select("doc_id", F.col(stratum).alias("stratum"), "text_hash", values)
     labelled = materialize(narrow.join(agreed_labels(labels, "quality"), "doc_id").drop("doc_id").distinct())
     is_held_out = F.pmod("text_hash", F.lit(100)) < risk.holdout_percent
     proposal = _propose(labelled.where(~is_held_out), risk.good_weight)
@@ -151,7 +158,8 @@ def _propose(labelled: DataFrame, good_weight: int) -> dict[str, float]:
     ceiling = F.array(*(F.lit(rule.ceiling) for rule in RULES.values()))[F.col("rule")]
     step = F.least(F.ceil(F.col("value") / ceiling * _GRID_STEPS), F.lit(_GRID_STEPS + 1)).alias("step")
     values = labelled.select("label", F.posexplode("values").alias("rule", "value"))
-    histogram = values.groupBy("rule", step).agg(F.sum(F.when(F.col("label"), -good_weight).otherwise(1)).alias("worth"))
+    worth = F.when(F.col("label"), -good_weight).otherwise(1)
+    histogram = values.groupBy("rule", step).agg(F.sum(worth).alias("worth"))
 
     # Any cutoff from the next lower step that has documents to just below this one rejects the same documents.
     downwards = Window.partitionBy("rule").orderBy(F.col("step").desc())
@@ -211,6 +219,9 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries that share their ``key``, by which they sort first, with another."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def recurs(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, recurs)
 
     return _let(F.sort_array(entries), with_equal_neighbour)
