@@ -19,9 +19,9 @@ _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. A null language is a stratum of its own."""
-    measured = quality.measure(docs.select(*_COLUMNS))
-    cutoffs = quality.calibrate(measured, read_table(spark, sf_dir, "labels"))
-    return quality.judge(measured, cutoffs).where("kept").select(*_COLUMNS)
+    docs, labels = docs.select(*_COLUMNS), read_table(spark, sf_dir, "labels")
+    cutoffs = quality.calibrate(quality.measure_labelled(docs, labels), labels)
+    return quality.judge(quality.measure(docs), cutoffs).where("kept").select(*_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
