@@ -9,7 +9,7 @@ from tillwatch.sources.compaction import Follower
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import BATCH_LOAD, AppendTable, SnapshotTable, all_files, batch_part
+from tillwatch.sources.tables import BATCH_LOAD, MERGED, AppendTable, SnapshotTable, all_files, batch_part
 
 _ENVELOPE = "source_partition int, source_offset bigint, ingestion_timestamp timestamp_ntz"
 _FIGURES = "total_transactions bigint, fraud_transactions bigint, fraud_rate decimal(5,2), total_amount decimal(38,2)"
@@ -53,6 +53,9 @@ class SilverTable:
 
     def add(self, rows: DataFrame, load: str, stamp: Column) -> int:
         """Add scored rows, unless this load has done so before. Returns their number."""
+        # Views need these folders, and their readers may have no right to create them.
+        for folder in (self.retractions.folder, self.additions.folder / MERGED):
+            folder.create()
         return self.additions.append(_as_changes(rows.withColumn("load", F.lit(load)), 1, stamp), load)
 
     def retract(self, stored: DataFrame, load: str, stamp: Column) -> int:

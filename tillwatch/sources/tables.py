@@ -117,8 +117,11 @@ class AppendTable(Table):
         return table.read_pieces(self.pieces())
 
     def pieces(self) -> list[str]:
-        """The pieces that make up the table now, relative to its folder."""
-        fresh = self.folder.glob(self.piece_pattern()) if self.parts() else []
+        """The pieces that make up the table now, relative to its folder. Another layout is an error."""
+        fresh = [f"part={part}" for part in self.parts()]
+        if fresh and self.partition_by:
+            (self.folder / fresh[0]).partition_values(self.partition_by)
+            fresh = self.folder.glob(self.piece_pattern())
         merge = self.last_merge()
         return merge.merged + [piece for piece in fresh if piece not in merge.replaced]
 
