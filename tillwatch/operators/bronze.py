@@ -39,9 +39,15 @@ def judged_messages(messages: DataFrame) -> DataFrame:
     return _dated(decode(messages, *payload.REQUIRED_MEMBERS).withColumns(sound | corrupt).drop("payload"))
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages that cannot enter Bronze, each with the reason."""
-    corrupt = decode(messages, "transaction_id").where(F.col("payload").isNull())
+def bronze_rows(decoded: DataFrame) -> DataFrame:
+    """The Bronze rows of messages that were decoded with at least the required members."""
+    columns = (value.alias(name) for name, value in _bronze_columns(payload.quality_flags()).items())
+    return decoded.where(F.col("payload").isNotNull()).select(*ENVELOPE, *columns)
+
+
+def dead_letters(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that cannot enter Bronze, each with the reason."""
+    corrupt = decoded.where(F.col("payload").isNull())
     return corrupt.select(*ENVELOPE, "message_key", "message", _corruption().alias("reason"))
 
 

@@ -201,9 +201,9 @@ class SnapshotTable(Table):
         rows = all_files(self.folder, self.schema).withColumn("version", version)
         return rows.join(rows.agg(F.max("version").alias("version")), "version", "left_semi").drop("version")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the next version."""
-        self._publish(rows, _versions(self.folder))
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the next version and return their number."""
+        return self._publish(rows, _versions(self.folder), size=F.count("*"))["size"]
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, then hold on to the rows that meet ``keep`` (by default, all).
@@ -219,12 +219,13 @@ class SnapshotTable(Table):
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{version_name(versions[-1])}")
 
-    def _publish(self, rows: DataFrame, earlier: Sequence[int]) -> None:
+    def _publish(self, rows: DataFrame, earlier: Sequence[int], **observed: Column) -> dict[str, Any]:
         with self.folder.staging() as staged:
-            self._write(rows, staged)
+            values = self._write(rows, staged, **observed)
             staged.publish_as(self.folder / version_name(max(earlier, default=-1) + 1))
         for version in earlier[: 1 - self.VERSIONS_IN_PLACE]:
             self.folder.retire(version_name(version))
+        return values
 
 
 def batch_part(purpose: str) -> str:
