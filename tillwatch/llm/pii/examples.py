@@ -17,8 +17,8 @@ from tillwatch.llm.labelled import hash_sample
 from tillwatch.llm.pii.patterns import KINDS, Span, passes_luhn
 from tillwatch.llm.pii.segments import CLUE, WORD_CLASSES
 
-# How each kind is written. "#" is a digit, "^" a capital, "~" a hex digit, and a name in braces a filler below.
-# Only the part between "<" and ">", where there is one, is the entity.
+# How each kind is written. "#" is a digit, "^" a capital, "?" either, "~" a hex digit, and a name in braces a filler
+# below. Only the part between "<" and ">", where there is one, is the entity.
 _FORMS = {
     "email": """{word}@{word}.{tld} | {word}.##@{word}#.{word}.{tld} | {word} at {word} dot {tld}
         | {word} dot {word} at {word} dot {tld} | {word}.## at {word}# dot {word} dot {tld}
@@ -56,9 +56,10 @@ _LOOK_ALIKES = """version #.# | Version #.#. | version #. | ^^ ^^-^^ #.#. | v#.#
     | order ########## | ############# | ISBN 978-#-###-#####-# | pages ###-### | {Word} ### | {Word} {Word}
     | {Word} {Word} {Word} | {Word} ^^^ {Word} | at {word} | at {Word} | {word} at {word}.{tld} | dot | the dot {word}
     | @{word} | {word}.{tld} | {word}=~~~~~~~~~~~~~~~~~~ | {word} = "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~"
-    | ^^^^^^#^^^##^^^^^#^^ | {Word} {Street} | {given_name} | {Given_name}. {Word} | name {word} | dear {word}
+    | ^^^^???????????????? | ^^^???????????# | ????????
+    | {Word} {Street} | {given_name} | {Given_name}. {Word} | name {word} | dear {word}
     | # ms | {not_a_card} | {not_a_card} | {not_a_card}"""
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef"}
+_ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef", "?": ascii_uppercase + digits}
 _EXCERPT_CHARS = 160
 
 
