@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import text_of
 from tillwatch.sources.scratch import materialize
 
+_OVERSAMPLING = 8
+
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and a boolean ``label`` for each document whose 0 or 1 labels agree. Nulls say nothing."""
@@ -18,8 +20,13 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows with the least hashes: the same however the rows are partitioned or tasks are retried."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
+    """At most ``size`` rows, those with the least hashes, however the rows are partitioned or tasks are retried.
+
+    Only a few times that many pass the filter, so what meets in the last task does not grow with the table.
+    """
+    key, count = F.xxhash64(*rows.columns), max(rows.count(), 1)
+    greatest = (2**64 - 1) * min(_OVERSAMPLING * size, count) // count - 2**63
+    return rows.where(key <= greatest).orderBy(key).limit(size)
 
 
 def labelled_texts(
