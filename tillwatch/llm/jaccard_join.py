@@ -30,7 +30,7 @@ from tillwatch.sources.scratch import materialize, materialize_counted
 
 BLOCK_NODES = 1000
 
-_SURVEY = "doc_id bigint, row_key binary, fingerprint binary, n_shingles bigint, chunk int, counters binary"
+_CENSUS = "doc_id bigint, row_key binary, fingerprint binary, n_shingles bigint, chunk int, counters binary"
 _PREFIXES = "fingerprint binary, size bigint, prefix array<bigint>, n_rare int, other_prefixes array<array<int>>"
 _BYTES_AT_ONCE = 4 * 2**20
 
@@ -118,7 +118,7 @@ class _Join:
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._similarity = similarity
         self._texts = docs.select(F.col("doc_id").cast("bigint"), _row_key().alias("row_key"), text_of().alias("text"))
-        self.members, order = _survey(self._texts, similarity)
+        self.members, order = _census(self._texts, similarity)
         self.sets = materialize(_distinct_sets(self._texts, order, similarity))
         self.postings = materialize(_shared_postings(self.sets))
 
@@ -184,13 +184,13 @@ def _by_row_key(docs: DataFrame, keys: DataFrame, count: int, how: str) -> DataF
     return docs.join(keys, _row_key() == F.col(name), how)
 
 
-def _survey(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, RarityOrder]:
+def _census(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, RarityOrder]:
     """The first scan: every document's set size and fingerprint, and the frequencies of all shingles.
 
     A task ends with the chunks of its sketch, as rows of their own, so that a retried task counts once.
     """
     supply_library(texts.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(_SURVEY))
+    schema = to_arrow_schema(StructType.fromDDL(_CENSUS))
 
     def rows(**columns: Sequence) -> pa.RecordBatch:
         nulls = [None] * len(next(iter(columns.values())))
@@ -219,11 +219,11 @@ def _survey(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Rarity
             sketch.merge(zip(*batch.to_pydict().values()))
         yield chunk_rows(sketch)
 
-    survey = materialize(texts.mapInArrow(scan, _SURVEY))
-    chunks = survey.select("chunk", "counters").dropna().repartition("chunk").mapInArrow(add_up, _SURVEY)
+    census = materialize(texts.mapInArrow(scan, _CENSUS))
+    chunks = census.select("chunk", "counters").dropna().repartition("chunk").mapInArrow(add_up, _CENSUS)
     total = FrequencySketch(similarity.sketch_bits)
     total.merge(chunks.select("chunk", "counters").collect())
-    return survey.where(F.col("chunk").isNull()).drop("chunk", "counters"), total.order()
+    return census.where(F.col("chunk").isNull()).drop("chunk", "counters"), total.order()
 
 
 def _distinct_sets(texts: DataFrame, order: RarityOrder, similarity: Similarity) -> DataFrame:
