@@ -34,6 +34,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -24,8 +24,12 @@ BATCH_LOAD = "batch-"
 MERGED = "_merged"
 MERGE_RECORD = "merge.json"
 
-# Columns of ids and payloads give up on a dictionary early; places and merchants still fit into one.
-PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 1024}
+PARQUET_OPTIONS = {
+    # Columns of ids and payloads give up on a dictionary early; places and merchants still fit into one.
+    "parquet.dictionary.page.size": 64 * 1024,
+    # The rename is what marks a write as complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 _MAX_ROWS_PER_FILE = 2_000_000
 
 

@@ -28,6 +28,12 @@ STATE_ON_DISK = {
 }
 # No output waits for a watermark, so expired state can just as well be dropped with the next rows.
 _ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# On a local disk, the usual manager starts several shell processes for every file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -67,8 +73,10 @@ def start_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", str(checkpoint))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    state = {key: value for key, value in STATE_ON_DISK.items() if large_state and spark.conf.get(key, None) is None}
-    with overridden(spark, state | _ONLY_BATCHES_WITH_DATA | {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}):
+    is_on_disk = Folder(spark, checkpoint).is_on_local_disk()
+    advised = (STATE_ON_DISK if large_state else {}) | (_LOCAL_CHECKPOINTS if is_on_disk else {})
+    unset = {key: value for key, value in advised.items() if spark.conf.get(key, None) is None}
+    with overridden(spark, unset | _ONLY_BATCHES_WITH_DATA | {SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}):
         started.set_result(writer.start())
     return started.result()
 
