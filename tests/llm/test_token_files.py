@@ -17,11 +17,12 @@ from tillwatch.llm.token_files import CorruptTokensError, read_tokens, unpack_bl
 from tillwatch.llm.tokenizing import TextEncoder, vocabulary_file
 
 RANDOM = np.random.default_rng(0)
+TRICKY = [*" \n\x0b\x1c\x85\xa0'sSΣİ~¤.,\u0301", "Word.", "J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder.from_file(vocabulary_file("word_bpe_49k.json"), drops_white_space=True)
+    return TextEncoder.from_file(vocabulary_file("word_bpe_49k.json"), drops_white_space=True, folds_words=True)
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +58,9 @@ def test_each_order_earns_its_place():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\x0b\x1c\x85\xa0'sΣİ~¤\u0301", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from(TRICKY)).map("".join)))
 def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    ids, bounds = encoder.encode(pa.array(["Skipped.", *texts])[1:])
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(plain_ids, texts))
 
 
@@ -72,7 +73,8 @@ def test_a_full_memory_changes_no_id(monkeypatch, encoder, plain_ids):
 
 def test_a_tokenizer_that_keeps_white_space():
     path, text = vocabulary_file("byte_bpe_50k.json"), "two  spaces\n and é"
-    assert Tokenizer.from_file(str(path)).decode(TextEncoder.from_file(path).encode(pa.array([text]))[0].tolist()) == text
+    ids, _ = TextEncoder.from_file(path).encode(pa.array([text]))
+    assert Tokenizer.from_file(str(path)).decode(ids.tolist()) == text
 
 
 def test_documents_come_back_in_order_with_odd_rows(spark, tmp_path, encoder, plain_ids):

@@ -105,7 +105,8 @@ def token_files(
 ) -> DataFrame:
     """Write all documents as token ids to ``folder``, read them back, and report each one's place and checksum."""
     folder = output_folder(spark, folder)
-    encoder = TextEncoder.from_file(vocabulary_file("word_bpe_49k.json", tokenizer_dir), drops_white_space=True)
+    path = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
+    encoder = TextEncoder.from_file(path, drops_white_space=True, folds_words=True)
     write_tokens(read_table(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -28,7 +28,10 @@ _WORD_MASK = 2**_WORD_BITS - 1
 
 
 class _Model:
-    """What encoder and decoder both know. A predictor's entry is ``id * 4 + confidence``."""
+    """What encoder and decoder both know. A predictor's entry is ``id * 4 + confidence``.
+
+    ``x >> 31`` is a mask that is all ones where ``x`` is negative; it spares the conversion of a comparison.
+    """
 
     def __init__(self, vocabulary: int, lanes: int):
         self._vocabulary, self._step = vocabulary, 0
@@ -42,8 +45,8 @@ class _Model:
 
     def code(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each lane's id among ``2 ** _TOTAL_BITS`` slots. The model then learns the ids."""
-        hits, places = self._guesses == ids, ids.astype(np.intp)
-        passed, won = self._stakes * (self._guesses < ids), self._stakes * hits
+        hits, places = (self._guesses == ids).astype(np.int32), ids.astype(np.intp)
+        passed, won = self._stakes & ((self._guesses - ids) >> 31), self._stakes * hits
         starts = self._base_weight * self._starts.take(places) + passed[0] + passed[1]
         sizes = self._base_weight * self._frequencies.take(places) + won[0] + won[1]
 
@@ -80,11 +83,11 @@ class _Model:
 
     def _remember(self, ids: np.ndarray, hits: np.ndarray) -> None:
         """A right guess gains confidence. A wrong one loses some, or gives way to the new id if it has none."""
-        unsure, misses = self._confidence == 0, ~hits
-        entries = self._seen + (hits & (self._confidence < 3)) - misses
-        entries += (misses & unsure) * (ids * 4 - entries)
+        confidence = np.minimum(self._confidence + 2 * hits - 1, 3)
+        entries = self._seen - self._confidence + confidence
+        entries += (confidence >> 31) & (ids * 4 - entries)
         # Where lanes share a context, the last lane's entry stays, in the encoder as in the decoder.
-        self._entries.put(self._contexts, entries)
+        self._entries[self._contexts.ravel()] = entries.ravel()
         self._contexts[1] = ((self._contexts[0] * _PAIR_MULTIPLIER + ids) & (2**_PAIR_BITS - 1)) + self._vocabulary
         self._contexts[0] = ids
 

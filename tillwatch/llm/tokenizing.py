@@ -29,44 +29,72 @@ class TextEncoder:
 
     Set ``drops_white_space`` if a text's ids are those of its words, one after the other. A worker then remembers
     the ids of the words it has met, up to a fixed size, which is several times faster for the same result.
+    It meets far fewer if the tokenizer also ``folds_words``: ignores case, and parts letters from punctuation.
     """
 
     definition: str = field(repr=False)
     drops_white_space: bool = False
+    folds_words: bool = False
 
     def __post_init__(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     @classmethod
-    def from_file(cls, path: str | Path, drops_white_space: bool = False) -> "TextEncoder":
-        return cls(Path(path).read_text(encoding="utf-8"), drops_white_space)
+    def from_file(cls, path: str | Path, **traits: bool) -> "TextEncoder":
+        return cls(Path(path).read_text(encoding="utf-8"), **traits)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds."""
         if not self.drops_white_space:
             encoded = self._encode_each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words = arrays.split_words(texts)
+        words = arrays.split_words(self._folded(texts) if self.folds_words else texts)
         encoded = self._recall(words.distinct.cast(pa.string())).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
 
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """ASCII capitals in lower case, and a space between a letter and a full stop or comma after it.
+
+        A capital before other than ASCII stays, for it may compose with an accent. So do texts with a special token.
+        """
+        _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        original = np.frombuffer(content, np.uint8, bounds[-1])
+        codes = original.copy()
+        codes[:-1][(codes[:-1] - ord("A") < 26) & (codes[1:] < 128)] += ord("a") - ord("A")
+        is_mark = (codes[1:] == ord(".")) | (codes[1:] == ord(","))
+        marks = 1 + np.flatnonzero(is_mark & (codes[:-1] - ord("a") < 26))
+        versions = original.tobytes(), np.insert(codes, marks, arrays.SPACE).tobytes()
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.encode() in version for token in special for version in versions):
+            return texts
+        buffers = map(pa.py_buffer, (bounds + np.searchsorted(marks, bounds), versions[1]))
+        return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *buffers])
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory where possible."""
         places = pc.index_in(self._words, value_set=words)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
-        new_words = words.take(unknown)
-        runs = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words) or 1, _WORDS_PER_CALL))
-        new_ids = pa.concat_arrays(list(map(self._encode_words, runs)))
+        is_plain = np.array(pc.match_substring_regex(words.take(unknown), "^[a-z]+$")) & self.folds_words
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        runs = (words.take(others[first : first + _WORDS_PER_CALL]) for first in range(0, len(others), _WORDS_PER_CALL))
+        new_words = words.take(np.concatenate([plain, others]))
+        new_ids = pa.concat_arrays([self._encode_plain(words.take(plain)), *map(self._encode_words, runs)])
         ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
         # Frequent words come early, so a full memory simply stops learning.
         if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) <= _MAX_REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, unknown])))
+        return ids.take(np.argsort(np.concatenate([known, plain, others])))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """A tokenizer that folds words hands a run of small ASCII letters to its model as it is."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], _ID_LISTS)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """One text with dividers is much cheaper than a text per word, unless a word has the divider's id too."""
-        text = "".join(f"{word} {_DIVIDER} " for word in words.to_pylist())
+        text = f" {_DIVIDER} ".join([*words.to_pylist(), ""])
         ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
         ends = np.flatnonzero(np.isin(ids, self._divider_ids))
         if len(self._divider_ids) != 1 or len(ends) != len(words):
