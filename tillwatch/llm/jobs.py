@@ -14,7 +14,7 @@ from tillwatch.llm.token_files import read_tokens, write_tokens
 from tillwatch.llm.tokenizing import TextEncoder, vocabulary_file
 from tillwatch.llm.url_examples import starter_urls
 from tillwatch.llm.url_filter import UrlRule
-from tillwatch.sources.scratch import output_folder
+from tillwatch.sources.scratch import materialize, output_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -113,7 +113,7 @@ def token_files(
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept under the cutoffs certified for its language."""
-    measured = quality.measure(read_table(spark, data_dir, "documents"))
+    measured = materialize(quality.measure(read_table(spark, data_dir, "documents")).drop("text"))
     judged = quality.judge(measured, quality.calibrate(measured, read_table(spark, data_dir, "labels")))
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return judged.select("doc_id", *signals, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
