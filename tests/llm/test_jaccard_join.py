@@ -77,6 +77,16 @@ def test_small_blocks_and_shuffle_joins_lose_no_link(spark, monkeypatch):
     assert by_id(near_duplicate_groups(documents(spark, texts), STRICT)) == all_groups(texts, STRICT)
 
 
+def test_one_row_of_each_group_stays_when_no_keys_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    text, other = (prose(Random(seed), 60) for seed in (0, 1))
+    rows = [(1, text), (1, text), (2, f"{text} more"), (3, other), (4, None), (None, other)]
+    docs = with_clashing_columns(table(spark, "doc_id bigint, text string", rows), "row_key", "bit", "count", "stays")
+    kept = drop_near_duplicates(docs, STRICT)
+    assert kept.columns == docs.columns
+    assert [row[:2] for row in by_id(kept)] == [(1, text), (3, other), (4, None)]
+
+
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     words, candidates, verify = prose(Random(0), 150).split(), [], jaccard_join._Join.verify
     texts = [" ".join([*words[: number % 150], f"w{number}", *words[number % 150 + 1 :]]) for number in range(1000)]

@@ -11,7 +11,6 @@ all are first tried against one; after that, only pairs that are not yet connect
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from tillwatch.llm.batches import slices, supply_library, text_of, with_text_fie
 from tillwatch.llm.shingles import FrequencySketch, RarityOrder, random_prefix, shingle_sets
 from tillwatch.primitives.graph import components_of_edges
 from tillwatch.primitives.joins import broadcast_if_small, stack
+from tillwatch.primitives.sieve import drop_matching, join_matching
 from tillwatch.sources.scratch import materialize, materialize_counted
 
 BLOCK_NODES = 1000
@@ -79,13 +79,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     stays = F.col("row_key") == F.col("first.row_key")
     keys = _Join(docs, similarity).groups().groupBy("row_key", stays.alias("stays")).count()
     contested, count = materialize_counted(keys.where(~F.col("stays") | (F.col("count") > 1)))
-    undisputed = _by_row_key(docs, contested, count, "left_anti")
+    undisputed = drop_matching(docs, _row_key(), contested, "row_key", count)
 
-    repeated = contested.where("stays")
+    repeated = contested.where("stays").select("row_key")
     if not (count := repeated.count()):
         return undisputed
-    whole = F.struct("*")
-    repeats = _by_row_key(docs, repeated, count, "left_semi").select(_row_key().alias("row_key"), whole.alias("row"))
+    repeats = join_matching(docs, _row_key(), repeated, "row_key", count)
+    repeats = repeats.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
     chosen = repeats.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return undisputed.union(chosen.select("row.*"))
 
@@ -150,7 +150,8 @@ class _Join:
             return pairs.withColumn("jaccard", F.lit(None).cast("double")), 0
 
         wanted = self._sets_in(pairs, count).select("node", F.col("first.row_key").alias("row_key"))
-        texts = self._texts.join(broadcast_if_small(wanted, 2 * count), "row_key")
+        wanted, size = materialize_counted(wanted)
+        texts = join_matching(self._texts, F.col("row_key"), wanted, "row_key", size)
         # With its line breaks as spaces a text has the same words, and a line break can part the texts of a pair.
         texts = materialize(texts.select("node", F.replace("text", F.lit("\n"), F.lit(" ")).alias("value")).distinct())
         both = F.concat_ws("\n", "high_value", "low_value")
@@ -178,12 +179,6 @@ def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "row_key")
 
 
-def _by_row_key(docs: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
-    name = f"_{uuid4().hex}"
-    keys = broadcast_if_small(keys.select(F.col("row_key").alias(name)), count)
-    return docs.join(keys, _row_key() == F.col(name), how)
-
-
 def _census(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, RarityOrder]:
     """The first scan: every document's set size and fingerprint, and the frequencies of all shingles.
 
