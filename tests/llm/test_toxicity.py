@@ -49,6 +49,15 @@ def test_length_neither_dilutes_nor_accuses(spark, model):
     assert clean.score < 0.05 and toxic.score > 0.8
 
 
+def test_insults_that_mostly_come_together_are_recognised_alone(spark):
+    random, toxic = Random(3), [number % 5 == 0 for number in range(1500)]
+    insults = [*INSULTS, "wazzock", "quibnit", "drossby", "yobbleton", "vexmoth", "chudwig", "zibblet"]
+    texts = [" ".join([prose(random, 40), *random.sample(insults, random.randint(3, 6) * flag)]) for flag in toxic]
+    model = fit_toxicity(documents(spark, texts), labels(spark, enumerate(map(int, toxic))))
+    alone = documents(spark, [f"{prose(random, 40)} {insult}" for insult in insults])
+    assert min(row.score for row in score_toxicity(alone, model).collect()) >= 0.3
+
+
 def test_odd_rows(spark, model):
     found = odd_results(spark, lambda docs: score_toxicity(docs, model), "snorkface")
     assert 0 <= found["null"].score == found["empty"].score < 0.05 < 0.8 < found["text"].score <= 1

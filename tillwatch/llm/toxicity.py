@@ -20,7 +20,7 @@ from tillwatch.llm.labelled import agreed_labels, labelled_texts
 
 _SCORES = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 _STEM_CHARS = range(3, 17)
-_SENTENCE_BIAS = -4.0
+_SENTENCE_BIAS = -2.0
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_LIFT = 4.0
 _MAX_FEATURES = 50_000
@@ -53,17 +53,22 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 10_000,
     max_bytes: int = 32 * 2**20,
-    penalty: float = 0.5,
+    penalty: float = 2.0,
+    ridge: float = 1.0,
     iterations: int = 400,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     The fit sees a hash sample of at most ``max_documents`` labelled texts, whole, of ``max_bytes`` in all. Copies
     count once. Null ids, null labels and contradicting labels are left out. Without toxic examples, the model
-    scores everything near 0. ``penalty`` is the L1 cost of a unit of weight.
+    scores everything near 0.
+
+    A unit of weight costs ``penalty`` divided by the feature's significance, so that a rare word cannot cheaply
+    memorise its few documents. ``ridge``, the L2 cost, shares the weight among insults that mostly come together,
+    so that each is still recognised alone.
     """
     texts, toxic = labelled_texts(docs, agreed_labels(labels, "toxic"), max_documents, max_bytes)
-    return _fit(texts, toxic, penalty, iterations)
+    return _fit(texts, toxic, penalty, ridge, iterations)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
@@ -131,15 +136,15 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _SENTENCE_BIAS + evidence) - np.logaddexp(0, _SENTENCE_BIAS)
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, penalty: float, iterations: int) -> ToxicityModel:
+def _fit(texts: pa.Array, toxic: np.ndarray, penalty: float, ridge: float, iterations: int) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels by multiplicative updates.
 
     Each weight grows by the ratio of its gradient's two parts: the pull of toxic documents that are not yet
-    explained, and the push of clean documents and the penalty. Features that explain many documents win.
+    explained, and the push of clean documents and the penalties. Features that explain many documents win.
     """
     if not toxic.any():
         return ToxicityModel(arrays.KeySet(np.empty(0, np.uint64)), np.empty(0), 0.0)
-    features = _suspect_features(texts.filter(toxic), texts.filter(~toxic))
+    features, significance = _suspect_features(texts.filter(toxic), texts.filter(~toxic))
     bags = _bags(texts, features)
     weights, leak = np.full(len(features), _NEGLIGIBLE_WEIGHT), toxic.mean()
     for _ in range(iterations):
@@ -151,23 +156,33 @@ def _fit(texts: pa.Array, toxic: np.ndarray, penalty: float, iterations: int) ->
             np.bincount(bags.feature, (slopes * force[bags.text])[bags.sentence], len(features))
             for force in (unexplained, ~toxic)
         )
-        weights *= np.clip(pull / (push + penalty), 0.01, 100) ** _STEP
+        weights *= np.clip(pull / (push + penalty / significance + ridge * weights), 0.01, 100) ** _STEP
         leak = (leak * unexplained.sum() + 0.5) / ((~toxic).sum() + 1)
     kept = weights > _NEGLIGIBLE_WEIGHT
     return ToxicityModel(arrays.KeySet(features.keys[kept]), weights[kept], float(leak))
 
 
-def _suspect_features(toxic: pa.Array, clean: pa.Array) -> arrays.KeySet:
-    """The features that several toxic texts have and that are much rarer among the clean ones."""
+def _suspect_features(toxic: pa.Array, clean: pa.Array) -> tuple[arrays.KeySet, np.ndarray]:
+    """The features that several toxic texts have and that are much rarer among clean ones, and their significance."""
     seen = np.empty(0, np.uint64)
     for part in slices(toxic):
         seen = arrays.sorted_distinct(np.concatenate([seen, *(hashes for _, hashes in _Sentences(part).features())]))
     in_toxic = _document_counts(toxic, arrays.KeySet(seen))
     recurring = in_toxic >= _MIN_TOXIC_DOCUMENTS
     seen, in_toxic = seen[recurring], in_toxic[recurring]
-    lift = in_toxic / len(toxic) / ((_document_counts(clean, arrays.KeySet(seen)) + 0.5) / (len(clean) + 1))
+    in_clean = _document_counts(clean, arrays.KeySet(seen))
+    lift = in_toxic / len(toxic) / ((in_clean + 0.5) / (len(clean) + 1))
     best = np.argsort(-lift, kind="stable")[:_MAX_FEATURES]
-    return arrays.KeySet(np.sort(seen[best[lift[best] >= _MIN_LIFT]]))
+    best = np.sort(best[lift[best] >= _MIN_LIFT])
+    toxic_share = len(toxic) / (len(toxic) + len(clean))
+    return arrays.KeySet(seen[best]), _significance(in_toxic[best], in_clean[best], toxic_share)
+
+
+def _significance(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The log-likelihood ratio of each feature's own share of toxic texts against the share among all texts."""
+    holders = in_toxic + in_clean
+    expected = (in_toxic, holders * toxic_share), (in_clean, holders * (1 - toxic_share))
+    return sum(count * np.log(np.maximum(count, 1) / usual) for count, usual in expected)
 
 
 def _document_counts(texts: pa.Array, features: arrays.KeySet) -> np.ndarray:
