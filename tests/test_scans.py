@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, plan_of
+from tillwatch.operators import outliers
 from tillwatch.operators.bronze import POSITION, not_yet_stored
 from tillwatch.plans.catalog import jobs
-from tillwatch.plans.common import read_messages
+from tillwatch.plans.common import read_messages, read_silver
 from tillwatch.plans.streams import StreamRun
+from tillwatch.primitives import joins
 from tillwatch.session import overridden
 
 
@@ -73,3 +75,13 @@ def test_a_replay_shuffles_no_payload_to_find_what_is_missing(spark, data_dirs,
     missing = not_yet_stored(messages, messages.where(stored), POSITION)
     assert "hashpartitioning" not in plan_of(missing)
     assert_same_rows(missing.collect(), messages.where(f"NOT {stored}").collect())
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_outliers_need_a_shuffle_of_rows_only_if_many_users_have_one(spark, data_dirs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = read_silver(spark, data_dirs["sample"]).select(*outliers.IDENTITY)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = outliers.flagged(rows)
+        assert ("hashpartitioning" in plan_of(found)) == (broadcast_rows == 0)
+        assert_same_rows(found.collect(), outliers.zscores(rows).where("is_outlier").collect())

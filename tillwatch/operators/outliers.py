@@ -10,6 +10,7 @@ from tillwatch.functions import rules
 from tillwatch.functions.numbers import percentage
 from tillwatch.functions.times import midnight_before, timestamp
 from tillwatch.operators.silver import since
+from tillwatch.primitives import joins
 from tillwatch.primitives.joins import attach, stack
 from tillwatch.primitives.ordered import top_ranked
 from tillwatch.primitives.percentiles import exact_percentiles
@@ -55,8 +56,17 @@ def user_spending(rows: DataFrame) -> DataFrame:
 
 def zscores(rows: DataFrame) -> DataFrame:
     """Add ``z_score`` and ``is_outlier``. The score is 0 without a user, or if the user's amounts never vary."""
-    scored = _with_user_spending(rows).select(*rows.columns, _z_score("amount").alias("z_score"))
-    return scored.withColumn("is_outlier", is_extreme(F.col("z_score")))
+    return _with_scores(_with_spending(rows, user_spending(rows)), rows.columns)
+
+
+def flagged(rows: DataFrame) -> DataFrame:
+    """The outliers among the :func:`zscores`. Only users whose least or greatest amount is one are looked up."""
+    suspects, size = materialize_counted(user_spending(rows).where(_has_outlier()))
+    if size <= joins.MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(suspects), "user_id")
+    else:
+        joined = _with_spending(rows, suspects)
+    return _with_scores(joined, rows.columns).where("is_outlier")
 
 
 def log_entries(scored: DataFrame, as_of: datetime) -> DataFrame:
@@ -88,7 +98,7 @@ def largest(outliers: DataFrame) -> DataFrame:
 
 def alert(rows: DataFrame) -> DataFrame:
     """The largest outliers with the number and share of all; no rows unless there are enough for an alert."""
-    outliers, found = materialize_counted(zscores(rows.select(*IDENTITY)).where("is_outlier"))
+    outliers, found = materialize_counted(flagged(rows.select(*IDENTITY)))
     outlier_count = F.lit(found).cast("bigint")
     share = percentage(outlier_count, F.lit(rows.count()).cast("bigint"))
     raised = largest(outliers).where(outlier_count > ALERT_ABOVE)
@@ -134,9 +144,8 @@ def sigma_clipping(rows: DataFrame) -> DataFrame:
     A user whose least and greatest amounts both pass can lose no more rows and takes no further part.
     """
     remaining, removed = rows.select(*IDENTITY), []
-    has_outlier = is_extreme(_z_score("least_amount")) | is_extreme(_z_score("greatest_amount"))
     for number in count(1):
-        scored = _with_user_spending(remaining).where(has_outlier)
+        scored = _with_spending(remaining, user_spending(remaining)).where(_has_outlier())
         scored, size = materialize_counted(
             scored.select(*IDENTITY, F.lit(number).alias("removed_in_round"), _z_score("amount").alias("z_score"))
         )
@@ -174,8 +183,17 @@ def detector_backtest(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_user_spending(rows: DataFrame) -> DataFrame:
-    return attach(rows, user_spending(rows), ["user_id"], size="transaction_count", spread_by="row_id")
+def _with_spending(rows: DataFrame, spending: DataFrame) -> DataFrame:
+    return attach(rows, spending, ["user_id"], size="transaction_count", spread_by="row_id")
+
+
+def _with_scores(joined: DataFrame, columns: list[str]) -> DataFrame:
+    scored = joined.select(*columns, _z_score("amount").alias("z_score"))
+    return scored.withColumn("is_outlier", is_extreme(F.col("z_score")))
+
+
+def _has_outlier() -> Column:
+    return is_extreme(_z_score("least_amount")) | is_extreme(_z_score("greatest_amount"))
 
 
 def _z_score(amount: str) -> Column:

@@ -27,7 +27,7 @@ def outlier_zscores(spark: SparkSession, data_dir: str, *, as_of: datetime = REP
 
 def outlier_flagged(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """List the outliers with their time, place and fraud flag, without touching the log."""
-    return outlier_zscores(spark, data_dir, as_of=as_of).where("is_outlier").drop("is_outlier")
+    return _flagged(spark, data_dir, as_of).select(*IDENTITY, "event_time", "location", "is_fraud", "z_score")
 
 
 def outlier_log(
@@ -35,7 +35,7 @@ def outlier_log(
 ) -> DataFrame:
     """Replace the outlier log in ``folder``, and log a warning that names the largest if there are many."""
     rows = _examined(spark, data_dir, as_of)
-    entries = outliers.log_entries(outliers.zscores(rows), as_of)
+    entries = outliers.log_entries(outliers.flagged(rows), as_of)
     table = SnapshotTable(spark, output_folder(spark, folder), entries.schema)
     found = table.replace(entries)
     logger.info("Outlier run of %s: %d rows scanned, %d outliers found", as_of, rows.count(), found)
@@ -49,7 +49,7 @@ def outlier_review_merge(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, folder: str | None = None
 ) -> DataFrame:
     """Replace the outlier log in ``folder`` by one that keeps the investigators' reviews and notes."""
-    entries = outliers.log_entries(_scored(spark, data_dir, as_of), as_of)
+    entries = outliers.log_entries(_flagged(spark, data_dir, as_of), as_of)
     merged = outliers.with_reviews(entries, read_input(spark, data_dir, "outlier_reviews"))
     stored = replace_table(merged, output_folder(spark, folder))
     return stored.select(*IDENTITY, "z_score", "review_count", "is_reviewed", "reviewer", "reviewed_at", "notes")
@@ -67,12 +67,12 @@ def outlier_top5(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT
 
 def outlier_by_fraud_label(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Count the outliers that the fraud rules flag and miss."""
-    return outliers.by_fraud_label(_scored(spark, data_dir, as_of))
+    return outliers.by_fraud_label(_flagged(spark, data_dir, as_of))
 
 
 def outlier_top_locations(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Find the ten locations with the most outliers."""
-    return outliers.hot_spots(_scored(spark, data_dir, as_of))
+    return outliers.hot_spots(_flagged(spark, data_dir, as_of))
 
 
 def outlier_zscore_histogram(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -108,3 +108,7 @@ def _examined(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return outliers.zscores(_examined(spark, data_dir, as_of))
+
+
+def _flagged(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return outliers.flagged(_examined(spark, data_dir, as_of))
