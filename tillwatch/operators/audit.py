@@ -12,6 +12,7 @@ from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.times import micros_between, midnight_before, timestamp
 from tillwatch.primitives.joins import stack
 from tillwatch.primitives.ordered import running
+from tillwatch.sources.scratch import materialize
 
 # The names whose mention makes a statement relevant to each audit.
 PERSONAL_COLUMNS = ("credit_card", "name", "ip_address")
@@ -38,7 +39,8 @@ def recent_personal_access(statements: DataFrame, as_of: datetime) -> DataFrame:
     """The last three hours' statements that touch personal data, ranked from the newest."""
     start = timestamp(as_of - timedelta(hours=ACCESS_WINDOW_HOURS))
     recent = statements.where((F.col("start_time") >= start) & touches_personal_data())
-    aged = recent.withColumn("age", micros_between(F.col("start_time"), start))
+    # Ranking reads its input several times, and the texts should be searched only once.
+    aged = materialize(recent.withColumn("age", micros_between(F.col("start_time"), start)))
     return running(aged, order=["age", "query_id"], totals={"recency_rank": F.lit(1)}).select(
         "query_id",
         "recency_rank",
