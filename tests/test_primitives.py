@@ -14,6 +14,7 @@ from tillwatch.primitives.distributions import histogram
 from tillwatch.primitives.graph import connected_components, nearest_sources
 from tillwatch.primitives.ordered import running
 from tillwatch.session import overridden
+from tillwatch.sources import scratch
 
 POINTS = {"least": 0, "q1": 25, "median": 50, "p95": 95, "greatest": 100}
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -143,6 +144,15 @@ def test_components_are_named_by_their_least_node(spark, memberships):
     assert_same_rows(components.collect(), [(node, first) for node, first in least.items() if node != first])
 
 
+def test_contraction_keeps_only_its_last_table_and_spares_other_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "other").write_text("not the library's")
+    chain = spark.createDataFrame([(node + 1, node) for node in range(4)], "high int, low int")
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    components = graph.components_of_edges(chain)
+    assert sorted(path.name.partition("-")[0] for path in tmp_path.iterdir()) == ["other", "tillwatch"]
+    assert sorted(components.collect()) == [(node, 0) for node in range(1, 5)]
+
+
 def test_the_least_of_the_nearest_sources_wins(spark, memberships):
     sources = [7, 3, 100, 210, 230, 250, 999]
     nearest = {}

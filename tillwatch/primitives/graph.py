@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.primitives import joins
 from tillwatch.primitives.joins import attach, stack
-from tillwatch.sources.scratch import materialize, materialize_observed
+from tillwatch.sources.scratch import Iteration, materialize, materialize_observed
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -27,10 +27,10 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which need a number of passes that grows with the logarithm of a chain's length.
     """
-    idle_steps = 0
+    iteration, idle_steps = Iteration(edges.sparkSession), 0
     for step in cycle((_large_star, _small_star)):
         merged = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, observed = materialize_observed(merged, moved=F.count_if("moved"))
+        edges, observed = iteration.advance(merged, moved=F.count_if("moved"))
         idle_steps = 0 if observed["moved"] else idle_steps + 1
         if idle_steps == 2:
             break

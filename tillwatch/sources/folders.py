@@ -103,12 +103,9 @@ class Folder:
         finally:
             self._files.delete(staged._path, True)
 
-    def temporary(self) -> "Folder":
-        """A new subfolder that lasts until the application ends."""
-        made = self / f"tillwatch-{uuid4().hex}"
-        made.create()
-        self._files.deleteOnExit(made._path)
-        return made
+    def temporary(self) -> "TemporaryFolder":
+        """A new subfolder that lasts until it is released or the application ends."""
+        return TemporaryFolder(self)
 
     def publish_as(self, target: "Folder") -> None:
         """Rename this folder to ``target``, so that readers see all of it or nothing."""
@@ -135,3 +132,16 @@ class Folder:
     @cached_property
     def _files(self) -> JavaObject:
         return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made under a new name, so that removing it can never take anyone else's files."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/tillwatch-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

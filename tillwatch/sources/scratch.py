@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.session import is_local, overridden
-from tillwatch.sources.folders import Folder
+from tillwatch.sources.folders import Folder, TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,16 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes the values against task retries, and gives the planner a true size.
     """
-    path = f"{output_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, output_folder(rows.sparkSession))
 
 
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with the values of some aggregates from the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    return _store_observed(rows, output_folder(rows.sparkSession), aggregates)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -51,6 +47,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed["size"]
 
 
+class Iteration:
+    """The state of a loop in which each step needs only the one before. At most two steps take up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, shared_root(spark))
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_observed`, after which the table of the previous call can no longer be read."""
+        folder = self._root.temporary()
+        result = _store_observed(rows, folder.path, aggregates)
+        if self._latest:
+            self._latest.release()
+        self._latest = folder
+        return result
+
+
 @contextmanager
 def cached(rows: DataFrame, **aggregates: Column) -> Iterator[dict[str, Any]]:
     """Keep the ``rows`` of a bounded micro-batch at hand for the length of a block, and yield some aggregates of them.
@@ -64,3 +77,15 @@ def cached(rows: DataFrame, **aggregates: Column) -> Iterator[dict[str, Any]]:
             yield rows.persist().agg(F.count("*").alias("size"), *values).collect()[0].asDict()
         finally:
             rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_observed(rows: DataFrame, folder: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = _store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), folder)
+    return stored, observation.get
