@@ -53,6 +53,25 @@ def test_the_filter_loses_no_match(monkeypatch, alphabet, gram_chars, hits_at_on
         assert all(least_edits(passages[item], text[start:end]) <= edits for start, end, item, edits in matches)
 
 
+@pytest.mark.parametrize("stride", [1, 7, 40])
+def test_edited_excerpts_are_found_as_by_aligning_every_passage(spark, stride):
+    random, tolerance = Random(3), Tolerance(40, stride, edit_percent=10, min_chars=30, gram_chars=5)
+    item = "".join(random.choices("acgt", k=110))
+    excerpts = (item[start : start + random.randint(34, 48)] for start in range(75))
+    texts = [f"tt{edited(random, excerpt, random.randint(0, 5), 'acgt')}gg" for excerpt in excerpts]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, [(0, item)]), tolerance))
+    closest = [min(least_edits(item[start : start + 40], text + " ") for start in range(71)) for text in texts]
+    expected = [edits if edits <= 4 else None for edits in closest]
+    assert [min((leak.edits for leak in row.leaks), default=None) for row in found] == expected
+
+
+def test_a_quote_is_found_at_every_offset(spark):
+    item = " ".join(re.findall(r"\w+", ITEMS[0]))
+    texts = [f"0000 {item[start : start + 100]} 0000" for start in range(len(item) - 99)]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark)))
+    assert [[(leak.item_id, leak.edits) for leak in row.leaks] for row in found] == [[(0, 0)]] * len(texts)
+
+
 def test_leaks_are_located_and_clean_texts_are_left_alone(spark):
     before, after = "É😀 " + prose(Random(10), 80) + "\n", " " + prose(Random(11), 80)
     shouted = re.sub(r"[. ]+", " -- ", ITEMS[1].upper())

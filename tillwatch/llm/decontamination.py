@@ -1,10 +1,10 @@
 """Finding benchmark text in a corpus, also where it was re-cased, re-punctuated or lightly edited.
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a passage of ``m`` characters that occurs
-with at most ``k`` edits shares at least ``m - q + 1 - k * q`` q-grams with the text, all on ``k + 1`` neighbouring
-diagonals. Shared q-grams are therefore counted in overlapping bands of diagonals, and only the bands that reach
-this bound are aligned. The filter loses no match (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for
-Finding All epsilon-Matches over a Given Length", 2006).
+A passage may start at any character of a benchmark item. By the q-gram lemma, a passage of ``m`` characters that
+occurs with at most ``k`` edits shares at least ``m - q + 1 - k * q`` q-grams with the text, all on ``k + 1``
+neighbouring diagonals. Shared q-grams are therefore counted in a window that slides along overlapping bands of
+diagonals, and only the passages whose window reaches this bound are aligned. The filter loses no match (Rasmussen,
+Stoye and Myers, "Efficient q-Gram Filters for Finding All epsilon-Matches over a Given Length", 2006).
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,9 +31,11 @@ _MAX_BANDS_AT_ONCE = 2**12
 class Tolerance:
     """What counts as a leak. Lengths are in characters, after folding case and punctuation.
 
-    A leak is a passage of ``passage_chars``, or a whole shorter item, with edits in at most ``edit_percent`` of its
-    characters. Passages start every ``stride`` characters. An item below ``min_chars`` is a common phrase, not
-    evidence. ``gram_chars`` is the filter's q: it changes the speed, never the result.
+    A leak is any ``passage_chars`` consecutive characters of an item, or a whole shorter item, with edits in at most
+    ``edit_percent`` of them. An item below ``min_chars`` is a common phrase, not evidence.
+
+    Items are indexed in sections that start every ``stride`` characters and overlap so that each passage lies whole
+    in one. ``gram_chars`` is the filter's q. These two change the speed, never which text is found.
     """
 
     passage_chars: int = 100
@@ -48,6 +50,11 @@ class Tolerance:
         if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("so many edits can destroy every q-gram of a passage; lower gram_chars")
 
+    @property
+    def section_chars(self) -> int:
+        """The length of a section that holds ``stride`` passages, each a character after the last."""
+        return self.passage_chars + self.stride - 1
+
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
         """The edit budget of a passage."""
         return length * self.edit_percent // 100
@@ -63,44 +70,44 @@ def find_leaks(
     """Add ``contaminated`` and ``leaks``: where ``text`` holds passages of ``benchmark`` (``item_id``, ``text``).
 
     A leak has ``start`` and ``end`` in code points, the ``item_id``, and the ``edits`` of its closest passage.
-    Overlapping passages of one item are one leak, and a passage of several items goes by the least id.
+    Overlapping passages of one item are one leak, and a section of several items goes by the least id.
 
-    At most ``passages_per_pass`` passages are broadcast at a time. A benchmark that fits needs one scan and no
-    shuffle; a larger one needs a scan per block and a join, for the same result.
+    At most ``passages_per_pass`` sections (see :class:`Tolerance`) are broadcast at a time. A benchmark that fits
+    needs one scan and no shuffle; a larger one needs a scan per block and a join, for the same result.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Long texts are searched whole.
     Each row is judged by its text alone, so null ids and repeated rows pass through. Repeated items count once.
     """
-    passages, count = materialize_counted(_passages(benchmark, tolerance))
+    sections, count = materialize_counted(_sections(benchmark, tolerance))
     if count <= passages_per_pass:
-        found = _with_passage_matches(docs, passages, tolerance)
+        found = _with_passage_matches(docs, sections, tolerance)
     else:
-        numbered = materialize(running(passages, order=["passage"], totals={"number": F.lit(1)}, inclusive=False))
+        numbered = materialize(running(sections, order=["section"], totals={"number": F.lit(1)}, inclusive=False))
         firsts = range(0, count, passages_per_pass)
         blocks = [numbered.where(F.col("number").between(first, first + passages_per_pass - 1)) for first in firsts]
         found = _with_matches_of_blocks(docs, blocks, tolerance)
     return _merge_overlaps(found).withColumn("contaminated", F.size("leaks") > 0)
 
 
-def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _sections(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def cut(item: str) -> list[str]:
         last = max(len(item) - tolerance.passage_chars, 0)
-        starts = [*range(0, last, tolerance.stride), last] if len(item) >= tolerance.min_chars else []
-        return [item[start : start + tolerance.passage_chars] for start in starts]
+        starts = range(0, last + 1, tolerance.stride) if len(item) >= tolerance.min_chars else []
+        return [item[start : start + tolerance.section_chars] for start in starts]
 
     def compute(texts: pa.Array) -> list[list]:
         codes, bounds, _ = _normalised(texts)
         items = codes.tobytes().decode("utf-32-le")
         return [[cut(items[start:end].strip()) for start, end in pairwise(bounds)]]
 
-    items = with_text_fields(benchmark, text_of(), "passages array<string>", compute)
-    passages = items.select(F.col("item_id").cast("bigint"), F.explode("passages").alias("passage"))
-    return passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    items = with_text_fields(benchmark, text_of(), "sections array<string>", compute)
+    sections = items.select(F.col("item_id").cast("bigint"), F.explode("sections").alias("section"))
+    return sections.groupBy("section").agg(F.min("item_id").alias("item_id"))
 
 
-def _with_passage_matches(docs: DataFrame, passages: DataFrame, tolerance: Tolerance) -> DataFrame:
-    block = passages.select("passage", "item_id").toArrow().to_pydict()
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(block["passage"], block["item_id"], tolerance))
+def _with_passage_matches(docs: DataFrame, sections: DataFrame, tolerance: Tolerance) -> DataFrame:
+    block = sections.select("section", "item_id").toArrow().to_pydict()
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(block["section"], block["item_id"], tolerance))
     return with_text_fields(docs, text_of(), _LEAKS, lambda texts: [index.value.matches(texts)])
 
 
@@ -143,25 +150,42 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes[places], kept_bounds, places - np.repeat(bounds[:-1], np.diff(kept_bounds))
 
 
+def _in_runs(bands: np.ndarray) -> Iterator[np.ndarray]:
+    return (bands[..., first : first + _MAX_BANDS_AT_ONCE] for first in range(0, bands.shape[-1], _MAX_BANDS_AT_ONCE))
+
+
+def _joined(keys: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndarray) -> list[list[int]]:
+    """The key, start, end and least edits of each run of touching matches with one key."""
+    order = np.lexsort((start, keys))
+    keys, start, end, edits = keys[order], start[order], end[order], edits[order]
+    apart = np.cumsum(np.diff(keys, prepend=-1) != 0) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.concatenate([[0], end + apart]))[:-1]
+    heads = np.flatnonzero(start + apart > reached)
+    runs = keys[heads], start[heads], np.maximum.reduceat(end, heads), np.minimum.reduceat(edits, heads)
+    return np.stack(runs, axis=1).tolist()
+
+
 class PassageIndex:
-    """The q-grams of a block of passages. Colliding hashes only add to the counts, so they cost time, not matches."""
+    """The q-grams of a block of sections. Colliding hashes only add to the counts, so they cost time, not matches."""
 
-    def __init__(self, passages: Sequence[str], item_ids: Sequence[int | None], tolerance: Tolerance):
+    def __init__(self, sections: Sequence[str], item_ids: Sequence[int | None], tolerance: Tolerance):
         self._tolerance, self._item_ids = tolerance, item_ids
         self._max_edits = tolerance.edits(tolerance.passage_chars)
         self._bin_width = self._max_edits + 1
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        width = tolerance.passage_chars
-        self._letters = np.array(passages, f"U{width}").view(np.uint32).reshape(-1, width)
+        sizes = np.array([len(section) for section in sections], np.int64)
+        self._lengths = np.minimum(sizes, tolerance.passage_chars)
+        self._passage_counts = sizes - self._lengths + 1
+        width = tolerance.section_chars
+        self._letters = np.array(sections, f"U{width}").view(np.uint32).reshape(-1, width)
 
-        cells = arrays.ranges(np.arange(len(passages)) * width, self._lengths - tolerance.gram_chars + 1)
+        cells = arrays.ranges(np.arange(len(sections)) * width, sizes - tolerance.gram_chars + 1)
         grams = arrays.window_hashes(self._letters.ravel(), tolerance.gram_chars)[cells]
         keys, counts = np.unique(grams, return_counts=True)
         self._grams, self._cell_bounds = arrays.KeySet(keys), arrays.bounds_of(counts).astype(np.int32)
         self._cells = cells[np.argsort(grams)].astype(np.int32)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the start, end, item and edits of the best alignment in every band that holds a match."""
+        """For each text, the start, end, item and least edits of runs of passages that match it."""
         codes, bounds, places = _normalised(texts)
         # A gap wider than the edit budget keeps alignments from running from one text into the next. Each text
         # starts on the edge of a bin, so that its bands do not depend on the texts before it.
@@ -169,56 +193,71 @@ class PassageIndex:
         spaced, starts = np.insert(codes, np.repeat(bounds, gaps), 0), bounds + np.cumsum(gaps)
 
         found = [set() for _ in range(len(texts))]
-        for passages, diagonals in self._promising_bands(spaced):
-            for passage, start, end, edits in self._align(spaced, passages, diagonals):
-                text = arrays.owners(starts, (start + end) // 2)
-                own = places[bounds[text] : bounds[text + 1]][max(start - starts[text], 0) : end - starts[text]]
-                end_of_words = places[bounds[text + 1] - 1]
-                found[text].add((int(own[0]), int(min(own[-1] + 1, end_of_words)), self._item_ids[passage], edits))
+        for candidates in self._promising_passages(spaced):
+            sections, start, end, edits = self._align(spaced, *candidates)
+            owners = arrays.owners(starts, (start + end) // 2)
+            shift, end_of_words = starts[owners] - bounds[owners], bounds[owners + 1] - 1
+            start = places[np.maximum(start - shift, bounds[owners])]
+            end = np.minimum(places[np.minimum(end - shift - 1, end_of_words)] + 1, places[end_of_words])
+            for key, first, last, least in _joined(owners * len(self._item_ids) + sections, start, end, edits):
+                text, section = divmod(key, len(self._item_ids))
+                found[text].add((first, last, self._item_ids[section], least))
         return [list(matches) for matches in found]
 
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands that meet the lemma's bound. A band is two adjacent bins."""
-        width = self._tolerance.passage_chars
-        bins_per_passage = len(codes) + 2 * width
+    def _promising_passages(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The sections, offsets in them and first diagonals of the passages that meet the lemma's bound in a band.
+
+        A band is two adjacent bins. One that misses the bound over its whole section misses it in every window.
+        """
+        width, gram_chars = self._tolerance.section_chars, self._tolerance.gram_chars
+        bins_per_section, needed = len(codes) + 2 * width, self._tolerance.shared_grams(self._lengths)
         for positions, cells in self._hits(codes):
-            passages, offsets = np.divmod(cells.astype(np.int64), width)
-            bins = passages * bins_per_passage + (positions - offsets) // self._bin_width + width
-            bins, counts = np.unique(bins, return_counts=True)
+            sections, offsets = np.divmod(cells.astype(np.int64), width)
+            bins = sections * bins_per_section + (positions - offsets) // self._bin_width + width
+            hits = np.sort(bins * width + offsets)
+            bins, counts = np.unique(hits // width, return_counts=True)
             counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
-            passages, bins = np.divmod(bins, bins_per_passage)
-            promising = np.flatnonzero(counts >= self._tolerance.shared_grams(self._lengths[passages]))
-            for first in range(0, len(promising), _MAX_BANDS_AT_ONCE):
-                some = promising[first : first + _MAX_BANDS_AT_ONCE]
-                yield passages[some], (bins[some] - width) * self._bin_width
+            for bands in _in_runs(bins[counts >= needed[bins // bins_per_section]]):
+                passage_counts = self._passage_counts[bands // bins_per_section]
+                bands, offsets = np.repeat(bands, passage_counts), arrays.ranges(np.zeros_like(bands), passage_counts)
+                sections, own_bins = np.divmod(bands, bins_per_section)
+                firsts = np.stack([bands, bands + 1]) * width + offsets
+                ends = firsts + self._lengths[sections] - gram_chars + 1
+                shared = (np.searchsorted(hits, ends) - np.searchsorted(hits, firsts)).sum(axis=0)
+                passages = np.stack([sections, offsets, (own_bins - width) * self._bin_width])
+                yield from _in_runs(passages[:, shared >= needed[sections]])
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Text positions and passage cells with equal q-grams, in stretches that overlap by a band's reach."""
+        """Text positions and section cells with equal q-grams, in stretches that overlap by a band's reach."""
         positions, grams = self._grams.find(arrays.window_hashes(codes, self._tolerance.gram_chars))
         firsts = self._cell_bounds[grams]
         counts = self._cell_bounds[grams + 1] - firsts
         totals = arrays.bounds_of(counts)
         cuts = np.unique(arrays.owners(totals, np.arange(0, totals[-1], _MAX_HITS_AT_ONCE)))
-        reach = self._tolerance.passage_chars + 2 * self._bin_width
+        reach = self._tolerance.section_chars + 2 * self._bin_width
         for first, last in pairwise([*cuts, len(positions)]):
             some = slice(first, np.searchsorted(positions, positions[last - 1] + reach))
             yield np.repeat(positions[some], counts[some]), self._cells[arrays.ranges(firsts[some], counts[some])]
 
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple]:
+    def _align(self, codes: np.ndarray, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Banded edit distance of whole passages against any stretch of text, for all bands in step.
 
         A cell holds ``edits * width + the diagonal on which its path began``, so one minimum tracks both.
+        Returns the sections, starts, ends and edits of the passages within their budget.
         """
         width = self._bin_width + 2 * self._max_edits
-        lowest, lengths, letters = diagonals - self._max_edits, self._lengths[passages], self._letters[passages].T
+        lowest, lengths = diagonals + offsets - self._max_edits, self._lengths[sections]
+        letters = self._letters[sections, offsets + np.arange(lengths.max())[:, None]]
         text = codes.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
-        columns = np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(columns, len(passages), axis=1)
+        cell = np.min_scalar_type((lengths.max() + width + 1) * width).type
+        cells = np.repeat(np.arange(width, dtype=cell)[:, None], len(sections), axis=1)
+        skips = [2**power for power in range((width - 1).bit_length())]
         for row in range(lengths.max()):
-            step = cells + (text[row : row + width] != letters[row]) * np.int32(width)
+            step = cells + (text[row : row + width] != letters[row]) * cell(width)
             np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            step = np.minimum.accumulate(step - columns * width) + columns * width
-            cells = np.where(row < lengths, step, cells)
+            for skip in skips:
+                np.minimum(step[skip:], step[:-skip] + skip * width, out=step[skip:])
+            cells = step if row < lengths.min() else np.where(row < lengths, step, cells)
         edits, began = np.divmod(cells.min(axis=0), width)
-        alignments = np.stack([passages, lowest + began, lowest + cells.argmin(axis=0) + lengths, edits], axis=1)
-        return map(tuple, alignments[edits <= self._tolerance.edits(lengths)].tolist())
+        alignments = np.stack([sections, lowest + began, lowest + cells.argmin(axis=0) + lengths, edits])
+        return alignments[:, edits <= self._tolerance.edits(lengths)]
