@@ -92,6 +92,21 @@ def test_leaks_are_located_and_clean_texts_are_left_alone(spark):
     assert (texts[0][start:end], edits) == (ITEMS[0].rstrip("."), 0)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = benchmark(spark, [(0, ITEMS[0]), (1, "Who built the mill?"), (2, "Ö 42"), (3, "Mill"), (4, "?!")])
+    cases = {
+        "É😀 asked: WHO built -- the mill? Nobody knew.": [(1, "WHO built -- the mill")],
+        f"ö 42 {ITEMS[0]} Ö-42": [(2, "ö 42"), (0, ITEMS[0].rstrip(".")), (2, "Ö-42")],
+        "who built the miller a house, or ö 421": [],
+        "who built": [],
+        "the mill": [],
+        " Mill! ": [(3, "Mill")],
+        "": [],
+    }
+    for text, row in zip(cases, by_id(find_leaks(documents(spark, list(cases), partitions=1), items)), strict=True):
+        assert [(leak.item_id, text[leak.start : leak.end]) for leak in row.leaks] == cases[text]
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     texts = [None, ITEMS[0], ITEMS[0], " ".join(ITEMS[2:]), prose(Random(9), 50)]
     docs = with_clashing_columns(documents(spark, texts), "leaks", "digest", "all")

@@ -32,7 +32,8 @@ class Tolerance:
     """What counts as a leak. Lengths are in characters, after folding case and punctuation.
 
     A leak is any ``passage_chars`` consecutive characters of an item, or a whole shorter item, with edits in at most
-    ``edit_percent`` of them. An item below ``min_chars`` is a common phrase, not evidence.
+    ``edit_percent`` of them. An item below ``min_chars`` must occur without edits, as whole words. If it is a single
+    word, it must be a text's only one: using a word in a sentence quotes nothing.
 
     Items are indexed in sections that start every ``stride`` characters and overlap so that each passage lies whole
     in one. ``gram_chars`` is the filter's q. These two change the speed, never which text is found.
@@ -92,7 +93,7 @@ def find_leaks(
 def _sections(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def cut(item: str) -> list[str]:
         last = max(len(item) - tolerance.passage_chars, 0)
-        starts = range(0, last + 1, tolerance.stride) if len(item) >= tolerance.min_chars else []
+        starts = range(0, last + 1, tolerance.stride) if item else []
         return [item[start : start + tolerance.section_chars] for start in starts]
 
     def compute(texts: pa.Array) -> list[list]:
@@ -107,8 +108,19 @@ def _sections(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 def _with_passage_matches(docs: DataFrame, sections: DataFrame, tolerance: Tolerance) -> DataFrame:
     block = sections.select("section", "item_id").toArrow().to_pydict()
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(block["section"], block["item_id"], tolerance))
-    return with_text_fields(docs, text_of(), _LEAKS, lambda texts: [index.value.matches(texts)])
+    rows = list(zip(block["section"], block["item_id"]))
+    indexes = []
+    if passages := {section: item for section, item in rows if len(section) >= tolerance.min_chars}:
+        indexes.append(PassageIndex(list(passages), list(passages.values()), tolerance))
+    if phrases := {section: item for section, item in rows if len(section) < tolerance.min_chars}:
+        indexes.append(PhraseIndex(phrases))
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
+
+    def compute(texts: pa.Array) -> list[list]:
+        found = [index.matches(texts) for index in shared.value]
+        return [[[match for matches in found for match in matches[text]] for text in range(len(texts))]]
+
+    return with_text_fields(docs, text_of(), _LEAKS, compute)
 
 
 def _with_matches_of_blocks(docs: DataFrame, blocks: Sequence[DataFrame], tolerance: Tolerance) -> DataFrame:
@@ -165,6 +177,44 @@ def _joined(keys: np.ndarray, start: np.ndarray, end: np.ndarray, edits: np.ndar
     return np.stack(runs, axis=1).tolist()
 
 
+def _hashed_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and hashes of the words among folded characters."""
+    starts, ends = np.flatnonzero(np.diff(codes != arrays.SPACE, prepend=False, append=False)).reshape(-1, 2).T
+    offsets = arrays.ranges(np.zeros_like(starts), ends - starts).astype(np.uint64)
+    letters = arrays.scrambled(offsets << 32 | codes[codes != arrays.SPACE])
+    return starts, ends, np.add.reduceat(letters, arrays.bounds_of(ends - starts)[:-1])
+
+
+class PhraseIndex:
+    """Short folded items with their ids, sought word for word. Equal hashes are confirmed on the characters."""
+
+    def __init__(self, item_ids: dict[str, int | None]):
+        self._item_ids = item_ids
+        *_, words = _hashed_words(arrays.code_points([" ".join(item_ids)])[0][:-1])
+        sizes = np.array([phrase.count(" ") + 1 for phrase in item_ids], np.int64)
+        firsts = arrays.bounds_of(sizes)[:-1]
+        self._by_size = {
+            size: arrays.KeySet(arrays.sorted_distinct(arrays.window_hashes(words, size)[firsts[sizes == size]]))
+            for size in set(sizes.tolist())
+        }
+
+    def matches(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the start, end, item and edits (none) of every occurrence."""
+        codes, bounds, places = _normalised(texts)
+        starts, ends, words = _hashed_words(codes)
+        owners, word_counts = arrays.owners(bounds, starts), np.diff(np.searchsorted(starts, bounds))
+        found = [[] for _ in range(len(texts))]
+        for size, phrases in self._by_size.items():
+            firsts, _ = phrases.find(arrays.window_hashes(words, size))
+            firsts = firsts[owners[firsts] == owners[firsts + size - 1]]
+            if size == 1:
+                firsts = firsts[word_counts[owners[firsts]] == 1]
+            for text, start, end in zip(owners[firsts], starts[firsts], ends[firsts + size - 1]):
+                if (phrase := codes[start:end].tobytes().decode("utf-32-le")) in self._item_ids:
+                    found[text].append((int(places[start]), int(places[end - 1]) + 1, self._item_ids[phrase], 0))
+        return found
+
+
 class PassageIndex:
     """The q-grams of a block of sections. Colliding hashes only add to the counts, so they cost time, not matches."""
 
