@@ -67,6 +67,20 @@ def test_boilerplate_goes_wherever_it_stands(tag, boilerplate):
     assert main_text(html) == ["Title", FIRST, "Short.", SECOND, KEYWORDS, "The end."]
 
 
+@pytest.mark.parametrize(
+    "page", ["<main>{0}</main>{1}", "{1}<div>{0}</div>", "<main><div>{0}</div>{1}</main>", "{1}<div>{0}</div>{1}{1}"]
+)
+def test_a_teaser_marked_as_an_article_does_not_displace_the_story(page):
+    story = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p>"
+    teaser = '<article><h3><a href="/next">More from the valley</a></h3></article>'
+    assert main_text(page.format(story, teaser)) == ["Title", FIRST, "Short.", SECOND, "The end."]
+
+
+def test_blocks_outside_a_long_article_are_judged_by_the_rules():
+    html = f"<p>Welcome</p><article><p>{FIRST}<p>{SECOND}</article><div><p>{ASIDE}<p>{KEYWORDS}<p>{LINKS}</div>"
+    assert main_text(html) == [FIRST, SECOND, ASIDE]
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -75,7 +89,7 @@ def test_boilerplate_goes_wherever_it_stands(tag, boilerplate):
         ('<ARTICLE><P title="a > b">Buy <span class="ad">now</span>less', ["Buy less"]),
         ("<article><header><h1><a>Title</a></h1><p>By someone</p></header><p>Text</p>", ["Title", "Text"]),
         ("<header><h1>Site</h1></header><main><h1>Title</h1><article>Text</article><p>More</main>", ["Title", "Text"]),
-        (f"<article><p>Post</p><article><p>{ASIDE}</p></article></article><div>{ASIDE}</div>", ["Post"]),
+        (f"<article><p>Post</p><article><p>{ASIDE}</p></article></article><div>{ASIDE}</div>", ["Post", ASIDE]),
         ('<body class="sidebar"><div class="has-sidebar"><article class="tag-social">Text', ["Text"]),
         (f"<article><p>{FIRST}</p><h3>See also</h3><p>{LINKS}</p></article>", [FIRST]),
         (f"<article><![if x]>a &#{'0' * 5000}65; &#{'9' * 5000};", ["a A \ufffd"]),

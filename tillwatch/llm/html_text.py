@@ -9,14 +9,14 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby, islice
 from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.batches import text_of, with_text_fields
-from tillwatch.llm.html_blocks import Block, Zone, split_blocks
+from tillwatch.llm.html_blocks import Block, Element, Zone, split_blocks
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -86,32 +86,45 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> list[Block]:
-    """The blocks that both passes keep. An article's edges count as good neighbours, a page's as bad ones."""
-    declared = max((block.zone for block in blocks), default=Zone.PAGE)
-    if declared > Zone.PAGE:
-        blocks = [block for block in blocks if block.zone is declared or block.is_title]
-    else:
-        blocks = _with_inferred_article(blocks, rules)
+    """The blocks that both passes keep. An article's edges count as good neighbours, a page's as bad ones.
+
+    Every block is judged. Markup only says where the milder rules of an article apply, so prose outside it stays.
+    """
+    blocks = _with_article_marked(blocks, rules)
+    article = [block for block in blocks if block.zone > Zone.PAGE]
+    in_article = iter(_inherit(article, list(map(rules.label, article)), Label.GOOD))
 
     kept = []
     for is_article, run in groupby(blocks, lambda block: block.zone > Zone.PAGE):
         run = list(run)
-        verdicts = _inherit(run, list(map(rules.label, run)), Label.GOOD if is_article else Label.BAD)
-        kept += [block for block, is_good in zip(run, verdicts) if is_good]
+        verdicts = in_article if is_article else _inherit(run, list(map(rules.label, run)), Label.BAD)
+        kept += compress(run, islice(verdicts, len(run)))
     return kept
 
 
-def _with_inferred_article(blocks: Sequence[Block], rules: BlockRules) -> Sequence[Block]:
-    """Where the markup names no article, take the element whose children hold the most prose for it."""
-    prose = Counter()
+def _with_article_marked(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """The article is what the markup names most surely, and the element with the most prose if that is elsewhere."""
+    declared = max([Zone.MAIN, *(block.zone for block in blocks)])
+    inferred = range(0)
+    container, prose = _most_prose((block for block in blocks if block.zone is not declared), rules)
+    if container and prose > _most_prose((block for block in blocks if block.zone is declared), rules)[1]:
+        inferred = range(container.first, container.end)
+
+    def marked(number: int, block: Block) -> Block:
+        if block.zone in (Zone.FURNITURE, declared) or block.is_title:
+            return block
+        return block._replace(zone=Zone.ARTICLE if number in inferred else Zone.PAGE)
+
+    return [marked(number, block) for number, block in enumerate(blocks)]
+
+
+def _most_prose(blocks: Iterable[Block], rules: BlockRules) -> tuple[Element | None, int]:
+    """The element whose children among these blocks hold the most prose, and its characters."""
+    prose = Counter({None: 0})
     for block in blocks:
         if rules.label(block) in (Label.GOOD, Label.NEAR_GOOD):
             prose[block.container] += len(block.text)
-    if not prose or (container := prose.most_common(1)[0][0]) is None:
-        return blocks
-    inside = (block for block in blocks[container.first : container.end] if block.zone is Zone.PAGE)
-    article = [block._replace(zone=Zone.ARTICLE) for block in inside]
-    return [*blocks[: container.first], *article, *blocks[container.end :]]
+    return prose.most_common(1)[0]
 
 
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> Iterable[bool]:
