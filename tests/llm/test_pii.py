@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, odd_results, prose
-from tillwatch.llm.pii import find_personal_data, fit_tagger, redact_personal_data
+from tests.llm.support import by_id, documents, odd_results, prose, table
+from tillwatch.llm.pii import SPANS, find_personal_data, fit_tagger, redact_personal_data
 from tillwatch.llm.pii.examples import weak_examples
-from tillwatch.llm.pii.patterns import pattern_spans
-from tillwatch.llm.pii.semi_crf import Segment, best_labelling, marginals
+from tillwatch.llm.pii.patterns import Span, pattern_spans
+from tillwatch.llm.pii.semi_crf import Segment, SpanTagger, best_labelling, marginals
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -116,6 +116,28 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
         assert len(row.base_spans) == cases[case] and set(row.base_spans) <= set(row.spans)
 
 
+def test_annotated_lines_teach_names_that_have_no_cue(spark, corpus):
+    names = [f"{given} {family}" for given in ("Ines", "Tariq", "Yuki") for family in ("Okafor", "Lindqvist")] * 40
+    rows = [(f"Contact {name} {prose(Random(n), n % 4)}", [("name", 8, 8 + len(name))]) for n, name in enumerate(names)]
+    annotated = table(spark, f"text string, spans {SPANS}", rows)
+    taught = fit_tagger(weak_examples(corpus, size=1000).unionByName(annotated))
+    found = by_id(redact_personal_data(documents(spark, ["Contact Zoe Nakamura", "we saw Northern Lights"]), taught))
+    assert [row.text for row in found] == ["Contact [NAME]", "we saw Northern Lights"]
+
+
+def test_pruning_gives_the_spans_of_scoring_every_segment(monkeypatch, corpus, tagger):
+    lines = [row.text for row in weak_examples(corpus, size=1000, seed=2).collect()] + ["", prose(Random(1), 500)]
+    pruned = tagger.tag(lines)
+    monkeypatch.setattr(SpanTagger, "_best_scores", lambda _, lattice: np.full(len(lattice.words), np.inf))
+    assert pruned == tagger.tag(lines)
+
+
+def test_spans_that_cannot_be_learnt_are_counted(caplog):
+    too_long, cut_token = ("a b c d e f g h i j", [Span("name", 0, 19)]), ("Nakamura", [Span("name", 0, 4)])
+    SpanTagger.fit([too_long, cut_token, ("Zoe", [Span("name", 0, 3)])], epochs=1)
+    assert "2 annotated spans cannot be learnt" in caplog.text
+
+
 def test_odd_rows(spark, tagger):
     long = f"{'a' * 10**6} {'7' * 10**6} {prose(Random(0), 100_000)} kim@example.org"
     found = odd_results(spark, lambda docs: find_personal_data(docs, tagger), long)

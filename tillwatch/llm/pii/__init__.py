@@ -17,7 +17,6 @@ from tillwatch.llm import arrays
 from tillwatch.llm.batches import text_of, with_text_fields
 from tillwatch.llm.labelled import hash_sample
 from tillwatch.llm.pii.patterns import KINDS, Span, pattern_spans
-from tillwatch.llm.pii.segments import CLUE
 from tillwatch.llm.pii.semi_crf import SpanTagger
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -27,6 +26,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 6000, max_chars: int = 4
     """Learn from lines of ``text`` with their ``spans``: hand-annotated ones, or ``examples.weak_examples``.
 
     The fit sees a hash sample of at most ``max_examples`` lines of up to ``max_chars``. Null spans are no spans.
+    A warning counts the spans in it that cannot be learnt, as they are too long or cut through a token.
     """
     lines = examples.select(text_of().alias("text"), F.coalesce(F.col("spans").cast(SPANS), F.array()).alias("spans"))
     sample = hash_sample(lines.where(F.length("text") <= max_chars), max_examples).collect()
@@ -61,19 +61,21 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 def _spans(texts: pa.Array, tagger: SpanTagger) -> tuple[list[list[Span]], list[list[Span]]]:
-    """No span crosses a line break, and each has a clue in its line, so only such lines leave Arrow."""
+    """No span crosses a line break. The tagger reads every line; no pattern matches without a digit or an @."""
     split = pc.split_pattern(texts, "\n")
     lines, first_lines = split.flatten(), split.offsets.to_numpy()
-    places = np.flatnonzero(pc.match_substring_regex(lines, CLUE).to_numpy(zero_copy_only=False))
+    by_line = tagger.tag(lines.to_pylist())
+    may_match = pc.match_substring_regex(lines, "[0-9@]").to_numpy(zero_copy_only=False)
+    places = np.flatnonzero(may_match | np.fromiter(map(bool, by_line), bool))
     owners, starts = arrays.owners(first_lines, places), arrays.bounds_of(pc.utf8_length(lines).to_numpy() + 1)
     shifts, lines = starts[places] - starts[first_lines[owners]], lines.take(places).to_pylist()
 
     base, every = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-    for owner, shift, line, tagged in zip(owners.tolist(), shifts.tolist(), lines, tagger.tag(lines)):
+    for owner, shift, line, place in zip(owners.tolist(), shifts.tolist(), lines, places.tolist()):
         matched, covered = list(pattern_spans(line)), bytearray(len(line))
         for span in matched:
             covered[span.start : span.end] = b"\x01" * (span.end - span.start)
-        added = [span for span in tagged if not all(covered[span.start : span.end])]
+        added = [span for span in by_line[place] if not all(covered[span.start : span.end])]
         base[owner] += (span.moved(shift) for span in matched)
         every[owner] += (span.moved(shift) for span in matched + added)
     for spans in (*base, *every):

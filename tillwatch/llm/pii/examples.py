@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import text_of
 from tillwatch.llm.labelled import hash_sample
 from tillwatch.llm.pii.patterns import KINDS, Span, passes_luhn
-from tillwatch.llm.pii.segments import CLUE, WORD_CLASSES
+from tillwatch.llm.pii.segments import WORD_CLASSES
 
 # How each kind is written. "#" is a digit, "^" a capital, "?" either, "~" a hex digit, and a name in braces a filler
 # below. Only the part between "<" and ">", where there is one, is the entity.
@@ -61,6 +61,8 @@ _LOOK_ALIKES = """version #.# | Version #.#. | version #. | ^^ ^^-^^ #.#. | v#.#
     | # ms | {not_a_card} | {not_a_card} | {not_a_card}"""
 _ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef", "?": ascii_uppercase + digits}
 _EXCERPT_CHARS = 160
+_CLUE_WORDS = ["dot", "ssn", *(word for name in ("given_name", "title", "name_cue") for word in WORD_CLASSES[name])]
+_CLUE = rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(_CLUE_WORDS)})\b"
 
 
 def weak_examples(docs: DataFrame, size: int = 5000, excerpts: int = 1000, seed: int = 0) -> DataFrame:
@@ -72,7 +74,7 @@ def weak_examples(docs: DataFrame, size: int = 5000, excerpts: int = 1000, seed:
     text = text_of()
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))) + 1
     cut = docs.select(text.substr(start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt"))
-    sample = hash_sample(cut, excerpts).where(~F.col("excerpt").rlike(CLUE)).collect()
+    sample = hash_sample(cut, excerpts).where(~F.col("excerpt").rlike(_CLUE)).collect()
     writer = _Writer(Random(seed), [words for row in sample if (words := row.excerpt.split())])
     texts, spans = zip(*(writer.line() for _ in range(size)))
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -32,16 +32,11 @@ WORD_CLASSES = {
     "phone_cue": "call cell fax mobile phone tel telefon".split(),
     "id_cue": "passport ssn".split(),
 }
-_CLUE_WORDS = ["dot", "ssn", *(word for name in ("given_name", "title", "name_cue") for word in WORD_CLASSES[name])]
-# Every segment holds a clue or follows one closely. Python and RE2 read this pattern alike.
-CLUE = rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(_CLUE_WORDS)})\b"
 
-_CLUE_REACH = 2
 _MARGIN = MAX_TOKENS + 2
 _STARTS_AT_ONCE = 2**12
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words}
 _SPELLED_MARKS = frozenset(("at", "dot", "@"))
-_IS_CLUE = re.compile(CLUE, re.ASCII)
 _TOKEN = re.compile(
     r"""(
         [0-9a-fA-F]{1,4} (?: ::? [0-9a-fA-F]{1,4} ){2,7} \b
@@ -61,13 +56,13 @@ class _Traits(NamedTuple):
     exact_form: int
     digits: int
     is_plain: int
-    is_clue: int
 
 
 class Lattice:
     """The tokens of some lines in one row, with blank tokens between lines so that no segment spans two.
 
     Line ``i`` has the tokens from ``firsts[i]`` to ``ends[i]``, and a token lies from ``start`` to ``end`` in it.
+    ``words`` are the places of all tokens that are not blank.
     """
 
     def __init__(self, lines: Sequence[str]):
@@ -91,23 +86,41 @@ class Lattice:
         traits = np.array(list(map(_traits, distinct)), np.uint32).T
         self._traits = _Traits(*traits[:, np.fromiter(map(distinct.get, self._tokens), np.intp)])
         self._gaps = np.fromiter(map(_gap_trait, gaps), np.uint32)
-        self._clues, self._blanks = arrays.bounds_of(self._traits.is_clue), arrays.bounds_of(sizes == 0)
+        self.words, self._blanks = np.flatnonzero(sizes), arrays.bounds_of(sizes == 0)
         self._digits, self._plain = arrays.bounds_of(self._traits.digits), arrays.bounds_of(self._traits.is_plain)
 
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first tokens and sizes of all candidate segments, from left to right, in bounded runs."""
-        firsts = np.arange(_MARGIN, len(self._tokens) - _MARGIN)
-        firsts = firsts[self._clues[firsts + MAX_TOKENS] > self._clues[firsts - _CLUE_REACH]]
+    def candidates(self, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first tokens and sizes of all segments that begin at these tokens, in their order, in bounded runs."""
         for done in range(0, max(len(firsts), 1), _STARTS_AT_ONCE):
             first = firsts[done : done + _STARTS_AT_ONCE, None]
-            end = first + np.arange(1, MAX_TOKENS + 1)
-            has_clue = self._clues[end] > self._clues[first - _CLUE_REACH]
-            rows, columns = np.nonzero(has_clue & (self._blanks[end] == self._blanks[first]))
+            rows, columns = np.nonzero(self._blanks[first + np.arange(1, MAX_TOKENS + 1)] == self._blanks[first])
             yield first[rows, 0], columns + 1
 
+    def alike(self) -> tuple[np.ndarray, np.ndarray]:
+        """Group the ``words`` whose segments have equal :meth:`shape_features`: one word a group, and each one's group.
+
+        Those features read from two tokens before a segment to two after it, and a token's text only for its digits.
+        """
+        word, form, exact_form, digits, _ = self._traits
+        shapes = np.zeros(len(word), np.uint64)
+        for part in (form, exact_form, self._gaps, word * (digits > 0)):
+            shapes = arrays.extended(shapes, part)
+        surroundings = arrays.window_hashes(arrays.scrambled(shapes), MAX_TOKENS + 4)[self.words - 2]
+        _, chosen, groups = np.unique(surroundings, return_index=True, return_inverse=True)
+        return self.words[chosen], groups
+
     def features(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """A row of feature hashes for each segment."""
-        word, form, exact_form, *_ = self._traits
+        return np.hstack([self.word_features(first), self.shape_features(first, size)])
+
+    def word_features(self, first: np.ndarray) -> np.ndarray:
+        """The features that name the words before a segment, whatever its size."""
+        word = self._traits.word
+        return _hashed([(word[first - 1],), (word[first - 2], word[first - 1])], first_number=1)
+
+    def shape_features(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The features that describe the forms of a segment and of its neighbours."""
+        _, form, exact_form, *_ = self._traits
         end, gap = first + size, self._gaps
         outline, exact_outline = self._outline(form, first, size), self._outline(exact_form, first, size)
         digits, plain = self._digits[end] - self._digits[first], self._plain[end] - self._plain[first]
@@ -125,21 +138,13 @@ class Lattice:
             (form[first], form[end - 1]),
             (exact_form[first],),
             (exact_form[end - 1],),
-            (word[first - 1],),
-            (word[first - 2], word[first - 1]),
             (form[first - 1], outline),
             (form[first - 1], gap[first], form[first]),
             (form[first - 2], form[first - 1], form[first]),
             (form[end - 1], gap[end], form[end]),
             (form[end - 1], form[end], form[end + 1]),
         )
-        hashes = np.empty((len(first), len(templates)), np.uint64)
-        for number, parts in enumerate(templates):
-            column = np.full(len(first), number + 1 << 40, np.uint64)
-            for part in parts:
-                column = arrays.extended(column, part.astype(np.uint64))
-            hashes[:, number] = column
-        return hashes
+        return _hashed(templates, first_number=3)
 
     def _outline(self, forms: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """A hash of all of a segment's token forms and the marks between them."""
@@ -150,16 +155,28 @@ class Lattice:
         return hashes
 
 
+def _hashed(templates: Sequence[tuple[np.ndarray, ...]], first_number: int) -> np.ndarray:
+    """A column of hashes for each template, told apart by the template's number."""
+    columns = []
+    for number, parts in enumerate(templates, first_number):
+        column = np.full(len(parts[0]), number << 40, np.uint64)
+        for part in parts:
+            column = arrays.extended(column, part.astype(np.uint64))
+        columns.append(column)
+    return np.stack(columns, axis=1)
+
+
 @lru_cache(maxsize=2**16)
-def _traits(token: str) -> _Traits:
+def _traits(token: str) -> tuple[int, ...]:
+    """The fields of :class:`_Traits` as a plain tuple, which NumPy reads faster."""
     word = token.lower()
     form = exact_form = _word_form(token, word)
     if form is None:
         runs = [(kind, len(list(run))) for kind, run in groupby(map(_character_kind, token))]
         form = "".join(kind for kind, _ in runs)
         exact_form = "".join(f"{kind}{size}" if kind in "9A" else kind for kind, size in runs)
-    hashes = (crc32(text.encode()) for text in (word, form, exact_form))
-    return _Traits(*hashes, len(digits_of(token)), form == "a", bool(_IS_CLUE.search(token)))
+    digits = 0 if token.isalpha() else len(digits_of(token))
+    return crc32(word.encode()), crc32(form.encode()), crc32(exact_form.encode()), digits, form == "a"
 
 
 def _word_form(token: str, word: str) -> str | None:

@@ -6,6 +6,7 @@ directly follows another. Dynamic programming over all cuts chooses boundaries a
 """
 
 import heapq
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -19,12 +20,15 @@ from tillwatch.llm import arrays
 from tillwatch.llm.pii.patterns import KINDS, Span
 from tillwatch.llm.pii.segments import MAX_TOKENS, Lattice
 
+logger = logging.getLogger(__name__)
+
 Example = tuple[str, Sequence[Span]]
 
 _IMPOSSIBLE = -1e4
 _LINES_PER_STEP = 64
 _LEARNING_RATE = 0.5
 _ENTITY_COST = 4.0
+_ROUNDING_SLACK = 1e-3
 
 
 class Segment(NamedTuple):
@@ -45,9 +49,12 @@ class SpanTagger:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int) -> "SpanTagger":
-        """Maximise the conditional likelihood with AdaGrad. A span that is no candidate segment is ignored."""
+        """Maximise the conditional likelihood with AdaGrad. Spans that are no segment are counted in a warning."""
         examples = sorted(examples, key=lambda example: (example[0].count(" "), example[0][::-1]))
         steps = [_Lines(examples[at : at + _LINES_PER_STEP]) for at in range(0, len(examples), _LINES_PER_STEP)]
+        if ignored := sum(lines.ignored_spans for lines in steps):
+            reason = f"they have over {MAX_TOKENS} tokens, or do not start and end with a token"
+            logger.warning("%d annotated spans cannot be learnt: %s", ignored, reason)
         seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(s.keys for s in steps)]), return_counts=True)
         useful = np.concatenate([seen[counts > 2], *(lines.gold_keys for lines in steps)])
         features = arrays.KeySet(arrays.sorted_distinct(useful))
@@ -70,8 +77,8 @@ class SpanTagger:
         lattice, scored = Lattice(lines), []
         # Without an entity a labelling loses two transitions at most, so one that scores less is in no best one.
         floor = -2 * max(self.transitions.max(), 0)
-        for first, size in lattice.candidates():
-            scores = self.weights[self._rows(lattice.features(first, size))].sum(axis=1) - _ENTITY_COST
+        for first, size in lattice.candidates(lattice.words[self._best_scores(lattice) > floor - _ROUNDING_SLACK]):
+            scores = self._summed(lattice.features(first, size)) - _ENTITY_COST
             rows, kinds = np.nonzero(scores > floor)
             segments = map(Segment, first[rows].tolist(), (first + size)[rows].tolist(), kinds.tolist())
             scored += zip(segments, scores[rows, kinds].tolist())
@@ -82,6 +89,19 @@ class SpanTagger:
             spans[arrays.owners(lattice.firsts, first)].append(span)
         return spans
 
+    def _best_scores(self, lattice: Lattice) -> np.ndarray:
+        """The greatest score of any entity that begins at each word. Shapes that repeat are scored once."""
+        chosen, groups = lattice.alike()
+        by_shape = [
+            np.maximum.reduceat(self._summed(lattice.shape_features(first, size)), np.flatnonzero(size == 1))
+            for first, size in lattice.candidates(chosen)
+        ]
+        scores = np.concatenate(by_shape)[groups] + self._summed(lattice.word_features(lattice.words))
+        return scores.max(axis=1) - _ENTITY_COST
+
+    def _summed(self, hashes: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(rows, axis=0) for rows in self._rows(hashes.T))
+
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         rows = np.full(hashes.size, len(self.features))
         positions, indices = self.features.find(hashes.ravel())
@@ -157,7 +177,7 @@ class _Lines:
 
     def __init__(self, examples: Sequence[Example]):
         lattice = Lattice([text for text, _ in examples])
-        first, size = map(np.concatenate, zip(*lattice.candidates()))
+        first, size = map(np.concatenate, zip(*lattice.candidates(lattice.words)))
         line, hashes = arrays.owners(lattice.firsts, first), lattice.features(first, size)
         self.keys, inverse = np.unique(hashes, return_inverse=True)
         self._features = inverse.reshape(hashes.shape).astype(np.int32)
@@ -167,6 +187,7 @@ class _Lines:
         wanted = {(number, *span[1:]): span.kind for number, (_, spans) in enumerate(examples) for span in spans}
         places = enumerate(zip(line.tolist(), lattice.start[first].tolist(), lattice.end[first + size - 1].tolist()))
         gold = [(row, KINDS.index(wanted[place])) for row, place in places if place in wanted]
+        self.ignored_spans = len(wanted) - len(gold)
         rows, kinds = self._gold = tuple(np.array(gold, np.intp).reshape(-1, 2).T)
         touching = (first + size)[rows[:-1]] == first[rows[1:]]
         self._gold_transitions = kinds[:-1][touching], kinds[1:][touching]
