@@ -1,9 +1,11 @@
 """Personal data is found, and look-alikes are not. Every name, address and number here is made up."""
 
 import re
+import sys
 from collections import Counter
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tests.llm.support import by_id, documents, odd_results, prose, table
 from tillwatch.llm.pii import SPANS, find_personal_data, fit_tagger, redact_personal_data
 from tillwatch.llm.pii.examples import weak_examples
 from tillwatch.llm.pii.patterns import Span, pattern_spans
+from tillwatch.llm.pii.segments import _TOKEN, Lattice, _gap_trait, _traits
 from tillwatch.llm.pii.semi_crf import Segment, SpanTagger, best_labelling, marginals
 
 
@@ -132,6 +135,39 @@ def test_pruning_gives_the_spans_of_scoring_every_segment(monkeypatch, corpus, t
     assert pruned == tagger.tag(lines)
 
 
+def assert_cut_and_described_as_one_by_one(lines: list[str]) -> None:
+    lattice = Lattice(lines)
+    traits = np.transpose(lattice._traits)
+    for line, first, end in zip(lines, lattice.firsts, lattice.ends, strict=True):
+        pieces, places = _TOKEN.split(line), [match.span() for match in _TOKEN.finditer(line)]
+        assert list(zip(lattice.start[first:end], lattice.end[first:end])) == places
+        assert list(map(tuple, traits[first : end + 1])) == list(map(_traits, [*pieces[1::2], ""]))
+        assert list(lattice._gaps[first : end + 1]) == list(map(_gap_trait, pieces[::2]))
+
+
+TOKEN_PARTS = [*"aFz_1٣²éİǅ中😀-.@/'%+():[],   \t\0\xa0", "[at]", "(DOT)", "at", "Dr", "Gasse", "(202)", "a:b::1"]
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(TOKEN_PARTS)).map("".join), max_size=4))
+def test_lines_in_bulk_get_the_tokens_that_each_gets_alone(lines):
+    assert_cut_and_described_as_one_by_one(lines)
+
+
+def test_every_character_is_cut_as_the_token_pattern_cuts_it():
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    assert_cut_and_described_as_one_by_one(["".join(characters)])
+
+
+def test_ordinary_words_are_not_matched_or_described_one_by_one(monkeypatch):
+    pattern, describe = Mock(wraps=_TOKEN), Mock(wraps=_traits)
+    monkeypatch.setattr("tillwatch.llm.pii.segments._TOKEN", pattern)
+    monkeypatch.setattr("tillwatch.llm.pii.segments._traits", describe)
+    assert len(Lattice(["Über den Fluss, THEN ring 555-0143 now.", "Ask Maria"]).words) == 9
+    assert [call.args[0].strip() for call in pattern.split.call_args_list] == ["555-0143"]
+    assert {call.args[0] for call in describe.call_args_list} == {"", "555-0143", "Maria"}
+
+
 def test_spans_that_cannot_be_learnt_are_counted(caplog):
     too_long, cut_token = ("a b c d e f g h i j", [Span("name", 0, 19)]), ("Nakamura", [Span("name", 0, 4)])
     SpanTagger.fit([too_long, cut_token, ("Zoe", [Span("name", 0, 3)])], epochs=1)

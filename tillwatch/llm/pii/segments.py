@@ -1,13 +1,15 @@
 """Candidate segments of lines, and the features that describe each as a whole."""
 
 import re
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property, lru_cache
 from itertools import groupby
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 from tillwatch.llm import arrays
 from tillwatch.llm.pii.patterns import digits_of, is_ipv4, passes_luhn
@@ -37,6 +39,8 @@ _MARGIN = MAX_TOKENS + 2
 _STARTS_AT_ONCE = 2**12
 _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words}
 _SPELLED_MARKS = frozenset(("at", "dot", "@"))
+_STREET_ENDINGS = ("straße", "strasse", "gasse")
+_LISTED_WORDS = _SPELLED_MARKS.union(_CLASS_OF)
 _TOKEN = re.compile(
     r"""(
         [0-9a-fA-F]{1,4} (?: ::? [0-9a-fA-F]{1,4} ){2,7} \b
@@ -46,6 +50,8 @@ _TOKEN = re.compile(
     )""",
     re.VERBOSE,
 )
+# A token that is more than a run of word characters holds an @, or one of these just before a word character.
+_JOINING_MARKS = list(map(ord, "-./'%+():["))
 
 
 class _Traits(NamedTuple):
@@ -66,48 +72,58 @@ class Lattice:
     """
 
     def __init__(self, lines: Sequence[str]):
-        blanks = [""] * _MARGIN
-        self._tokens, gaps, counts = list(blanks), list(blanks), []
-        for line in lines:
-            pieces = _TOKEN.split(line)
-            self._tokens += pieces[1::2] + blanks
-            gaps += pieces[::2] + blanks[1:]
-            counts.append(len(pieces) // 2)
-        counts = np.array(counts, np.int64)
+        codes, bounds = arrays.code_points(lines)
+        starts, ends = _token_bounds(codes)
+        counts = np.diff(np.searchsorted(starts, bounds))
         self.firsts = _MARGIN + arrays.bounds_of(counts + _MARGIN)[:-1]
         self.ends = self.firsts + counts
-
-        sizes = np.fromiter(map(len, self._tokens), np.int64)
-        self.end = np.cumsum(sizes + np.fromiter(map(len, gaps), np.int64))
-        self.end[_MARGIN:] -= np.repeat(self.end[self.firsts - 1], counts + _MARGIN)
-        self.start = self.end - sizes
-
-        distinct = {token: index for index, token in enumerate(set(self._tokens))}
-        traits = np.array(list(map(_traits, distinct)), np.uint32).T
-        self._traits = _Traits(*traits[:, np.fromiter(map(distinct.get, self._tokens), np.intp)])
-        self._gaps = np.fromiter(map(_gap_trait, gaps), np.uint32)
-        self.words, self._blanks = np.flatnonzero(sizes), arrays.bounds_of(sizes == 0)
+        self.words = arrays.ranges(self.firsts, counts)
+
+        # Blank tokens lie at the end of the line before them.
+        places = np.append(0, counts) + _MARGIN
+        start, end = np.repeat(bounds, places), np.repeat(bounds, places)
+        start[self.words], end[self.words] = starts, ends
+        line_start = np.repeat(np.append(0, bounds[:-1]), places)
+        self.start, self.end = start - line_start, end - line_start
+
+        gaps, tokens = _gaps_and_tokens("\n".join([*lines, ""]), start, end)
+        distinct, indices = tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy()
+        self._tokens, self._traits = distinct[indices], _Traits(*_all_traits(distinct.tolist()).take(indices, axis=1))
+        self._gaps = np.fromiter(map(_gap_trait, gaps.dictionary.to_pylist()), np.uint32)[gaps.indices.to_numpy()]
+        self._blanks = arrays.bounds_of(start == end)
         self._digits, self._plain = arrays.bounds_of(self._traits.digits), arrays.bounds_of(self._traits.is_plain)
 
     def candidates(self, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first tokens and sizes of all segments that begin at these tokens, in their order, in bounded runs."""
         for done in range(0, max(len(firsts), 1), _STARTS_AT_ONCE):
             first = firsts[done : done + _STARTS_AT_ONCE, None]
-            rows, columns = np.nonzero(self._blanks[first + np.arange(1, MAX_TOKENS + 1)] == self._blanks[first])
+            rows, columns = np.nonzero(self.fits(first, np.arange(1, MAX_TOKENS + 1)))
             yield first[rows, 0], columns + 1
 
-    def alike(self) -> tuple[np.ndarray, np.ndarray]:
-        """Group the ``words`` whose segments have equal :meth:`shape_features`: one word a group, and each one's group.
+    def fits(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Whether so many tokens from each ``first`` on lie in one line."""
+        return self._blanks[first + size] == self._blanks[first]
+
+    def alike(self, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Group tokens whose segments up to ``size`` have equal :meth:`shape_features`: one a group, and their groups.
 
         Those features read from two tokens before a segment to two after it, and a token's text only for its digits.
         """
+        surroundings = np.zeros(len(firsts), np.uint64)
+        for offset in range(-2, size + 2):
+            surroundings = arrays.extended(surroundings, self._shapes.take(firsts + offset))
+        encoded = pa.array(surroundings).dictionary_encode()
+        chosen, groups = np.empty(len(encoded.dictionary), firsts.dtype), encoded.indices.to_numpy()
+        chosen[groups] = firsts
+        return chosen, groups
+
+    @cached_property
+    def _shapes(self) -> np.ndarray:
         word, form, exact_form, digits, _ = self._traits
         shapes = np.zeros(len(word), np.uint64)
         for part in (form, exact_form, self._gaps, word * (digits > 0)):
             shapes = arrays.extended(shapes, part)
-        surroundings = arrays.window_hashes(arrays.scrambled(shapes), MAX_TOKENS + 4)[self.words - 2]
-        _, chosen, groups = np.unique(surroundings, return_index=True, return_inverse=True)
-        return self.words[chosen], groups
+        return arrays.scrambled(shapes)
 
     def features(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """A row of feature hashes for each segment."""
@@ -149,7 +165,7 @@ class Lattice:
     def _outline(self, forms: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """A hash of all of a segment's token forms and the marks between them."""
         hashes = forms[first].astype(np.uint64)
-        for offset in range(1, MAX_TOKENS):
+        for offset in range(1, size.max(initial=1)):
             longer = arrays.extended(arrays.extended(hashes, self._gaps[first + offset]), forms[first + offset])
             hashes = np.where(offset < size, longer, hashes)
         return hashes
@@ -166,6 +182,60 @@ def _hashed(templates: Sequence[tuple[np.ndarray, ...]], first_number: int) -> n
     return np.stack(columns, axis=1)
 
 
+def _token_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the matches of ``_TOKEN`` in characters that end with a line break.
+
+    No token crosses a space, so the pattern reads only the stretches between spaces in which a mark may be part of
+    a token. In all others, the tokens are the runs of word characters.
+    """
+    is_word = _word_characters().take(codes)
+    before_words = np.flatnonzero(is_word[1:] & ~is_word[:-1])
+    marks = np.append(before_words[np.isin(codes[before_words], _JOINING_MARKS)], np.flatnonzero(codes == ord("@")))
+    stretches = np.append(0, np.flatnonzero(codes <= arrays.SPACE) + 1)
+    marked = arrays.sorted_distinct(arrays.owners(stretches, marks))
+    places = arrays.ranges(stretches[marked], stretches[marked + 1] - stretches[marked])
+    pieces = _TOKEN.split(codes[places].tobytes().decode("utf-32-le"))
+    matches = places[arrays.bounds_of(list(map(len, pieces)))[1:-1]]
+
+    is_word[places] = False
+    edges = np.sort(np.append(np.flatnonzero(np.diff(is_word, prepend=False)), matches), kind="stable")
+    return edges[::2], edges[1::2]
+
+
+@cache
+def _word_characters() -> np.ndarray:
+    """Whether patterns take each code point for a word character."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalnum(characters) | (characters == "_")
+
+
+def _gaps_and_tokens(text: str, start: np.ndarray, end: np.ndarray) -> list[pa.DictionaryArray]:
+    """The text before each token, and the token itself. Equal ones are stored once."""
+    encoded = text.encode()
+    offsets = np.append(np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80), len(encoded))
+    cuts = offsets[np.append(0, np.column_stack([start, end]))]
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(encoded))
+    return [pieces.take(np.arange(first, len(pieces), 2)).dictionary_encode() for first in (0, 1)]
+
+
+def _all_traits(tokens: Sequence[str]) -> np.ndarray:
+    """A column of :func:`_traits` for each token. Ordinary words, whose form is just their case, are done together."""
+
+    def each(function: Callable, values: Sequence[str]) -> np.ndarray:
+        return np.fromiter(map(function, values), bool, len(values))
+
+    words = list(map(str.lower, tokens))
+    is_lower, is_upper = each(str.islower, tokens), each(str.isupper, tokens)
+    form = np.select([is_lower, is_upper], [crc32(b"a"), crc32(b"A")], crc32(b"Aa"))
+    hashes = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words))
+    traits = np.array([hashes, form, form, np.zeros_like(form), is_lower], np.uint32)
+
+    has_class = each(_LISTED_WORDS.__contains__, words) | each(lambda word: word.endswith(_STREET_ENDINGS), words)
+    others = np.flatnonzero(has_class | ~each(str.isalpha, tokens))
+    traits[:, others] = np.array([_traits(tokens[index]) for index in others.tolist()], np.uint32).T
+    return traits
+
+
 @lru_cache(maxsize=2**16)
 def _traits(token: str) -> tuple[int, ...]:
     """The fields of :class:`_Traits` as a plain tuple, which NumPy reads faster."""
@@ -185,7 +255,7 @@ def _word_form(token: str, word: str) -> str | None:
         return word
     if token.isalpha():
         case = "a" if token.islower() else "A" if token.isupper() else "Aa"
-        return case + _CLASS_OF.get(word, "street_name" if word.endswith(("straße", "strasse", "gasse")) else "")
+        return case + _CLASS_OF.get(word, "street_name" if word.endswith(_STREET_ENDINGS) else "")
     if "@" in token:
         return "mailbox" if "." in token.rpartition("@")[2] else "handle"
     if token.count(":") > 2 or "::" in token:

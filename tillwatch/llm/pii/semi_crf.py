@@ -15,6 +15,8 @@ from random import Random
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillwatch.llm import arrays
 from tillwatch.llm.pii.patterns import KINDS, Span
@@ -29,6 +31,7 @@ _LINES_PER_STEP = 64
 _LEARNING_RATE = 0.5
 _ENTITY_COST = 4.0
 _ROUNDING_SLACK = 1e-3
+_SEGMENTS_AT_ONCE = 2**15
 
 
 class Segment(NamedTuple):
@@ -91,22 +94,29 @@ class SpanTagger:
 
     def _best_scores(self, lattice: Lattice) -> np.ndarray:
         """The greatest score of any entity that begins at each word. Shapes that repeat are scored once."""
-        chosen, groups = lattice.alike()
-        by_shape = [
-            np.maximum.reduceat(self._summed(lattice.shape_features(first, size)), np.flatnonzero(size == 1))
-            for first, size in lattice.candidates(chosen)
-        ]
-        scores = np.concatenate(by_shape)[groups] + self._summed(lattice.word_features(lattice.words))
+        scores = self._best_shapes(lattice, lattice.words, MAX_TOKENS)
+        scores += self._summed(lattice.word_features(lattice.words))
         return scores.max(axis=1) - _ENTITY_COST
 
+    def _best_shapes(self, lattice: Lattice, firsts: np.ndarray, size: int) -> np.ndarray:
+        """Per first token and kind, the greatest weight of a shape of up to ``size``. Shorter shapes repeat more."""
+        if size == 0:
+            return np.full((len(firsts), len(KINDS)), -np.inf, np.float32)
+        chosen, groups = lattice.alike(firsts, size)
+        best, fitting = self._best_shapes(lattice, chosen, size - 1), np.flatnonzero(lattice.fits(chosen, size))
+        for done in range(0, len(fitting), _SEGMENTS_AT_ONCE):
+            rows = fitting[done : done + _SEGMENTS_AT_ONCE]
+            scores = self._summed(lattice.shape_features(chosen[rows], np.full(len(rows), size)))
+            best[rows] = np.maximum(best[rows], scores)
+        return best.take(groups, axis=0)
+
     def _summed(self, hashes: np.ndarray) -> np.ndarray:
         return sum(self.weights.take(rows, axis=0) for rows in self._rows(hashes.T))
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
-        rows = np.full(hashes.size, len(self.features))
-        positions, indices = self.features.find(hashes.ravel())
-        rows[positions] = indices
-        return rows.reshape(hashes.shape)
+        # Most features are known, and for those a hash table is faster than the key set's binary search.
+        rows = pc.index_in(hashes.ravel(), pa.array(self.features.keys)).fill_null(len(self.features))
+        return rows.to_numpy().reshape(hashes.shape)
 
 
 class _Path(NamedTuple):
