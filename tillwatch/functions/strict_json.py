@@ -21,7 +21,8 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
 # The parser also takes some non-ASCII characters for the hex digits of a Unicode escape.
-_BAD_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
+# The pattern opens with the backslash, so that it looks behind only there and not at every character.
+_BAD_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?!\p{XDigit}{4})"
 
 
 def is_json(text: Column) -> Column:

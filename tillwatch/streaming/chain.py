@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.masks import ANALYST_ROLE
 from tillwatch.operators.gold import COMPLIANCE_VIEW, compliance_view
 from tillwatch.operators.privacy import MASKED_VIEW, offer_masked_view
+from tillwatch.session import DEFAULTS, LISTING_THRESHOLD, overridden
 from tillwatch.sources.compaction import tidy
 from tillwatch.sources.layers import Layers
 from tillwatch.streaming.bronze import BRONZE_INTERVAL, start_bronze_ingest
@@ -60,9 +61,14 @@ class Chain:
 
     @contextmanager
     def running(self, intervals: Mapping[str, str]) -> Iterator[dict[str, StreamingQuery]]:
-        """Start each layer at its interval, and stop all of them when the block ends."""
-        jobs = {}
-        with ExitStack() as cleanup:
+        """Start each layer at its interval, and stop all of them when the block ends.
+
+        Until then, a session without a listing threshold gets the recommended one. With Spark's own, every trigger
+        would soon start a job with a task per folder just to look for new files.
+        """
+        spark, jobs = self.tables.spark, {}
+        threshold = spark.conf.get(LISTING_THRESHOLD, DEFAULTS[LISTING_THRESHOLD])
+        with overridden(spark, {LISTING_THRESHOLD: threshold}), ExitStack() as cleanup:
             for layer in in_flow_order(*intervals):
                 jobs[layer] = self._start(layer, intervals[layer])
                 cleanup.callback(jobs[layer].stop)

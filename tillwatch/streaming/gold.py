@@ -77,6 +77,7 @@ def start_gold(
 
     def update(batch: Batch) -> None:
         with cached(batch.rows, **summary) as seen:
+            batch = batch.packed(seen["size"])
             steps = [partial(calendar.update, batch, seen["dates"])] if seen["dates"] else []
             if tables.locations and seen["clock"]:
                 steps.append(partial(week.update, batch, as_of or seen["clock"]))

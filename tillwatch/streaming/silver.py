@@ -71,6 +71,7 @@ def start_silver_load(
 
     def store(batch: Batch) -> None:
         with cached(batch.rows, **{kind: F.count_if(condition) for kind, condition in kinds.items()}) as seen:
+            batch = batch.packed(seen["size"])
             loaded, rejected = all_at_once(
                 batch.rows.sparkSession,
                 lambda: load(batch, seen["claims"], seen["corrections"]),
